@@ -1,0 +1,65 @@
+"""The few file operations that the jobs need, on any file system that Spark can reach."""
+
+import uuid
+
+from pyspark.sql import SparkSession
+
+# Spark writes this file last, so a folder that has it is complete.
+SUCCESS_MARKER = "_SUCCESS"
+WRITE_SUCCESS_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+
+
+class Files:
+    """The Hadoop file system that holds `location`."""
+
+    def __init__(self, spark: SparkSession, location: str):
+        self._path = spark._jvm.org.apache.hadoop.fs.Path
+        self._system = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def exists(self, path: str) -> bool:
+        """Whether there is a file or folder at `path`."""
+        return self._system.exists(self._path(path))
+
+    def find(self, pattern: str) -> list[str]:
+        """The full paths that match a glob pattern, in name order."""
+        return sorted(status.getPath().toString() for status in self._system.globStatus(self._path(pattern)) or ())
+
+    def make_folder(self, path: str) -> None:
+        """Create a folder and its parents, if they are absent."""
+        self._system.mkdirs(self._path(path))
+
+    def move(self, source: str, target: str) -> None:
+        """Rename a file or folder, creating the target's parents."""
+        destination = self._path(target)
+        self._system.mkdirs(destination.getParent())
+        if not self._system.rename(self._path(source), destination):
+            raise OSError(f"could not move {source} to {target}")
+
+    def write_text(self, path: str, text: str) -> None:
+        """Write a small UTF-8 file."""
+        stream = self._system.create(self._path(path))
+        try:
+            stream.write(bytearray(text.encode("utf-8")))
+        finally:
+            stream.close()
+
+    def read_text(self, path: str) -> str:
+        """Read a small UTF-8 file."""
+        stream = self._system.open(self._path(path))
+        try:
+            return bytes(stream.readAllBytes()).decode("utf-8")
+        finally:
+            stream.close()
+
+
+class NewFolder(Files):
+    """A folder that is made here under a name never used before: the only kind that the library removes."""
+
+    def __init__(self, spark: SparkSession, parent: str, label: str):
+        super().__init__(spark, parent)
+        self.path = f"{parent.rstrip('/')}/{label}-{uuid.uuid4().hex}"
+        self.make_folder(self.path)
+
+    def remove(self) -> None:
+        """Delete this folder and what was written into it."""
+        self._system.delete(self._path(self.path), True)
