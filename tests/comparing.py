@@ -1,10 +1,9 @@
 """Compares Spark results with the SQL statements that describe them."""
 
-import math
-from datetime import datetime, timezone
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
@@ -22,35 +21,33 @@ def run_sql(data_dir: str, statement: str) -> pa.Table:
         return database.sql(statement).to_arrow_table()
 
 
-def _plain(value):
-    if isinstance(value, datetime) and value.tzinfo:
-        return value.astimezone(timezone.utc).replace(tzinfo=None)
-    return value
+def _in_order(table: pa.Table) -> pa.Table:
+    """Sorted by the exact columns first, with time zone labels and nullability marks removed."""
+    kinds = [pa.timestamp("us") if pa.types.is_timestamp(kind) else kind for kind in table.schema.types]
+    plain = table.cast(pa.schema(zip(table.column_names, kinds)))
+    order = sorted(plain.schema, key=lambda field: pa.types.is_floating(field.type))
+    return plain.sort_by([(field.name, "ascending") for field in order])
 
 
-def _sorted_rows(table: pa.Table) -> list[tuple]:
-    rows = zip(*([_plain(value) for value in column.to_pylist()] for column in table.columns))
-
-    def exact_values_first(row: tuple) -> tuple:
-        exact = [repr(value) for value in row if not isinstance(value, float)]
-        return exact, [value for value in row if isinstance(value, float)]
-
-    return sorted(rows, key=exact_values_first)
-
-
-def _type_names(table: pa.Table) -> list[str]:
-    return [str(kind).removeprefix("large_").partition("[")[0].partition("<")[0] for kind in table.schema.types]
+def _first_difference(got: pa.ChunkedArray, wanted: pa.ChunkedArray, tolerance: float) -> int | None:
+    if got.equals(wanted):
+        return None
+    if pa.types.is_floating(got.type):
+        close = np.isclose(got.to_numpy(), wanted.to_numpy(), rtol=tolerance, atol=1e-12, equal_nan=True)
+        same = close & (got.is_null().to_numpy() == wanted.is_null().to_numpy())
+    else:
+        same = np.array([a == b for a, b in zip(got.to_pylist(), wanted.to_pylist())])
+    return None if same.all() else int(same.argmin())
 
 
 def assert_same_rows(result: DataFrame, expected: pa.Table, tolerance: float = 1e-9) -> None:
     """Check column names, types and rows, in any order. Only fractions may differ, by a relative tolerance."""
-    actual = result.toArrow()
-    assert actual.column_names == expected.column_names, (actual.column_names, expected.column_names)
-    assert _type_names(actual) == _type_names(expected), (_type_names(actual), _type_names(expected))
-    for got, wanted in zip(_sorted_rows(actual), _sorted_rows(expected)):
-        same = got == wanted or all(
-            math.isclose(a, b, rel_tol=tolerance, abs_tol=1e-12) if type(a) is type(b) is float else a == b
-            for a, b in zip(got, wanted)
-        )
-        assert same, f"got {got}, wanted {wanted}"
-    assert actual.num_rows == expected.num_rows, (actual.num_rows, expected.num_rows)
+    got, wanted = _in_order(result.toArrow()), _in_order(expected)
+    assert got.schema == wanted.schema, f"got\n{got.schema}\nwanted\n{wanted.schema}"
+    shared = min(got.num_rows, wanted.num_rows)
+    places = [_first_difference(got[name][:shared], wanted[name][:shared], tolerance) for name in got.column_names]
+    first = min((place for place in places if place is not None), default=shared)
+    assert first == got.num_rows == wanted.num_rows, (
+        f"got {got.slice(first, 1).to_pylist()} among {got.num_rows} rows, "
+        f"wanted {wanted.slice(first, 1).to_pylist()} among {wanted.num_rows}"
+    )

@@ -1,6 +1,8 @@
 """Ingest dates, UTC days and strict reading of dates that people typed."""
 
 import re
+from collections.abc import Collection
+from datetime import date
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -9,8 +11,9 @@ from wardlight.arguments import DateLike, checked_date
 from wardlight.functions.columns import ColumnOrName, as_column
 from wardlight.schema import DATE_COLUMNS
 
-SECONDS_PER_DAY = 86_400
-MICROS_PER_HOUR = 3_600_000_000
+SECONDS_PER_HOUR = 3_600
+MICROS_PER_SECOND = 1_000_000
+MICROS_PER_HOUR = SECONDS_PER_HOUR * MICROS_PER_SECOND
 
 DAY_MONTH_YEAR = "d-M-yyyy"
 YEAR_MONTH_DAY = "yyyy-M-d"
@@ -31,6 +34,12 @@ def ingest_date() -> Column:
     return F.make_date(*(F.col(part).cast("int") for part in DATE_COLUMNS)).alias("ingest_date")
 
 
+def is_ingested_on(days: Collection[date]) -> Column:
+    """Whether a row's ingest date is one of `days`."""
+    listed = F.split(F.lit(",".join(day.isoformat() for day in days)), ",")
+    return F.array_contains(listed, ingest_date().cast("string"))
+
+
 def month_start() -> Column:
     """The first day of a row's ingest month, as `month_start`."""
     return F.make_date("year", "month", F.lit(1)).alias("month_start")
@@ -43,9 +52,14 @@ def day_or_today(day: Column | DateLike | None) -> Column:
     return F.current_date() if day is None else F.lit(checked_date(day).isoformat()).cast("date")
 
 
+def period_number(instant: ColumnOrName, hours: int) -> Column:
+    """How many whole periods of that many hours lie between the start of 1970, UTC, and a timestamp."""
+    return F.floor(F.unix_seconds(instant) / (hours * SECONDS_PER_HOUR)).cast("int")
+
+
 def utc_date(instant: ColumnOrName) -> Column:
     """The UTC date of a timestamp, whatever the session's time zone."""
-    return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / SECONDS_PER_DAY).cast("int"))
+    return F.date_from_unix_date(period_number(instant, 24))
 
 
 def micros_between(earlier: ColumnOrName, later: ColumnOrName) -> Column:

@@ -48,9 +48,3 @@ def parse_document(text: ColumnOrName, schema: StructType = DOCUMENT_SCHEMA) ->
     return _evaluated_once(
         typed, lambda frame: F.when(frame["flaw"].isNull(), _only_value(frame)).otherwise(reread)
     )
-
-
-def parse_any_value(text: ColumnOrName) -> Column:
-    """The line as a variant, with no schema imposed, or null unless it is exactly one JSON value."""
-    frame = F.try_parse_json(_framed(text)).try_cast("struct<values: array<variant>, frame_closed: boolean>")
-    return _evaluated_once(frame, _only_value)

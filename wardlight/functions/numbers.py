@@ -1,4 +1,4 @@
-"""Ratios and means as the reports state them."""
+"""Ratios, means and other aggregates as the reports state them."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -24,3 +24,13 @@ def ceiling_quotient(count: ColumnOrName, divisor: int) -> Column:
 def truncated_mean(value: ColumnOrName) -> Column:
     """Aggregate: the mean of the non-null values, cut toward zero. Null if there are none."""
     return quotient(F.sum(value), F.nullif(F.count(value), F.lit(0)))
+
+
+def sum_where(value: ColumnOrName, condition: Column) -> Column:
+    """Aggregate: the sum of `value` over the rows that meet `condition`, which is 0 if none does."""
+    return F.coalesce(F.sum(F.when(condition, as_column(value))), F.lit(0))
+
+
+def most_frequent(value: ColumnOrName, count: ColumnOrName) -> Column:
+    """Aggregate: the value with the highest `count`. Null can win; a tie goes to the lowest, null last."""
+    return F.min(F.struct(-as_column(count), F.isnull(value), as_column(value).alias("value")))["value"]

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardlight.arguments import DateLike, checked_range
-from wardlight.functions.dates import day_or_today, ingest_date
+from wardlight.functions.dates import day_or_today, ingest_date, is_ingested_on
 
 
 def filter_date_range(encounters: DataFrame, start: DateLike, end: DateLike) -> DataFrame:
@@ -23,8 +23,7 @@ def filter_date_range(encounters: DataFrame, start: DateLike, end: DateLike) ->
 
 def filter_days(encounters: DataFrame, days: Collection[date]) -> DataFrame:
     """Keep the rows ingested on the given days, reading only those partitions."""
-    listed = F.split(F.lit(",".join(day.isoformat() for day in days)), ",")
-    return encounters.where(F.array_contains(listed, ingest_date().cast("string")))
+    return encounters.where(is_ingested_on(days))
 
 
 def filter_reportable(rows: DataFrame, not_null: Sequence[str] = (), not_empty: Sequence[str] = ()) -> DataFrame:

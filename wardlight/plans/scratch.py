@@ -1,6 +1,8 @@
 """Intermediate results, kept in the cluster's shared folder so that no executor is needed to read them."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
@@ -21,11 +23,11 @@ def _shared_root(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def scratch_folder(spark: SparkSession, label: str) -> str:
-    """Make a new, empty folder under `spark.checkpoint.dir` and return its path."""
-    folder = NewFolder(spark, _shared_root(spark), f"wardlight-{label}")
+def scratch_path(spark: SparkSession, name: str) -> str:
+    """An unused path that ends in `name`, inside a new folder under `spark.checkpoint.dir`."""
+    folder = NewFolder(spark, _shared_root(spark), "wardlight")
     _folders.append(folder)
-    return folder.path
+    return f"{folder.path}/{name}"
 
 
 def release_scratch() -> None:
@@ -40,12 +42,22 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     This cuts the lineage, and gives Spark the true size on which it decides whether to broadcast.
     """
     spark = rows.sparkSession
-    folder = scratch_folder(spark, label)
-    rows.write.mode("append").parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    path = scratch_path(spark, label)
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 def materialize_measured(rows: DataFrame, label: str, **measures: Column) -> tuple[DataFrame, dict]:
     """`materialize`, also returning aggregates over the rows, such as a loop's test for being done."""
     stored = materialize(rows, label)
     return stored, stored.agg(*(value.alias(name) for name, value in measures.items())).first().asDict()
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep `rows` on the executors for the length of a block. A lost part is computed again."""
+    rows.persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()

@@ -7,3 +7,7 @@ REPORT_END = date(2024, 5, 10)
 
 # The day on which ages are taken and under which an ingest files its rows.
 RUN_DATE = date(2024, 6, 15)
+
+# The days of arrival on which newly landed files are reported.
+LANDING_START = date(2024, 5, 31)
+LANDING_END = date(2024, 6, 12)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wardlight.arguments import DateLike
 from wardlight.functions.ages import AGE_BANDS, BIRTH_DATE_FORMATS
-from wardlight.functions.numbers import truncated_mean
+from wardlight.functions.numbers import sum_where, truncated_mean
 from wardlight.operators.ages import with_ages
 from wardlight.operators.filters import filter_date_range, filter_reportable
 
@@ -27,10 +27,7 @@ def age_group_counts(
     Equal birth dates are counted first, so each is parsed once and not once per encounter.
     """
     birth_dates = filter_date_range(encounters, start, end).groupBy("birth_date").count()
-    totals = (
-        F.coalesce(F.sum(F.when(F.col("age_band") == band, F.col("count"))), F.lit(0)).alias(column)
-        for band, column in BAND_COUNTS.items()
-    )
+    totals = (sum_where("count", F.col("age_band") == band).alias(name) for band, name in BAND_COUNTS.items())
     return with_ages(birth_dates, as_of, formats).agg(*totals)
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardlight.arguments import DateLike
-from wardlight.functions.numbers import share
+from wardlight.functions.numbers import most_frequent, share
 from wardlight.operators.filters import filter_date_range, filter_reportable
 from wardlight.plans.joins import lookup
 
@@ -49,12 +49,11 @@ def leading_diagnoses(counts: DataFrame) -> DataFrame:
 
     Null is a diagnosis here and can lead. A tie goes to the lowest diagnosis, with null last.
     """
-    standing = F.struct((-F.col("patient_count")).alias("deficit"), F.isnull("diagnosis"), "diagnosis")
     leaders = (
         filter_reportable(counts, ["faculty"])
         .groupBy("faculty")
         .agg(
-            F.min(standing)["diagnosis"].alias("diagnosis"),
+            most_frequent("diagnosis", "patient_count").alias("diagnosis"),
             F.max("patient_count").alias("patient_count"),
             F.sum("patient_count").alias("total_patients"),
         )

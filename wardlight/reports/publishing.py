@@ -41,6 +41,7 @@ def export_reports(
                 rows,
                 f"{output}/{name}",
                 REPORTS[name].keys,
+                replace=True,
             )
             for name, rows in reports.items()
         ]

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlight.operators.services import decode_text_encounters
-from wardlight.plans.scratch import scratch_folder
+from wardlight.plans.scratch import scratch_path
 from wardlight.presets import REPORT_END, REPORT_START, RUN_DATE
 from wardlight.reports import ages, diseases, publishing, requests, services, volumes
 from wardlight.sources import records
@@ -93,7 +93,7 @@ def service_by_gender(spark: SparkSession, data_dir: str) -> DataFrame:
 def service_by_every_gender(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publishes each service's orders for every gender in the data, and lists the published counts."""
     report = services.service_by_every_gender(load(spark, data_dir, "encounters"), REPORT_START, REPORT_END)
-    output = scratch_folder(spark, "service-by-gender")
+    output = scratch_path(spark, "service_by_gender")
     records.export_records(report, output, ["service"])
     published = records.read_records(spark, output, report.schema)
     return published.select("service", F.explode("totals").alias("gender", "total"))
@@ -101,7 +101,7 @@ def service_by_every_gender(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publishes all ten reports as ordered JSON records, and lists every published figure."""
-    output = scratch_folder(spark, "reports")
+    output = scratch_path(spark, "reports")
     encounters = load(spark, data_dir, "encounters")
     schemas = publishing.export_reports(encounters, REPORT_START, REPORT_END, output, RUN_DATE)
     return publishing.read_published_reports(spark, output, schemas)
@@ -109,7 +109,7 @@ def export_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_encounters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exports the encounters behind the reports in one overall order, and lists them as the files hold them."""
-    output = scratch_folder(spark, "encounter-export")
+    output = scratch_path(spark, "encounters")
     schema = publishing.export_encounters(load(spark, data_dir, "encounters"), REPORT_START, REPORT_END, output)
     return records.read_numbered_records(spark, [output], schema).drop("export")
 

@@ -4,10 +4,18 @@ from collections.abc import Sequence
 from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from wardlight.sources.files import SUCCESS_MARKER, WRITE_SUCCESS_MARKER, Files, NewFolder
 
 
+def append_missing(rows: DataFrame, folder: str, keys: Sequence[str]) -> None:
+    """Add the rows whose `keys` the folder does not hold yet."""
+    Files(rows.sparkSession, folder).make_folder(folder)
+    present = rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    rows.join(present, list(keys), "left_anti").write.parquet(folder, mode="append")
+
+
 class OnceOnlyAppender:
     """Adds named batches of rows to a partitioned folder.
 
@@ -41,10 +49,16 @@ class OnceOnlyAppender:
 
     def append_next(self, rows: DataFrame, name: str) -> None:
         """`append` for a stream. Only its latest batch can come again, so this run's older receipts go."""
-        self.append(rows, name)
+        if not self.append(rows, name):
+            # A replayed batch must still run to its end, since that is when a stream saves its state.
+            rows.write.save(format="noop", mode="append")
         while len(self._own_receipts) > 1:
             self._own_receipts.pop(0).remove()
 
+    def read(self, schema: str) -> DataFrame:
+        """Scan everything that was appended."""
+        return self._spark.read.schema(schema).parquet(self._folder).select(*StructType.fromDDL(schema).names)
+
     def partitions_of(self, name: str) -> list[list[str]]:
         """The partitions that the batch called `name` went to, each as its `column=value` steps."""
         depth = len(self._partition_by)

@@ -15,12 +15,13 @@ def order_report(report: DataFrame, keys: Sequence[str]) -> DataFrame:
     return sort_evenly(report, ascending(keys)) if keys else report
 
 
-def export_records(report: DataFrame, path: str, keys: Sequence[str] = ()) -> None:
-    """Write one JSON object per row, null fields included, in place of an earlier export.
+def export_records(report: DataFrame, path: str, keys: Sequence[str] = (), replace: bool = False) -> None:
+    """Write one JSON object per row, null fields included. `path` must be new unless `replace` is set.
 
     Read in name order, the files hold the records in the order of `keys`.
     """
-    order_report(report, keys).write.json(path, mode="overwrite", ignoreNullFields=False)
+    mode = "overwrite" if replace else "errorifexists"
+    order_report(report, keys).write.json(path, mode=mode, ignoreNullFields=False)
 
 
 def read_records(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
