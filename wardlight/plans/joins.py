@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -23,15 +23,20 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     return rows.join(table.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
+def _salted(rows: DataFrame, spread_by: Sequence[str]) -> DataFrame:
+    """Add a `_salt` that comes from a hash of `spread_by`, so that a retried task deals rows the same way."""
+    return rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), F.lit(4 * shuffle_width(rows))))
+
+
 def salted_lookup(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: Sequence[str], how: str = "inner"
 ) -> DataFrame:
     """`lookup` for two sides that both grow with the data, where one key may hold much of `rows`.
 
-    A key's rows are dealt over all partitions by a hash of the `spread_by` columns, so a retried task
-    deals them the same way. A table row is copied only to the partitions that hold its key.
+    A key's rows are dealt over all partitions by their `spread_by` columns. A table row is copied only
+    to the partitions that hold its key.
     """
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), F.lit(8 * shuffle_width(rows))))
+    salted = _salted(rows, spread_by)
     copies = lookup(salted.select(*keys, "_salt").distinct(), table, keys)
     return lookup(salted, copies, [*keys, "_salt"], how).drop("_salt")
 
@@ -42,6 +47,17 @@ def with_group_values(rows: DataFrame, keys: Sequence[str], **aggregates: Column
     return lookup(rows, values, keys)
 
 
+def with_group_minimum(rows: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
+    """Give every row its group's lowest `value`, where one group may hold much of a large table.
+
+    Each salted slice of a group finds its own minimum, and only those few rows meet in a window.
+    """
+    salted = _salted(rows, [value])
+    slices = salted.groupBy(*keys, "_salt").agg(F.min(value).alias(name))
+    minima = slices.withColumn(name, F.min(name).over(Window.partitionBy(*keys)))
+    return lookup(salted, minima, [*keys, "_salt"]).drop("_salt")
+
+
 def overall(rows: DataFrame, aggregate: Column) -> Column:
     """One aggregate over all of `rows`, as a lazy constant for use in any other frame."""
     return rows.agg(aggregate).scalar()

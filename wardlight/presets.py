@@ -1,4 +1,4 @@
-"""The dates that the ready-made queries use. The jobs behind them take any dates as arguments."""
+"""The values that the ready-made queries use. The jobs behind them take all of these as arguments."""
 
 from datetime import date
 
@@ -11,3 +11,11 @@ RUN_DATE = date(2024, 6, 15)
 # The days of arrival on which newly landed files are reported.
 LANDING_START = date(2024, 5, 31)
 LANDING_END = date(2024, 6, 12)
+
+# The first days that the models do not learn from: of diagnoses and services, of returns, and of volumes.
+HOLDOUT_START = date(2024, 4, 1)
+SCORING_START = date(2024, 3, 1)
+FORECAST_START = date(2024, 5, 4)
+
+TRACED_DIAGNOSIS = "Quorvane fever"
+AUDIT_SEED = 7
