@@ -2,14 +2,14 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlight.arguments import DateLike, checked_range
 from wardlight.operators.bundles import stamp_ingest_date
 from wardlight.operators.lines import flatten_lines
 from wardlight.reports.diseases import disease_rate_by_faculty
-from wardlight.sources.encounter_table import EncounterTable, append_encounters, scan_encounters
+from wardlight.sources.encounter_table import EncounterTable, append_encounters, ingest_days, scan_encounters
 from wardlight.sources.landing import read_landed_lines
 from wardlight.sources.records import export_records, read_records
 
@@ -29,10 +29,9 @@ def reload_days(spark: SparkSession, landing: str, table: str) -> list[date]:
 
     The files of other days are not touched, and running it again changes nothing.
     """
-    written = Observation()
-    encounters = _landed_encounters(spark, landing).observe(written, F.collect_set("arrival_date").alias("days"))
+    encounters = materialize(_landed_encounters(spark, landing), "landed")
     EncounterTable(spark, table).replace_days(encounters)
-    return sorted(written.get["days"])
+    return sorted(ingest_days(encounters))
 
 
 def landing_to_disease_rate(

@@ -1,5 +1,7 @@
 WITH checked AS (
-    SELECT *, CASE WHEN json_valid(services) THEN services::JSON END AS list FROM encounter_text
+    -- DuckDB allows a comma before a closing bracket; JSON does not.
+    SELECT *, CASE WHEN NOT regexp_matches(services, ',\s*\]\s*$') THEN try_cast(services AS JSON) END AS list
+    FROM encounter_text
 )
 SELECT * EXCLUDE (list) REPLACE (
     CASE WHEN json_type(list) = 'ARRAY' AND list_has_all(['VARCHAR', 'NULL'], json_type(list, '$[*]'))

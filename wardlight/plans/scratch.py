@@ -3,13 +3,14 @@
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from wardlight.sources.files import NewFolder
 
 _CHECKPOINT_SETTING = "spark.checkpoint.dir"
-_folders: list[NewFolder] = []
+_scope: ContextVar[list[NewFolder]] = ContextVar("scratch_folders")
 
 
 def _shared_root(spark: SparkSession) -> str:
@@ -26,14 +27,24 @@ def _shared_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """An unused path that ends in `name`, inside a new folder under `spark.checkpoint.dir`."""
     folder = NewFolder(spark, _shared_root(spark), "wardlight")
-    _folders.append(folder)
+    _scope.get([]).append(folder)
     return f"{folder.path}/{name}"
 
 
-def release_scratch() -> None:
-    """Remove the scratch folders that this process made. Results that still read them stop working."""
-    while _folders:
-        _folders.pop().remove()
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove, at the end of a block, the scratch folders that were made in it.
+
+    Results may still read those folders, so write or collect them inside the block.
+    """
+    made: list[NewFolder] = []
+    token = _scope.set(made)
+    try:
+        yield
+    finally:
+        _scope.reset(token)
+        for folder in made:
+            folder.remove()
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:

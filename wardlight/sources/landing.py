@@ -45,8 +45,13 @@ def stream_bundles(
     return parse_lines(stream_landed_lines(spark, landing, batch_bytes), schema)
 
 
+def read_line_log(spark: SparkSession, folder: str) -> DataFrame:
+    """A Parquet log of landed lines, with their senders and times."""
+    return spark.read.schema(LINE_LOG_SCHEMA).parquet(folder, recursiveFileLookup=True)
+
+
 def stream_line_log(spark: SparkSession, folder: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
-    """A growing Parquet log of landed lines, with their senders and times, as a stream."""
+    """A growing line log as a stream."""
     reader = spark.readStream.schema(LINE_LOG_SCHEMA).option("maxBytesPerTrigger", batch_bytes)
     return reader.parquet(folder, recursiveFileLookup=True)
 
