@@ -3,6 +3,8 @@
 A visit is an `id` with a `medical_record_id`. Its current version is its most recently delivered bundle.
 """
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,16 +15,26 @@ from wardlight.plans.joins import lookup
 from wardlight.plans.scratch import materialize
 from wardlight.schema import DATA_COLUMNS, DATE_COLUMNS, ENCOUNTER_COLUMNS, VISIT_KEY
 from wardlight.sources.appends import append_missing
-from wardlight.sources.encounter_table import EncounterTable
+from wardlight.sources.encounter_table import EncounterTable, ingest_days
 
 _DETAILS = sorted(set(DATA_COLUMNS) - set(VISIT_KEY))
 
 
-def current_versions(delivered: DataFrame) -> DataFrame:
-    """Each delivered visit's current version, with its number of `deliveries`."""
-    visits = filter_reportable(delivered, VISIT_KEY).groupBy(*VISIT_KEY)
+def _current_versions(delivered: DataFrame, stored: DataFrame) -> DataFrame:
+    """Each delivered visit's current version, its number of `deliveries`, and its `stored_days` if any.
+
+    This reads only the keys of the stored table, so that whole rows are later read from those days alone.
+    """
     current = latest_delivery([*_DETAILS, *DATE_COLUMNS]).alias("current")
-    return visits.agg(F.count("*").alias("deliveries"), current).select(*VISIT_KEY, "deliveries", "current.*")
+    visits = filter_reportable(delivered, VISIT_KEY).groupBy(*VISIT_KEY).agg(F.count("*").alias("deliveries"), current)
+    known = lookup(filter_reportable(stored, VISIT_KEY), visits, VISIT_KEY, "left_semi")
+    days = known.groupBy(*VISIT_KEY).agg(F.collect_set(ingest_date()).alias("stored_days"))
+    versions = visits.join(days, list(VISIT_KEY), "left").select(*VISIT_KEY, "current.*", "deliveries", "stored_days")
+    return materialize(versions, "versions")
+
+
+def _stored_days(versions: DataFrame) -> set[date]:
+    return {day for (day,) in versions.select(F.explode("stored_days")).distinct().collect()}
 
 
 def reconcile_landing(line_log: DataFrame, encounters: DataFrame) -> DataFrame:
@@ -30,16 +42,18 @@ def reconcile_landing(line_log: DataFrame, encounters: DataFrame) -> DataFrame:
 
     `changed_fields` names the columns in which a changed visit differs from any of its stored rows.
     """
-    versions = materialize(current_versions(delivered_encounters(line_log)), "versions")
-    offered = versions.select(*VISIT_KEY, F.struct(*_DETAILS).alias("offered"))
+    versions = _current_versions(materialize(delivered_encounters(line_log), "delivered"), encounters)
+    known = filter_reportable(versions, ["stored_days"])
+    offered = materialize(known.select(*VISIT_KEY, F.struct(*_DETAILS).alias("offered")), "offered")
+    candidates = filter_reportable(filter_days(encounters, _stored_days(versions)), VISIT_KEY)
     # One bit per column, set where the stored row and the delivery differ.
     differences = sum(
         F.when(F.col(name).eqNullSafe(F.col(f"offered.{name}")), 0).otherwise(1 << bit)
         for bit, name in enumerate(_DETAILS)
     )
-    stored = lookup(filter_reportable(encounters, VISIT_KEY), offered, VISIT_KEY)
     visits = (
-        stored.select(*VISIT_KEY, differences.alias("differences"))
+        lookup(candidates, offered, VISIT_KEY)
+        .select(*VISIT_KEY, differences.alias("differences"))
         .unionByName(versions.select(*VISIT_KEY, "deliveries"), allowMissingColumns=True)
         .groupBy(*VISIT_KEY)
         .agg(
@@ -75,16 +89,12 @@ def upsert_encounters(line_log: DataFrame, table: str, rejects: str) -> DataFram
     keyless = delivered.where(F.isnull("id") | F.isnull("medical_record_id"))
     append_missing(keyless, rejects, ["line_id", "bundle_no"])
 
-    versions = current_versions(delivered)
-    superseded = lookup(filter_reportable(stored, VISIT_KEY), versions, VISIT_KEY, "left_semi")
-    old_days = superseded.groupBy(*VISIT_KEY).agg(F.collect_set(ingest_date()).alias("old_days"))
-    merged = materialize(versions.join(old_days, list(VISIT_KEY), "left"), "merged")
-
-    touched = F.explode(F.array_append(F.coalesce("old_days", F.array()), ingest_date()))
-    days = [day for (day,) in merged.select(touched).distinct().collect()]
-    kept = lookup(filter_days(stored, days), merged.select(*VISIT_KEY), VISIT_KEY, "left_anti")
-    target.rewrite_days(kept.unionByName(merged.select(*ENCOUNTER_COLUMNS)), days)
-    return merged.select(*VISIT_KEY, F.when(F.isnull("old_days"), "inserted").otherwise("updated").alias("action"))
+    versions = _current_versions(delivered, stored)
+    days = _stored_days(versions) | ingest_days(versions)
+    kept = lookup(filter_days(stored, days), versions.select(*VISIT_KEY), VISIT_KEY, "left_anti")
+    target.rewrite_days(kept.unionByName(versions.select(*ENCOUNTER_COLUMNS)), days)
+    action = F.when(F.isnull("stored_days"), "inserted").otherwise("updated")
+    return versions.select(*VISIT_KEY, action.alias("action"))
 
 
 def with_actions(encounters: DataFrame, actions: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from wardlight.operators.services import with_services_as_text
 from wardlight.plans.scratch import scratch_path
 from wardlight.presets import LANDING_END, LANDING_START, REPORT_START
 from wardlight.reports.diseases import disease_rates
-from wardlight.sources.datasets import load
+from wardlight.sources.datasets import load, load_line_log
 from wardlight.sources.encounter_table import scan_encounters
 from wardlight.sources.working_copies import working_landing, working_table
 
@@ -38,13 +38,13 @@ def landing_to_disease_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reconcile_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each delivered visit is new, already stored or changed, and in which fields."""
-    return merges.reconcile_landing(load(spark, data_dir, "bundle_lines"), load(spark, data_dir, "encounters"))
+    return merges.reconcile_landing(load_line_log(spark, data_dir), load(spark, data_dir, "encounters"))
 
 
 def upsert_encounters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merges the deliveries into the stored table, and returns that with what happened to each row."""
     table = working_table(spark, data_dir)
-    actions = merges.upsert_encounters(load(spark, data_dir, "bundle_lines"), table, scratch_path(spark, "rejects"))
+    actions = merges.upsert_encounters(load_line_log(spark, data_dir), table, scratch_path(spark, "rejects"))
     return with_services_as_text(merges.with_actions(scan_encounters(spark, table), actions))
 
 
@@ -64,5 +64,5 @@ def disease_rate_from_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The disease rates of stored and newly landed encounters together, from the daily summary alone."""
     summary = DailySummary(spark, scratch_path(spark, "daily_summary"))
     summary.add_history(load(spark, data_dir, "encounters"))
-    summary.add_delivery(load(spark, data_dir, "bundle_lines"), "landing")
+    summary.add_delivery(load_line_log(spark, data_dir), "landing")
     return disease_rates(summary.counts(REPORT_START, LANDING_END))

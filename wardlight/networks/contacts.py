@@ -19,7 +19,7 @@ def _exposed_by(ring: DataFrame, stays: DataFrame, infectious_days: int) -> Data
     """
     visited = lookup(stays, ring.select("patient_id", "exposed_on"), ["patient_id"])
     infectious = visited.where(F.datediff("ingest_date", "exposed_on").between(0, infectious_days))
-    rooms = infectious.groupBy(*_MEETING).agg(F.min("patient_id").alias("source_patient"))
+    rooms = materialize(infectious.groupBy(*_MEETING).agg(F.min("patient_id").alias("source_patient")), "rooms")
     first = F.min(F.struct(F.col("ingest_date").alias("exposed_on"), "source_patient"))
     return lookup(stays, rooms, _MEETING).groupBy("patient_id").agg(first.alias("first")).select("patient_id", "first.*")
 

@@ -5,7 +5,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from wardlight.sources.files import NewFolder
 
@@ -59,9 +59,10 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
 
 
 def materialize_measured(rows: DataFrame, label: str, **measures: Column) -> tuple[DataFrame, dict]:
-    """`materialize`, also returning aggregates over the rows, such as a loop's test for being done."""
-    stored = materialize(rows, label)
-    return stored, stored.agg(*(value.alias(name) for name, value in measures.items())).first().asDict()
+    """`materialize`, also returning aggregates taken during the write, such as a loop's test for being done."""
+    observation = Observation()
+    observed = rows.observe(observation, *(value.alias(name) for name, value in measures.items()))
+    return materialize(observed, label), observation.get
 
 
 @contextmanager

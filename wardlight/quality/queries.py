@@ -4,17 +4,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wardlight.plans.scratch import scratch_path
 from wardlight.quality import fields, lines, roles, schema_discovery
-from wardlight.sources.datasets import load
+from wardlight.sources.datasets import load, load_line_log
 
 
 def validate_bundle_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The status of every landed line; those that give no encounter are also quarantined."""
-    return lines.validate_bundle_lines(load(spark, data_dir, "bundle_lines"), scratch_path(spark, "quarantine"))
+    return lines.validate_bundle_lines(load_line_log(spark, data_dir), scratch_path(spark, "quarantine"))
 
 
 def infer_bundle_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every field and type in the landed documents; the schema that they add up to is also saved."""
-    line_log = load(spark, data_dir, "bundle_lines")
+    line_log = load_line_log(spark, data_dir)
     return schema_discovery.infer_bundle_schema(line_log, scratch_path(spark, "schema.json"))
 
 

@@ -17,3 +17,9 @@ _SCHEMAS = {
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Scan one input table of a data folder."""
     return spark.read.schema(_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+
+
+def load_line_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scan `bundle_lines` for parsing. JSON packs tightly, so a log with fewer splits than cores is spread."""
+    lines, cores = load(spark, data_dir, "bundle_lines"), spark.sparkContext.defaultParallelism
+    return lines if lines.rdd.getNumPartitions() >= cores else lines.repartition(cores, "line_id")

@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 
 from wardlight.functions.dates import ingest_date
 from wardlight.schema import DATE_COLUMNS, ENCOUNTER_SCHEMA
+from wardlight.session import default_settings
 from wardlight.sources.appends import OnceOnlyAppender
 from wardlight.sources.files import Files, NewFolder
 
@@ -21,6 +22,9 @@ ROWS_PER_FILE = 1_000_000
 # An optional column of rewritten rows: rows of one day with the same number share a file.
 FILE_NUMBER = "file_no"
 
+# Opening a file costs more than a small day's rows do, so small days should not all share one task.
+_WRITE_SETTINGS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k"}
+
 
 def ingest_days(rows: DataFrame) -> set[date]:
     """The different ingest dates of `rows`, of which there is at most one per calendar day."""
@@ -68,7 +72,8 @@ class EncounterTable:
             raise ValueError(f"a table in a folder is always Parquet, not {file_format}")
         writer = self._laid_out(rows).write.option("maxRecordsPerFile", ROWS_PER_FILE)
         save = writer.saveAsTable if self._in_catalog else writer.save
-        save(self._table, file_format, "append", list(DATE_COLUMNS))
+        with default_settings(self._spark, _WRITE_SETTINGS):
+            save(self._table, file_format, "append", list(DATE_COLUMNS))
 
     def append_batch(self, rows: DataFrame, name: str) -> None:
         """Add a stream's next batch, without a shuffle. Replaying the latest batch adds nothing."""
@@ -131,7 +136,8 @@ class EncounterTable:
 
     def _overwrite(self, rows: DataFrame, rows_per_file: int) -> None:
         writer = self._laid_out(rows).write.options(partitionOverwriteMode="dynamic", maxRecordsPerFile=rows_per_file)
-        writer.parquet(self._folder, mode="overwrite", partitionBy=list(DATE_COLUMNS))
+        with default_settings(self._spark, _WRITE_SETTINGS):
+            writer.parquet(self._folder, mode="overwrite", partitionBy=list(DATE_COLUMNS))
         if self._in_catalog:
             self._spark.catalog.recoverPartitions(self._table)
 

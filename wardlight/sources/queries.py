@@ -13,7 +13,7 @@ from wardlight.presets import LANDING_END, LANDING_START, REPORT_END, REPORT_STA
 from wardlight.reports.diseases import disease_rate_by_faculty
 from wardlight.schema import DATE_COLUMNS, DOCUMENT_SCHEMA
 from wardlight.sources import encounter_table, landing, records
-from wardlight.sources.datasets import load
+from wardlight.sources.datasets import load, load_line_log
 from wardlight.sources.working_copies import working_landing
 
 
@@ -24,7 +24,7 @@ def _bundle_counts(documents: DataFrame) -> DataFrame:
 def _catalogued_deliveries(spark: SparkSession, data_dir: str) -> str:
     table = f"encounters_{uuid.uuid4().hex}"
     encounter_table.EncounterTable(spark, table).create(scratch_path(spark, "encounters"))
-    encounter_table.append_encounters(delivered_encounters(load(spark, data_dir, "bundle_lines")), table)
+    encounter_table.append_encounters(delivered_encounters(load_line_log(spark, data_dir)), table)
     return table
 
 

@@ -8,6 +8,7 @@ from pyspark.sql.types import StructType
 
 from wardlight.plans.joins import lookup
 from wardlight.plans.ordering import ascending, sort_evenly
+from wardlight.plans.scratch import materialize
 
 
 def order_report(report: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -48,7 +49,7 @@ def read_numbered_records(spark: SparkSession, paths: Sequence[str], schema: Str
     )
     last_number = F.sum("size").over(Window.partitionBy("export").orderBy(*split))
     shifts = splits.select(*split, "export", (last_number - F.col("last_serial")).alias("shift"))
-    numbered = lookup(lines, shifts, split).select(
+    numbered = lookup(lines, materialize(shifts, "splits"), split).select(
         "export",
         (F.col("serial") + F.col("shift")).alias("record_no"),
         F.from_json("value", schema, {"mode": "FAILFAST"}).alias("record"),

@@ -14,6 +14,9 @@ from wardlight.schema import VISIT_KEY
 from wardlight.sources.appends import OnceOnlyAppender
 from wardlight.streaming.jobs import LineLogJob, batch_name
 
+# The patient ids of a batch are broadcast, to thin out the history before it is shuffled, up to this size.
+_BROADCAST_ID_BYTES = 16 * 2**20
+
 
 class ReturningPatients(LineLogJob):
     """Flags each arriving encounter whose patient is in `history` on one of the `days` days before.
@@ -34,10 +37,14 @@ class ReturningPatients(LineLogJob):
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch) as arrivals:
-            first, last = arrivals.agg(F.min("arrival_date"), F.max("arrival_date")).first()
-            if first is not None:
-                recent = filter_date_range(self._history, first - timedelta(self._days), last)
-                self._alerts.append_next(self._returns(arrivals, recent), batch_name(batch, batch_id))
+            id_bytes = F.sum(F.octet_length("patient_id"))
+            first, last, size = arrivals.agg(F.min("arrival_date"), F.max("arrival_date"), id_bytes).first()
+            if first is None:
+                return
+            recent = filter_date_range(self._history, first - timedelta(self._days), last)
+            if size <= _BROADCAST_ID_BYTES:
+                recent = recent.join(F.broadcast(arrivals.select("patient_id").distinct()), "patient_id", "left_semi")
+            self._alerts.append_next(self._returns(arrivals, recent), batch_name(batch, batch_id))
 
     def result(self) -> DataFrame:
         return self._alerts.read(self._SCHEMA)

@@ -6,6 +6,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from wardlight.session import default_settings
 from wardlight.sources.keyed_table import KeyedTable
 
 # State that never expires belongs on disk and not on the heap, with only its changes checkpointed.
@@ -24,22 +25,12 @@ def start_stream(
     available_now: bool,
     output_mode: str = "append",
 ) -> StreamingQuery:
-    """Start a stream, or carry it on from its checkpoint. With `available_now`, it stops once caught up.
-
-    State settings that the session leaves open are set for this stream alone.
-    """
+    """Start a stream, or carry it on from its checkpoint. With `available_now`, it stops once caught up."""
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(write_batch)
     if available_now:
         writer = writer.trigger(availableNow=True)
-    settings = stream.sparkSession.conf
-    open_settings = [name for name in _STATE_SETTINGS if settings.get(name, None) is None]
-    for name in open_settings:
-        settings.set(name, _STATE_SETTINGS[name])
-    try:
+    with default_settings(stream.sparkSession, _STATE_SETTINGS):
         return writer.start(checkpointLocation=checkpoint)
-    finally:
-        for name in open_settings:
-            settings.unset(name)
 
 
 def batch_name(batch: DataFrame, batch_id: int) -> str:

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wardlight.operators.services import with_services_as_text
 from wardlight.plans.scratch import scratch_path
 from wardlight.presets import RUN_DATE
-from wardlight.sources.datasets import load
+from wardlight.sources.datasets import load, load_line_log
 from wardlight.sources.encounter_table import EncounterTable, scan_encounters
 from wardlight.sources.working_copies import working_landing
 from wardlight.streaming import ingest
@@ -27,7 +27,7 @@ def stream_ingest_without_resends(spark: SparkSession, data_dir: str) -> DataFra
     """Ingests each distinct document once, over several deliveries and restarts, and returns the table."""
     landing, checkpoint = scratch_path(spark, "landing"), scratch_path(spark, "checkpoint")
     table = EncounterTable(spark, scratch_path(spark, "encounters")).create()
-    for _ in deliver_in_turn(load(spark, data_dir, "bundle_lines"), landing, raw=True):
+    for _ in deliver_in_turn(load_line_log(spark, data_dir), landing, raw=True):
         run = ingest.ingest_stream(spark, landing, table, checkpoint, RUN_DATE, available_now=True, drop_resends=True)
         run.awaitTermination()
     return with_services_as_text(scan_encounters(spark, table))
@@ -36,40 +36,40 @@ def stream_ingest_without_resends(spark: SparkSession, data_dir: str) -> DataFra
 def stream_most_common_disease(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each faculty's leading diagnosis and its rate, kept current as documents arrive."""
     job = LeadingDiagnoses(spark, scratch_path(spark, "leading_diagnoses"))
-    return replay(job, load(spark, data_dir, "bundle_lines"))
+    return replay(job, load_line_log(spark, data_dir))
 
 
 def stream_daily_service_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Service counts by day of sending, corrected as late files arrive."""
     job = DailyServiceCounts(spark, scratch_path(spark, "daily_service_counts"))
-    return replay(job, load(spark, data_dir, "bundle_lines"))
+    return replay(job, load_line_log(spark, data_dir))
 
 
 def stream_patient_register(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live register of where each patient was last seen."""
     job = PatientRegister(spark, scratch_path(spark, "patient_register"))
-    return replay(job, load(spark, data_dir, "bundle_lines"))
+    return replay(job, load_line_log(spark, data_dir))
 
 
 def stream_sender_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sender's volume and broken lines over sliding six-hour periods."""
     job = SenderVolume(spark, scratch_path(spark, "sender_volume"))
-    return replay(job, load(spark, data_dir, "bundle_lines"))
+    return replay(job, load_line_log(spark, data_dir))
 
 
 def stream_sender_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sender's unbroken stretches of activity."""
     job = SenderSessions(spark, scratch_path(spark, "sender_sessions"))
-    return replay(job, load(spark, data_dir, "bundle_lines"))
+    return replay(job, load_line_log(spark, data_dir))
 
 
 def stream_returning_patients(spark: SparkSession, data_dir: str) -> DataFrame:
     """The arriving encounters whose patient is in the stored table within the 30 days before."""
     job = ReturningPatients(spark, scratch_path(spark, "returning_patients"), load(spark, data_dir, "encounters"))
-    return replay(job, load(spark, data_dir, "bundle_lines"))
+    return replay(job, load_line_log(spark, data_dir))
 
 
 def stream_diagnosis_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """The visits that were delivered again with another diagnosis within three days."""
     job = DiagnosisCorrections(spark, scratch_path(spark, "diagnosis_corrections"))
-    return replay(job, load(spark, data_dir, "bundle_lines"))
+    return replay(job, load_line_log(spark, data_dir))

@@ -9,7 +9,7 @@ from wardlight.plans.joins import overall
 from wardlight.plans.scratch import scratch_path
 from wardlight.sources.files import Files
 from wardlight.sources.landing import stream_line_log
-from wardlight.streaming.jobs import LineLogJob
+from wardlight.streaming.jobs import LineLogJob, start_stream
 
 DELIVERIES = 3
 
@@ -36,6 +36,9 @@ def replay(job: LineLogJob, line_log: DataFrame, count: int = DELIVERIES) -> Dat
     """Run `job` once per delivery, each time carrying on from its checkpoint, and return its final result."""
     spark = line_log.sparkSession
     feed, checkpoint = scratch_path(spark, "feed"), scratch_path(spark, "checkpoint")
+    Files(spark, feed).make_folder(feed)
+    stream = job.transform(stream_line_log(spark, feed))
     for _ in deliver_in_turn(line_log, feed, count=count):
-        job.start(stream_line_log(spark, feed), checkpoint, available_now=True).awaitTermination()
+        run = start_stream(stream, job.write_batch, checkpoint, available_now=True, output_mode=job.output_mode)
+        run.awaitTermination()
     return job.result()
