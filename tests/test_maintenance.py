@@ -137,6 +137,7 @@ def test_a_compaction_that_stops_midway_loses_nothing(spark, folder, fragmented,
     with monkeypatch.context() as patch, pytest.raises(OSError):
         patch.setattr(EncounterTable, "_overwrite", stop_with_a_day_missing)
         compact_encounter_table(spark, str(folder))
+    assert stored(spark, folder) == fragmented
 
     later = encounters(spark, [encounter(day(0), id="later")] if next_job == "append" else [])
     if next_job == "append":
@@ -146,6 +147,21 @@ def test_a_compaction_that_stops_midway_loses_nothing(spark, folder, fragmented,
     assert set(Counter(path.parent for path in data_files_in(folder)).values()) == {1}
 
 
+def test_a_stream_can_append_to_another_day_while_a_compaction_swaps_files(spark, folder, fragmented, monkeypatch):
+    overwrite, swaps = EncounterTable._overwrite, []
+    arriving = encounters(spark, [encounter(day(9))])
+
+    def swap_during_an_append(table, *arguments):
+        swaps.append(table)
+        EncounterTable(spark, str(folder)).append_batch(arriving, "batch")
+        overwrite(table, *arguments)
+
+    monkeypatch.setattr(EncounterTable, "_overwrite", swap_during_an_append)
+    compact_encounter_table(spark, str(folder), through=day(2))
+    assert len(swaps) == 1
+    assert stored(spark, folder) == fragmented + rows_of(arriving)
+
+
 def test_a_rebuild_refuses_a_table_that_holds_rows(spark, folder):
     rows = encounters(spark, [encounter(services=[]), encounter(services=[]), encounter(services=None)])
     cleaned = rebuilds.drop_replayed_encounters(rows, str(folder))

@@ -87,8 +87,9 @@ def test_a_risk_does_not_depend_on_later_rows(awkward):
     assert early and early == pytest.approx(full, abs=1e-5)
 
 
-def test_risks_without_a_return_to_learn_from(spark):
-    table = encounters(spark, [encounter(day(number), patient_id="P") for number in (0, 100)])
+@pytest.mark.parametrize("visits", [(0, 100), (100,)])
+def test_risks_without_a_return_to_learn_from(spark, visits):
+    table = encounters(spark, [encounter(day(number), patient_id="P") for number in visits])
     assert rows_of(predict_revisit(table, day(100))) == bag(("P", day(100), None, 0.0))
 
 

@@ -4,10 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wardlight.estimates import delays, orders, patients, sampling
 from wardlight.plans.scratch import scratch_path
-from wardlight.presets import AUDIT_SEED
+from wardlight.presets import AUDIT_SEED, REPORT_END, REPORT_START
 from wardlight.sources.datasets import load
 
 
+def _stored_sketches(spark: SparkSession, data_dir: str) -> DataFrame:
+    folder = scratch_path(spark, "daily_sketches")
+    patients.store_daily_sketches(load(spark, data_dir, "encounters"), folder)
+    return patients.read_daily_sketches(spark, folder)
+
+
 def approx_distinct_patients(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many different people each diagnosis had in each month."""
     return patients.approx_distinct_patients(load(spark, data_dir, "encounters"))
@@ -15,9 +21,12 @@ def approx_distinct_patients(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_rolling_patients(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stores daily sketches, and from them alone gives each hospital's patients over the trailing 30 days."""
-    folder = scratch_path(spark, "daily_sketches")
-    patients.store_daily_sketches(load(spark, data_dir, "encounters"), folder)
-    return patients.approx_rolling_patients(patients.read_daily_sketches(spark, folder))
+    return patients.approx_rolling_patients(_stored_sketches(spark, data_dir))
+
+
+def approx_patients_in_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stores daily sketches, and from them alone gives each hospital's patients in the preset date range."""
+    return patients.approx_patients_in_range(_stored_sketches(spark, data_dir), REPORT_START, REPORT_END)
 
 
 def approx_feed_delay(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """Ranks encounters for a billing check by how far their services exceed what similar cases get."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlight.arguments import DateLike
@@ -32,30 +32,36 @@ def _usual_orders(cases: DataFrame) -> DataFrame:
     return materialize(usual.withColumn("all_cases", overall(cases, F.count("*"))), "usual_orders")
 
 
+def _surprise() -> Column:
+    """The Poisson log-likelihood ratio of a service's `times` against what the other encounters predict."""
+    times = F.col("times")
+    expected = (F.col("all_orders") - times + 0.5) / F.col("all_cases")
+    for group in ("diagnosis", "peer"):
+        blended_orders = F.col(f"{group}_orders") - times + _PRIOR_CASES * expected
+        expected = blended_orders / (F.col(f"{group}_cases") - 1 + _PRIOR_CASES)
+    expected = F.least(expected, times)
+    return times * F.log(times / expected) - times + expected
+
+
 def unusual_encounters(encounters: DataFrame, as_of: DateLike | None = None) -> DataFrame:
     """Every distinct encounter that ordered anything, by `place` from the most unusual down.
 
     A service's expected number of orders is learned from the other encounters of the same diagnosis, age
-    band and gender, backed by those of the diagnosis and then by all. The `score` sums the Poisson
-    log-likelihood ratios of the services ordered more than expected, so a service foreign to the diagnosis
-    and a usual one billed many times both stand out. `strangest_service` adds the most to it.
+    band and gender, backed by those of the diagnosis and then by all. The `score` sums the surprise at the
+    services ordered more than expected, so a service foreign to the diagnosis and a usual one billed many
+    times both stand out. `strangest_service` adds the most to it.
     """
     ordered = F.sort_array(non_null_values("services")).alias("services")
-    cases = materialize(with_ages(encounters, as_of).select("*", ingest_date()).select(*_LABELS, ordered).distinct(), "cases")
-    keyed = cases.withColumn("basket", F.xxhash64("services"))
-    orders = service_orders(keyed).groupBy(*_LABELS, "basket", "service").agg(F.count("*").alias("times"))
+    distinct = with_ages(encounters, as_of).select("*", ingest_date()).select(*_LABELS, ordered).distinct()
+    cases = materialize(distinct.withColumn("case_no", F.monotonically_increasing_id()), "cases")
 
-    times = F.col("times")
-    expected = (F.col("all_orders") - times + 0.5) / F.col("all_cases")
-    for group in ("diagnosis", "peer"):
-        expected = (F.col(f"{group}_orders") - times + _PRIOR_CASES * expected) / (F.col(f"{group}_cases") - 1 + _PRIOR_CASES)
-    compared = lookup(orders, _usual_orders(cases), [*_PEERS, "service"]).withColumn("expected", F.least(expected, times))
-    surprise = times * F.log(times / F.col("expected")) - times + F.col("expected")
-
-    scored = compared.withColumn("surprise", surprise).groupBy(*_LABELS, "basket").agg(
-        F.sum("times").alias("service_count"),
-        most_frequent("service", "surprise").alias("strangest_service"),
-        F.round(F.sum("surprise"), 6).alias("score"),
+    times = F.array_size("services") - F.array_size(F.array_remove("services", F.col("service")))
+    orders = cases.withColumn("service", F.explode(F.array_distinct("services"))).withColumn("times", times)
+    compared = lookup(orders, _usual_orders(cases), [*_PEERS, "service"]).withColumn("surprise", _surprise())
+    scores = compared.groupBy("case_no").agg(
+        most_frequent("service", "surprise").alias("strangest_service"), F.round(F.sum("surprise"), 6).alias("score")
     )
-    ranked = number_rows(scored, [F.desc("score"), *ascending([*_LABELS, "basket"])], "place")
-    return ranked.select("place", *_LABELS, "service_count", "strangest_service", "score")
+
+    labelled = cases.select("case_no", *_LABELS, F.array_size("services").alias("service_count"))
+    scored = labelled.join(scores, "case_no").drop("case_no")
+    return number_rows(scored, [F.desc("score"), *ascending(scored.columns)], "place").select("place", *scored.columns)

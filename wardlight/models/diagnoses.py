@@ -17,7 +17,9 @@ from wardlight.plans.joins import lookup, overall
 from wardlight.plans.ordering import ascending, number_rows
 from wardlight.schema import VISIT_KEY
 
-_FEATURES = 2**13
+# With at most 2,000 classes, the model stays under 70 MB however much it learns from.
+_FEATURES = 2**12
+_MIN_CLASS_SHARE = 1 / 2000
 _SMOOTHING = 0.01
 
 
@@ -30,30 +32,32 @@ def _with_features(encounters: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class DiagnosisModel:
-    """A classifier and the table of the `diagnosis` behind each `label` that it gives."""
+    """A classifier and the `diagnosis` behind each `label`. With nothing to learn from, it suggests null."""
 
-    classifier: NaiveBayesModel
+    classifier: NaiveBayesModel | None
     labels: DataFrame
 
     @classmethod
-    def train(cls, encounters: DataFrame, min_share: float = 0.0002) -> "DiagnosisModel":
+    def train(cls, encounters: DataFrame) -> "DiagnosisModel":
         """Learn from the encounters that have a diagnosis.
 
-        A diagnosis becomes a class if it recurs and has the share `min_share` of them, which bounds the
-        model's size. The rest is rare free text that would hardly ever be the best answer.
+        A diagnosis becomes a class if it recurs and is not vanishingly rare. The rest is free text that
+        would hardly ever be the best answer.
         """
         diagnosed = filter_reportable(encounters, not_empty=["diagnosis"])
         counts = diagnosed.groupBy("diagnosis").count()
-        needed = overall(counts, F.least(F.max("count"), F.greatest(F.sum("count") * min_share, F.lit(2))))
+        needed = overall(counts, F.least(F.max("count"), F.greatest(F.sum("count") * _MIN_CLASS_SHARE, F.lit(2))))
         numbered = number_rows(counts.where(F.col("count") >= needed), ascending(["diagnosis"]), "number")
         labels = numbered.select("diagnosis", (F.col("number") - 1).cast("double").alias("label"))
         if labels.isEmpty():
-            raise ValueError("there is no encounter with a diagnosis to learn from")
+            return cls(None, labels)
         examples = _with_features(lookup(diagnosed, labels, ["diagnosis"]))
         return cls(NaiveBayes(smoothing=_SMOOTHING).fit(examples), labels)
 
     def predict(self, encounters: DataFrame) -> DataFrame:
         """Add the `predicted` diagnosis and its probability, `confidence`. A row's own diagnosis is not read."""
+        if self.classifier is None:
+            return encounters.withColumns({"predicted": F.lit(None).cast("string"), "confidence": F.lit(0.0)})
         scored = self.classifier.transform(_with_features(encounters))
         confidence = F.least(F.array_max(vector_to_array(F.col("probability"))), F.lit(1.0))
         answers = scored.select(*encounters.columns, "prediction", confidence.alias("confidence"))

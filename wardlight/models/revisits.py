@@ -52,7 +52,7 @@ def predict_revisit(encounters: DataFrame, start: DateLike, within_days: int = 3
     attendances, measured = materialize_measured(
         _attendances(encounters, within_days), "attendances", rate=F.avg(F.when(was_known, F.col("returned").cast("int")))
     )
-    rate = 0.5 if measured["rate"] is None else measured["rate"]
+    rate = measured["rate"] or 0.0
     risk = _fitted_risk(attendances.where(was_known)) if 0 < rate < 1 else F.lit(rate)
     is_known = F.date_add("visit_date", within_days) <= overall(encounters, F.max(ingest_date()))
     return attendances.where(F.col("visit_date") >= first_day).select(

@@ -37,7 +37,7 @@ def patient_segments(encounters: DataFrame, segments: int = 6, seed: int = 0) ->
 
     profiles = materialize(patients.groupBy(*_USE).count(), "use_profiles")
     points = profiles.select(array_to_vector(F.array(*axes)).alias("features"), "count")
-    model = KMeans(k=segments, seed=seed, weightCol="count", tol=0.01).fit(points)
+    model = KMeans(k=segments, seed=seed, weightCol="count", maxIter=40, tol=0.01).fit(points)
     distances = (
         F.struct(sum((axis - float(at)) ** 2 for axis, at in zip(axes, centre)), F.lit(number).alias("segment"))
         for number, centre in enumerate(sorted(model.clusterCenters(), key=sum))

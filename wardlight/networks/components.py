@@ -3,14 +3,15 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardlight.plans.joins import lookup, with_group_minimum
+from wardlight.plans.joins import salted_lookup, with_group_minimum
 from wardlight.plans.scratch import materialize
 
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Let every node hand its higher neighbours to the lowest node that it knows."""
     lowest = links.groupBy(F.col("node").alias("root")).agg(F.min("root").alias("lowest"))
-    return lookup(links, lowest, ["root"], "left").select("node", F.coalesce("lowest", "root").alias("root"))
+    handed = salted_lookup(links, lowest, ["root"], spread_by=["node"], how="left")
+    return handed.select("node", F.coalesce("lowest", "root").alias("root")).distinct()
 
 
 def _small_star(links: DataFrame) -> DataFrame:
@@ -36,5 +37,5 @@ def connected_components(edges: DataFrame) -> DataFrame:
     ends = edges.select(F.greatest(*edges.columns).alias("node"), F.least(*edges.columns).alias("root"))
     links = materialize(ends.where(F.col("node") != F.col("root")).distinct(), "links")
     while not _are_stars(links):
-        links = materialize(_large_star(_small_star(links)), "links")
+        links = materialize(_large_star(materialize(_small_star(links), "links")), "links")
     return links

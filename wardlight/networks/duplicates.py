@@ -9,7 +9,7 @@ from wardlight.schema import WALK_IN_PATIENT
 
 
 def _near_spellings(spellings: DataFrame) -> DataFrame:
-    """The pairs `spelling_a` <= `spelling_b` with one birth date and names that are at most one edit apart.
+    """The pairs of spellings, equal ones included, with one birth date and names at most one edit apart.
 
     Each name is indexed whole (gap 0) and with each of its characters left out. Two names are one
     replacement apart if they meet with the same gap, and one insertion apart if one of them is whole. So
@@ -22,7 +22,9 @@ def _near_spellings(spellings: DataFrame) -> DataFrame:
     )
     left, right = (index.toDF("variant", f"gap_{side}", f"spelling_{side}") for side in "ab")
     aligned = (F.col("gap_a") == F.col("gap_b")) | (F.least("gap_a", "gap_b") == 0)
-    met = left.join(right.hint("merge"), "variant").where(aligned & (F.col("spelling_a") <= F.col("spelling_b")))
+    once = (F.col("spelling_a") < F.col("spelling_b")) | (F.greatest("gap_a", "gap_b") == 0)
+    # Spark's size estimate ignores the explosion, so without the hint it might broadcast the index.
+    met = left.join(right.hint("merge"), "variant").where(aligned & once)
     return met.select("spelling_a", "spelling_b").distinct()
 
 

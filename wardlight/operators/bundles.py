@@ -28,6 +28,17 @@ _SLOTS = {
     "requester": ("requester", 0),
 }
 
+# The slots that can shift, as the nth non-null value among the resources of one type.
+_TYPED_SLOTS = {
+    "patient_identifiers": ("Patient", 0),
+    "record_identifiers": ("Encounter", 0),
+    "patient": ("Patient", 0),
+    "doctor": ("Practitioner", 0),
+    "hospital": ("Organization", 0),
+    "faculty": ("Location", 0),
+    "room": ("Location", 1),
+}
+
 
 def explode_bundles(documents: DataFrame) -> DataFrame:
     """One row per bundle: the document's other columns, `bundle_no` from 1 and its list of `resources`."""
@@ -49,6 +60,13 @@ def resource_slots(bundles: DataFrame) -> DataFrame:
     return present.select(*others, *slots, F.col("_code").alias("codes"))
 
 
+def slot_by_type(slot: str) -> Column:
+    """What a name or identifier slot would hold if `resources` were told apart by their `resourceType`."""
+    (field, _), (resource_type, position) = _SLOTS[slot], _TYPED_SLOTS[slot]
+    carriers = F.filter("resources", lambda item: (item["resourceType"] == resource_type) & item[field].isNotNull())
+    return nth_item(carriers, position)[field]
+
+
 def encounters_from_slots(slots: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Reduce the slots to the text of the encounter table, followed by the `keep` columns."""
     readable = {
@@ -70,6 +88,13 @@ def flatten_encounters(documents: DataFrame, keep: Sequence[str] = ()) -> DataFr
     return encounters_from_slots(resource_slots(explode_bundles(documents)), keep)
 
 
+def flatten_by_type(documents: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """`flatten_encounters` for senders whose types can be trusted: a missing or extra name shifts nothing."""
+    typed = F.struct(*(slot_by_type(slot).alias(slot) for slot in _TYPED_SLOTS))
+    slots = resource_slots(explode_bundles(documents).withColumn("typed", typed))
+    return encounters_from_slots(slots.drop(*_TYPED_SLOTS).select("*", "typed.*"), keep)
+
+
 def stamp_ingest_date(encounters: DataFrame, on: Column | DateLike | None = None) -> DataFrame:
     """Set `year`, `month` and `day`. Without `on`, a stream takes the date anew for every batch."""
     day = day_or_today(on)

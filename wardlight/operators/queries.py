@@ -45,6 +45,11 @@ def flatten_encounters(spark: SparkSession, data_dir: str) -> DataFrame:
     return services.with_services_as_text(bundles.flatten_encounters(load(spark, data_dir, "bundle_docs")))
 
 
+def flatten_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The archived documents as encounter rows, with shifted roles put right by the resources' own types."""
+    return services.with_services_as_text(bundles.flatten_by_type(load(spark, data_dir, "bundle_docs")))
+
+
 def stamp_ingest_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archived documents as an ingest on the preset run date would store them."""
     return bundles.stamp_ingest_date(flatten_encounters(spark, data_dir), RUN_DATE)

@@ -34,7 +34,7 @@ def salted_lookup(
     """`lookup` for two sides that both grow with the data, where one key may hold much of `rows`.
 
     A key's rows are dealt over all partitions by their `spread_by` columns. A table row is copied only
-    to the partitions that hold its key.
+    to the partitions that hold its key, and here a key may have several.
     """
     salted = _salted(rows, spread_by)
     copies = lookup(salted.select(*keys, "_salt").distinct(), table, keys)

@@ -7,6 +7,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from wardlight.session import is_local
 from wardlight.sources.files import NewFolder
 
 _CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -18,7 +19,7 @@ def _shared_root(spark: SparkSession) -> str:
     root = spark.conf.get(_CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if root:
         return root
-    if context.master.partition("[")[0] != "local":
+    if not is_local(spark):
         raise RuntimeError(f"set {_CHECKPOINT_SETTING} to a folder that every executor can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="wardlight-"))
     return context.getCheckpointDir()

@@ -1,35 +1,18 @@
 """Measures the damage done by giving resources their roles by position."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardlight.functions.arrays import nth_item
-from wardlight.operators.bundles import explode_bundles
-from wardlight.schema import NAME_ROLES
+from wardlight.operators.bundles import explode_bundles, resource_slots, slot_by_type
 
-# Each role by type: the nth named resource, from 0, of one resourceType.
-_TYPED_ROLES = {
-    "doctor": ("Practitioner", 0),
-    "hospital": ("Organization", 0),
-    "faculty": ("Location", 0),
-    "room": ("Location", 1),
-}
-
-
-def _name_by_type(resource_type: str, index: int) -> Column:
-    return nth_item(F.filter("named", lambda resource: resource["resourceType"] == resource_type), index)["name"]
+_AUDITED_ROLES = ("doctor", "hospital", "faculty", "room")
 
 
 def role_shift_audit(documents: DataFrame) -> DataFrame:
     """Per hospital, the bundles in which a role taken by position differs from the same role taken by type."""
-    named = F.filter("resources", lambda resource: resource["name"].isNotNull())
-    bundles = explode_bundles(documents).select(named.alias("named"))
-    typed = bundles.withColumns({role: _name_by_type(*place) for role, place in _TYPED_ROLES.items()})
-    errors = {
-        f"wrong_{role}": ~F.col(role).eqNullSafe(nth_item("named", NAME_ROLES.index(role))["name"])
-        for role in _TYPED_ROLES
-    }
-    checked = typed.withColumns(errors).withColumn("wrong_any", F.greatest(*errors))
-    return checked.groupBy(F.col("hospital").alias("hospital_name")).agg(
+    typed = explode_bundles(documents).withColumns({f"typed_{role}": slot_by_type(role) for role in _AUDITED_ROLES})
+    errors = {f"wrong_{role}": ~F.col(role).eqNullSafe(F.col(f"typed_{role}")) for role in _AUDITED_ROLES}
+    checked = resource_slots(typed).withColumns(errors).withColumn("wrong_any", F.greatest(*errors))
+    return checked.groupBy(F.col("typed_hospital").alias("hospital_name")).agg(
         F.count("*").alias("bundle_count"), *(F.count_if(name).alias(name) for name in [*errors, "wrong_any"])
     )

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from wardlight.operators.services import decode_text_encounters
 from wardlight.plans.scratch import scratch_path
 from wardlight.presets import REPORT_END, REPORT_START, RUN_DATE
-from wardlight.reports import ages, diseases, publishing, requests, services, volumes
+from wardlight.reports import age_requests, ages, count_requests, diseases, publishing, requests, services, volumes
 from wardlight.sources import records
 from wardlight.sources.datasets import load
 
@@ -129,4 +129,22 @@ def answer_total_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 def answer_age_group_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The answer to every request for age groups, with ages taken on the day of the request."""
     backlog = load(spark, data_dir, "report_requests")
-    return requests.answer_age_group_requests(backlog, load(spark, data_dir, "encounters"))
+    return age_requests.answer_age_group_requests(backlog, load(spark, data_dir, "encounters"))
+
+
+def answer_faculty_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The answer to every request for encounters by faculty."""
+    backlog = load(spark, data_dir, "report_requests")
+    return count_requests.answer_faculty_requests(backlog, load(spark, data_dir, "encounters"))
+
+
+def answer_service_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The answer to every request for service counts."""
+    backlog = load(spark, data_dir, "report_requests")
+    return count_requests.answer_service_requests(backlog, load(spark, data_dir, "encounters"))
+
+
+def answer_common_disease_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The answer to every request for each faculty's most common disease."""
+    backlog = load(spark, data_dir, "report_requests")
+    return count_requests.answer_common_disease_requests(backlog, load(spark, data_dir, "encounters"))

@@ -1,59 +1,52 @@
-"""Checks and answers a whole backlog of report requests, each with its own date range, in one job.
+"""Checks a whole backlog of report requests, each with its own date range, and answers those for totals.
 
 Encounters are counted per day, and days are summed into calendar blocks. A request then looks up the
 few blocks that tile its range, so the work is that of the encounters plus that of the requests and
 never their product.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardlight.functions.ages import (
-    ADULT_AGE,
-    AGE_LIMIT,
-    ELDER_AGE,
-    LOWEST_STATED_AGE,
-    age_band,
-    birthday,
-    normalize_birth_date,
-    whole_number,
-)
-from wardlight.functions.dates import YEAR_MONTH_DAY, ingest_date, strict_date, utc_date
+from wardlight.functions.dates import YEAR_MONTH_DAY, ingest_date, strict_date
 from wardlight.functions.day_blocks import enclosing_blocks, tiling_blocks
-from wardlight.plans.joins import lookup, overall
 from wardlight.plans.projections import with_computed
-from wardlight.reports.ages import BAND_COUNTS
 from wardlight.reports.catalog import REPORTS
 from wardlight.schema import DATE_COLUMNS
 
+RANGE_COLUMNS = ("start_date", "end_date")
+
 
 def with_request_range(requests: DataFrame) -> DataFrame:
     """Add `start_date` and `end_date`, which are null where the typed text is no real year-month-day."""
-    for end in ("start", "end"):
-        requests = with_computed(requests, f"{end}_date", strict_date(f"{end}date", YEAR_MONTH_DAY))
+    for name, typed in zip(RANGE_COLUMNS, ("startdate", "enddate")):
+        requests = with_computed(requests, name, strict_date(typed, YEAR_MONTH_DAY))
     return requests
 
 
-def _answerable(requests: DataFrame, report: str) -> DataFrame:
+def answerable(requests: DataFrame, report: str) -> DataFrame:
+    """The requests for one report whose range is well-formed and in order."""
     wanted = with_request_range(requests.where(F.col("report") == report))
     return wanted.where(F.col("start_date") <= F.col("end_date"))
 
 
-def _with_tiles(requests: DataFrame) -> DataFrame:
-    return requests.withColumn("block", F.explode_outer(tiling_blocks("start_date", "end_date")))
+def with_tiles(ranges: DataFrame) -> DataFrame:
+    """One row per calendar `block` that tiles a row's range, or one with null if it has no range."""
+    return ranges.withColumn("block", F.explode_outer(tiling_blocks(*RANGE_COLUMNS)))
 
 
-def _with_blocks(daily: DataFrame) -> DataFrame:
+def with_blocks(daily: DataFrame) -> DataFrame:
+    """One row per calendar `block` that contains a row's ingest date."""
     return daily.withColumn("block", F.explode(enclosing_blocks(ingest_date())))
 
 
 def _with_range_total(requests: DataFrame, encounters: DataFrame) -> DataFrame:
     """Add `total_patients`, the number of encounters in each request's range."""
     daily = encounters.groupBy(*DATE_COLUMNS).count()
-    # Safe to broadcast: the calendar has fewer than two blocks per day, however many encounters there are.
-    blocks = F.broadcast(_with_blocks(daily).groupBy("block").agg(F.sum("count").alias("count")))
-    tiles = _with_tiles(requests).join(blocks, "block", "left")
-    return tiles.groupBy(*requests.columns).agg(F.coalesce(F.sum("count"), F.lit(0)).alias("total_patients"))
+    # Safe to broadcast: the calendar has about two blocks per day, however many encounters there are.
+    blocks = F.broadcast(with_blocks(daily).groupBy("block").agg(F.sum("count").alias("count")))
+    tiles = with_tiles(requests).join(blocks, "block", "left")
+    return tiles.groupBy(*requests.columns).agg(F.zeroifnull(F.sum("count")).alias("total_patients"))
 
 
 def validate_report_requests(requests: DataFrame, encounters: DataFrame) -> DataFrame:
@@ -62,7 +55,7 @@ def validate_report_requests(requests: DataFrame, encounters: DataFrame) -> Data
     The checks are 'unknown_report', 'bad_start', 'bad_end', 'reversed' and 'no_data'. The total never
     lacks data, since 0 is an answer.
     """
-    ranged = with_request_range(requests).select("request_id", "report", "start_date", "end_date")
+    ranged = with_request_range(requests).select("request_id", "report", *RANGE_COLUMNS)
     verdict = (
         F.when(~F.col("report").isin(*REPORTS), "unknown_report")
         .when(F.col("start_date").isNull(), "bad_start")
@@ -76,57 +69,4 @@ def validate_report_requests(requests: DataFrame, encounters: DataFrame) -> Data
 
 def answer_total_requests(requests: DataFrame, encounters: DataFrame) -> DataFrame:
     """The number of encounters in the range of every well-formed request for `total_patients`."""
-    wanted = _answerable(requests, "total_patients").select("request_id", "start_date", "end_date")
-    return _with_range_total(wanted, encounters)
-
-
-def _band_changes(encounters: DataFrame, first_day: Column, last_day: Column) -> DataFrame:
-    """How the band counts of each ingest day change, on each `as_of` day from `first_day` to `last_day`.
-
-    The change on the first day is the opening count. A stated age stays in its band for good. Someone
-    with a date of birth opens as a child and moves on at three birthdays, which count on the first day
-    if they came before it.
-    """
-    number = whole_number("birth_date")
-    cohorts = encounters.groupBy(*DATE_COLUMNS, "birth_date").count()
-    cohorts = with_computed(cohorts, "stated_age", F.when(number < AGE_LIMIT, number))
-    cohorts = with_computed(cohorts, "born", F.when(F.isnull("stated_age"), normalize_birth_date("birth_date")))
-    cohorts = cohorts.where((F.col("stated_age") >= LOWEST_STATED_AGE) | F.col("born").isNotNull())
-
-    def move(day: Column, leaves: Column | str | None, joins: Column | str | None) -> Column:
-        return F.struct(day.alias("as_of"), F.lit(leaves).alias("leaves"), F.lit(joins).alias("joins"))
-
-    life = F.array(
-        move(first_day, None, F.coalesce(age_band("stated_age"), F.lit("child"))),
-        move(birthday("born", ADULT_AGE), "child", "adult"),
-        move(birthday("born", ELDER_AGE), "adult", "elder"),
-        move(birthday("born", AGE_LIMIT), "elder", None),
-    )
-    moves = cohorts.withColumn("life", life).select(*DATE_COLUMNS, "count", F.inline_outer("life"))
-    changes = (
-        F.sum(
-            F.when(F.col("joins") == band, F.col("count")).when(F.col("leaves") == band, -F.col("count"))
-        ).alias(column)
-        for band, column in BAND_COUNTS.items()
-    )
-    in_time = moves.where(F.col("as_of") <= last_day).withColumn("as_of", F.greatest("as_of", first_day))
-    return in_time.groupBy(*DATE_COLUMNS, "as_of").agg(*changes)
-
-
-def answer_age_group_requests(requests: DataFrame, encounters: DataFrame) -> DataFrame:
-    """The age groups of every well-formed request for `age_group_counts`, as of the UTC day it was made.
-
-    Each calendar block keeps a ledger of how its band counts change as patients age. A running sum over
-    that ledger, which has at most one row per day, gives the counts for every day of asking.
-    """
-    columns = list(BAND_COUNTS.values())
-    sums = [F.coalesce(F.sum(column), F.lit(0)).alias(column) for column in columns]
-    asked = requests.where(F.col("report") == "age_group_counts").withColumn("as_of", utc_date("requested_at"))
-    tiles = _with_tiles(_answerable(asked, "age_group_counts")).select("request_id", "block", "as_of")
-
-    changes = _band_changes(encounters, overall(asked, F.min("as_of")), overall(asked, F.max("as_of")))
-    entries = _with_blocks(changes).unionByName(tiles.drop("request_id"), allowMissingColumns=True)
-    so_far = Window.partitionBy("block").orderBy("as_of")
-    ledger = entries.groupBy("block", "as_of").agg(*sums)
-    balances = ledger.withColumns({column: F.sum(column).over(so_far) for column in columns})
-    return lookup(tiles, balances, ["block", "as_of"]).groupBy("request_id").agg(*sums)
+    return _with_range_total(answerable(requests, "total_patients").select("request_id", *RANGE_COLUMNS), encounters)

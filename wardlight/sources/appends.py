@@ -9,6 +9,11 @@ from pyspark.sql.types import StructType
 from wardlight.sources.files import SUCCESS_MARKER, WRITE_SUCCESS_MARKER, Files, NewFolder
 
 
+def drain(batch: DataFrame) -> None:
+    """Run a replayed batch without storing it, since a stream saves its state only as a batch is computed."""
+    batch.write.save(format="noop", mode="append")
+
+
 def append_missing(rows: DataFrame, folder: str, keys: Sequence[str]) -> None:
     """Add the rows whose `keys` the folder does not hold yet."""
     Files(rows.sparkSession, folder).make_folder(folder)
@@ -50,8 +55,7 @@ class OnceOnlyAppender:
     def append_next(self, rows: DataFrame, name: str) -> None:
         """`append` for a stream. Only its latest batch can come again, so this run's older receipts go."""
         if not self.append(rows, name):
-            # A replayed batch must still run to its end, since that is when a stream saves its state.
-            rows.write.save(format="noop", mode="append")
+            drain(rows)
         while len(self._own_receipts) > 1:
             self._own_receipts.pop(0).remove()
 

@@ -3,15 +3,17 @@
 A table is named either by its folder, which has a slash in it, or by its name in the catalog.
 """
 
+import json
 from collections.abc import Collection, Mapping, Sequence
 from datetime import date
 from functools import cached_property
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wardlight.functions.dates import ingest_date
+from wardlight.functions.dates import ingest_date, is_ingested_on
 from wardlight.schema import DATE_COLUMNS, ENCOUNTER_SCHEMA
 from wardlight.session import default_settings
 from wardlight.sources.appends import OnceOnlyAppender
@@ -31,10 +33,19 @@ def ingest_days(rows: DataFrame) -> set[date]:
     return {day for (day,) in rows.select(ingest_date()).distinct().collect()}
 
 
+class _Rewrite(NamedTuple):
+    """New rows for some days that are saved in `journal`, but may not all be in place yet."""
+
+    journal: str
+    rows: DataFrame
+    days: set[date]
+    rows_per_file: int
+
+
 class EncounterTable:
     """Reads and writes one encounter table, which is created by the first write.
 
-    Any number of jobs may append at once. A day that is being replaced must have no other writer.
+    One batch job may write at a time. Streams may append beside it, to days that it does not replace.
     """
 
     def __init__(self, spark: SparkSession, table: str, schema: StructType = ENCOUNTER_SCHEMA):
@@ -47,27 +58,29 @@ class EncounterTable:
         """Create the table if it is absent and return its folder. `location` places a catalog table."""
         if not self._in_catalog:
             Files(self._spark, self._table).make_folder(self._table)
-            return self._table
-        if not self._spark.catalog.tableExists(self._table):
+        elif not self._spark.catalog.tableExists(self._table):
             writer = self._no_rows().write.options(**({"path": location} if location else {}))
             writer.saveAsTable(self._table, "parquet", "ignore", list(DATE_COLUMNS))
-        description = self._spark.sql("DESCRIBE TABLE EXTENDED IDENTIFIER(?)", args=[self._table])
-        details = {row.col_name: row.data_type for row in description.collect()}
-        if details["Provider"].lower() != "parquet":
-            raise ValueError(f"{self._table} is stored as {details['Provider']}; this job needs Parquet")
-        return details["Location"]
+        folder, file_format = self._storage
+        if file_format != "parquet":
+            raise ValueError(f"{self._table} is stored as {file_format}; this job needs Parquet")
+        return folder
 
     def read(self) -> DataFrame:
-        """Scan the table as it is now."""
+        """Scan the table as it is now. The days of an interrupted rewrite come from its saved rows."""
         if self._in_catalog:
             self._spark.catalog.refreshTable(self._table)
-            return self._spark.table(self._table)
-        return self._spark.read.schema(self._schema).parquet(self._table).select(*self._schema.names)
+            rows = self._spark.table(self._table)
+        else:
+            rows = self._spark.read.schema(self._schema).parquet(self._table).select(*self._schema.names)
+        for rewrite in self._pending_rewrites():
+            rows = rows.where(~is_ingested_on(rewrite.days)).union(rewrite.rows.select(*rows.columns))
+        return rows
 
     def append(self, rows: DataFrame, file_format: str = "parquet") -> None:
         """Add rows to their days. Only a catalog table can have another format, such as 'orc' or 'hive'."""
         if file_format == "parquet":
-            self.finish_rewrites()
+            self.finish_rewrites(touching=rows)
         elif not self._in_catalog:
             raise ValueError(f"a table in a folder is always Parquet, not {file_format}")
         writer = self._laid_out(rows).write.option("maxRecordsPerFile", ROWS_PER_FILE)
@@ -77,7 +90,7 @@ class EncounterTable:
 
     def append_batch(self, rows: DataFrame, name: str) -> None:
         """Add a stream's next batch, without a shuffle. Replaying the latest batch adds nothing."""
-        self.finish_rewrites()
+        self.finish_rewrites(touching=rows)
         self._appender.append_next(rows.select(*self._schema.names), name)
         if self._in_catalog:
             for steps in self._appender.partitions_of(name):
@@ -92,29 +105,37 @@ class EncounterTable:
     def rewrite_days(self, rows: DataFrame, days: Collection[date], rows_per_file: int = ROWS_PER_FILE) -> None:
         """Replace `days` by `rows`, which may be read from this table. A day without rows is emptied.
 
-        The rows are saved in a hidden folder before any day is touched. If the job stops while days
-        are being swapped, the next write to the table finishes the swap from that copy.
+        The rows are saved in a hidden folder before any day is touched. If the job stops while days are
+        being swapped, readers use that copy and the next job to write those days finishes the swap.
         """
         journal = NewFolder(self._spark, f"{self._folder}/_rewrites", "rewrite")
         rows.write.parquet(f"{journal.path}/rows")
-        saved = self._spark.read.schema(rows.schema).parquet(f"{journal.path}/rows")
-        emptied = sorted(day.isoformat() for day in set(days) - ingest_days(saved))
-        journal.write_text(f"{journal.path}/draft", " ".join([str(rows_per_file), *emptied]))
+        plan = {"days": sorted(map(str, days)), "rows_per_file": rows_per_file, "schema": rows.schema.jsonValue()}
+        self.finish_rewrites()
+        journal.write_text(f"{journal.path}/draft", json.dumps(plan))
         journal.move(f"{journal.path}/draft", f"{journal.path}/pending")
         self.finish_rewrites()
         journal.remove()
 
-    def finish_rewrites(self) -> None:
-        """Complete the rewrites whose rows are saved but whose days may not all be swapped yet."""
+    def finish_rewrites(self, touching: DataFrame | None = None) -> None:
+        """Put the saved rows of rewrites in place: of all, or of those that share a day with `touching`."""
         files = Files(self._spark, self._folder)
-        for pending in files.find(f"{self._folder}/_rewrites/*/pending"):
-            journal = pending.rpartition("/")[0]
-            rows_per_file, *emptied = files.read_text(pending).split()
-            self._overwrite(self._spark.read.parquet(f"{journal}/rows"), int(rows_per_file))
-            for day in map(date.fromisoformat, emptied):
-                partition = f"{self._folder}/year={day.year}/month={day.month}/day={day.day}"
-                self._no_rows().drop(*DATE_COLUMNS).write.parquet(partition, mode="overwrite")
-            files.move(pending, f"{journal}/finished")
+        for rewrite in self._pending_rewrites():
+            if touching is None or rewrite.days & ingest_days(touching):
+                self._overwrite(rewrite.rows, rewrite.rows_per_file)
+                for day in rewrite.days - ingest_days(rewrite.rows):
+                    partition = f"{self._folder}/year={day.year}/month={day.month}/day={day.day}"
+                    self._no_rows().drop(*DATE_COLUMNS).write.parquet(partition, mode="overwrite")
+                files.move(f"{rewrite.journal}/pending", f"{rewrite.journal}/finished")
+
+    @cached_property
+    def _storage(self) -> tuple[str, str]:
+        """The folder and the file format of the existing table."""
+        if not self._in_catalog:
+            return self._table, "parquet"
+        description = self._spark.sql("DESCRIBE TABLE EXTENDED IDENTIFIER(?)", args=[self._table])
+        details = {row.col_name: row.data_type for row in description.collect()}
+        return details.get("Location", ""), details.get("Provider", "view").lower()
 
     @cached_property
     def _folder(self) -> str:
@@ -124,6 +145,17 @@ class EncounterTable:
     def _appender(self) -> OnceOnlyAppender:
         return OnceOnlyAppender(self._spark, self._folder, DATE_COLUMNS)
 
+    def _pending_rewrites(self) -> list[_Rewrite]:
+        folder, file_format = self._storage
+        if file_format != "parquet":
+            return []
+        files, rewrites = Files(self._spark, folder), []
+        for path in files.find(f"{folder}/_rewrites/*/pending"):
+            journal, plan = path.rpartition("/")[0], json.loads(files.read_text(path))
+            rows = self._spark.read.schema(StructType.fromJson(plan["schema"])).parquet(f"{journal}/rows")
+            rewrites.append(_Rewrite(journal, rows, set(map(date.fromisoformat, plan["days"])), plan["rows_per_file"]))
+        return rewrites
+
     def _no_rows(self) -> DataFrame:
         nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in self._schema)
         return self._spark.range(0).select(*nulls)

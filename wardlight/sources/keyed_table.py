@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wardlight.sources.files import SUCCESS_MARKER, WRITE_SUCCESS_MARKER, Files
+from wardlight.sources.appends import drain
+from wardlight.sources.files import SUCCESS_MARKER, WRITE_SUCCESS_MARKER, Files, NewFolder
 
 
 class _Version(NamedTuple):
@@ -20,54 +21,60 @@ class _Version(NamedTuple):
 class KeyedTable:
     """Numbered Parquet folders, each holding the new rows of the keys that one batch changed.
 
-    A key's rows are those of the latest version that has it. Writing a version again replaces it, so a
-    replayed batch counts once. Every `fold_every` versions the whole table is written instead; readers
-    start there, and the folders before it can be expired.
+    A key's rows are those of the latest version that has it. A version is written once, so a replayed
+    batch counts once. Every `fold_every` versions the whole table is written instead, and readers start there.
     """
 
     def __init__(self, spark: SparkSession, folder: str, schema: str, keys: Sequence[str], fold_every: int = 20):
         self._spark = spark
         self._folder = folder
-        self._schema = StructType.fromDDL(schema)
+        self._schema = schema
+        self._columns = StructType.fromDDL(schema).names
         self._keys = keys
         self._fold_every = fold_every
         self._files = Files(spark, folder)
+        self._own_folders: list[NewFolder] = []
 
     def upsert(self, rows: DataFrame, version: int) -> None:
         """Let `rows` replace whatever the earlier versions hold for their keys."""
         stored = self._versions()
         if stored and stored[-1].number > version:
             raise ValueError(f"{self._folder} is past version {version}; it was written under another checkpoint")
-        earlier = self._needed(stored, version)
-        rows = rows.select(*self._schema.names)
-        fold = len(earlier) >= self._fold_every
+        if stored and stored[-1].number == version:
+            drain(rows)
+            return
+
+        rows = rows.select(*self._columns, F.lit(version).cast("bigint").alias("version"))
+        fold = len(stored) >= self._fold_every
         if fold:
-            rows = self._latest(self._scan(earlier).unionByName(rows.withColumn("version", F.lit(version))))
-        kind = "whole" if fold or not earlier else "changes"
-        path = f"{self._folder}/version={version}/kind={kind}"
-        rows.write.options(**WRITE_SUCCESS_MARKER).parquet(path, mode="overwrite")
+            rows = self._latest(self._scan(stored).unionByName(rows))
+        target = NewFolder(self._spark, self._folder, f"{version}-{'whole' if fold or not stored else 'changes'}")
+        rows.write.options(**WRITE_SUCCESS_MARKER).parquet(target.path, mode="append")
+
+        # Superseded versions outlive one more fold, for the sake of readers that are still at work.
+        self._own_folders.append(target)
+        if len(self._own_folders) > 2 * self._fold_every:
+            self._own_folders.pop(0).remove()
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table as it is now, or as it was before a version."""
-        needed = self._needed(self._versions(), before)
-        rows = self._scan(needed)
-        return self._latest(rows) if len(needed) > 1 else rows.select(*self._schema.names)
-
-    def _versions(self) -> list[_Version]:
-        markers = self._files.find(f"{self._folder}/version=*/kind=*/{SUCCESS_MARKER}")
-        folders = (re.match(r".*/version=(\d+)/kind=(\w+)", marker) for marker in markers)
-        return sorted(_Version(int(folder[1]), folder[2] == "whole", folder[0]) for folder in folders)
+        versions = self._versions(before)
+        rows = self._scan(versions)
+        return (self._latest(rows) if len(versions) > 1 else rows).drop("version")
 
-    @staticmethod
-    def _needed(versions: list[_Version], before: int | None) -> list[_Version]:
+    def _versions(self, before: int | None = None) -> list[_Version]:
+        """The complete versions from the last whole one on."""
+        markers = self._files.find(f"{self._folder}/*/{SUCCESS_MARKER}")
+        names = (re.match(r".*/(\d+)-(whole|changes)-\w+", marker) for marker in markers)
+        versions = sorted(_Version(int(name[1]), name[2] == "whole", name[0]) for name in names)
         earlier = [version for version in versions if before is None or version.number < before]
         start = max((index for index, version in enumerate(earlier) if version.is_whole), default=0)
         return earlier[start:]
 
     def _scan(self, versions: list[_Version]) -> DataFrame:
-        reader = self._spark.read.schema(self._schema).options(**({"basePath": self._folder} if versions else {}))
-        return reader.parquet(*(version.path for version in versions)).drop("kind")
+        reader = self._spark.read.schema(f"{self._schema}, version bigint")
+        return reader.parquet(*(version.path for version in versions))
 
     def _latest(self, rows: DataFrame) -> DataFrame:
         newest = F.max("version").over(Window.partitionBy(*self._keys))
-        return rows.withColumn("is_newest", F.col("version") == newest).where("is_newest").select(*self._schema.names)
+        return rows.withColumn("is_newest", F.col("version") == newest).where("is_newest").drop("is_newest")

@@ -6,7 +6,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from wardlight.session import default_settings
+from wardlight.session import default_settings, is_local
 from wardlight.sources.keyed_table import KeyedTable
 
 # State that never expires belongs on disk and not on the heap, with only its changes checkpointed.
@@ -29,7 +29,10 @@ def start_stream(
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(write_batch)
     if available_now:
         writer = writer.trigger(availableNow=True)
-    with default_settings(stream.sparkSession, _STATE_SETTINGS):
+    spark = stream.sparkSession
+    # State partitions are never merged at run time, so on one machine there should be no more than cores.
+    width = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)} if is_local(spark) else {}
+    with default_settings(spark, _STATE_SETTINGS | width):
         return writer.start(checkpointLocation=checkpoint)
 
 
