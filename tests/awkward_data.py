@@ -40,7 +40,8 @@ DAYS = [
     *(date(2024, 5, 11), date(2024, 5, 30), date(2024, 5, 31)),
 ]
 BROKEN_LINES = [
-    *("", " \t", "export halted", "null", "7", "[]", "{}", '{"id":"D1"', '{"id":"D1"} trailing', '{"id":"a"}{"id":"b"}'),
+    *("", " \t", "export halted", "null", "7", "[]", "{}"),
+    *('{"id":"D1"', '{"id":"D1"} trailing', '{"id":"a"}{"id":"b"}'),
     *('[{"id":"D1"}]', "{'id':'D1'}", '{"id":"a"},{"id":"b"}', '{"id":"D1","transactions":{"entry":null}}'),
     '{"id":"D1","transactions":{"entry":{"entry":[]}}}',
     '{"id":"D1","transactions":{"entry":[{"entry":[],}]}}',
@@ -96,12 +97,14 @@ def _bundle(random: Random) -> dict | None:
         random.choices(SERVICES, k=random.randrange(4)),
     )
     items[2]["reasonCode"] += [{"text": _pick(random, DIAGNOSES)} for _ in range(random.randrange(3))]
-    mishaps = [None, {}, {"identifier": [], "reasonCode": [], "address": []}, {"name": [{}]}, {"code": {}}, items[2], items[3]]
+    empty_lists = {"identifier": [], "reasonCode": [], "address": []}
+    mishaps = [None, {}, empty_lists, {"name": [{}]}, {"code": {}}, items[2], items[3]]
     if random.random() < 0.3:
         items.insert(random.randrange(len(items)), random.choice(mishaps))
     if random.random() < 0.2:
         del items[random.randrange(len(items))]
-    return _pick(random, [{"entry": [{"resource": item} for item in items]}], [None, {}, {"entry": []}, {"entry": [None]}])
+    usual = {"entry": [{"resource": item} for item in items]}
+    return _pick(random, [usual], [None, {}, {"entry": []}, {"entry": [None]}])
 
 
 def _document(random: Random) -> dict:

@@ -59,7 +59,11 @@ def resources(patient="P1", record="MR1", diagnosis="Flu", faculty="Cardio", ser
         {"resourceType": "Location", "name": faculty},
         {"resourceType": "Location", "name": "R1"},
         *(
-            {"resourceType": "ServiceRequest", "requester": {"display": "Dr B"}, "code": {"coding": [{"display": name}]}}
+            {
+                "resourceType": "ServiceRequest",
+                "requester": {"display": "Dr B"},
+                "code": {"coding": [{"display": name}]},
+            }
             for name in services
         ),
     ]

@@ -53,7 +53,8 @@ def test_an_extra_person_leaves_json_text_in_a_place(spark):
 
 def test_services_keep_their_order_repeats_and_nulls(spark):
     rows = flattened(spark, document(resources(services=["Xray", None, "ECG", "Xray"]), without("ServiceRequest")))
-    assert [(row["services"], row["requester"]) for row in rows] == [(["Xray", None, "ECG", "Xray"], "Dr B"), ([], None)]
+    assert [row["services"] for row in rows] == [["Xray", None, "ECG", "Xray"], []]
+    assert [row["requester"] for row in rows] == ["Dr B", None]
 
 
 def test_an_empty_bundle_still_gives_a_row(spark):

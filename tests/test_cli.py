@@ -39,7 +39,9 @@ def test_a_ready_made_query_runs_on_a_data_folder(run, awkward_dir):
     assert "Cardio" in run(f"query patients_by_faculty --data {awkward_dir}")
 
 
-@pytest.mark.parametrize("dates", ["--start 2024-01-02 --end 2024-01-01", "--start soon --end 2024-01-01", "--start 2024-01-01"])
+@pytest.mark.parametrize(
+    "dates", ["--start 2024-01-02 --end 2024-01-01", "--start soon --end 2024-01-01", "--start 2024-01-01"]
+)
 def test_a_bad_range_is_a_usage_error(run, dates):
     with pytest.raises(SystemExit) as stop:
         run(f"report total_patients --table @table {dates}")

@@ -1,7 +1,7 @@
 """Estimates against exact answers, and the laws of the audit sample."""
 
 import math
-from collections import Counter, defaultdict
+from collections import defaultdict
 
 import pytest
 from pyspark.sql import functions as F
@@ -87,13 +87,14 @@ def test_the_audit_sample_has_the_exact_size_and_true_details(spark, data_dir):
         if None not in (row["hospital_name"], row["medical_record_id"]):
             records[row["hospital_name"]][row["medical_record_id"]].append(row["date"])
     sample = sorted(queries.audit_sample(spark, data_dir).collect())
+    drawn = {name: {row.medical_record_id for row in sample if row.hospital_name == name} for name in records}
     wanted = [
         (hospital, number, key, len(held), len(held[key]), min(held[key]))
         for hospital, held in sorted(records.items())
-        for number, key in enumerate(sorted({row.medical_record_id for row in sample if row.hospital_name == hospital}), 1)
+        for number, key in enumerate(sorted(drawn[hospital]), 1)
     ]
     assert sample == wanted
-    assert Counter(row.hospital_name for row in sample) == {name: math.ceil(len(held) / 50) for name, held in records.items()}
+    assert all(len(drawn[name]) == math.ceil(len(held) / 50) for name, held in records.items())
 
 
 def test_the_audit_sample_depends_only_on_the_records_and_the_seed(spark, small_dir, configure):

@@ -93,7 +93,8 @@ def test_age_bands(spark):
 
 def test_utc_date_ignores_the_session_zone(spark, configure):
     configure({"spark.sql.session.timeZone": "Pacific/Auckland"})
-    assert applied(spark, [hour(-0.001), hour(23)], "timestamp", utc_date("value")) == [date(2024, 5, 31), date(2024, 6, 1)]
+    days = applied(spark, [hour(-0.001), hour(23)], "timestamp", utc_date("value"))
+    assert days == [date(2024, 5, 31), date(2024, 6, 1)]
 
 
 def test_a_day_meets_exactly_one_tile_of_a_range_that_holds_it(spark):
@@ -125,7 +126,8 @@ def test_codes_are_read_by_their_first_coding(spark):
 
 
 def test_names_of_people_and_places(spark):
-    names = ['[{"text":"Dr A"},{"text":"A"}]', "[{}]", '[{"text":null}]', "[]", "Cardio", "[1] Ward", '[{"text":"Dr', None]
+    lists = ['[{"text":"Dr A"},{"text":"A"}]', "[{}]", '[{"text":null}]', "[]"]
+    names = [*lists, "Cardio", "[1] Ward", '[{"text":"Dr', None]
     assert applied(spark, names, "string", human_name("value")) == ["Dr A", *[None] * 7]
     assert applied(spark, names, "string", display_name("value")) == ["Dr A", None, None, None, *names[4:]]
 
@@ -171,7 +173,8 @@ def test_a_share_of_nothing_is_null(spark):
 
 
 @pytest.mark.parametrize(
-    ("counts", "winner"), [([("b", 2), ("a", 2), (None, 2)], "a"), ([("a", 1), (None, 2)], None), ([("", 1), (None, 1)], "")]
+    ("counts", "winner"),
+    [([("b", 2), ("a", 2), (None, 2)], "a"), ([("a", 1), (None, 2)], None), ([("", 1), (None, 1)], "")],
 )
 def test_ties_go_to_the_lowest_value_with_null_last(spark, counts, winner):
     assert frame(spark, counts, "value string, n int").agg(most_frequent("value", "n")).first()[0] == winner

@@ -179,11 +179,14 @@ def test_a_row_on_the_wrong_day_fails_the_count_check(spark):
 def test_the_summary_counts_a_delivery_once_also_in_a_later_run(spark, folder):
     delivery = line_log(spark, [line(1, document(resources(), resources(diagnosis=None)))])
     summary = DailySummary(spark, str(folder))
-    assert summary.add_history(encounters(spark, [encounter("2024-06-01", faculty="Cardio", diagnosis="Flu"), encounter()]))
+    history = [encounter("2024-06-01", faculty="Cardio", diagnosis="Flu"), encounter()]
+    assert summary.add_history(encounters(spark, history))
     assert summary.add_delivery(delivery, "history")
 
     reopened = DailySummary(spark, str(folder))
     assert not reopened.add_delivery(delivery, "history")
     assert reopened.deliveries() == ["history"]
     june = date(2024, 6, 1)
-    assert rows_of(reopened.read()) == bag((june, "Cardio", "Flu", 2), (june, "Cardio", None, 1), (day(0), None, None, 1))
+    assert rows_of(reopened.read()) == bag(
+        (june, "Cardio", "Flu", 2), (june, "Cardio", None, 1), (day(0), None, None, 1)
+    )

@@ -117,7 +117,8 @@ def test_a_steady_week_is_forecast_exactly_whatever_comes_later(spark):
 def test_segments_are_tight_and_describe_their_patients(spark, medium_dir):
     table = table_of(medium_dir)
     table["ordered"] = [0 if names is None else sum(name is not None for name in names) for names in table.services]
-    use = table.groupby("patient_id").agg({"date": "nunique", "faculty": "nunique", "diagnosis": "nunique", "ordered": "sum"})
+    measures = {"date": "nunique", "faculty": "nunique", "diagnosis": "nunique", "ordered": "sum"}
+    use = table.groupby("patient_id").agg(measures)
     result = queries.patient_segments(spark, medium_dir).toPandas().set_index("patient_id").sort_index()
     assert result.index.equals(use.index) and (result.drop(columns="segment").to_numpy() == use.to_numpy()).all()
 

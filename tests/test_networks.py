@@ -96,7 +96,11 @@ def test_contacts_are_traced_forward_in_time_for_three_rings(spark):
         (29, "R2", ["second b", "second a", "third"]),
         (30, "R2", ["third", "fourth"]),
     ]
-    rows = [encounter(day(n), hospital_name="H", room=room, patient_id=name) for n, room, names in stays for name in names]
+    rows = [
+        encounter(day(number), hospital_name="H", room=room, patient_id=name)
+        for number, room, names in stays
+        for name in names
+    ]
     rows.append(encounter(day(1), patient_id="case", diagnosis="Pox"))
     assert rows_of(contact_trace(encounters(spark, rows), "Pox")) == bag(
         ("case", 0, day(1), None),

@@ -17,7 +17,11 @@ def test_lost_lines_are_quarantined_once_with_their_text(spark, tmp_path):
     for _ in range(2):
         checked = validate_bundle_lines(log_of(spark, *texts), str(tmp_path))
     assert rows_of(checked, "status", "id", "bundle_count", "entry_count") == bag(
-        ("blank", None, 0, 0), ("malformed", None, 0, 0), ("no_bundles", "D1", 0, 0), ("no_id", None, 1, 8), ("ok", "D1", 2, 8)
+        ("blank", None, 0, 0),
+        ("malformed", None, 0, 0),
+        ("no_bundles", "D1", 0, 0),
+        ("no_id", None, 1, 8),
+        ("ok", "D1", 2, 8),
     )
     quarantined = spark.read.parquet(str(tmp_path))
     assert rows_of(quarantined, "json_text", "status") == bag(*zip(texts, ["blank", "malformed", "no_bundles"]))

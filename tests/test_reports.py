@@ -96,7 +96,8 @@ def test_a_bad_range_is_rejected_before_any_work(table, tmp_path, start, end, co
 
 def test_empty_service_lists_can_be_left_out(table):
     assert rows_of(services.service_counts(table, *RANGE, count_empty=False)) == bag(*EXPECTED["service_counts"][1:])
-    assert rows_of(services.service_by_gender(table, *RANGE, count_empty=False)) == bag(*EXPECTED["service_by_gender"][1:])
+    genders = services.service_by_gender(table, *RANGE, count_empty=False)
+    assert rows_of(genders) == bag(*EXPECTED["service_by_gender"][1:])
     rooms = services.services_by_room(table, *RANGE, count_empty=False)
     assert rows_of(rooms) == bag(("R1", 4), ("R2", 1), ("R3", 2), ("R4", 2))
     assert (explode_services(table).count(), explode_services(table, count_empty=False).count()) == (14, 12)

@@ -107,7 +107,8 @@ def follow(spark, tmp_path):
             start(job_type(spark, output, **options))
         result = job_type(spark, output, **options).result()
         times = [name for name, kind in result.dtypes if kind == "timestamp"]
-        return rows_of(result.withColumns({name: (F.unix_seconds(name) - hour(0).timestamp()) / 3600 for name in times}))
+        in_hours = {name: (F.unix_seconds(name) - hour(0).timestamp()) / 3600 for name in times}
+        return rows_of(result.withColumns(in_hours))
 
     return run
 
@@ -117,7 +118,11 @@ def diagnosed(line_id, *diagnoses, arrived=0, **details):
 
 
 def test_a_leading_diagnosis_is_kept_or_overtaken(follow):
-    first = [diagnosed(1, "Flu", "Flu", None), diagnosed(2, "Cold", "Cold", faculty="Peds"), diagnosed(3, "Cut", faculty="ER")]
+    first = [
+        diagnosed(1, "Flu", "Flu", None),
+        diagnosed(2, "Cold", "Cold", faculty="Peds"),
+        diagnosed(3, "Cut", faculty="ER"),
+    ]
     second = [diagnosed(4, None, None), diagnosed(5, "Asthma", faculty="Peds")]
     assert follow(LeadingDiagnoses, first, second) == bag(
         ("Cardio", None, 3, 5, 3 / 5), ("Peds", "Cold", 2, 3, 2 / 3), ("ER", "Cut", 1, 1, 1.0)
@@ -126,8 +131,11 @@ def test_a_leading_diagnosis_is_kept_or_overtaken(follow):
 
 def test_a_late_file_corrects_the_day_it_was_sent(follow):
     text = document(resources(services=["ECG", None]))
-    first, second = [line(1, text, arrived=25, sent=1), line(2, text, arrived=500)], [line(3, text, arrived=600, sent=2)]
-    assert follow(DailyServiceCounts, first, second) == bag((date(2024, 6, 1), "ECG", 2, 1), (date(2024, 6, 21), "ECG", 1, 0))
+    first = [line(1, text, arrived=25, sent=1), line(2, text, arrived=500)]
+    second = [line(3, text, arrived=600, sent=2)]
+    assert follow(DailyServiceCounts, first, second) == bag(
+        (date(2024, 6, 1), "ECG", 2, 1), (date(2024, 6, 21), "ECG", 1, 0)
+    )
 
 
 def test_an_older_line_does_not_replace_a_newer_one_in_the_register(follow):
@@ -153,7 +161,11 @@ def test_a_late_line_joins_two_sessions(follow):
 def test_returns_look_back_one_to_thirty_days(spark, follow):
     seen = ["2024-05-01", "2024-05-02", "2024-05-31", "2024-05-31", "2024-06-01"]
     history = encounters(spark, [encounter(on, patient_id="P1") for on in seen])
-    deliveries = [line(0, "")], [diagnosed(1, "Flu"), diagnosed(2, "Flu", patient="P2")], [diagnosed(3, "Flu", arrived=720)]
+    deliveries = (
+        [line(0, "")],
+        [diagnosed(1, "Flu"), diagnosed(2, "Flu", patient="P2")],
+        [diagnosed(3, "Flu", arrived=720)],
+    )
     assert follow(ReturningPatients, *deliveries, history=history) == bag(
         (1, 1, "P1", date(2024, 6, 1), date(2024, 5, 31), 2), (3, 1, "P1", date(2024, 7, 1), date(2024, 6, 1), 1)
     )
@@ -161,7 +173,8 @@ def test_returns_look_back_one_to_thirty_days(spark, follow):
 
 def test_corrections_are_matched_in_both_directions_and_once(follow):
     first = [diagnosed(1, "B", arrived=72), diagnosed(2, "far", arrived=300)]
-    second = [diagnosed(3, "A", arrived=0), diagnosed(4, "B", arrived=72), *(diagnosed(n, None, arrived=n) for n in (144, 145))]
+    second = [diagnosed(3, "A", arrived=0), diagnosed(4, "B", arrived=72)]
+    second += [diagnosed(5, None, arrived=144), diagnosed(6, None, arrived=145)]
     assert follow(DiagnosisCorrections, [line(0, "")], first, second) == bag(
         ("D1", "MR1", 0, 72, "A", "B"), ("D1", "MR1", 72, 144, "B", None)
     )

@@ -39,7 +39,8 @@ def age_standardized_disease_rate(encounters: DataFrame, as_of: DateLike | None
     compared = filter_reportable(cells, not_empty=["diagnosis"]).withColumn("everyone", overall(cells, band_totals))
     for key, totals in (("hospital_name", "patients"), ("diagnosis", "cases")):
         compared = lookup(compared, cells.groupBy(key).agg(band_totals.alias(totals)), [key])
-    expected = sum(F.col(f"patients.{band}") * F.zeroifnull(share(f"cases.{band}", f"everyone.{band}")) for band in AGE_BANDS)
+    overall_rates = {band: F.zeroifnull(share(f"cases.{band}", f"everyone.{band}")) for band in AGE_BANDS}
+    expected = sum(F.col(f"patients.{band}") * rate for band, rate in overall_rates.items())
     rates = compared.select(
         "hospital_name", "diagnosis", sum(map(F.col, AGE_BANDS)).alias("observed"), expected.alias("expected")
     )

@@ -42,7 +42,8 @@ def hospital_rollup(encounters: DataFrame) -> DataFrame:
     }
     level = len(places) - F.bit_count(F.grouping_id())
     measured = encounters.select(*places, "patient_id", service_count().alias("services"))
-    groups = measured.rollup(*places).agg(level.alias("level"), *(value.alias(name) for name, value in measures.items()))
+    totals = (value.alias(name) for name, value in measures.items())
+    groups = measured.rollup(*places).agg(level.alias("level"), *totals)
     # A rollup of nothing has no rows, so the overall row is topped up with zeros to be sure that it exists.
     zeros = encounters.sparkSession.range(1).select(*(F.lit(0).alias(name) for name in ["level", *measures]))
     everything = groups.unionByName(zeros, allowMissingColumns=True)
@@ -59,7 +60,8 @@ def doctor_service_intensity(encounters: DataFrame) -> DataFrame:
     case_mix = encounters.groupBy(*doctor, "diagnosis").agg(
         F.count("*").alias("cases"), F.sum(service_count()).alias("services")
     )
-    normed = with_group_values(materialize(case_mix, "case_mix"), ["diagnosis"], norm=F.sum("services") / F.sum("cases"))
+    norm = F.sum("services") / F.sum("cases")
+    normed = with_group_values(materialize(case_mix, "case_mix"), ["diagnosis"], norm=norm)
     workloads = filter_reportable(normed, doctor).groupBy(*doctor).agg(
         F.sum("cases").alias("patient_count"),
         F.sum("services").alias("service_count"),

@@ -21,7 +21,8 @@ def revisit_rate(encounters: DataFrame) -> DataFrame:
     place = ["hospital_name", "faculty"]
     attendances = filter_reportable(encounters, ["patient_id"]).select("patient_id", ingest_date(), *place).distinct()
     next_day = F.lead("ingest_date").over(Window.partitionBy("patient_id").orderBy("ingest_date"))
-    gaps = attendances.select("patient_id", "ingest_date").distinct().withColumn("gap", F.datediff(next_day, "ingest_date"))
+    visit_days = attendances.select("patient_id", "ingest_date").distinct()
+    gaps = visit_days.withColumn("gap", F.datediff(next_day, "ingest_date"))
     is_settled = F.datediff(overall(encounters, F.max(ingest_date())), "ingest_date") >= 30
     outcomes = filter_reportable(attendances, place).where(is_settled).join(gaps, ["patient_id", "ingest_date"])
     counts = outcomes.groupBy(*place).agg(
@@ -76,13 +77,20 @@ def cohort_retention(encounters: DataFrame) -> DataFrame:
     cohort = ["hospital_name", "cohort_month"]
     known = filter_reportable(encounters, ["hospital_name", "patient_id"])
     patients = known.groupBy("hospital_name", "patient_id").agg(F.collect_set(month_start()).alias("months"))
-    activity = patients.select("hospital_name", F.array_min("months").alias("cohort_month"), F.explode("months").alias("month"))
-    cohorts = activity.groupBy(*cohort, "month").count().groupBy(*cohort).agg(
-        F.map_from_entries(F.collect_list(F.struct("month", "count"))).alias("active"),
-        F.max("count").alias("cohort_size"),
+    cohorts = (
+        patients.withColumn("cohort_month", F.array_min("months"))
+        .withColumn("month", F.explode("months"))
+        .groupBy(*cohort, "month")
+        .count()
+        .groupBy(*cohort)
+        .agg(
+            F.map_from_entries(F.collect_list(F.struct("month", "count"))).alias("active"),
+            F.max("count").alias("cohort_size"),
+        )
+        .withColumn("last_month", overall(encounters, F.max(month_start())))
     )
-    followed = F.months_between(overall(encounters, F.max(month_start())), "cohort_month").cast("int")
-    months = cohorts.withColumn("followed", followed).withColumn("months_after", F.explode(F.sequence(F.lit(0), "followed")))
+    followed = F.sequence(F.lit(0), F.months_between("last_month", "cohort_month").cast("int"))
+    months = cohorts.withColumn("months_after", F.explode(followed))
     active = F.zeroifnull(F.try_element_at("active", F.add_months("cohort_month", "months_after")))
     counts = months.select(*cohort, "months_after", "cohort_size", active.alias("active_patients"))
     return counts.withColumn("retention", share("active_patients", "cohort_size"))

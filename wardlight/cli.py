@@ -204,7 +204,8 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="wardlight", description="Hospital encounter jobs on Apache Spark.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     for command, (options, names) in _commands.items():
-        choice = commands.add_parser(command.__name__.replace("_", "-"), help=command.__doc__, description=command.__doc__)
+        name = command.__name__.replace("_", "-")
+        choice = commands.add_parser(name, help=command.__doc__, description=command.__doc__)
         choice.set_defaults(command=command)
         if names:
             choice.add_argument("name", choices=names, metavar="NAME", help="one of: " + ", ".join(names))

@@ -32,7 +32,8 @@ def non_null_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def nth_item(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many encounters open with each first and second service; a shorter list gives null."""
-    opening = (arrays.nth_item("services", 0).alias("first_service"), arrays.nth_item("services", 1).alias("second_service"))
+    names = ("first_service", "second_service")
+    opening = (arrays.nth_item("services", index).alias(name) for index, name in enumerate(names))
     return load(spark, data_dir, "encounters").groupBy(*opening).agg(F.count("*").alias("patient_count"))
 
 

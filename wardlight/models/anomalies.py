@@ -23,7 +23,8 @@ _PRIOR_CASES = 20
 
 def _usual_orders(cases: DataFrame) -> DataFrame:
     """For each group of peers and service: the orders and cases among the peers, in the diagnosis and overall."""
-    orders = materialize(service_orders(cases).groupBy(*_PEERS, "service").agg(F.count("*").alias("peer_orders")), "orders")
+    counts = service_orders(cases).groupBy(*_PEERS, "service").agg(F.count("*").alias("peer_orders"))
+    orders = materialize(counts, "orders")
     wider = orders.groupBy("service").agg(F.sum("peer_orders").alias("all_orders"))
     orders = with_group_values(orders, ["diagnosis", "service"], diagnosis_orders=F.sum("peer_orders"))
     sizes = cases.groupBy(*_PEERS).agg(F.count("*").alias("peer_cases"))

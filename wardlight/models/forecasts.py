@@ -46,4 +46,6 @@ def forecast_faculty_volume(encounters: DataFrame, start: DateLike, days: int =
     blended = F.get("own_pattern", weekday) + _PATTERN_PRIOR * F.get("shared.pattern", weekday)
     forecast = F.col("weighted") / F.col("shared.weight") * blended / (F.col("total") + _PATTERN_PRIOR)
     compared = future.join(daily.toDF("faculty", "forecast_date", "actual"), ["faculty", "forecast_date"], "left")
-    return compared.select("faculty", "forecast_date", F.zeroifnull("actual").alias("actual"), forecast.alias("forecast"))
+    return compared.select(
+        "faculty", "forecast_date", F.zeroifnull("actual").alias("actual"), forecast.alias("forecast")
+    )

@@ -32,7 +32,7 @@ def _rankings(histories: DataFrame, patients: DataFrame, services: DataFrame) ->
 
 
 def _candidates(patients: DataFrame, rankings: DataFrame, count: int) -> DataFrame:
-    """The head of each patient's two lists. With n known services, the best new ones are among the first n + `count`."""
+    """The head of each patient's two lists, long enough to hold `count` services that they have not had."""
     lists = rankings.groupBy("signature").agg(F.min("position").alias("first"), F.max("position").alias("last"))
     readers = patients.withColumn("signature", F.explode(F.array("signature", F.lit(None))))
     head = F.sequence("first", F.least("last", F.col("first") + F.col("known") + (count - 1)))
@@ -51,7 +51,8 @@ def recommend_services(encounters: DataFrame, start: DateLike, count: int = 5) -
     histories = uses.where(F.col("times") > 0)
 
     prevalence = F.col("count") / overall(histories, F.count_distinct("patient_id"))
-    services = materialize(histories.groupBy("service").count().select("service", prevalence.alias("prevalence")), "services")
+    users = histories.groupBy("service").count()
+    services = materialize(users.select("service", prevalence.alias("prevalence")), "services")
     signature = most_frequent("service", -F.col("times") * F.log("prevalence"))
     profiles = lookup(histories, services, ["service"]).groupBy("patient_id")
     patients = materialize(profiles.agg(signature.alias("signature"), F.count("*").alias("known")), "signatures")

@@ -49,9 +49,8 @@ def predict_revisit(encounters: DataFrame, start: DateLike, within_days: int = 3
     """
     first_day = day_or_today(start)
     was_known = F.date_add("visit_date", within_days) < first_day
-    attendances, measured = materialize_measured(
-        _attendances(encounters, within_days), "attendances", rate=F.avg(F.when(was_known, F.col("returned").cast("int")))
-    )
+    return_rate = F.avg(F.when(was_known, F.col("returned").cast("int")))
+    attendances, measured = materialize_measured(_attendances(encounters, within_days), "attendances", rate=return_rate)
     rate = measured["rate"] or 0.0
     risk = _fitted_risk(attendances.where(was_known)) if 0 < rate < 1 else F.lit(rate)
     is_known = F.date_add("visit_date", within_days) <= overall(encounters, F.max(ingest_date()))

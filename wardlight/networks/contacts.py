@@ -21,14 +21,17 @@ def _exposed_by(ring: DataFrame, stays: DataFrame, infectious_days: int) -> Data
     infectious = visited.where(F.datediff("ingest_date", "exposed_on").between(0, infectious_days))
     rooms = materialize(infectious.groupBy(*_MEETING).agg(F.min("patient_id").alias("source_patient")), "rooms")
     first = F.min(F.struct(F.col("ingest_date").alias("exposed_on"), "source_patient"))
-    return lookup(stays, rooms, _MEETING).groupBy("patient_id").agg(first.alias("first")).select("patient_id", "first.*")
+    exposed = lookup(stays, rooms, _MEETING).groupBy("patient_id").agg(first.alias("first"))
+    return exposed.select("patient_id", "first.*")
 
 
 def contact_trace(
     encounters: DataFrame, diagnosis: str, rings: int = 3, infectious_days: int = 14, placeholder: str = WALK_IN_PATIENT
 ) -> DataFrame:
-    """Ring 0 is every patient with `diagnosis`. Each further ring is everyone new who met the ring before
-    within `infectious_days` of that patient's own exposure.
+    """Every traced patient, with their `ring`, the day they were `exposed_on` and their `source_patient`.
+
+    Ring 0 is every patient with `diagnosis`. Each further ring is everyone new who met a patient of the
+    ring before within `infectious_days` of that patient's own exposure.
     """
     known = encounters.where(F.col("patient_id") != placeholder).select("*", ingest_date())
     placed = filter_reportable(known, not_empty=["hospital_name", "room"])

@@ -43,9 +43,8 @@ def duplicate_patient_candidates(encounters: DataFrame, placeholder: str = WALK_
         person = people.select(F.col("spelling").alias(f"spelling_{side}"), F.struct(*rows.columns).alias(side))
         pairs = pairs.join(person, f"spelling_{side}")
     distance = F.levenshtein("a.name", "b.name", 1)
-    matches = pairs.where(
-        (F.col("a.patient_id") != F.col("b.patient_id")) & (F.col("a.birth_date") == F.col("b.birth_date")) & (distance >= 0)
-    )
+    is_match = (F.col("a.birth_date") == F.col("b.birth_date")) & (distance >= 0)
+    matches = pairs.where((F.col("a.patient_id") != F.col("b.patient_id")) & is_match)
     ids = ("a.patient_id", "b.patient_id")
     return matches.groupBy(F.least(*ids).alias("patient_a"), F.greatest(*ids).alias("patient_b")).agg(
         F.min(distance).alias("name_distance")

@@ -24,6 +24,7 @@ def patient_identity_clusters(encounters: DataFrame) -> DataFrame:
     owners = filter_reportable(holdings, ["card"]).groupBy("card").agg(F.min("patient_id").alias("patient_id"))
     ids = holdings.select("patient_id").unionByName(owners, allowMissingColumns=True)
     counted = ids.groupBy("patient_id").agg(F.count("card").alias("cards")).join(roots, "patient_id", "left")
-    members = materialize(counted.select("patient_id", F.coalesce("root", "patient_id").alias("person_id"), "cards"), "ids")
+    person_id = F.coalesce("root", "patient_id").alias("person_id")
+    members = materialize(counted.select("patient_id", person_id, "cards"), "members")
     persons = members.groupBy("person_id").agg(F.count("*").alias("id_count"), F.sum("cards").alias("card_count"))
     return salted_lookup(members.drop("cards"), persons, ["person_id"], spread_by=["patient_id"])

@@ -62,7 +62,8 @@ def find_teams(ties: DataFrame, resolution: float = 1.0, max_sweeps: int = 20) -
 
     A higher `resolution` gives smaller teams. Who moves when follows from a hash, so reruns agree.
     """
-    alone = ties.groupBy("doctor_name").agg(F.sum("patients").alias("strength")).withColumn("team", F.col("doctor_name"))
+    strengths = ties.groupBy("doctor_name").agg(F.sum("patients").alias("strength"))
+    alone = strengths.withColumn("team", F.col("doctor_name"))
     members, measured = materialize_measured(alone, "teams", total=F.sum("strength"))
     penalty = resolution / (measured["total"] or 1)
     for number in range(max_sweeps):
@@ -73,7 +74,9 @@ def find_teams(ties: DataFrame, resolution: float = 1.0, max_sweeps: int = 20) -
     return members.select("doctor_name", "team")
 
 
-def care_team_communities(encounters: DataFrame, resolution: float = 1.0, placeholder: str = WALK_IN_PATIENT) -> DataFrame:
+def care_team_communities(
+    encounters: DataFrame, resolution: float = 1.0, placeholder: str = WALK_IN_PATIENT
+) -> DataFrame:
     """One row per doctor: their `team`, named after its first member in name order, and its size.
 
     `shared_patients` sums the doctor's ties, and `team_share` is the part of that inside the team. A doctor

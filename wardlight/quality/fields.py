@@ -50,7 +50,8 @@ def birth_date_forms(encounters: DataFrame) -> DataFrame:
         F.count("*").alias("row_count"), F.min("birth_date").alias("example")
     )
     hospital_rows = F.sum("row_count").over(Window.partitionBy("hospital_name"))
-    return forms.select("hospital_name", "form", "row_count", share("row_count", hospital_rows).alias("share"), "example")
+    shares = forms.withColumn("share", share("row_count", hospital_rows))
+    return shares.select("hospital_name", "form", "row_count", "share", "example")
 
 
 def diagnosis_spellings(encounters: DataFrame) -> DataFrame:

@@ -24,7 +24,9 @@ class ReturningPatients(LineLogJob):
     A batch reads only the patient ids of the history's partitions that it can match.
     """
 
-    _SCHEMA = "line_id bigint, bundle_no int, patient_id string, arrival_date date, previous_date date, previous_days int"
+    _SCHEMA = (
+        "line_id bigint, bundle_no int, patient_id string, arrival_date date, previous_date date, previous_days int"
+    )
 
     def __init__(self, spark: SparkSession, output: str, history: DataFrame, days: int = 30):
         self._alerts = OnceOnlyAppender(spark, output, ["arrival_date"])
