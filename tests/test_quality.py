@@ -43,6 +43,10 @@ def test_the_saved_schema_makes_conflicting_fields_text(spark, tmp_path):
     )
 
 
+def test_half_a_character_in_a_key_does_not_stop_the_search(spark):
+    assert rows_of(infer_bundle_schema(log_of(spark, '{"a\\ud800": 1}', '{"b": NaN}')), "path") == bag(("a?",))
+
+
 def test_fields_are_found_at_any_depth(spark):
     paths = infer_bundle_schema(log_of(spark, '{"a":[' * 60 + "1" + "]}" * 60))
     assert rows_of(paths.where("json_type = 'number'"), "path") == bag((".".join(["a[]"] * 60),))

@@ -1,5 +1,6 @@
 """Streams across batches, restarts and crashes."""
 
+import os
 import uuid
 from datetime import date
 
@@ -62,6 +63,14 @@ def test_a_running_ingest_picks_up_files_and_keeps_one_receipt(spark, tmp_path,
     assert len(list(tmp_path.glob("table/_appends/*"))) == 1
 
 
+def test_a_file_that_was_held_up_for_years_is_still_ingested(spark, tmp_path, paths):
+    drop(tmp_path, "prompt")
+    resume_ingest(spark, *paths)
+    land(tmp_path / "landing", "late.json", document(resources(), id="late"))
+    os.utime(tmp_path / "landing/late.json", (0, hour(0).timestamp()))
+    assert rows_of(resume_ingest(spark, *paths), "id") == bag(("prompt",), ("late",))
+
+
 def test_streams_and_batch_jobs_share_one_table(spark, tmp_path, paths):
     landing, table, checkpoint = paths
     drop(tmp_path, "streamed")
@@ -166,7 +175,7 @@ def test_returns_look_back_one_to_thirty_days(spark, follow):
         [diagnosed(1, "Flu"), diagnosed(2, "Flu", patient="P2")],
         [diagnosed(3, "Flu", arrived=720)],
     )
-    assert follow(ReturningPatients, *deliveries, history=history) == bag(
+    assert follow(ReturningPatients, *deliveries, read_history=lambda: history) == bag(
         (1, 1, "P1", date(2024, 6, 1), date(2024, 5, 31), 2), (3, 1, "P1", date(2024, 7, 1), date(2024, 6, 1), 1)
     )
 

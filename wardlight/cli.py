@@ -190,7 +190,7 @@ def show_live(spark: SparkSession, given: Options) -> None:
 @_command("--line-log", "--table", "--output", "--checkpoint", "--once")
 def flag_returns(spark: SparkSession, given: Options) -> None:
     """Append an alert for each arriving patient who was seen in the 30 days before."""
-    job = alerts.ReturningPatients(spark, given.output, scan_encounters(spark, given.table))
+    job = alerts.ReturningPatients(spark, given.output, lambda: scan_encounters(spark, given.table))
     job.start(stream_line_log(spark, given.line_log), given.checkpoint, given.once).awaitTermination()
 
 

@@ -19,9 +19,12 @@ from pyspark.sql.types import (
 )
 
 from wardlight.functions.dates import utc_date
-from wardlight.plans.scratch import materialize
+from wardlight.plans.scratch import materialize_measured
 from wardlight.sources.files import Files
 
+# A schema must fit into one process. More paths than this mean that a sender uses data as keys.
+MAX_SCHEMA_FIELDS = 100_000
+
 # The JSON type of each kind of value that Python's parser gives.
 _JSON_TYPES = {
     "dict": "object",
@@ -38,7 +41,8 @@ def _count_values(line_log: DataFrame) -> DataFrame:
     """The `occurrences` of each `kind` of value at each list of `steps`; a null step enters a list.
 
     No built-in function follows JSON to an unknown depth, so tasks walk it in Python. Each batch of lines
-    is tallied where it is read and gives one row per path and day, not one per value.
+    is tallied where it is read and gives one row per path and day, not one per value. The helpers are
+    nested so that they travel with the task, and executors need not have this package.
     """
 
     def refuse(constant: str) -> None:
@@ -62,6 +66,9 @@ def _count_values(line_log: DataFrame) -> DataFrame:
                     pending.append((steps, value))
         return found
 
+    def encodable(steps: tuple) -> list[str | None]:
+        return [key and key.encode("utf-8", "replace").decode("utf-8") for key in steps]
+
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parser = json.JSONDecoder(parse_constant=refuse, parse_int=whole_number)
         for batch in batches:
@@ -70,7 +77,7 @@ def _count_values(line_log: DataFrame) -> DataFrame:
                 by_day[day].update(values_of(text, parser))
             for day, counts in by_day.items():
                 columns = {
-                    "steps": pa.array([steps for steps, _ in counts], pa.list_(pa.string())),
+                    "steps": pa.array([encodable(steps) for steps, _ in counts], pa.list_(pa.string())),
                     "kind": pa.array([kind.__name__ for _, kind in counts], pa.string()),
                     "occurrences": pa.array(list(counts.values()), pa.int64()),
                     "first_seen": pa.repeat(day, len(counts)),
@@ -120,7 +127,9 @@ def infer_bundle_schema(line_log: DataFrame, schema_file: str | None = None) ->
     """
     counts = _summed(_count_values(line_log), "steps", "kind")
     if schema_file:
-        counts = materialize(counts, "json_paths")
+        counts, measured = materialize_measured(counts, "json_paths", fields=F.count("*"))
+        if measured["fields"] > MAX_SCHEMA_FIELDS:
+            raise ValueError(f"{measured['fields']} paths are too many for a schema; list them without saving one")
         Files(line_log.sparkSession, schema_file).write_text(schema_file, _merged_schema(counts).json())
     marks = F.transform("steps", lambda step: F.coalesce(F.concat(F.lit("."), step), F.lit("[]")))
     named = counts.withColumns({"path": F.substr(F.array_join(marks, ""), F.lit(2)), "json_type": F.col("kind")})

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from wardlight.functions.dates import utc_date
@@ -12,6 +13,13 @@ from wardlight.schema import DOCUMENT_SCHEMA, LINE_LOG_SCHEMA
 # A stream takes at most this much new input per batch, so a long backlog is worked off in steps.
 BATCH_BYTES = 64 * 2**30
 
+# By default, Spark ignores a new file that is dated a week before the newest one that it has seen.
+_MAX_FILE_AGE = "36500d"
+
+
+def _new_files(spark: SparkSession, batch_bytes: int) -> DataStreamReader:
+    return spark.readStream.options(maxBytesPerTrigger=batch_bytes, maxFileAge=_MAX_FILE_AGE, recursiveFileLookup=True)
+
 
 def read_landed_lines(spark: SparkSession, landing: str) -> DataFrame:
     """Every line below a folder or glob, as `json_text` and `arrival_date`.
@@ -27,8 +35,7 @@ def read_landed_lines(spark: SparkSession, landing: str) -> DataFrame:
 
 def stream_landed_lines(spark: SparkSession, landing: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """The lines of each new file below a folder or glob, as a stream of `json_text`."""
-    files = spark.readStream.option("maxBytesPerTrigger", batch_bytes).text(landing, recursiveFileLookup=True)
-    return files.select(F.col("value").alias("json_text"))
+    return _new_files(spark, batch_bytes).text(landing).select(F.col("value").alias("json_text"))
 
 
 def read_bundles(spark: SparkSession, landing: str, schema: StructType | None = None) -> DataFrame:
@@ -52,8 +59,7 @@ def read_line_log(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_line_log(spark: SparkSession, folder: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """A growing line log as a stream."""
-    reader = spark.readStream.schema(LINE_LOG_SCHEMA).option("maxBytesPerTrigger", batch_bytes)
-    return reader.parquet(folder, recursiveFileLookup=True)
+    return _new_files(spark, batch_bytes).schema(LINE_LOG_SCHEMA).parquet(folder)
 
 
 def restore_landing(line_log: DataFrame, landing: str) -> None:

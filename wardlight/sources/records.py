@@ -33,25 +33,23 @@ def read_records(spark: SparkSession, path: str, schema: StructType) -> DataFram
 def read_numbered_records(spark: SparkSession, paths: Sequence[str], schema: StructType) -> DataFrame:
     """The records of several exports, each with its `export` folder's name and its `record_no` there.
 
-    Every file split numbers its own lines; only the splits' sizes pass through a window, to shift them.
+    Every file split numbers its own lines; only the splits' sizes pass through a window, to shift them. The
+    files are scanned just once, because how they are split depends on how many executors are alive.
     """
     split = ["file", "first_byte"]
     lines = spark.read.text(list(paths)).select(
         F.col("_metadata.file_path").alias("file"),
         F.col("_metadata.file_block_start").alias("first_byte"),
         F.monotonically_increasing_id().alias("serial"),
-        "value",
+        F.from_json("value", schema, {"mode": "FAILFAST"}).alias("record"),
     )
+    records = materialize(lines, "records")
     splits = (
-        lines.groupBy(*split)
+        records.groupBy(*split)
         .agg(F.count("*").alias("size"), F.max("serial").alias("last_serial"))
         .withColumn("export", F.element_at(F.split("file", "/"), -2))
     )
     last_number = F.sum("size").over(Window.partitionBy("export").orderBy(*split))
     shifts = splits.select(*split, "export", (last_number - F.col("last_serial")).alias("shift"))
-    numbered = lookup(lines, materialize(shifts, "splits"), split).select(
-        "export",
-        (F.col("serial") + F.col("shift")).alias("record_no"),
-        F.from_json("value", schema, {"mode": "FAILFAST"}).alias("record"),
-    )
-    return numbered.select("export", "record_no", "record.*")
+    numbered = lookup(records, materialize(shifts, "splits"), split)
+    return numbered.select("export", (F.col("serial") + F.col("shift")).alias("record_no"), "record.*")

@@ -1,5 +1,6 @@
 """Alerts that match arriving encounters with what came before, and are appended as they are found."""
 
+from collections.abc import Callable
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,18 +20,19 @@ _BROADCAST_ID_BYTES = 16 * 2**20
 
 
 class ReturningPatients(LineLogJob):
-    """Flags each arriving encounter whose patient is in `history` on one of the `days` days before.
+    """Flags each arriving encounter whose patient has a stored encounter on one of the `days` days before.
 
-    A batch reads only the patient ids of the history's partitions that it can match.
+    Each batch calls `read_history` for the table as it then is, and reads only the patient ids of the
+    partitions that it can match.
     """
 
     _SCHEMA = (
         "line_id bigint, bundle_no int, patient_id string, arrival_date date, previous_date date, previous_days int"
     )
 
-    def __init__(self, spark: SparkSession, output: str, history: DataFrame, days: int = 30):
+    def __init__(self, spark: SparkSession, output: str, read_history: Callable[[], DataFrame], days: int = 30):
         self._alerts = OnceOnlyAppender(spark, output, ["arrival_date"])
-        self._history = history
+        self._read_history = read_history
         self._days = days
 
     def transform(self, lines: DataFrame) -> DataFrame:
@@ -43,7 +45,7 @@ class ReturningPatients(LineLogJob):
             first, last, size = arrivals.agg(F.min("arrival_date"), F.max("arrival_date"), id_bytes).first()
             if first is None:
                 return
-            recent = filter_date_range(self._history, first - timedelta(self._days), last)
+            recent = filter_date_range(self._read_history(), first - timedelta(self._days), last)
             if size <= _BROADCAST_ID_BYTES:
                 recent = recent.join(F.broadcast(arrivals.select("patient_id").distinct()), "patient_id", "left_semi")
             self._alerts.append_next(self._returns(arrivals, recent), batch_name(batch, batch_id))
@@ -91,10 +93,10 @@ class DiagnosisCorrections(LineLogJob):
             periods = [period for (period,) in arrived.select("period").distinct().collect()]
             nearby = {period + step for period in periods for step in (-1, 0, 1)}
             stored = self._deliveries.read(self._DELIVERIES).where(F.col("period").isin(*nearby))
-            fresh = arrived.subtract(stored)
-            # Corrections go first: once the deliveries are stored, a replay no longer finds them fresh.
-            self._corrections.append_next(self._matches(fresh, stored), batch_name(batch, batch_id))
-            self._deliveries.append_next(fresh.hint("rebalance", "period"), batch_name(batch, batch_id))
+            with cached(arrived.subtract(stored)) as fresh:
+                # Corrections go first: once the deliveries are stored, a replay no longer finds them fresh.
+                self._corrections.append_next(self._matches(fresh, stored), batch_name(batch, batch_id))
+                self._deliveries.append_next(fresh.hint("rebalance", "period"), batch_name(batch, batch_id))
 
     def result(self) -> DataFrame:
         return self._corrections.read(self._CORRECTIONS)

@@ -65,7 +65,8 @@ def stream_sender_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_returning_patients(spark: SparkSession, data_dir: str) -> DataFrame:
     """The arriving encounters whose patient is in the stored table within the 30 days before."""
-    job = ReturningPatients(spark, scratch_path(spark, "returning_patients"), load(spark, data_dir, "encounters"))
+    history = load(spark, data_dir, "encounters")
+    job = ReturningPatients(spark, scratch_path(spark, "returning_patients"), lambda: history)
     return replay(job, load_line_log(spark, data_dir))
 
 
