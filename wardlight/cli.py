@@ -34,6 +34,14 @@ LIVE_JOBS = {
     "diagnosis-corrections": alerts.DiagnosisCorrections,
 }
 
+
+def _date(text: str) -> date:
+    try:
+        return checked_date(text)
+    except ValueError as error:
+        raise argparse.ArgumentTypeError(error) from error
+
+
 _OPTIONS = {
     "--landing": {"required": True, "help": "folder or glob of JSON Lines files"},
     "--line-log": {"required": True, "help": "Parquet log of the landed lines"},
@@ -45,11 +53,11 @@ _OPTIONS = {
     "--output": {"required": True, "help": "where to write the result"},
     "--set-aside": {"required": True, "help": "folder for the input that cannot be used"},
     "--delivery": {"required": True, "help": "name under which this delivery counts once"},
-    "--start": {"required": True, "type": checked_date, "help": "first ingest date, as year-month-day"},
-    "--end": {"required": True, "type": checked_date, "help": "last ingest date"},
-    "--as-of": {"type": checked_date, "help": "day on which ages are taken (default: today)"},
-    "--run-date": {"type": checked_date, "help": "ingest date of the rows (default: the day of each batch)"},
-    "--through": {"type": checked_date, "default": date.max, "help": "last day that no other job writes to"},
+    "--start": {"required": True, "type": _date, "help": "first ingest date, as year-month-day"},
+    "--end": {"required": True, "type": _date, "help": "last ingest date"},
+    "--as-of": {"type": _date, "help": "day on which ages are taken (default: today)"},
+    "--run-date": {"type": _date, "help": "ingest date of the rows (default: the day of each batch)"},
+    "--through": {"type": _date, "default": date.max, "help": "last day that no other job writes to"},
     "--save-to": {"help": "new folder for the whole result as JSON records (default: show the first rows)"},
     "--once": {"action": "store_true", "help": "stop when caught up instead of waiting for more"},
     "--drop-resends": {"action": "store_true", "help": "let each distinct line through only once"},
