@@ -160,7 +160,8 @@ def test_suggestions_are_ordered_about_as_often_as_the_commonest_services(spark,
     assert hits >= 0.9 * baseline
 
 
-def test_suggestions_run_out_when_a_patient_has_had_nearly_everything(spark, awkward_dir):
+def test_suggestions_run_out_when_a_patient_has_had_nearly_everything(spark, awkward_dir, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     checked_suggestions(spark, awkward_dir)
 
 
@@ -201,6 +202,7 @@ def test_planted_billing_oddities_rank_first(spark):
     }
 
 
-def test_every_odd_encounter_gets_a_finite_score(awkward):
+def test_every_odd_encounter_gets_a_finite_score(awkward, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     scores = [row.score for row in sorted(unusual_encounters(awkward, day(0)).collect())]
     assert scores == sorted(scores, reverse=True) and np.isfinite(scores).all() and scores[-1] >= 0

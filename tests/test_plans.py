@@ -68,8 +68,10 @@ def test_leaders_are_limited_before_the_shuffle(spark, small_dir, final_plan):
     assert re.search("WindowGroupLimit.*Partial", plan)
 
 
+@pytest.mark.parametrize("settings", [{}, NO_BROADCAST])
 @pytest.mark.parametrize("how", ["inner", "left"])
-def test_lookups_match_null_keys(spark, how):
+def test_lookups_match_null_keys(spark, configure, how, settings):
+    configure(settings)
     rows = frame(spark, [("a", 1), (None, 2), ("", 3)], "key string, id int")
     table = frame(spark, [("a", "x"), (None, "y")], "key string, value string")
     wanted = bag(("a", 1, "x"), (None, 2, "y"), *([("", 3, None)] if how == "left" else []))

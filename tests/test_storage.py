@@ -81,14 +81,14 @@ def test_a_keyed_table_keeps_the_latest_rows_of_each_key(spark, tmp_path):
     assert rows_of(table.read()) == bag()
     changes = [[("a", 1), ("a", 2), (None, 1)], [("b", 1)], [("a", 3)], [(None, 2)], [(None, 2)]]
     for version, rows in zip([0, 1, 2, 3, 3], changes):
-        table.upsert(frame(spark, rows, schema), version)
+        table.upsert(frame(spark, rows, schema), version, "one-stream")
 
     assert rows_of(table.read()) == bag(("a", 3), ("b", 1), (None, 2))
     assert rows_of(table.read(before=2)) == bag(("a", 1), ("a", 2), ("b", 1), (None, 1))
     assert not any("/1-changes" in path for path in table.read().inputFiles())
     with pytest.raises(ValueError, match="another checkpoint"):
-        table.upsert(frame(spark, [], schema), 0)
+        table.upsert(frame(spark, [], schema), 3, "another-stream")
 
-    table.upsert(frame(spark, [], schema), 4)
+    table.upsert(frame(spark, [], schema), 4, "one-stream")
     assert rows_of(table.read()) == bag(("a", 3), ("b", 1), (None, 2))
     assert sorted(path.name[0] for path in tmp_path.glob("live/*")) == ["1", "2", "3", "4"]

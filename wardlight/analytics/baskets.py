@@ -8,24 +8,37 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardlight.functions.arrays import items_after
+from wardlight.functions.numbers import sum_where
 from wardlight.functions.services import service_set
-from wardlight.plans.joins import lookup
+from wardlight.plans.joins import lookup, salted_lookup, shuffle_width
 from wardlight.plans.scratch import materialize, materialize_measured
 
+_LONG_BASKET = 50
+
 
 def _baskets(encounters: DataFrame) -> tuple[DataFrame, int]:
-    """Equal baskets merged into one row, and the number of all baskets.
+    """Each different basket's `services` with its `basket_count`, and the number of all baskets."""
+    merged = encounters.groupBy(service_set().alias("services")).agg(F.count("*").alias("basket_count"))
+    filled = sum_where("basket_count", F.array_size("services") > 0)
+    baskets, measured = materialize_measured(merged, "baskets", total=filled)
+    return baskets, measured["total"]
+
+
+def _without_rare_services(baskets: DataFrame, min_baskets: int) -> tuple[DataFrame, DataFrame]:
+    """The baskets, ready for `_grown` with only the services that are frequent alone, and those services' counts.
 
-    A row says that `basket_count` baskets hold the set `members` and, after it in sorted order, `rest`.
+    A rare service is in no frequent set, so a long list of free text shrinks before anything is combined.
     """
-    merged = encounters.groupBy(service_set().alias("rest")).agg(F.count("*").alias("basket_count"))
-    filled = F.sum(F.when(F.array_size("rest") > 0, F.col("basket_count")))
-    baskets, measures = materialize_measured(merged, "baskets", total=filled)
-    return baskets.withColumn("members", F.array().cast("array<string>")), measures["total"] or 0
+    named = baskets.withColumn("basket", F.unhex(F.sha2(F.to_json("services"), 256)))
+    items = named.select("basket", "basket_count", F.explode("services").alias("service"))
+    frequent = materialize(_frequent(items, "service", min_baskets), "frequent_services")
+    kept = salted_lookup(items, frequent.select("service"), ["service"], spread_by=["basket"])
+    trimmed = kept.groupBy("basket", "basket_count").agg(F.sort_array(F.collect_list("service")).alias("rest"))
+    return trimmed.select(F.array().cast("array<string>").alias("members"), "rest", "basket_count"), frequent
 
 
 def _grown(baskets: DataFrame) -> DataFrame:
-    """Every way to move one more service from `rest` to `members`. Each set arises once per basket."""
+    """Every way to add one service to a basket's chosen `members`, out of the `rest` that sort after them."""
     return baskets.select("*", F.posexplode("rest").alias("index", "service")).select(
         F.concat("members", F.array("service")).alias("members"),
         items_after("rest", F.col("index")).alias("rest"),
@@ -33,33 +46,22 @@ def _grown(baskets: DataFrame) -> DataFrame:
     )
 
 
-def _frequent(baskets: DataFrame, min_baskets: int) -> DataFrame:
-    counts = baskets.groupBy("members").agg(F.sum("basket_count").alias("basket_count"))
+def _frequent(rows: DataFrame, key: str, min_baskets: int) -> DataFrame:
+    counts = rows.groupBy(key).agg(F.sum("basket_count").alias("basket_count"))
     return counts.where(F.col("basket_count") >= min_baskets)
 
 
-def _without_rare_services(baskets: DataFrame, min_baskets: int) -> tuple[DataFrame, DataFrame]:
-    """The baskets cut down to the services that are frequent on their own, and those services' counts.
-
-    A rare service is in no frequent set, so a long list of free text shrinks before anything is combined.
-    """
-    fingerprint = F.unhex(F.sha2(F.to_json("rest"), 256)).alias("basket")
-    items = baskets.select(fingerprint, "*").select("basket", "basket_count", F.explode("rest").alias("service"))
-    counts = items.groupBy("service").agg(F.sum("basket_count").alias("basket_count"))
-    frequent = materialize(counts.where(F.col("basket_count") >= min_baskets), "frequent_services")
-    kept = lookup(items, frequent.select("service"), ["service"], "left_semi")
-    trimmed = kept.groupBy("basket", "basket_count").agg(F.sort_array(F.collect_list("service")).alias("rest"))
-    return trimmed.select(F.array().cast("array<string>").alias("members"), "rest", "basket_count"), frequent
-
-
 def service_pairs(encounters: DataFrame, min_baskets: int = 5) -> DataFrame:
     """The pairs of services that share at least `min_baskets` baskets, with their `lift` over chance.
 
-    Pairs arise inside one basket at a time and stream straight into a count; no rows are joined to each other.
+    Encounters are never paired with each other. Services are paired inside one basket, after equal baskets
+    are merged and rare services removed, and the pairs of a long basket are counted by many tasks.
     """
     baskets, total = _baskets(encounters)
     trimmed, services = _without_rare_services(baskets, min_baskets)
-    pairs = _frequent(_grown(_grown(trimmed)), min_baskets).select(
+    firsts, is_long = _grown(trimmed), F.array_size("rest") > _LONG_BASKET
+    spread = firsts.where(~is_long).union(firsts.where(is_long).repartition(shuffle_width(firsts), "rest"))
+    pairs = _frequent(_grown(spread), "members", min_baskets).select(
         F.col("members")[0].alias("service_a"),
         F.col("members")[1].alias("service_b"),
         F.col("basket_count").alias("together"),
@@ -77,15 +79,18 @@ def frequent_service_sets(encounters: DataFrame, min_support: Fraction = Fractio
     """
     baskets, total = _baskets(encounters)
     min_baskets = math.ceil(total * min_support)
-    levels = []
+    baskets, services = _without_rare_services(baskets, min_baskets)
+    baskets, levels = _grown(baskets), [services.select(F.array("service").alias("members"), "basket_count")]
     while True:
         baskets = _grown(baskets)
-        level, measures = materialize_measured(_frequent(baskets, min_baskets), "service_sets", sets=F.count("*"))
+        level, measured = materialize_measured(_frequent(baskets, "members", min_baskets), "sets", sets=F.count("*"))
         levels.append(level)
         # A set of n + 1 services needs n + 1 frequent subsets of n.
-        if measures["sets"] <= len(levels):
+        if measured["sets"] <= len(levels):
             break
-        baskets = lookup(baskets, level.select("members"), ["members"], "left_semi")
+        can_grow = baskets.where(F.array_size("rest") > 0)
+        promising = salted_lookup(can_grow, level.select("members"), ["members"], spread_by=["rest"])
+        baskets = materialize(promising, "baskets")
     return reduce(DataFrame.union, levels).select(
         F.array_join("members", "|").alias("services"),
         F.array_size("members").alias("set_size"),

@@ -27,9 +27,10 @@ def _current_versions(delivered: DataFrame, stored: DataFrame) -> DataFrame:
     """
     current = latest_delivery([*_DETAILS, *DATE_COLUMNS]).alias("current")
     visits = filter_reportable(delivered, VISIT_KEY).groupBy(*VISIT_KEY).agg(F.count("*").alias("deliveries"), current)
-    known = lookup(filter_reportable(stored, VISIT_KEY), visits, VISIT_KEY, "left_semi")
-    days = known.groupBy(*VISIT_KEY).agg(F.collect_set(ingest_date()).alias("stored_days"))
-    versions = visits.join(days, list(VISIT_KEY), "left").select(*VISIT_KEY, "current.*", "deliveries", "stored_days")
+    days = stored.groupBy(*VISIT_KEY).agg(F.collect_set(ingest_date()).alias("stored_days"))
+    # If the delivered keys are small enough to broadcast, Spark applies this before the stored keys are shuffled.
+    known = days.join(visits, list(VISIT_KEY), "left_semi")
+    versions = visits.join(known, list(VISIT_KEY), "left").select(*VISIT_KEY, "current.*", "deliveries", "stored_days")
     return materialize(versions, "versions")
 
 
@@ -91,7 +92,8 @@ def upsert_encounters(line_log: DataFrame, table: str, rejects: str) -> DataFram
 
     versions = _current_versions(delivered, stored)
     days = _stored_days(versions) | ingest_days(versions)
-    kept = lookup(filter_days(stored, days), versions.select(*VISIT_KEY), VISIT_KEY, "left_anti")
+    replaced = materialize(filter_reportable(versions, ["stored_days"]).select(*VISIT_KEY), "replaced")
+    kept = lookup(filter_days(stored, days), replaced, VISIT_KEY, "left_anti")
     target.rewrite_days(kept.unionByName(versions.select(*ENCOUNTER_COLUMNS)), days)
     action = F.when(F.isnull("stored_days"), "inserted").otherwise("updated")
     return versions.select(*VISIT_KEY, action.alias("action"))

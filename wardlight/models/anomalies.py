@@ -9,7 +9,7 @@ from wardlight.functions.dates import ingest_date
 from wardlight.functions.numbers import most_frequent
 from wardlight.operators.ages import with_ages
 from wardlight.operators.services import service_orders
-from wardlight.plans.joins import lookup, overall, with_group_values
+from wardlight.plans.joins import lookup, overall, salted_lookup, with_group_values
 from wardlight.plans.ordering import ascending, number_rows
 from wardlight.plans.scratch import materialize
 from wardlight.schema import VISIT_KEY
@@ -58,8 +58,8 @@ def unusual_encounters(encounters: DataFrame, as_of: DateLike | None = None) ->
 
     times = F.array_size("services") - F.array_size(F.array_remove("services", F.col("service")))
     orders = cases.withColumn("service", F.explode(F.array_distinct("services"))).withColumn("times", times)
-    compared = lookup(orders, _usual_orders(cases), [*_PEERS, "service"]).withColumn("surprise", _surprise())
-    scores = compared.groupBy("case_no").agg(
+    compared = salted_lookup(orders, _usual_orders(cases), [*_PEERS, "service"], spread_by=["case_no"])
+    scores = compared.withColumn("surprise", _surprise()).groupBy("case_no").agg(
         most_frequent("service", "surprise").alias("strangest_service"), F.round(F.sum("surprise"), 6).alias("score")
     )
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from wardlight.arguments import DateLike
 from wardlight.functions.dates import day_or_today, ingest_date
+from wardlight.functions.numbers import most_frequent
 from wardlight.functions.services import service_set
 from wardlight.operators.ages import with_ages
 from wardlight.operators.filters import filter_reportable
@@ -46,9 +47,11 @@ class DiagnosisModel:
         """
         diagnosed = filter_reportable(encounters, not_empty=["diagnosis"])
         counts = diagnosed.groupBy("diagnosis").count()
-        needed = overall(counts, F.least(F.max("count"), F.greatest(F.sum("count") * _MIN_CLASS_SHARE, F.lit(2))))
-        numbered = number_rows(counts.where(F.col("count") >= needed), ascending(["diagnosis"]), "number")
-        labels = numbered.select("diagnosis", (F.col("number") - 1).cast("double").alias("label"))
+        is_common = F.col("count") >= overall(counts, F.greatest(F.sum("count") * _MIN_CLASS_SHARE, F.lit(2)))
+        is_commonest = F.col("diagnosis") == overall(counts, most_frequent("diagnosis", "count"))
+        numbered = number_rows(counts.where(is_common | is_commonest), ascending(["diagnosis"]), "number")
+        # Safe to broadcast: the share that a class needs bounds their number.
+        labels = F.broadcast(numbered.select("diagnosis", (F.col("number") - 1).cast("double").alias("label")))
         if labels.isEmpty():
             return cls(None, labels)
         examples = _with_features(lookup(diagnosed, labels, ["diagnosis"]))

@@ -11,7 +11,7 @@ from wardlight.functions.dates import day_or_today, ingest_date
 from wardlight.functions.numbers import most_frequent
 from wardlight.operators.filters import filter_reportable
 from wardlight.operators.services import service_orders
-from wardlight.plans.joins import lookup, overall
+from wardlight.plans.joins import lookup, overall, salted_lookup
 from wardlight.plans.ordering import number_rows, top_per_group
 from wardlight.plans.scratch import materialize
 
@@ -36,8 +36,10 @@ def _candidates(patients: DataFrame, rankings: DataFrame, count: int) -> DataFra
     lists = rankings.groupBy("signature").agg(F.min("position").alias("first"), F.max("position").alias("last"))
     readers = patients.withColumn("signature", F.explode(F.array("signature", F.lit(None))))
     head = F.sequence("first", F.least("last", F.col("first") + F.col("known") + (count - 1)))
-    positions = lookup(readers, lists, ["signature"]).select("patient_id", F.explode(head).alias("position"))
-    return lookup(positions, rankings, ["position"]).groupBy("patient_id", "service").agg(F.max("score").alias("score"))
+    bounded = salted_lookup(readers, lists, ["signature"], spread_by=["patient_id"])
+    positions = bounded.select("patient_id", F.explode(head).alias("position"))
+    offers = salted_lookup(positions, rankings, ["position"], spread_by=["patient_id"])
+    return offers.groupBy("patient_id", "service").agg(F.max("score").alias("score"))
 
 
 def recommend_services(encounters: DataFrame, start: DateLike, count: int = 5) -> DataFrame:
@@ -54,7 +56,7 @@ def recommend_services(encounters: DataFrame, start: DateLike, count: int = 5) -
     users = histories.groupBy("service").count()
     services = materialize(users.select("service", prevalence.alias("prevalence")), "services")
     signature = most_frequent("service", -F.col("times") * F.log("prevalence"))
-    profiles = lookup(histories, services, ["service"]).groupBy("patient_id")
+    profiles = salted_lookup(histories, services, ["service"], spread_by=["patient_id"]).groupBy("patient_id")
     patients = materialize(profiles.agg(signature.alias("signature"), F.count("*").alias("known")), "signatures")
 
     candidates = _candidates(patients, _rankings(histories, patients, services), count)

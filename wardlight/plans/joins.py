@@ -28,14 +28,22 @@ def _salted(rows: DataFrame, spread_by: Sequence[str]) -> DataFrame:
     return rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), F.lit(4 * shuffle_width(rows))))
 
 
+def _fits_a_broadcast(table: DataFrame) -> bool:
+    """Whether the table's size, which is exact for a materialized one, is within the session's threshold."""
+    size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(str(size)) <= table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
 def salted_lookup(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: Sequence[str], how: str = "inner"
 ) -> DataFrame:
     """`lookup` for two sides that both grow with the data, where one key may hold much of `rows`.
 
-    A key's rows are dealt over all partitions by their `spread_by` columns. A table row is copied only
-    to the partitions that hold its key, and here a key may have several.
+    A table that checks as small is broadcast. Otherwise a key's rows are dealt over all partitions by
+    their `spread_by` columns, and its table rows, here one or several, are copied to just those partitions.
     """
+    if _fits_a_broadcast(table):
+        return lookup(rows, F.broadcast(table), keys, how)
     salted = _salted(rows, spread_by)
     copies = lookup(salted.select(*keys, "_salt").distinct(), table, keys)
     return lookup(salted, copies, [*keys, "_salt"], how).drop("_salt")

@@ -24,13 +24,13 @@ def count_per_range(rows: DataFrame, ranges: DataFrame, *keys: str) -> DataFrame
         "block",
     )
     total = F.sum("count").alias("count")
-    blocks = needed.groupBy("block", *keys).agg(total)
-    return salted_lookup(tiles, blocks, ["block"], RANGE_COLUMNS).groupBy(*RANGE_COLUMNS, *keys).agg(total)
+    blocks = materialize(needed.groupBy("block", *keys).agg(total), "blocks")
+    return salted_lookup(tiles, blocks, ["block"], spread_by=RANGE_COLUMNS).groupBy(*RANGE_COLUMNS, *keys).agg(total)
 
 
 def _handed_out(answers: DataFrame, requests: DataFrame) -> DataFrame:
     asked = requests.select("request_id", *RANGE_COLUMNS)
-    return salted_lookup(asked, answers, RANGE_COLUMNS, ["request_id"]).drop(*RANGE_COLUMNS)
+    return salted_lookup(asked, answers, RANGE_COLUMNS, spread_by=["request_id"]).drop(*RANGE_COLUMNS)
 
 
 def answer_faculty_requests(requests: DataFrame, encounters: DataFrame) -> DataFrame:

@@ -15,6 +15,7 @@ from wardlight.sources.files import SUCCESS_MARKER, WRITE_SUCCESS_MARKER, Files,
 class _Version(NamedTuple):
     number: int
     is_whole: bool
+    writer: str
     path: str
 
 
@@ -35,12 +36,12 @@ class KeyedTable:
         self._files = Files(spark, folder)
         self._own_folders: list[NewFolder] = []
 
-    def upsert(self, rows: DataFrame, version: int) -> None:
-        """Let `rows` replace whatever the earlier versions hold for their keys."""
+    def upsert(self, rows: DataFrame, version: int, writer: str) -> None:
+        """Let `rows` replace whatever the earlier versions hold for their keys. A table has one `writer`."""
         stored = self._versions()
-        if stored and stored[-1].number > version:
-            raise ValueError(f"{self._folder} is past version {version}; it was written under another checkpoint")
-        if stored and stored[-1].number == version:
+        if stored and stored[-1].writer != writer:
+            raise ValueError(f"{self._folder} was written under another checkpoint, which numbers its own versions")
+        if stored and stored[-1].number >= version:
             drain(rows)
             return
 
@@ -48,7 +49,8 @@ class KeyedTable:
         fold = len(stored) >= self._fold_every
         if fold:
             rows = self._latest(self._scan(stored).unionByName(rows))
-        target = NewFolder(self._spark, self._folder, f"{version}-{'whole' if fold or not stored else 'changes'}")
+        kind = "whole" if fold or not stored else "changes"
+        target = NewFolder(self._spark, self._folder, f"{version}-{kind}-{writer}")
         rows.write.options(**WRITE_SUCCESS_MARKER).parquet(target.path, mode="append")
 
         # Superseded versions outlive one more fold, for the sake of readers that are still at work.
@@ -65,8 +67,8 @@ class KeyedTable:
     def _versions(self, before: int | None = None) -> list[_Version]:
         """The complete versions from the last whole one on."""
         markers = self._files.find(f"{self._folder}/*/{SUCCESS_MARKER}")
-        names = (re.match(r".*/(\d+)-(whole|changes)-\w+", marker) for marker in markers)
-        versions = sorted(_Version(int(name[1]), name[2] == "whole", name[0]) for name in names)
+        names = (re.match(r".*/(\d+)-(whole|changes)-([^/]+)-\w+", marker) for marker in markers)
+        versions = sorted(_Version(int(name[1]), name[2] == "whole", name[3], name[0]) for name in names)
         earlier = [version for version in versions if before is None or version.number < before]
         start = max((index for index, version in enumerate(earlier) if version.is_whole), default=0)
         return earlier[start:]

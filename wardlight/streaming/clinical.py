@@ -43,7 +43,7 @@ class LeadingDiagnoses(LiveTable):
             )
         )
         changed = filter_reportable(leaders, ["total_patients"])
-        self.table.upsert(changed.withColumn("disease_rate", share("patient_count", "total_patients")), batch_id)
+        super().write_batch(changed.withColumn("disease_rate", share("patient_count", "total_patients")), batch_id)
 
 
 class DailyServiceCounts(LiveTable):

@@ -36,10 +36,14 @@ def start_stream(
         return writer.start(checkpointLocation=checkpoint)
 
 
+def _stream_id(batch: DataFrame) -> str:
+    """The id that Spark keeps in a stream's checkpoint."""
+    return batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+
+
 def batch_name(batch: DataFrame, batch_id: int) -> str:
     """A name for a batch that is the same on a replay and differs between checkpoints."""
-    query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-    return f"{query_id}-{batch_id}"
+    return f"{_stream_id(batch)}-{batch_id}"
 
 
 class LineLogJob(ABC):
@@ -79,7 +83,7 @@ class LiveTable(LineLogJob):
         self.table = KeyedTable(spark, output, self.schema, self.keys)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self.table.upsert(batch, batch_id)
+        self.table.upsert(batch, batch_id, _stream_id(batch))
 
     def result(self) -> DataFrame:
         return self.table.read()

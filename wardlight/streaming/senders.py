@@ -61,7 +61,7 @@ class SenderSessions(LiveTable):
         follows_silence = micros_between(reach, "first_sent") > SESSION_GAP_HOURS * MICROS_PER_HOUR
         spans = new_spans.unionByName(stored).withColumn("follows_silence", follows_silence)
         sessions = self._joined(spans.withColumn("span", F.count_if("follows_silence").over(in_order)))
-        self.table.upsert(sessions, batch_id)
+        super().write_batch(sessions, batch_id)
 
     @staticmethod
     def _joined(spans: DataFrame) -> DataFrame:
