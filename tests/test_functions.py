@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tests.building import frame, hour
 from wardlight.functions.ages import age_band, age_years, birthday, normalize_birth_date
-from wardlight.functions.arrays import non_null_values, nth_item
+from wardlight.functions.arrays import non_null_values, nth_item, run_lengths
 from wardlight.functions.dates import DAY_MONTH_YEAR, ISO_DATE, strict_date, utc_date
 from wardlight.functions.day_blocks import enclosing_blocks, tiling_blocks
 from wardlight.functions.numbers import most_frequent, share, truncated_mean
@@ -118,6 +118,11 @@ def test_lists_give_null_for_what_is_missing(spark):
     ]
 
 
+def test_runs_of_a_sorted_list_are_counted(spark):
+    runs = applied(spark, [list("aaabcc"), [""], [], None], "array<string>", run_lengths("value"))
+    assert runs == [[("a", 3), ("b", 1), ("c", 2)], [("", 1)], [], None]
+
+
 def test_codes_are_read_by_their_first_coding(spark):
     resources = [{"code": {"coding": [{"display": "ECG"}, {"display": "x"}]}}, {"code": {"coding": []}}, None]
     kind = "array<struct<code: struct<coding: array<struct<display: string>>>>>"

@@ -1,5 +1,7 @@
 """List access that gives null, never an error, for whatever is missing."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -11,7 +13,7 @@ def non_null_values(values: ColumnOrName) -> Column:
     return F.array_compact(values)
 
 
-def nth_item(values: ColumnOrName, index: int) -> Column:
+def nth_item(values: ColumnOrName, index: Column | int) -> Column:
     """The item at a zero-based index, or null past the end, also in ANSI mode."""
     return F.get(values, index)
 
@@ -24,3 +26,22 @@ def items_after(values: ColumnOrName, index: Column) -> Column:
 def item_count(values: ColumnOrName) -> Column:
     """The number of items, which is 0 for a null list."""
     return F.coalesce(F.array_size(values), F.lit(0))
+
+
+def evaluated_once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(value)`, computing `value` once however often `use` mentions it."""
+    return nth_item(F.transform(F.array(value), use), 0)
+
+
+def run_lengths(values: ColumnOrName) -> Column:
+    """Each `item` of a sorted list without nulls, with the `times` that it occurs, in linear time."""
+    run_ends = F.transform(values, lambda item, index: F.when(~item.eqNullSafe(F.get(values, index + 1)), index + 1))
+
+    def runs(ends: Column) -> Column:
+        def run(end: Column, number: Column) -> Column:
+            start = F.coalesce(F.get(ends, number - 1), F.lit(0))
+            return F.struct(F.get(values, end - 1).alias("item"), (end - start).alias("times"))
+
+        return F.transform(ends, run)
+
+    return evaluated_once(non_null_values(run_ends), runs)

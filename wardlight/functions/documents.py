@@ -1,12 +1,10 @@
 """Strict reading of one delivered line as one JSON document."""
 
-from collections.abc import Callable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, StringType, StructField, StructType
 
-from wardlight.functions.arrays import nth_item
+from wardlight.functions.arrays import evaluated_once, nth_item
 from wardlight.functions.columns import ColumnOrName
 from wardlight.schema import DOCUMENT_SCHEMA
 
@@ -30,10 +28,6 @@ def _only_value(frame: Column) -> Column:
     return F.when(whole, nth_item(frame["values"], 0))
 
 
-def _evaluated_once(value: Column, use: Callable[[Column], Column]) -> Column:
-    return nth_item(F.transform(F.array(value), use), 0)
-
-
 def parse_document(text: ColumnOrName, schema: StructType = DOCUMENT_SCHEMA) -> Column:
     """The document on a line, or null unless the line is exactly one JSON object.
 
@@ -44,7 +38,5 @@ def parse_document(text: ColumnOrName, schema: StructType = DOCUMENT_SCHEMA) ->
     framed = _framed(text)
     fields = [StructField("values", ArrayType(schema)), StructField("frame_closed", BooleanType())]
     typed = F.from_json(framed, StructType([*fields, StructField("flaw", StringType())]), _STRICT_JSON)
-    reread = _evaluated_once(F.try_parse_json(framed).try_cast(StructType(fields)), _only_value)
-    return _evaluated_once(
-        typed, lambda frame: F.when(frame["flaw"].isNull(), _only_value(frame)).otherwise(reread)
-    )
+    reread = evaluated_once(F.try_parse_json(framed).try_cast(StructType(fields)), _only_value)
+    return evaluated_once(typed, lambda frame: F.when(frame["flaw"].isNull(), _only_value(frame)).otherwise(reread))

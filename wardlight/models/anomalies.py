@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlight.arguments import DateLike
-from wardlight.functions.arrays import non_null_values
+from wardlight.functions.arrays import non_null_values, run_lengths
 from wardlight.functions.dates import ingest_date
 from wardlight.functions.numbers import most_frequent
 from wardlight.operators.ages import with_ages
@@ -56,8 +56,7 @@ def unusual_encounters(encounters: DataFrame, as_of: DateLike | None = None) ->
     distinct = with_ages(encounters, as_of).select("*", ingest_date()).select(*_LABELS, ordered).distinct()
     cases = materialize(distinct.withColumn("case_no", F.monotonically_increasing_id()), "cases")
 
-    times = F.array_size("services") - F.array_size(F.array_remove("services", F.col("service")))
-    orders = cases.withColumn("service", F.explode(F.array_distinct("services"))).withColumn("times", times)
+    orders = cases.select("case_no", *_PEERS, F.inline(run_lengths("services")).alias("service", "times"))
     compared = salted_lookup(orders, _usual_orders(cases), [*_PEERS, "service"], spread_by=["case_no"])
     scores = compared.withColumn("surprise", _surprise()).groupBy("case_no").agg(
         most_frequent("service", "surprise").alias("strangest_service"), F.round(F.sum("surprise"), 6).alias("score")

@@ -60,6 +60,8 @@ def with_group_minimum(rows: DataFrame, keys: Sequence[str], value: str, name: s
 
     Each salted slice of a group finds its own minimum, and only those few rows meet in a window.
     """
+    if _fits_a_broadcast(rows):
+        return with_group_values(rows, keys, **{name: F.min(value)})
     salted = _salted(rows, [value])
     slices = salted.groupBy(*keys, "_salt").agg(F.min(value).alias(name))
     minima = slices.withColumn(name, F.min(name).over(Window.partitionBy(*keys)))
