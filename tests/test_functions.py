@@ -74,9 +74,10 @@ def test_further_date_layouts_can_be_accepted(spark):
     assert applied(spark, texts, "string", born) == [date(1990, 5, 17)] * 3 + [None]
 
 
-def test_a_layout_needs_year_month_and_day(spark):
+@pytest.mark.parametrize("layout", ["dd-MM-yy", "yyyyMMdd", "d-M/yyyy", "d-d-yyyy", ""])
+def test_a_layout_needs_year_month_and_day(spark, layout):
     with pytest.raises(ValueError, match="layout"):
-        strict_date("value", "dd-MM-yy")
+        strict_date("value", layout)
 
 
 def test_a_birthday_is_the_first_day_of_an_age(spark):

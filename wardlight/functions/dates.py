@@ -20,13 +20,7 @@ YEAR_MONTH_DAY = "yyyy-M-d"
 ISO_DATE = "yyyy-MM-dd"
 
 # The digits that each field of a date layout accepts.
-_LAYOUT_FIELDS = {
-    "yyyy": "(?<year>(?!0000)[0-9]{4})",
-    "MM": "(?<month>[0-9]{2})",
-    "M": "(?<month>[0-9]{1,2})",
-    "dd": "(?<day>[0-9]{2})",
-    "d": "(?<day>[0-9]{1,2})",
-}
+_LAYOUT_FIELDS = {"yyyy": "(?!0000)[0-9]{4}", "MM": "[0-9]{2}", "M": "[0-9]{1,2}", "dd": "[0-9]{2}", "d": "[0-9]{1,2}"}
 
 
 def ingest_date() -> Column:
@@ -70,12 +64,17 @@ def micros_between(earlier: ColumnOrName, later: ColumnOrName) -> Column:
 def strict_date(text: ColumnOrName, layout: str) -> Column:
     """Read a real date of the years 1 to 9999 that is written exactly in `layout`, else give null.
 
-    A layout joins `yyyy`, `M` or `MM`, and `d` or `dd` with punctuation. Unlike `to_date`, this
+    A layout joins `yyyy`, `M` or `MM`, and `d` or `dd` with one separator. Unlike `to_date`, this
     accepts no signs, extra digits or surrounding spaces, and no session setting changes it.
     """
-    pieces = re.split("(y+|M+|d+)", layout)
-    if sorted(piece[0] for piece in pieces if piece in _LAYOUT_FIELDS) != ["M", "d", "y"]:
-        raise ValueError(f"the date layout {layout!r} needs one each of yyyy, M or MM, and d or dd")
-    pattern = r"\A" + "".join(_LAYOUT_FIELDS.get(piece, re.escape(piece)) for piece in pieces) + r"\z"
-    reordered = F.regexp_replace(text, pattern, "${year}-${month}-${day}")
+    separator = layout.strip("yMd")[:1]
+    fields = layout.split(separator) if separator else []
+    if not set(fields) <= _LAYOUT_FIELDS.keys() or sorted(field[0] for field in fields) != ["M", "d", "y"]:
+        raise ValueError(f"the date layout {layout!r} must join yyyy, M or MM, and d or dd with one separator")
+    pattern = r"\A" + re.escape(separator).join(_LAYOUT_FIELDS[field] for field in fields) + r"\z"
+    parts = {
+        field[0]: F.substring_index(F.substring_index(text, separator, place), separator, -1)
+        for place, field in enumerate(fields, 1)
+    }
+    reordered = F.concat_ws("-", parts["y"], parts["M"], parts["d"])
     return F.when(as_column(text).rlike(pattern), reordered.try_cast("date"))

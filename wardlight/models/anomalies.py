@@ -7,6 +7,7 @@ from wardlight.arguments import DateLike
 from wardlight.functions.arrays import non_null_values, run_lengths
 from wardlight.functions.dates import ingest_date
 from wardlight.functions.numbers import most_frequent
+from wardlight.functions.text import non_empty
 from wardlight.operators.ages import with_ages
 from wardlight.operators.services import service_orders
 from wardlight.plans.joins import lookup, overall, salted_lookup, with_group_values
@@ -44,13 +45,25 @@ def _surprise() -> Column:
     return times * F.log(times / expected) - times + expected
 
 
+def _beyond_typical(surprises: DataFrame) -> DataFrame:
+    """Add a `score`: the surprise beyond what is typical for the diagnosis, by a mean that outliers hardly move.
+
+    Little is known to be usual for a blank or rare diagnosis, so every such encounter surprises. They are
+    measured against each other, and so do not crowd the top.
+    """
+    kinds = surprises.withColumn("kind", F.when(F.col("diagnosis_cases") >= _PRIOR_CASES, non_empty("diagnosis")))
+    typical = kinds.groupBy("kind").agg(F.expm1(F.avg(F.log1p("surprise"))).alias("typical"))
+    compared = salted_lookup(kinds, materialize(typical, "typical"), ["kind"], spread_by=["case_no"])
+    return compared.withColumn("score", F.round(F.greatest(F.col("surprise") - F.col("typical"), F.lit(0.0)), 6))
+
+
 def unusual_encounters(encounters: DataFrame, as_of: DateLike | None = None) -> DataFrame:
     """Every distinct encounter that ordered anything, by `place` from the most unusual down.
 
     A service's expected number of orders is learned from the other encounters of the same diagnosis, age
-    band and gender, backed by those of the diagnosis and then by all. The `score` sums the surprise at the
-    services ordered more than expected, so a service foreign to the diagnosis and a usual one billed many
-    times both stand out. `strangest_service` adds the most to it.
+    band and gender, backed by those of the diagnosis and then by all. The `score` grows with each service
+    that is ordered more than expected, so a service foreign to the diagnosis and a usual one billed many
+    times both stand out; 0 is ordinary. `strangest_service` adds the most to it.
     """
     ordered = F.sort_array(non_null_values("services")).alias("services")
     distinct = with_ages(encounters, as_of).select("*", ingest_date()).select(*_LABELS, ordered).distinct()
@@ -58,10 +71,11 @@ def unusual_encounters(encounters: DataFrame, as_of: DateLike | None = None) ->
 
     orders = cases.select("case_no", *_PEERS, F.inline(run_lengths("services")).alias("service", "times"))
     compared = salted_lookup(orders, _usual_orders(cases), [*_PEERS, "service"], spread_by=["case_no"])
-    scores = compared.withColumn("surprise", _surprise()).groupBy("case_no").agg(
-        most_frequent("service", "surprise").alias("strangest_service"), F.round(F.sum("surprise"), 6).alias("score")
+    surprises = compared.withColumn("surprise", _surprise()).groupBy("case_no", "diagnosis", "diagnosis_cases").agg(
+        F.sum("times").alias("service_count"),
+        most_frequent("service", "surprise").alias("strangest_service"),
+        F.sum("surprise").alias("surprise"),
     )
-
-    labelled = cases.select("case_no", *_LABELS, F.array_size("services").alias("service_count"))
-    scored = labelled.join(scores, "case_no").drop("case_no")
+    scores = _beyond_typical(materialize(surprises, "surprises")).drop("diagnosis")
+    scored = cases.join(scores, "case_no").select(*_LABELS, "service_count", "strangest_service", "score")
     return number_rows(scored, [F.desc("score"), *ascending(scored.columns)], "place").select("place", *scored.columns)
