@@ -4,8 +4,9 @@ import json
 
 import pytest
 
-from tests.building import document, land, line, line_log, resources
+from tests.building import document, encounter, encounters, land, line, line_log, resources
 from wardlight.cli import main
+from wardlight.sources.encounter_table import append_encounters
 
 
 @pytest.fixture
@@ -29,6 +30,38 @@ def test_ingest_backfill_compact_and_report(run, tmp_path):
     assert json.loads(records.read_text()) == {"faculty": "Cardio", "patient_count": 2}
 
 
+def test_tables_are_migrated_merged_and_published(run, tmp_path, awkward_dir):
+    log, dates = f"--line-log {awkward_dir}/bundle_lines.parquet", "--start 2024-01-01 --end 2024-06-30"
+    run(f"migrate --text-table {awkward_dir}/encounter_text.parquet --new-table @table")
+    assert "changed" in run(f"reconcile {log} --table @table")
+    assert "updated" in run(f"upsert {log} --table @table --set-aside @rejects")
+    run("deduplicate --table @table --new-table @clean")
+    run(f"export-reports --table @clean {dates} --output @reports")
+    run(f"export-encounters --table @clean {dates} --output @reports/encounters")
+    assert len(list(tmp_path.glob("reports/*/_SUCCESS"))) == 11
+    assert "reversed" in run(f"backlog validate --requests {awkward_dir}/report_requests.parquet --table @clean")
+
+
+def test_landed_files_are_loaded_reported_and_reloaded(run, tmp_path):
+    land(tmp_path / "landing", "arrival_date=2024-06-01/a.json", document(resources()))
+    run("load-and-report --landing @landing --table @table --start 2024-6-1 --end 2024-6-1 --output @rates")
+    (records,) = tmp_path.glob("rates/part-*")
+    assert json.loads(records.read_text())["disease_rate"] == 1
+    assert run("reload --landing @landing --table @table") == "rebuilt: 2024-06-01\n"
+
+
+def test_a_line_log_is_checked_summarized_and_matched(spark, run, tmp_path):
+    line_log(spark, [line(1, document(resources())), line(2, "")]).write.parquet(str(tmp_path / "log"))
+    append_encounters(encounters(spark, [encounter("2024-05-31", patient_id="P1")]), str(tmp_path / "table"))
+    assert "blank" in run("validate-lines --line-log @log --set-aside @quarantine")
+    assert "resource.name" in run("infer-schema --line-log @log --output @schema.json")
+    assert run("build-summary --table @table --output @summary") == "built\n"
+    refresh = "refresh-summary --line-log @log --delivery first --output @summary"
+    assert [run(refresh), run(refresh)] == ["applied\n", "already applied\n"]
+    run("flag-returns --line-log @log --table @table --output @alerts --checkpoint @checkpoint --once")
+    assert spark.read.parquet(str(tmp_path / "alerts")).count() == 1
+
+
 def test_a_live_table_is_kept_and_shown(spark, run, tmp_path):
     line_log(spark, [line(1, document(resources()), sent=1, sender="north")]).write.parquet(str(tmp_path / "log"))
     run("watch sender-sessions --line-log @log --output @live --checkpoint @checkpoint --once")

@@ -6,9 +6,9 @@ from datetime import date
 import pytest
 
 from tests.building import bag, data_files_in, day, encounter, encounters, frame, rows_of
+from wardlight.files import Files
 from wardlight.sources.appends import OnceOnlyAppender
 from wardlight.sources.encounter_table import EncounterTable, append_encounters, scan_encounters
-from wardlight.sources.files import Files
 from wardlight.sources.keyed_table import KeyedTable
 
 ROWS = [

@@ -13,7 +13,7 @@ from wardlight.maintenance.summaries import DailySummary
 from wardlight.plans.scratch import scratch_scope
 from wardlight.quality.lines import validate_bundle_lines
 from wardlight.quality.schema_discovery import infer_bundle_schema
-from wardlight.reports import publishing
+from wardlight.reports import age_requests, count_requests, publishing, requests
 from wardlight.reports.catalog import REPORTS
 from wardlight.session import build_session
 from wardlight.sources.encounter_table import scan_encounters
@@ -25,6 +25,15 @@ from wardlight.streaming.ingest import ingest_stream
 Options = argparse.Namespace
 Command = Callable[[SparkSession, Options], None]
 
+BACKLOG_JOBS = {
+    "validate": requests.validate_report_requests,
+    "total_patients": requests.answer_total_requests,
+    "age_group_counts": age_requests.answer_age_group_requests,
+    "patients_by_faculty": count_requests.answer_faculty_requests,
+    "service_counts": count_requests.answer_service_requests,
+    "most_common_disease": count_requests.answer_common_disease_requests,
+}
+
 LIVE_JOBS = {
     "leading-diagnoses": clinical.LeadingDiagnoses,
     "daily-service-counts": clinical.DailyServiceCounts,
@@ -48,6 +57,7 @@ _OPTIONS = {
     "--table": {"required": True, "help": "encounter table: a folder, or a name in the catalog"},
     "--new-table": {"required": True, "help": "table to create"},
     "--text-table": {"required": True, "help": "Parquet dataset whose columns are all text"},
+    "--requests": {"required": True, "help": "Parquet dataset of report requests"},
     "--data": {"required": True, "help": "folder with one NAME.parquet dataset per input table"},
     "--checkpoint": {"required": True, "help": "folder in which the stream records its progress"},
     "--output": {"required": True, "help": "where to write the result"},
@@ -112,12 +122,25 @@ def export_encounters(spark: SparkSession, given: Options) -> None:
     publishing.export_encounters(scan_encounters(spark, given.table), given.start, given.end, given.output)
 
 
+@_command("--requests", "--table", "--save-to", names=list(BACKLOG_JOBS))
+def backlog(spark: SparkSession, given: Options) -> None:
+    """Check a backlog of report requests, or answer all those for one report."""
+    result = BACKLOG_JOBS[given.name](spark.read.parquet(given.requests), scan_encounters(spark, given.table))
+    _hand_over(result, given.save_to)
+
+
 @_command("--landing", "--table")
 def backfill(spark: SparkSession, given: Options) -> None:
     """Append a backlog of landed files under their days of arrival."""
     loads.backfill_encounters(spark, given.landing, given.table)
 
 
+@_command("--landing", "--table", "--start", "--end", "--output")
+def load_and_report(spark: SparkSession, given: Options) -> None:
+    """Append the landed files to the table, then publish its disease rates."""
+    loads.landing_to_disease_rate(spark, given.landing, given.table, given.start, given.end, given.output)
+
+
 @_command("--landing", "--table")
 def reload(spark: SparkSession, given: Options) -> None:
     """Rebuild the days for which the landing folder has files."""

@@ -7,8 +7,8 @@ from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from wardlight.files import NewFolder
 from wardlight.session import is_local
-from wardlight.sources.files import NewFolder
 
 _CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _scope: ContextVar[list[NewFolder]] = ContextVar("scratch_folders")

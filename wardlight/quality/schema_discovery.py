@@ -18,9 +18,9 @@ from pyspark.sql.types import (
     StructType,
 )
 
+from wardlight.files import Files
 from wardlight.functions.dates import utc_date
 from wardlight.plans.scratch import materialize_measured
-from wardlight.sources.files import Files
 
 # A schema must fit into one process. More paths than this mean that a sender uses data as keys.
 MAX_SCHEMA_FIELDS = 100_000

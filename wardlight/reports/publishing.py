@@ -4,7 +4,7 @@ from collections.abc import Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
@@ -56,23 +56,16 @@ def read_published_reports(spark: SparkSession, output: str, schemas: Mapping[st
     `label_1` and `label_2` are a record's text fields, `measure` names a figure and `amount` is its value.
     """
     fields = {field.name: field for schema in schemas.values() for field in schema}
-    labels = {name for name, field in fields.items() if isinstance(field.dataType, StringType)}
-    measures = [name for name in fields if name not in labels]
-
-    def label(position: int) -> Column:
-        choices = [
-            F.when(F.col("export") == report, F.col(name))
-            for report, schema in schemas.items()
-            for name in [name for name in schema.names if name in labels][position - 1 : position]
-        ]
-        return F.coalesce(*choices, F.lit(None).cast("string")).alias(f"label_{position}")
+    measures = [name for name, field in fields.items() if not isinstance(field.dataType, StringType)]
+    texts = {report: [name for name in schema.names if name not in measures] for report, schema in schemas.items()}
+    labels = F.coalesce(*(F.when(F.col("export") == report, F.array(*names)) for report, names in texts.items()))
 
     paths = [f"{output}/{name}" for name in schemas]
     records = read_numbered_records(spark, paths, StructType(list(fields.values()))).select(
         F.col("export").alias("report"),
         "record_no",
-        label(1),
-        label(2),
+        F.get(labels, 0).alias("label_1"),
+        F.get(labels, 1).alias("label_2"),
         *(F.col(name).cast("double") for name in measures),
     )
     figures = records.unpivot(["report", "record_no", "label_1", "label_2"], measures, "measure", "amount")

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardlight.operators.services import decode_text_encounters
 from wardlight.plans.scratch import scratch_path
 from wardlight.presets import REPORT_END, REPORT_START, RUN_DATE
 from wardlight.reports import age_requests, ages, count_requests, diseases, publishing, requests, services, volumes
@@ -75,8 +74,7 @@ def service_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def service_counts_from_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each service was ordered, straight from a text-only table."""
-    encounters = decode_text_encounters(load(spark, data_dir, "encounter_text"))
-    return services.service_counts(encounters, REPORT_START, REPORT_END)
+    return services.service_counts_from_text(load(spark, data_dir, "encounter_text"), REPORT_START, REPORT_END)
 
 
 def services_by_room(spark: SparkSession, data_dir: str) -> DataFrame:

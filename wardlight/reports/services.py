@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from wardlight.arguments import DateLike
 from wardlight.functions.services import service_count
 from wardlight.operators.filters import filter_date_range, filter_reportable
-from wardlight.operators.services import service_orders
+from wardlight.operators.services import decode_text_encounters, service_orders
 from wardlight.plans.scratch import materialize
 
 GENDERS = ("female", "male", "other")
@@ -24,6 +24,13 @@ def service_counts(encounters: DataFrame, start: DateLike, end: DateLike, count_
     return orders.groupBy("service").agg(F.count("*").alias("total"))
 
 
+def service_counts_from_text(
+    text_encounters: DataFrame, start: DateLike, end: DateLike, count_empty: bool = True
+) -> DataFrame:
+    """`service_counts` straight on a text-only table. Only the lists of the rows in range are decoded."""
+    return service_counts(decode_text_encounters(text_encounters), start, end, count_empty)
+
+
 def services_by_room(encounters: DataFrame, start: DateLike, end: DateLike, count_empty: bool = True) -> DataFrame:
     """How many services each named room ordered. Lists are measured where they are, not exploded."""
     placed = filter_reportable(filter_date_range(encounters, start, end), ["room"])

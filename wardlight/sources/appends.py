@@ -6,7 +6,7 @@ from urllib.parse import quote, unquote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from wardlight.sources.files import SUCCESS_MARKER, WRITE_SUCCESS_MARKER, Files, NewFolder
+from wardlight.files import SUCCESS_MARKER, WRITE_SUCCESS_MARKER, Files, NewFolder
 
 
 def drain(batch: DataFrame) -> None:

@@ -13,11 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from wardlight.files import Files, NewFolder
 from wardlight.functions.dates import ingest_date, is_ingested_on
 from wardlight.schema import DATE_COLUMNS, ENCOUNTER_SCHEMA
 from wardlight.session import default_settings
 from wardlight.sources.appends import OnceOnlyAppender
-from wardlight.sources.files import Files, NewFolder
 
 ROWS_PER_FILE = 1_000_000
 

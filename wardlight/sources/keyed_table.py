@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from wardlight.files import SUCCESS_MARKER, WRITE_SUCCESS_MARKER, Files, NewFolder
 from wardlight.sources.appends import drain
-from wardlight.sources.files import SUCCESS_MARKER, WRITE_SUCCESS_MARKER, Files, NewFolder
 
 
 class _Version(NamedTuple):

@@ -5,9 +5,9 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wardlight.files import Files
 from wardlight.plans.joins import overall
 from wardlight.plans.scratch import scratch_path
-from wardlight.sources.files import Files
 from wardlight.sources.landing import stream_line_log
 from wardlight.streaming.jobs import LineLogJob, start_stream
 
