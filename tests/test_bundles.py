@@ -40,6 +40,11 @@ def test_each_bundle_gives_one_row(spark):
     assert flattened(spark, document(resources(), resources())) == [ORDINARY, ORDINARY]
 
 
+def test_any_column_can_be_parsed_alone(spark):
+    for name, value in ORDINARY.items():
+        assert flatten_lines(lines(spark, document(resources())), columns=[name]).collect() == [(value,)]
+
+
 def test_a_missing_name_shifts_the_later_roles(spark):
     shifted = {"doctor_name": None, "hospital_name": "Cardio", "faculty": "R1", "room": None}
     assert flattened(spark, document(without("Practitioner"))) == [ORDINARY | shifted]

@@ -1,6 +1,6 @@
 """Per-day summaries of the encounter table."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlight.arguments import DateLike
@@ -41,7 +41,7 @@ class DailySummary:
 
     def add_delivery(self, line_log: DataFrame, name: str) -> bool:
         """Count the lines of one delivery. Returns False if a delivery of that name was applied before."""
-        return self._add(delivered_encounters(line_log), self._DELIVERY + name)
+        return self._add(delivered_encounters(line_log, ["faculty", "diagnosis"]), self._DELIVERY + name)
 
     def deliveries(self) -> list[str]:
         """The names of the deliveries that were applied."""
@@ -60,5 +60,5 @@ class DailySummary:
         return self._table.append(counts.hint("rebalance", "year", "month"), name)
 
     @staticmethod
-    def _summed(counts: DataFrame, *periods) -> DataFrame:
+    def _summed(counts: DataFrame, *periods: Column) -> DataFrame:
         return counts.groupBy(*periods, "faculty", "diagnosis").agg(F.sum("patient_count").alias("patient_count"))

@@ -8,12 +8,13 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from wardlight.arguments import DateLike
 from wardlight.functions.arrays import non_null_values, nth_item
 from wardlight.functions.dates import day_or_today
 from wardlight.functions.resources import coding_displays, human_name, resource_field
-from wardlight.schema import DATA_COLUMNS, NAME_ROLES
+from wardlight.schema import DATA_COLUMNS, NAME_ROLES, RESOURCE_SCHEMA, SOURCE_FIELDS
 
 # Each slot is the nth non-null value, from 0, of one field among a bundle's resources.
 _SLOTS = {
@@ -50,12 +51,20 @@ def explode_bundles(documents: DataFrame) -> DataFrame:
 
 
 def resource_slots(bundles: DataFrame) -> DataFrame:
-    """Replace `resources` by one column per role, still as delivered, and the list of all `codes`."""
+    """Replace `resources` by one column per role, still as delivered, and the list of all `codes`.
+
+    A field that the resources' schema lacks, as an inferred or narrowed one may, leaves its slots null.
+    """
+    parsed = bundles.schema["resources"].dataType.elementType.names
+
+    def values(field: str) -> Column:
+        if field not in parsed:
+            return F.lit(None).cast(ArrayType(RESOURCE_SCHEMA[field].dataType))
+        return non_null_values(resource_field("resources", field))
+
     others = [name for name in bundles.columns if name != "resources"]
-    fields = dict.fromkeys([*(field for field, _ in _SLOTS.values()), "code"])
-    present = bundles.select(
-        *others, *(non_null_values(resource_field("resources", field)).alias(f"_{field}") for field in fields)
-    )
+    fields = dict.fromkeys(SOURCE_FIELDS.values())
+    present = bundles.select(*others, *(values(field).alias(f"_{field}") for field in fields))
     slots = (nth_item(f"_{field}", position).alias(slot) for slot, (field, position) in _SLOTS.items())
     return present.select(*others, *slots, F.col("_code").alias("codes"))
 

@@ -1,5 +1,7 @@
 """The shapes of the data: delivered documents, the log of landed lines and the encounter table."""
 
+from collections.abc import Collection
+
 from pyspark.sql.types import (
     ArrayType,
     DataType,
@@ -36,10 +38,14 @@ RESOURCE_SCHEMA = _record(
     code=_record(coding=_records(display=_TEXT)),
 )
 
-DOCUMENT_SCHEMA = _record(
-    id=_TEXT,
-    transactions=_record(entry=_records(entry=_records(resource=RESOURCE_SCHEMA))),
-)
+
+def document_schema(resource_fields: Collection[str]) -> StructType:
+    """The schema of a document with only some fields per resource. A parser skips the others, which is faster."""
+    resource = StructType([field for field in RESOURCE_SCHEMA if field.name in resource_fields])
+    return _record(id=_TEXT, transactions=_record(entry=_records(entry=_records(resource=resource))))
+
+
+DOCUMENT_SCHEMA = document_schema(RESOURCE_SCHEMA.names)
 
 LINE_LOG_SCHEMA = _record(
     line_id=LongType(),
@@ -53,23 +59,25 @@ LINE_LOG_SCHEMA = _record(
 # What the first five non-null names of a bundle stand for, in order.
 NAME_ROLES = ("patient", "doctor", "hospital", "faculty", "room")
 
-TEXT_COLUMNS = (
-    "id",
-    "subscriber_id",
-    "patient_id",
-    "medical_record_id",
-    "patient_name",
-    "gender",
-    "birth_date",
-    "address",
-    "doctor_name",
-    "faculty",
-    "room",
-    "hospital_name",
-    "diagnosis",
-    "requester",
-)
-DATA_COLUMNS = (*TEXT_COLUMNS, "services")
+# The encounter columns after the document's `id`, each with the resource field that it comes from.
+SOURCE_FIELDS = {
+    "subscriber_id": "subscriberId",
+    "patient_id": "identifier",
+    "medical_record_id": "identifier",
+    "patient_name": "name",
+    "gender": "gender",
+    "birth_date": "birthDate",
+    "address": "address",
+    "doctor_name": "name",
+    "faculty": "name",
+    "room": "name",
+    "hospital_name": "name",
+    "diagnosis": "reasonCode",
+    "requester": "requester",
+    "services": "code",
+}
+DATA_COLUMNS = ("id", *SOURCE_FIELDS)
+TEXT_COLUMNS = tuple(name for name in DATA_COLUMNS if name != "services")
 DATE_COLUMNS = ("year", "month", "day")
 ENCOUNTER_COLUMNS = (*DATA_COLUMNS, *DATE_COLUMNS)
 VISIT_KEY = ("id", "medical_record_id")

@@ -36,8 +36,9 @@ class ReturningPatients(LineLogJob):
         self._days = days
 
     def transform(self, lines: DataFrame) -> DataFrame:
-        encounters = filter_reportable(flatten_lines(lines, ["line_id", "bundle_no", "arrived_at"]), ["patient_id"])
-        return encounters.select("line_id", "bundle_no", "patient_id", utc_date("arrived_at").alias("arrival_date"))
+        dated = lines.withColumn("arrival_date", utc_date("arrived_at"))
+        arrivals = flatten_lines(dated, ["line_id", "bundle_no", "arrival_date"], columns=["patient_id"])
+        return filter_reportable(arrivals, ["patient_id"])
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch) as arrivals:
@@ -84,9 +85,9 @@ class DiagnosisCorrections(LineLogJob):
         self._hours = hours
 
     def transform(self, lines: DataFrame) -> DataFrame:
-        encounters = filter_reportable(flatten_lines(lines, ["arrived_at"]), VISIT_KEY)
+        encounters = flatten_lines(lines, ["arrived_at"], columns=[*VISIT_KEY, "diagnosis"])
         period = period_number("arrived_at", self._hours).alias("period")
-        return encounters.select(*VISIT_KEY, "arrived_at", "diagnosis", period)
+        return filter_reportable(encounters, VISIT_KEY).select(*VISIT_KEY, "arrived_at", "diagnosis", period)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch.distinct()) as arrived:

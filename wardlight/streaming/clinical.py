@@ -24,7 +24,7 @@ class LeadingDiagnoses(LiveTable):
     schema = "faculty string, diagnosis string, patient_count bigint, total_patients bigint, disease_rate double"
 
     def transform(self, lines: DataFrame) -> DataFrame:
-        encounters = filter_reportable(flatten_lines(lines), ["faculty"])
+        encounters = filter_reportable(flatten_lines(lines, columns=["faculty", "diagnosis"]), ["faculty"])
         is_total = F.grouping("diagnosis") == 1
         return encounters.groupingSets([["faculty", "diagnosis"], ["faculty"]], "faculty", "diagnosis").agg(
             F.when(is_total, 0).otherwise(F.count("*")).alias("patient_count"),
@@ -57,7 +57,7 @@ class DailyServiceCounts(LiveTable):
             "sent_date": utc_date(F.coalesce("sent_at", "arrived_at")),
             "is_late": micros_between("sent_at", "arrived_at") > LATE_AFTER_HOURS * MICROS_PER_HOUR,
         }
-        orders = service_orders(flatten_lines(lines.withColumns(timing), list(timing)))
+        orders = service_orders(flatten_lines(lines.withColumns(timing), list(timing), columns=["services"]))
         return orders.groupBy(*self.keys).agg(F.count("*").alias("total"), F.count_if("is_late").alias("late_total"))
 
 
@@ -71,8 +71,8 @@ class PatientRegister(LiveTable):
     )
 
     def transform(self, lines: DataFrame) -> DataFrame:
-        encounters = filter_reportable(flatten_lines(lines, DELIVERY_ORDER), ["patient_id"])
-        patients = encounters.groupBy("patient_id").agg(
+        encounters = flatten_lines(lines, DELIVERY_ORDER, columns=["patient_id", "faculty", "diagnosis"])
+        patients = filter_reportable(encounters, ["patient_id"]).groupBy("patient_id").agg(
             F.count("*").alias("encounter_count"),
             F.min("arrived_at").alias("first_arrived"),
             F.max("arrived_at").alias("last_arrived"),

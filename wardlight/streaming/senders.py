@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from wardlight.functions.arrays import item_count
 from wardlight.functions.dates import MICROS_PER_HOUR, micros_between, period_number
 from wardlight.operators.lines import with_document
+from wardlight.schema import document_schema
 from wardlight.streaming.jobs import LiveTable
 
 SESSION_GAP_HOURS = 2
@@ -18,7 +19,7 @@ class SenderVolume(LiveTable):
     schema = "sender string, period_start timestamp, line_count bigint, broken_lines bigint, bundle_count bigint"
 
     def transform(self, lines: DataFrame) -> DataFrame:
-        measured = with_document(lines).select(
+        measured = with_document(lines, document_schema(resource_fields=())).select(
             "sender",
             F.coalesce("sent_at", "arrived_at").alias("time"),
             F.isnull("document").alias("is_broken"),
