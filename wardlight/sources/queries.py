@@ -1,6 +1,8 @@
-"""Round trips through each source and sink, ready to run on a data folder."""
+"""Each source and sink, ready to write what a data folder holds and read it back."""
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,11 +23,16 @@ def _bundle_counts(documents: DataFrame) -> DataFrame:
     return documents.select("id", item_count("transactions.entry").alias("bundle_count"))
 
 
-def _catalogued_deliveries(spark: SparkSession, data_dir: str) -> str:
+@contextmanager
+def _catalogued_deliveries(spark: SparkSession, data_dir: str) -> Iterator[str]:
+    """A new catalog table of the delivered encounters, whose entry lasts for the length of a block."""
     table = f"encounters_{uuid.uuid4().hex}"
     encounter_table.EncounterTable(spark, table).create(scratch_path(spark, "encounters"))
-    encounter_table.append_encounters(delivered_encounters(load_line_log(spark, data_dir)), table)
-    return table
+    try:
+        encounter_table.append_encounters(delivered_encounters(load_line_log(spark, data_dir)), table)
+        yield table
+    finally:
+        spark.sql("DROP TABLE IDENTIFIER(?)", args=[table])
 
 
 def read_bundles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,14 +50,16 @@ def stream_bundles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def append_encounters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Appends the delivered encounters to a new catalog table, and returns that table."""
-    return with_services_as_text(encounter_table.scan_encounters(spark, _catalogued_deliveries(spark, data_dir)))
+    with _catalogued_deliveries(spark, data_dir) as table:
+        return materialize(with_services_as_text(encounter_table.scan_encounters(spark, table)), "result")
 
 
 def scan_encounters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reads a few renamed columns of a date range from a catalog table of the delivered encounters."""
     columns = {"patient_id": "patient", "doctor_name": "doctor", **{part: part for part in DATE_COLUMNS}}
-    chosen = encounter_table.scan_encounters(spark, _catalogued_deliveries(spark, data_dir), columns)
-    return filter_date_range(chosen, LANDING_START, LANDING_END)
+    with _catalogued_deliveries(spark, data_dir) as table:
+        chosen = encounter_table.scan_encounters(spark, table, columns)
+        return materialize(filter_date_range(chosen, LANDING_START, LANDING_END), "result")
 
 
 def export_records(spark: SparkSession, data_dir: str) -> DataFrame:

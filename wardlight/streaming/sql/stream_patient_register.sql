@@ -1,7 +1,7 @@
 -- uses: landed_encounters
 SELECT patient_id, count(*) OVER patient AS encounter_count,
-       min(delivery.arrived_at) OVER patient AS first_arrived, delivery.arrived_at AS last_arrived,
-       faculty, diagnosis
+       make_timestamp(min(epoch_us(delivery.arrived_at)) OVER patient) AS first_arrived,
+       make_timestamp(epoch_us(delivery.arrived_at)) AS last_arrived, faculty, diagnosis
 FROM landed_encounters
 WHERE patient_id IS NOT NULL
 WINDOW patient AS (PARTITION BY patient_id)

@@ -5,7 +5,8 @@ WITH gaps AS (
 ), sessions AS (
     SELECT *, count(*) FILTER (gap > 7200000000) OVER (PARTITION BY sender ORDER BY sent_at) AS session FROM gaps
 )
-SELECT sender, min(sent_at) AS first_sent, max(sent_at) AS last_sent, count(*) AS line_count,
-       max(arrived_at) AS last_arrived
+SELECT sender, make_timestamp(epoch_us(min(sent_at))) AS first_sent,
+       make_timestamp(epoch_us(max(sent_at))) AS last_sent, count(*) AS line_count,
+       make_timestamp(epoch_us(max(arrived_at))) AS last_arrived
 FROM sessions
 GROUP BY sender, session
