@@ -10,7 +10,7 @@ from wardlight.functions.arrays import item_count
 from wardlight.operators.filters import filter_date_range
 from wardlight.operators.lines import delivered_encounters
 from wardlight.operators.services import with_services_as_text
-from wardlight.plans.scratch import scratch_path
+from wardlight.plans.scratch import materialize, scratch_path
 from wardlight.presets import LANDING_END, LANDING_START, REPORT_END, REPORT_START
 from wardlight.reports.diseases import disease_rate_by_faculty
 from wardlight.schema import DATE_COLUMNS, DOCUMENT_SCHEMA
