@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from wardlight.functions.dates import ingest_date
 from wardlight.operators.filters import filter_reportable
-from wardlight.plans.joins import salted_lookup
+from wardlight.plans.joins import lookup, salted_lookup
 from wardlight.plans.scratch import materialize
 from wardlight.schema import WALK_IN_PATIENT
 
@@ -17,7 +17,7 @@ def _exposed_by(ring: DataFrame, stays: DataFrame, infectious_days: int) -> Data
 
     A room-day is marked once with its source, and its occupants look that up; they are never paired.
     """
-    visited = salted_lookup(stays, ring.select("patient_id", "exposed_on"), ["patient_id"], spread_by=_MEETING)
+    visited = lookup(stays, ring.select("patient_id", "exposed_on"), ["patient_id"])
     infectious = visited.where(F.datediff("ingest_date", "exposed_on").between(0, infectious_days))
     rooms = materialize(infectious.groupBy(*_MEETING).agg(F.min("patient_id").alias("source_patient")), "rooms")
     first = F.min(F.struct(F.col("ingest_date").alias("exposed_on"), "source_patient"))
