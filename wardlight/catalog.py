@@ -1,25 +1,22 @@
 """Finds the ready-made queries: the public functions of `(spark, data_dir)` in each `queries` module."""
 
 import inspect
-import pkgutil
 from collections.abc import Callable
 from importlib import import_module
-from importlib.util import find_spec
 
 from pyspark.sql import DataFrame, SparkSession
 
-import wardlight
-
 Query = Callable[[SparkSession, str], DataFrame]
 
+_PACKAGES = "analytics estimates functions maintenance models networks operators quality reports sources streaming"
+
 
 def ready_made_queries() -> dict[str, Query]:
-    """Every ready-made query by name, grouped by package."""
-    packages = [module.name for module in pkgutil.iter_modules(wardlight.__path__) if module.ispkg]
-    names = [f"wardlight.{package}.queries" for package in packages]
+    """Every ready-made query over encounter data by name, grouped by package."""
+    modules = [import_module(f"wardlight.{package}.queries") for package in _PACKAGES.split()]
     return {
         name: function
-        for module in map(import_module, filter(find_spec, names))
+        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
     }

@@ -1,7 +1,9 @@
 """A Spark session with the settings that suit this library. Every job also runs on the caller's own."""
 
+import os
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -30,6 +32,14 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
 
 
+def share_library(spark: SparkSession) -> None:
+    """Let the Python workers of a local session import this library. A cluster gets it from `--py-files`."""
+    environment, home = spark.sparkContext.environment, str(Path(__file__).resolve().parents[1])
+    paths = environment.get("PYTHONPATH", "").split(os.pathsep)
+    if is_local(spark) and home not in paths:
+        environment["PYTHONPATH"] = os.pathsep.join(filter(None, [*paths, home]))
+
+
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply, for the length of a block, those of `settings` that the session has left open."""
