@@ -9,7 +9,7 @@ from collections import defaultdict
 import numpy as np
 
 _INJECTED_BINS = 6
-_DISSOLVED_BINS = 3
+_DISSOLVED_BINS = 48
 _LENGTH_NOISE = 0.2
 
 
@@ -75,18 +75,44 @@ class Island:
         slack = np.cumsum(self.capacity - loads)
         return np.searchsorted(slack, self.random.integers(slack[-1], size=count), "right")
 
+    def _fill_exactly(self, packing: np.ndarray) -> np.ndarray:
+        """Open a full bin for every loose item, longest first, that some shorter loose items complete exactly."""
+        packing, loose = packing.copy(), np.flatnonzero(packing < 0)
+        waiting, unopened = sorted(zip(self.lengths[loose].tolist(), loose.tolist()), reverse=True), packing.max() + 1
+        while waiting:
+            length, item = waiting.pop(0)
+            # Bit s of `sums[n]` says that some of the first n waiting items add up to s.
+            room, sums = self.capacity - length, [1]
+            while len(sums) <= len(waiting) and not sums[-1] >> room:
+                sums.append((sums[-1] | sums[-1] << waiting[len(sums) - 1][0]) & (2 << room) - 1)
+            if sums[-1] >> room:
+                packing[item] = unopened
+                for place in reversed(range(len(sums) - 1)):
+                    if not sums[place] >> room & 1:
+                        length, item = waiting.pop(place)
+                        packing[item], room = unopened, room - length
+                unopened += 1
+        return packing
+
+    def mutate(self, packing: np.ndarray) -> np.ndarray:
+        """Dissolve some slack bins and some others, fill what bins their items can exactly, and best-fit the rest."""
+        loads = self.loads(packing)
+        count = self.random.integers(min(len(loads), _DISSOLVED_BINS)) + 1
+        dissolved = np.zeros(len(loads), bool)
+        dissolved[self._slack_bins(loads, count)] = dissolved[self.random.integers(len(loads), size=count // 2)] = True
+        return self.best_fit(self._fill_exactly(np.where(dissolved[packing], -1, packing)), 0)
+
     def cross(self, receiver: np.ndarray, donor: np.ndarray) -> np.ndarray:
         """Inject well-filled bins of `donor`, remove the bins that then repeat an item, and best-fit what is displaced.
 
-        The injected bins are the fullest of those that hold items which `receiver` has packed loosely. As a mutation,
-        a few more of its loose bins are dissolved.
+        The injected bins are the fullest of those that hold items which `receiver` has packed loosely.
         """
         loads = self.loads(receiver)
         candidates = np.unique(donor[np.isin(receiver, self._slack_bins(loads, 2 * _INJECTED_BINS), kind="table")])
         fullest = np.argsort(-self.loads(donor)[candidates], kind="stable")[: self.random.integers(_INJECTED_BINS) + 1]
         injected = np.isin(donor, candidates[fullest], kind="table")
         removed = np.zeros(len(loads), bool)
-        removed[receiver[injected]] = removed[self._slack_bins(loads, self.random.integers(_DISSOLVED_BINS + 1))] = True
+        removed[receiver[injected]] = True
         child = np.where(injected, donor + len(loads), np.where(removed[receiver], -1, receiver))
         return self.best_fit(child, _LENGTH_NOISE * self.random.integers(6))
 
@@ -99,9 +125,12 @@ class Island:
                 break
             mate = ranked[self.random.integers(len(ranked))]
             receiver, donor = (ranked[0], mate) if self.random.random() < 0.5 else (mate, ranked[0])
-            child = self.cross(living[receiver], living[donor])
             # A child takes only its own parent's place, which keeps the lines different.
-            if (fitness := self.fitness(child)) == receiver or fitness > receiver and fitness not in living:
+            parent = living[receiver]
+            child = max(self.cross(parent, living[donor]), parent, key=self.fitness)
+            if child.max() >= self.fewest_bins:
+                child = max(self.mutate(child), child, key=self.fitness)
+            if (fitness := self.fitness(child)) == receiver or fitness not in living:
                 del living[receiver]
                 living[fitness] = child
         return [living[fitness] for fitness in sorted(living, reverse=True)[:size]]

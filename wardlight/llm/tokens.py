@@ -11,12 +11,14 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from wardlight.llm.arrays import offsets, owners, ranges
 from wardlight.llm.corpus import map_batches, readable, text_portions
 
 _REMEMBERED_BYTES = 24 << 20
-_PORTION_BYTES = 4 << 20
+_PORTION_BYTES = 2 << 20
+_WORDS_PER_RUN = 200
 _IDS = pa.list_(pa.uint32())
 
 
@@ -46,6 +48,7 @@ def _splits_at_words(definition: dict) -> bool:
     return (
         (splitter.get("type"), splitter.get("use_regex"), splitter.get("add_prefix_space")) == ("ByteLevel", True, False)
         and not definition.get("normalizer")
+        and all(byte in definition["model"]["vocab"] for byte in ByteLevel.alphabet())
         and not any(
             token["lstrip"] or token["rstrip"] or token["single_word"] or set(token["content"]) & set(" \n.,")
             for token in definition.get("added_tokens", ())
@@ -53,6 +56,16 @@ def _splits_at_words(definition: dict) -> bool:
     )
 
 
+def _laid_end_to_end(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of non-null texts, and where each starts, followed by the end of the last."""
+    data = pc.binary_join(pa.ListArray.from_arrays([0, len(texts)], texts), "")[0].as_buffer()
+    return np.frombuffer(data, np.uint8), offsets(pc.binary_length(texts).to_numpy())
+
+
+def _cut_at(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    return pa.StringArray.from_buffers(len(bounds) - 1, pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(data))
+
+
 class Encoder:
     """A tokenizer that, where this changes no id, encodes each distinct word once and remembers the common ones."""
 
@@ -63,6 +76,11 @@ class Encoder:
         self._by_words = _splits_at_words(json.loads(definition))
         self._known = pa.record_batch({"word": pa.array([], pa.string()), "ids": pa.array([], _IDS)})
 
+        # A byte-level token is spelled with one character per byte, and an added token as itself.
+        sizes = {number: len(token) for token, number in self._tokenizer.get_vocab().items()}
+        sizes |= {number: len(token.content.encode()) for number, token in self._tokenizer.get_added_tokens_decoder().items()}
+        self._token_bytes = np.bincount(list(sizes), list(sizes.values())).astype(np.int64)
+
     def _encode_each(self, texts: pa.Array) -> pa.Array:
         parts = [pa.array([], _IDS)]
         for portion in text_portions(texts, 1 << 15):
@@ -70,6 +88,14 @@ class Encoder:
             parts.append(pa.array([one.ids for one in encoded], _IDS))
         return pa.concat_arrays(parts)
 
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        """`_encode_each` at half the cost: words are encoded in runs, and their ids told apart again by size."""
+        data, bounds = _laid_end_to_end(words)
+        opens_run = ~_word_cuts(data)[bounds] | (np.arange(len(bounds)) % _WORDS_PER_RUN == 0)
+        ids = self._encode_each(_cut_at(data, bounds[opens_run])).flatten()
+        firsts = np.searchsorted(offsets(self._token_bytes.take(ids.to_numpy())), bounds)
+        return pa.ListArray.from_arrays(firsts.astype(np.int32), ids)
+
     def _recall(self, words: pa.Array) -> tuple[pa.Array, np.ndarray]:
         """A table of id lists, and the row there of each of these distinct words."""
         asked = pc.index_in(self._known["word"], words).fill_null(-1).to_numpy()
@@ -77,7 +103,7 @@ class Encoder:
         rows[asked[asked >= 0]] = np.flatnonzero(asked >= 0)
         new = words.filter(rows < 0)
         rows[rows < 0] = len(self._known) + np.arange(len(new))
-        known = pa.concat_batches([self._known, pa.record_batch({"word": new, "ids": self._encode_each(new)})])
+        known = pa.concat_batches([self._known, pa.record_batch({"word": new, "ids": self._encode_words(new)})])
         # Common words come early, so the later half makes room when the memory is full.
         self._known = known if known.nbytes <= _REMEMBERED_BYTES else self._known[: len(self._known) // 2]
         return known["ids"], rows
@@ -87,12 +113,11 @@ class Encoder:
         if not self._by_words:
             lists = self._encode_each(texts)
             return lists.flatten().to_numpy(), lists.value_lengths().to_numpy().astype(np.int64)
-        data = b"".join(texts.cast(pa.binary()).to_pylist())
-        text_bounds = offsets(pc.binary_length(texts).to_numpy())
-        cuts = _word_cuts(np.frombuffer(data, np.uint8))
+        data, text_bounds = _laid_end_to_end(texts)
+        cuts = _word_cuts(data)
         cuts[text_bounds] = True
-        bounds = np.flatnonzero(cuts).astype(np.int32)
-        words = pa.StringArray.from_buffers(len(bounds) - 1, pa.py_buffer(bounds), pa.py_buffer(data)).dictionary_encode()
+        bounds = np.flatnonzero(cuts)
+        words = _cut_at(data, bounds).dictionary_encode()
 
         table, rows = self._recall(words.dictionary)
         lists, numbers = table.take(rows), words.indices.to_numpy()
