@@ -21,7 +21,7 @@ from wardlight.plans.scratch import cached
 
 _FEATURE_BITS = 18
 _BIAS, _COUPLING, _WEIGHTS = (1 << _FEATURE_BITS) + np.arange(3)
-_STEM_LENGTHS = (3, 5, 7)
+_STEM_LENGTHS = (4, 5, 7)
 _MOST_TRAINING_TASKS = 32
 _SPANS = "array<struct<start: bigint, end: bigint>>"
 
@@ -42,11 +42,13 @@ class ToxicityModel:
 
 def _forms(words: Words) -> list[np.ndarray]:
     """Hashes of each word and of its first few letters, which it shares with its inflections."""
-    stems = [
-        scramble(words.substrings.between(words.starts, np.minimum(words.starts + size, words.ends)) + np.uint64(size))
-        for size in _STEM_LENGTHS
-    ]
-    return [words.hashes(), *stems]
+    hashes, lengths = words.hashes(), words.ends - words.starts
+
+    def stem(size: int) -> np.ndarray:
+        start = words.substrings.between(words.starts, np.minimum(words.starts + size, words.ends))
+        return scramble(np.where(lengths > size, start, hashes) + np.uint64(size))
+
+    return [hashes, *map(stem, _STEM_LENGTHS)]
 
 
 def _neighbours(words: Words, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
