@@ -10,8 +10,11 @@ from tests.building import bag, document, frame, hour, land, resources, rows_of
 from wardlight.operators.bundles import flatten_encounters, stamp_ingest_date
 from wardlight.operators.lines import flatten_lines, parse_lines
 from wardlight.operators.resources import list_bundle_resources
+from wardlight.quality.schema_discovery import infer_bundle_schema, load_schema
 from wardlight.schema import DATA_COLUMNS, DOCUMENT_SCHEMA
+from wardlight.sources.datasets import load
 from wardlight.sources.landing import read_bundles, read_landed_lines
+from wardlight.sources.working_copies import working_landing
 
 ORDINARY = dict(
     zip(
@@ -88,6 +91,24 @@ def test_a_wrong_shape_costs_only_its_own_value(spark):
     assert rows == [ORDINARY | {"address": None}, ORDINARY, ORDINARY]
 
 
+def test_a_line_cannot_close_the_frame_that_it_is_read_in(spark):
+    # These lines are corrupted on purpose for the test.
+    sound = document(resources())
+    tripping = sound.replace('[{"text": "1 Test Road"}]', "{}")
+    endings = ['],"x":[1', '],"frame_closed":true} junk', ",{}]} junk", f'],"values":[{sound}', ',{"x":[1', ",1]}"]
+    assert flattened(spark, *(text + ending for text in (sound, tripping) for ending in endings)) == []
+
+
+def test_a_line_that_is_read_again_keeps_its_rows_and_text_in_any_parse(spark):
+    usual = resources(faculty=[{"use": "official", "text": "[Dr] Y"}], diagnosis='{"not": "an object"}')
+    sound = document(usual).replace('"gender"', '"unknown": 1, "unknown": 2, "gender"')
+    addresses = ['{"text": "1 Test Road"}', json.dumps('[{"text": "only a string"}]')]
+    texts = [sound, *(sound.replace('[{"text": "1 Test Road"}]', address) for address in addresses)]
+    wanted = ORDINARY | {"faculty": '[{"use":"official","text":"[Dr] Y"}]', "diagnosis": '{"not": "an object"}'}
+    assert flattened(spark, *texts) == [wanted, *[wanted | {"address": None}] * 2]
+    assert flatten_lines(lines(spark, *texts), columns=["faculty"]).collect() == [(wanted["faculty"],)] * 3
+
+
 def test_resources_are_listed_with_position_and_role(spark):
     listed = list_bundle_resources(parse_lines(lines(spark, document([None, *resources()[1:], {"name": "Annex"}]))))
     assert rows_of(listed, "entry_no", "role", "display_name", "identifier", "service") == bag(
@@ -115,6 +136,24 @@ def test_files_are_read_under_a_declared_or_an_inferred_schema(spark, tmp_path):
         assert [row.asDict() for row in rows] == [ORDINARY, ORDINARY]
 
 
+def test_inferred_and_saved_schemas_flatten_sample_data_like_the_declared_one(spark, medium_dir, tmp_path):
+    landing = working_landing(spark, medium_dir)
+    infer_bundle_schema(load(spark, medium_dir, "bundle_lines"), str(tmp_path / "schema"))
+    declared, inferred, saved = (
+        rows_of(flatten_encounters(read_bundles(spark, landing, schema)))
+        for schema in (DOCUMENT_SCHEMA, None, load_schema(spark, str(tmp_path / "schema")))
+    )
+    assert declared == inferred == saved
+
+
+def test_conflicts_and_gaps_in_an_inferred_schema_are_flattened(spark, tmp_path):
+    odd = [{"address": [], "code": {"text": "no coding"}, "name": [{"text": "Only"}], "birthDate": 1980}]
+    for number, texts in enumerate([[document(odd, id=7)], [document(resources()), '{"transactions": {"entry": 1}}'], ["{}"]]):
+        land(tmp_path / str(number), "a.json", *texts)
+        inferred = flatten_encounters(read_bundles(spark, str(tmp_path / str(number))))
+        assert [row.asDict() for row in inferred.collect()] == flattened(spark, *texts)
+
+
 def test_a_file_arrived_on_its_folder_date_or_else_when_it_was_modified(spark, tmp_path):
     land(tmp_path, "arrival_date=2024-03-04/a.json", "a")
     land(tmp_path, "b.json", "b")

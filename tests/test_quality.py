@@ -1,5 +1,7 @@
 """What the quality checks write besides their results."""
 
+import json
+
 from pyspark.sql.types import StructType
 
 from tests.building import bag, document, line, line_log, resources, rows_of
@@ -35,9 +37,9 @@ def test_the_saved_schema_makes_conflicting_fields_text(spark, tmp_path):
         '{"mixed": "plain", "whole": null, "part": 0.5, "list": [{"more": []}]}',
         '{"cut": ',
     )
-    paths = infer_bundle_schema(log, str(tmp_path / "schema.json"))
+    paths = infer_bundle_schema(log, str(tmp_path / "schema"))
     assert rows_of(paths.where("conflicting"), "path", "json_type") == bag(("mixed", "array"), ("mixed", "string"))
-    assert load_schema(spark, str(tmp_path / "schema.json")) == StructType.fromDDL(
+    assert load_schema(spark, str(tmp_path / "schema")) == StructType.fromDDL(
         "`a.b` string, list array<struct<more: array<string>, on: boolean>>, mixed string, none string, "
         "part double, whole bigint"
     )
@@ -50,3 +52,9 @@ def test_half_a_character_in_a_key_does_not_stop_the_search(spark):
 def test_fields_are_found_at_any_depth(spark):
     paths = infer_bundle_schema(log_of(spark, '{"a":[' * 60 + "1" + "]}" * 60))
     assert rows_of(paths.where("json_type = 'number'"), "path") == bag((".".join(["a[]"] * 60),))
+
+
+def test_a_sender_who_uses_data_as_keys_still_gets_a_report_and_a_schema(spark, tmp_path):
+    texts = [json.dumps({"seen": {f"{part}-{number}": 1 for number in range(10_000)}}) for part in range(11)]
+    assert infer_bundle_schema(log_of(spark, *texts), str(tmp_path / "schema")).count() == 110_001
+    assert len(load_schema(spark, str(tmp_path / "schema"))["seen"].dataType) == 110_000

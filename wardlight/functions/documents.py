@@ -1,8 +1,10 @@
-"""Strict reading of one delivered line as one JSON document."""
+"""Strict reading of one delivered line as one JSON document, and lenient reading of the values inside it."""
+
+import uuid
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BooleanType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, BooleanType, DataType, StringType, StructField, StructType
 
 from wardlight.functions.arrays import evaluated_once, nth_item
 from wardlight.functions.columns import ColumnOrName
@@ -14,29 +16,90 @@ _STRICT_JSON = {
     "columnNameOfCorruptRecord": "flaw",
 }
 
+# A word that no line can hold, since it is drawn after the line was written.
+_SECRET = f"s{uuid.uuid4().hex}"
+_SEAL = f'{{"{_SECRET}":true}}'
+_QUOTE_BEFORE_A_BRACKET = r'"(?=[\[{]|\\u00[57][bB])'
+
 
-def _framed(text: ColumnOrName) -> Column:
-    """The line inside a frame that only closes properly around exactly one whole value.
+def _read_framed(text: ColumnOrName, item: DataType) -> Column:
+    """Parse a list of the line and a seal, which is its second item only after exactly one whole value.
 
     Spark's JSON readers stop after the first value, so unframed they accept trailing junk.
     """
-    return F.concat(F.lit('{"values":['), text, F.lit('],"frame_closed":true}'))
+    framed = F.concat(F.lit(f'{{"{_SECRET}":['), text, F.lit(f",{_SEAL}]}}"))
+    return F.from_json(framed, StructType().add(_SECRET, ArrayType(item)).add("flaw", StringType()), _STRICT_JSON)
+
+
+def decoded(text: Column, wanted: DataType) -> Column:
+    """JSON text as the `wanted` type, read one level at a time so that a wrong shape nulls only its own value."""
+    if isinstance(wanted, StructType):
+        fields = F.from_json(text, StructType([StructField(name, StringType()) for name in wanted.names]))
+        record = evaluated_once(
+            fields, lambda found: F.struct(*(decoded(found[one.name], one.dataType).alias(one.name) for one in wanted))
+        )
+        return F.when(text.startswith("{"), record)
+    if isinstance(wanted, ArrayType):
+        return F.transform(F.from_json(text, ArrayType(StringType())), lambda item: decoded(item, wanted.elementType))
+    return F.replace(text, F.lit(_SECRET)) if isinstance(wanted, StringType) else text.try_cast(wanted)
+
+
+def has_shape(found: DataType, wanted: DataType) -> bool:
+    """Whether a value of the `found` type can be read as the `wanted` one as it is. Further fields do no harm."""
+    if isinstance(found, StructType) and isinstance(wanted, StructType):
+        return all(one.name in found.names and has_shape(found[one.name].dataType, one.dataType) for one in wanted)
+    if isinstance(found, ArrayType) and isinstance(wanted, ArrayType):
+        return has_shape(found.elementType, wanted.elementType)
+    return found == wanted
+
+
+def conformed(value: Column, found: DataType, wanted: DataType) -> Column:
+    """A value that was read under an inferred schema, as the `wanted` type.
+
+    Inference leaves a field as JSON text where its types conflict, and leaves out those that it never saw.
+    """
+    if has_shape(found, wanted):
+        return value
+    if isinstance(found, StringType):
+        return decoded(value, wanted)
+    if isinstance(wanted, StringType):
+        return F.to_json(value) if isinstance(found, (ArrayType, StructType)) else value.cast(wanted)
+    if isinstance(found, ArrayType) and isinstance(wanted, ArrayType):
+        return F.transform(value, lambda item: conformed(item, found.elementType, wanted.elementType))
+    if isinstance(found, StructType) and isinstance(wanted, StructType):
+        return F.when(value.isNotNull(), F.struct(*(_conformed_field(value, found, one) for one in wanted)))
+    return F.lit(None).cast(wanted)
+
+
+def _conformed_field(record: Column, found: StructType, wanted: StructField) -> Column:
+    if wanted.name not in found.names:
+        return F.lit(None).cast(wanted.dataType).alias(wanted.name)
+    return conformed(record[wanted.name], found[wanted.name].dataType, wanted.dataType).alias(wanted.name)
 
 
-def _only_value(frame: Column) -> Column:
-    whole = frame["frame_closed"] & (F.array_size(frame["values"]) == 1)
-    return F.when(whole, nth_item(frame["values"], 0))
+def _reread(text: ColumnOrName, schema: StructType) -> Column:
+    """`parse_document` by levels. Strings that open with a bracket are marked, lest they pass for lists or objects."""
+
+    def document(frame: Column) -> Column:
+        is_whole = frame["flaw"].isNull() & (nth_item(frame[_SECRET], 1) == _SEAL)
+        return F.when(is_whole, decoded(nth_item(frame[_SECRET], 0), schema))
+
+    marked = F.regexp_replace(text, _QUOTE_BEFORE_A_BRACKET, f'"{_SECRET}')
+    return evaluated_once(_read_framed(marked, StringType()), document)
 
 
 def parse_document(text: ColumnOrName, schema: StructType = DOCUMENT_SCHEMA) -> Column:
     """The document on a line, or null unless the line is exactly one JSON object.
 
     A wrongly shaped value becomes null and costs nothing else. Sound lines are parsed once. The few
-    that the typed reader trips over are read again as variants, because that reader drops a whole
+    that the typed reader trips over are read again level by level, because that reader drops a whole
     list for one bad item and cannot tell a bad shape from bad syntax.
     """
-    framed = _framed(text)
-    fields = [StructField("values", ArrayType(schema)), StructField("frame_closed", BooleanType())]
-    typed = F.from_json(framed, StructType([*fields, StructField("flaw", StringType())]), _STRICT_JSON)
-    reread = evaluated_once(F.try_parse_json(framed).try_cast(StructType(fields)), _only_value)
-    return evaluated_once(typed, lambda frame: F.when(frame["flaw"].isNull(), _only_value(frame)).otherwise(reread))
+
+    def document(frame: Column) -> Column:
+        first, second = (nth_item(frame[_SECRET], place) for place in (0, 1))
+        unsealed = F.struct(*(first[name].alias(name) for name in schema.names))
+        whole = F.when(first.isNotNull() & second[_SECRET], unsealed)
+        return F.when(frame["flaw"].isNull(), whole).otherwise(_reread(text, schema))
+
+    return evaluated_once(_read_framed(text, StructType([*schema, StructField(_SECRET, BooleanType())])), document)

@@ -13,8 +13,9 @@ from pyspark.sql.types import ArrayType
 from wardlight.arguments import DateLike
 from wardlight.functions.arrays import non_null_values, nth_item
 from wardlight.functions.dates import day_or_today
+from wardlight.functions.documents import conformed, has_shape
 from wardlight.functions.resources import coding_displays, human_name, resource_field
-from wardlight.schema import DATA_COLUMNS, NAME_ROLES, RESOURCE_SCHEMA, SOURCE_FIELDS
+from wardlight.schema import DATA_COLUMNS, DOCUMENT_SCHEMA, NAME_ROLES, RESOURCE_SCHEMA, SOURCE_FIELDS, document_schema
 
 # Each slot is the nth non-null value, from 0, of one field among a bundle's resources.
 _SLOTS = {
@@ -43,6 +44,9 @@ _TYPED_SLOTS = {
 
 def explode_bundles(documents: DataFrame) -> DataFrame:
     """One row per bundle: the document's other columns, `bundle_no` from 1 and its list of `resources`."""
+    if not has_shape(documents.schema, document_schema(resource_fields=())):
+        declared = conformed(F.struct("*"), documents.schema, DOCUMENT_SCHEMA)
+        documents = documents.withColumns({name: declared[name] for name in DOCUMENT_SCHEMA.names})
     others = [name for name in documents.columns if name != "transactions"]
     bundles = documents.select(*others, F.posexplode("transactions.entry").alias("index", "bundle"))
     return bundles.select(
@@ -53,14 +57,16 @@ def explode_bundles(documents: DataFrame) -> DataFrame:
 def resource_slots(bundles: DataFrame) -> DataFrame:
     """Replace `resources` by one column per role, still as delivered, and the list of all `codes`.
 
-    A field that the resources' schema lacks, as an inferred or narrowed one may, leaves its slots null.
+    A field that the resources' schema lacks, as an inferred or narrowed one may, leaves its slots null. One that
+    was inferred as text, because its types conflict, is decoded.
     """
-    parsed = bundles.schema["resources"].dataType.elementType.names
+    parsed = bundles.schema["resources"].dataType.elementType
 
     def values(field: str) -> Column:
-        if field not in parsed:
-            return F.lit(None).cast(ArrayType(RESOURCE_SCHEMA[field].dataType))
-        return non_null_values(resource_field("resources", field))
+        wanted = ArrayType(RESOURCE_SCHEMA[field].dataType)
+        if field not in parsed.names:
+            return F.when(F.isnotnull("resources"), F.array().cast(wanted))
+        return non_null_values(conformed(resource_field("resources", field), ArrayType(parsed[field].dataType), wanted))
 
     others = [name for name in bundles.columns if name != "resources"]
     fields = dict.fromkeys(SOURCE_FIELDS.values())

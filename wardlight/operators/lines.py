@@ -10,7 +10,7 @@ from wardlight.functions.dates import utc_date
 from wardlight.functions.documents import parse_document
 from wardlight.operators.bundles import flatten_encounters, stamp_ingest_date
 from wardlight.plans.projections import with_computed
-from wardlight.schema import DATA_COLUMNS, DOCUMENT_SCHEMA, SOURCE_FIELDS, document_schema
+from wardlight.schema import DATA_COLUMNS, DOCUMENT_SCHEMA, SOURCE_FIELDS, document_schema, shared_part
 
 # Of two bundles, the one that is greater in these columns was delivered later.
 DELIVERY_ORDER = ("arrived_at", "line_id", "bundle_no")
@@ -27,13 +27,18 @@ def parse_lines(lines: DataFrame, schema: StructType = DOCUMENT_SCHEMA) -> DataF
     return with_document(lines, schema).where(F.col("document").isNotNull()).select(*others, "document.*")
 
 
-def flatten_lines(lines: DataFrame, keep: Sequence[str] = (), columns: Sequence[str] = DATA_COLUMNS) -> DataFrame:
-    """One encounter per delivered bundle, parsing only the fields behind its wanted `columns`.
+def flatten_lines(
+    lines: DataFrame,
+    keep: Sequence[str] = (),
+    columns: Sequence[str] = DATA_COLUMNS,
+    schema: StructType = DOCUMENT_SCHEMA,
+) -> DataFrame:
+    """One encounter per delivered bundle, parsing only those fields of `schema` that are behind its wanted `columns`.
 
     `keep` may name `bundle_no` and columns of the lines.
     """
-    schema = document_schema({field for column, field in SOURCE_FIELDS.items() if column in columns})
-    return flatten_encounters(parse_lines(lines, schema), keep).select(*columns, *keep)
+    needed = document_schema({field for column, field in SOURCE_FIELDS.items() if column in columns})
+    return flatten_encounters(parse_lines(lines, shared_part(needed, schema)), keep).select(*columns, *keep)
 
 
 def delivered_encounters(line_log: DataFrame, columns: Sequence[str] = DATA_COLUMNS) -> DataFrame:

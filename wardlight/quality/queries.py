@@ -15,7 +15,7 @@ def validate_bundle_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def infer_bundle_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every field and type in the landed documents; the schema that they add up to is also saved."""
     line_log = load_line_log(spark, data_dir)
-    return schema_discovery.infer_bundle_schema(line_log, scratch_path(spark, "schema.json"))
+    return schema_discovery.infer_bundle_schema(line_log, scratch_path(spark, "schema"))
 
 
 def role_shift_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,27 +3,15 @@
 import json
 from collections import Counter, defaultdict
 from collections.abc import Iterator
+from functools import cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import (
-    ArrayType,
-    BooleanType,
-    DataType,
-    DoubleType,
-    LongType,
-    StringType,
-    StructField,
-    StructType,
-)
-
-from wardlight.files import Files
-from wardlight.functions.dates import utc_date
-from wardlight.plans.scratch import materialize_measured
+from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType
 
-# A schema must fit into one process. More paths than this mean that a sender uses data as keys.
-MAX_SCHEMA_FIELDS = 100_000
+from wardlight.functions.dates import utc_date
+from wardlight.plans.scratch import materialize
 
 # The JSON type of each kind of value that Python's parser gives.
 _JSON_TYPES = {
@@ -36,6 +24,17 @@ _JSON_TYPES = {
     "NoneType": "null",
 }
 
+# A field's type, by the kinds of value other than null that it holds. Any other mix is a conflict, and so text.
+_FIELD_TYPES = {
+    "dict": "struct",
+    "list": "array",
+    "int": "bigint",
+    "float": "double",
+    "float,int": "double",
+    "bool": "boolean",
+}
+_SAVED_SCHEMA = "steps array<string>, data_type string"
+
 
 def _count_values(line_log: DataFrame) -> DataFrame:
     """The `occurrences` of each `kind` of value at each list of `steps`; a null step enters a list.
@@ -92,45 +91,23 @@ def _summed(counts: DataFrame, *keys: str) -> DataFrame:
     return counts.groupBy(*keys).agg(F.sum("occurrences").alias("occurrences"), F.min("first_seen").alias("first_seen"))
 
 
-def _merged_schema(counts: DataFrame) -> StructType:
-    """One schema for all documents. A field with conflicting types, or with no content at all, is text."""
-    kinds, keys = defaultdict(set), defaultdict(set)
-    for steps, kind in counts.select("steps", "kind").collect():
-        kinds[tuple(steps)].add(kind)
-        keys[tuple(steps[:-1])].add(steps[-1])
+def _field_types(counts: DataFrame) -> DataFrame:
+    """The `data_type` at each list of `steps`. A field with conflicting types, or with no content at all, is text."""
+    kinds = F.array_join(F.sort_array(F.array_remove(F.collect_set("kind"), "NoneType")), ",")
+    types = F.create_map(*(F.lit(word) for entry in _FIELD_TYPES.items() for word in entry))
+    return counts.groupBy("steps").agg(F.coalesce(F.try_element_at(types, kinds), F.lit("string")).alias("data_type"))
 
-    def record(path: tuple) -> StructType:
-        return StructType([StructField(key, data_type((*path, key))) for key in sorted(keys[path])])
-
-    def data_type(path: tuple) -> DataType:
-        match sorted(kinds[path] - {"NoneType"}):
-            case ["dict"] if keys[path]:
-                return record(path)
-            case ["list"]:
-                return ArrayType(data_type((*path, None)))
-            case ["int"]:
-                return LongType()
-            case ["float"] | ["float", "int"]:
-                return DoubleType()
-            case ["bool"]:
-                return BooleanType()
-        return StringType()
 
-    return record(())
-
-
-def infer_bundle_schema(line_log: DataFrame, schema_file: str | None = None) -> DataFrame:
+def infer_bundle_schema(line_log: DataFrame, schema_folder: str | None = None) -> DataFrame:
     """Count the values of every `path` and `json_type` in all lines that are whole JSON objects.
 
-    A path is `conflicting` if it has two types other than null. With `schema_file`, the schema that
-    follows from the same pass is saved there, for `load_schema` and the landing readers.
+    A path is `conflicting` if it has two types other than null. With `schema_folder`, the schema that follows from
+    the same pass is saved there, in place of an earlier one. It is a table of fields, so it may be of any size.
     """
     counts = _summed(_count_values(line_log), "steps", "kind")
-    if schema_file:
-        counts, measured = materialize_measured(counts, "json_paths", fields=F.count("*"))
-        if measured["fields"] > MAX_SCHEMA_FIELDS:
-            raise ValueError(f"{measured['fields']} paths are too many for a schema; list them without saving one")
-        Files(line_log.sparkSession, schema_file).write_text(schema_file, _merged_schema(counts).json())
+    if schema_folder:
+        counts = materialize(counts, "json_paths")
+        _field_types(counts).write.parquet(schema_folder, mode="overwrite")
     marks = F.transform("steps", lambda step: F.coalesce(F.concat(F.lit("."), step), F.lit("[]")))
     named = counts.withColumns({"path": F.substr(F.array_join(marks, ""), F.lit(2)), "json_type": F.col("kind")})
     paths = _summed(named.replace(_JSON_TYPES, subset="json_type"), "path", "json_type")
@@ -138,6 +115,19 @@ def infer_bundle_schema(line_log: DataFrame, schema_file: str | None = None) ->
     return paths.withColumn("conflicting", type_count > 1)
 
 
-def load_schema(spark: SparkSession, schema_file: str) -> StructType:
-    """Read a schema that `infer_bundle_schema` saved."""
-    return StructType.fromJson(json.loads(Files(spark, schema_file).read_text(schema_file)))
+def load_schema(spark: SparkSession, schema_folder: str) -> StructType:
+    """The schema that `infer_bundle_schema` saved, for the landing readers. Text hides the fields below it."""
+    children, atomic = defaultdict(dict), cache(DataType.fromDDL)
+    for steps, name in spark.read.schema(_SAVED_SCHEMA).parquet(schema_folder).toLocalIterator():
+        children[tuple(steps[:-1])][steps[-1]] = name
+
+    def record(path: tuple) -> StructType:
+        return StructType([StructField(key, data_type(path, key)) for key in sorted(children[path])])
+
+    def data_type(holder: tuple, key: str | None) -> DataType:
+        path, name = (*holder, key), children[holder].get(key, "string")
+        if name == "struct":
+            return record(path) if children[path] else StringType()
+        return ArrayType(data_type(path, None)) if name == "array" else atomic(name)
+
+    return record(())

@@ -47,6 +47,17 @@ def document_schema(resource_fields: Collection[str]) -> StructType:
 
 DOCUMENT_SCHEMA = document_schema(RESOURCE_SCHEMA.names)
 
+
+def shared_part(declared: DataType, other: DataType) -> DataType:
+    """The `declared` type without the fields that `other` lacks. What `other` keeps as text may hold any of them."""
+    if isinstance(declared, StructType) and isinstance(other, StructType):
+        shared = (field for field in declared if field.name in other.names)
+        return _record(**{field.name: shared_part(field.dataType, other[field.name].dataType) for field in shared})
+    if isinstance(declared, ArrayType) and isinstance(other, ArrayType):
+        return ArrayType(shared_part(declared.elementType, other.elementType))
+    return declared
+
+
 LINE_LOG_SCHEMA = _record(
     line_id=LongType(),
     file_name=_TEXT,
@@ -80,6 +91,7 @@ DATA_COLUMNS = ("id", *SOURCE_FIELDS)
 TEXT_COLUMNS = tuple(name for name in DATA_COLUMNS if name != "services")
 DATE_COLUMNS = ("year", "month", "day")
 ENCOUNTER_COLUMNS = (*DATA_COLUMNS, *DATE_COLUMNS)
+PLACE_COLUMNS = ("hospital_name", "faculty", "room")
 VISIT_KEY = ("id", "medical_record_id")
 
 ENCOUNTER_SCHEMA = _record(

@@ -9,6 +9,7 @@ from wardlight.functions.dates import utc_date
 from wardlight.functions.text import non_empty
 from wardlight.operators.lines import parse_lines
 from wardlight.schema import DOCUMENT_SCHEMA, LINE_LOG_SCHEMA
+from wardlight.session import default_settings
 
 # A stream takes at most this much new input per batch, so a long backlog is worked off in steps.
 BATCH_BYTES = 64 * 2**30
@@ -38,11 +39,18 @@ def stream_landed_lines(spark: SparkSession, landing: str, batch_bytes: int = BA
     return _new_files(spark, batch_bytes).text(landing).select(F.col("value").alias("json_text"))
 
 
+def infer_schema(spark: SparkSession, landing: str) -> StructType:
+    """The schema of all documents below a folder or glob, with conflicting fields as text. No files, no fields."""
+    if spark.read.text(landing, recursiveFileLookup=True).isEmpty():
+        return StructType()
+    with default_settings(spark, {"spark.sql.caseSensitive": "true"}):
+        return spark.read.json(landing, mode="DROPMALFORMED", recursiveFileLookup=True).schema
+
+
 def read_bundles(spark: SparkSession, landing: str, schema: StructType | None = None) -> DataFrame:
     """The documents below a folder or glob. Without `schema`, a first pass over all files infers one."""
-    if schema is None:
-        schema = spark.read.json(landing, mode="DROPMALFORMED", recursiveFileLookup=True).schema
-    return parse_lines(read_landed_lines(spark, landing).select("json_text"), schema)
+    lines = read_landed_lines(spark, landing).select("json_text")
+    return parse_lines(lines, infer_schema(spark, landing) if schema is None else schema)
 
 
 def stream_bundles(
