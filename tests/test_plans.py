@@ -11,7 +11,7 @@ from tests.building import bag, day, encounter, encounters, frame, rows_of
 from wardlight.catalog import ready_made_queries
 from wardlight.operators.filters import filter_reportable
 from wardlight.operators.lines import flatten_lines
-from wardlight.plans.joins import lookup, salted_lookup, with_group_minimum, with_group_values
+from wardlight.plans.joins import fan_out, lookup, salted_lookup, with_group_minimum, with_group_values
 from wardlight.plans.ordering import ascending, consecutive_pairs, number_rows, sort_evenly
 from wardlight.plans.scratch import materialize, scratch_path, scratch_scope
 from wardlight.reports.catalog import REPORTS
@@ -60,7 +60,8 @@ def test_reports_prune_days_and_columns_and_scan_once(spark, tmp_path, final_pla
 
 def test_lines_are_parsed_once_and_never_shuffled(spark, small_dir, final_plan):
     plan = final_plan(filter_reportable(flatten_lines(load(spark, small_dir, "bundle_lines")), ["id", "faculty"]))
-    assert plan.count("from_json(") == 1 and "Exchange" not in plan
+    whole_documents = r"from_json\(StructField\(\w+,ArrayType\(StructType\(StructField\(id,"
+    assert len(re.findall(whole_documents, plan)) == 1 and "Exchange" not in plan
 
 
 def test_leaders_are_limited_before_the_shuffle(spark, small_dir, final_plan):
@@ -101,6 +102,18 @@ def test_salting_spreads_a_hot_key_without_adaptive_execution(skewed, configure)
         assert spread.exceptAll(plain).isEmpty() and spread.count() == 60_000
 
 
+@pytest.mark.parametrize("settings", [{}, NO_BROADCAST])
+def test_a_fan_out_from_small_inputs_is_made_by_many_tasks(spark, configure, settings):
+    configure(settings)
+    rows, table = (
+        materialize(spark.range(0, 600, 1, 1).select(F.when(F.col("id") < 100, 1).alias("key"), F.col("id").alias(name)), name)
+        for name in ("left", "right")
+    )
+    pairs = fan_out(rows, table, ["key"], spread_by=["left"])
+    assert largest_share(pairs) < 0.25
+    assert pairs.count() == pairs.distinct().count() == 100 * 100 + 500 * 500
+
+
 def test_sorting_splits_a_run_of_equal_rows(skewed, configure):
     configure(NO_COALESCING)
     assert largest_share(sort_evenly(skewed.select("key"), ascending(["key"]))) < 0.25

@@ -46,6 +46,12 @@ def _grown(baskets: DataFrame) -> DataFrame:
     )
 
 
+def _spread(baskets: DataFrame) -> DataFrame:
+    """Deal the rows that still have many ways to grow over all tasks, and leave the others where they are."""
+    is_long = F.array_size("rest") > _LONG_BASKET
+    return baskets.where(~is_long).union(baskets.where(is_long).repartition(shuffle_width(baskets), "members", "rest"))
+
+
 def _frequent(rows: DataFrame, key: str, min_baskets: int) -> DataFrame:
     counts = rows.groupBy(key).agg(F.sum("basket_count").alias("basket_count"))
     return counts.where(F.col("basket_count") >= min_baskets)
@@ -59,9 +65,7 @@ def service_pairs(encounters: DataFrame, min_baskets: int = 5) -> DataFrame:
     """
     baskets, total = _baskets(encounters)
     trimmed, services = _without_rare_services(baskets, min_baskets)
-    firsts, is_long = _grown(trimmed), F.array_size("rest") > _LONG_BASKET
-    spread = firsts.where(~is_long).union(firsts.where(is_long).repartition(shuffle_width(firsts), "rest"))
-    pairs = _frequent(_grown(spread), "members", min_baskets).select(
+    pairs = _frequent(_grown(_spread(_grown(trimmed))), "members", min_baskets).select(
         F.col("members")[0].alias("service_a"),
         F.col("members")[1].alias("service_b"),
         F.col("basket_count").alias("together"),
@@ -82,7 +86,7 @@ def frequent_service_sets(encounters: DataFrame, min_support: Fraction = Fractio
     baskets, services = _without_rare_services(baskets, min_baskets)
     baskets, levels = _grown(baskets), [services.select(F.array("service").alias("members"), "basket_count")]
     while True:
-        baskets = _grown(baskets)
+        baskets = _grown(_spread(baskets))
         level, measured = materialize_measured(_frequent(baskets, "members", min_baskets), "sets", sets=F.count("*"))
         levels.append(level)
         # A set of n + 1 services needs n + 1 frequent subsets of n.

@@ -36,12 +36,14 @@ def hospital_rollup(encounters: DataFrame) -> DataFrame:
     """Encounters, different patients and services by room (`level` 3), faculty (2), hospital (1) and overall (0)."""
     places = ["hospital_name", "faculty", "room"]
     measures = {
-        "patient_count": F.count("*"),
+        "patient_count": F.sum("cases"),
         "distinct_patients": F.count_distinct("patient_id"),
         "service_count": F.sum("services"),
     }
     level = len(places) - F.bit_count(F.grouping_id())
-    measured = encounters.select(*places, "patient_id", service_count().alias("services"))
+    measured = encounters.groupBy(*places, "patient_id").agg(
+        F.count("*").alias("cases"), F.sum(service_count()).alias("services")
+    )
     totals = (value.alias(name) for name, value in measures.items())
     groups = measured.rollup(*places).agg(level.alias("level"), *totals)
     # A rollup of nothing has no rows, so the overall row is topped up with zeros to be sure that it exists.

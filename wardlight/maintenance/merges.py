@@ -5,13 +5,13 @@ A visit is an `id` with a `medical_record_id`. Its current version is its most r
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlight.functions.dates import ingest_date
 from wardlight.operators.filters import filter_days, filter_reportable
 from wardlight.operators.lines import delivered_encounters, latest_delivery
-from wardlight.plans.joins import lookup
+from wardlight.plans.joins import salted_lookup
 from wardlight.plans.scratch import materialize
 from wardlight.schema import DATA_COLUMNS, DATE_COLUMNS, ENCOUNTER_COLUMNS, VISIT_KEY
 from wardlight.sources.appends import append_missing
@@ -38,6 +38,16 @@ def _stored_days(versions: DataFrame) -> set[date]:
     return {day for (day,) in versions.select(F.explode("stored_days")).distinct().collect()}
 
 
+def _lacks_a_key() -> Column:
+    return F.isnull("id") | F.isnull("medical_record_id")
+
+
+def _join_visits(rows: DataFrame, visits: DataFrame, how: str) -> DataFrame:
+    """Join the rows that have a key to one row per visit. A visit that is stored very often is spread over tasks."""
+    keyed = rows.where(~_lacks_a_key())
+    return salted_lookup(keyed, visits, VISIT_KEY, [*_DETAILS, *DATE_COLUMNS], how)
+
+
 def reconcile_landing(line_log: DataFrame, encounters: DataFrame) -> DataFrame:
     """Tell for each delivered visit whether it is 'new', the 'same' as a stored row, or 'changed'.
 
@@ -46,14 +56,14 @@ def reconcile_landing(line_log: DataFrame, encounters: DataFrame) -> DataFrame:
     versions = _current_versions(materialize(delivered_encounters(line_log), "delivered"), encounters)
     known = filter_reportable(versions, ["stored_days"])
     offered = materialize(known.select(*VISIT_KEY, F.struct(*_DETAILS).alias("offered")), "offered")
-    candidates = filter_reportable(filter_days(encounters, _stored_days(versions)), VISIT_KEY)
+    candidates = filter_days(encounters, _stored_days(versions))
     # One bit per column, set where the stored row and the delivery differ.
     differences = sum(
         F.when(F.col(name).eqNullSafe(F.col(f"offered.{name}")), 0).otherwise(1 << bit)
         for bit, name in enumerate(_DETAILS)
     )
     visits = (
-        lookup(candidates, offered, VISIT_KEY)
+        _join_visits(candidates, offered, "inner")
         .select(*VISIT_KEY, differences.alias("differences"))
         .unionByName(versions.select(*VISIT_KEY, "deliveries"), allowMissingColumns=True)
         .groupBy(*VISIT_KEY)
@@ -87,13 +97,13 @@ def upsert_encounters(line_log: DataFrame, table: str, rejects: str) -> DataFram
     stored = target.read()
 
     delivered = materialize(delivered_encounters(line_log), "delivered")
-    keyless = delivered.where(F.isnull("id") | F.isnull("medical_record_id"))
-    append_missing(keyless, rejects, ["line_id", "bundle_no"])
+    append_missing(delivered.where(_lacks_a_key()), rejects, ["line_id", "bundle_no"])
 
     versions = _current_versions(delivered, stored)
     days = _stored_days(versions) | ingest_days(versions)
     replaced = materialize(filter_reportable(versions, ["stored_days"]).select(*VISIT_KEY), "replaced")
-    kept = lookup(filter_days(stored, days), replaced, VISIT_KEY, "left_anti")
+    touched = filter_days(stored, days)
+    kept = _join_visits(touched, replaced, "left_anti").unionByName(touched.where(_lacks_a_key()))
     target.rewrite_days(kept.unionByName(versions.select(*ENCOUNTER_COLUMNS)), days)
     action = F.when(F.isnull("stored_days"), "inserted").otherwise("updated")
     return versions.select(*VISIT_KEY, action.alias("action"))
@@ -101,4 +111,5 @@ def upsert_encounters(line_log: DataFrame, table: str, rejects: str) -> DataFram
 
 def with_actions(encounters: DataFrame, actions: DataFrame) -> DataFrame:
     """Label the rows of a merged table with what the merge did to them; untouched rows were 'kept'."""
-    return lookup(encounters, actions, VISIT_KEY, "left").fillna({"action": "kept"})
+    labelled = _join_visits(encounters, actions, "left")
+    return labelled.unionByName(encounters.where(_lacks_a_key()), allowMissingColumns=True).fillna({"action": "kept"})

@@ -3,49 +3,61 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wardlight.functions.arrays import non_null_values
 from wardlight.operators.filters import filter_reportable
+from wardlight.plans.joins import fan_out, lookup
+from wardlight.plans.projections import with_computed
 from wardlight.plans.scratch import materialize
 from wardlight.schema import WALK_IN_PATIENT
 
 
+def _variants(spellings: DataFrame) -> DataFrame:
+    """A hash of each spelling whole, and with each character left out; a run of equal characters counts once."""
+    letters = with_computed(spellings, "letters", F.split("name", ""))
+    run_ends = F.transform("letters", lambda letter, at: F.when(~letter.eqNullSafe(F.get("letters", at + 1)), at + 1))
+    gaps = letters.withColumn("gap", F.explode(F.array_append(non_null_values(run_ends), 0)))
+    variant = F.concat(F.left("name", F.col("gap") - 1), F.substr("name", F.col("gap") + 1))
+    return gaps.select(F.xxhash64("birth_date", variant).alias("variant"), "spelling")
+
+
 def _near_spellings(spellings: DataFrame) -> DataFrame:
-    """The pairs of spellings, equal ones included, with one birth date and names at most one edit apart.
+    """Each pair of different spellings with one birth date and names one edit apart.
 
-    Each name is indexed whole (gap 0) and with each of its characters left out. Two names are one
-    replacement apart if they meet with the same gap, and one insertion apart if one of them is whole. So
-    names meet only where they match, however many people share a birth date.
+    Such names share a variant, so names meet only where they nearly match, however many people share a birth date.
     """
-    gap = F.col("gap")
-    variant = F.concat(F.left("name", gap - 1), F.substr("name", gap + 1))
-    index = spellings.withColumn("gap", F.explode(F.sequence(F.lit(0), F.length("name")))).select(
-        F.xxhash64("birth_date", variant).alias("variant"), "gap", "spelling"
-    )
-    left, right = (index.toDF("variant", f"gap_{side}", f"spelling_{side}") for side in "ab")
-    aligned = (F.col("gap_a") == F.col("gap_b")) | (F.least("gap_a", "gap_b") == 0)
-    once = (F.col("spelling_a") < F.col("spelling_b")) | (F.greatest("gap_a", "gap_b") == 0)
+    left, right = (_variants(spellings).toDF("variant", f"spelling_{side}") for side in "ab")
     # Spark's size estimate ignores the explosion, so without the hint it might broadcast the index.
-    met = left.join(right.hint("merge"), "variant").where(aligned & once)
-    return met.select("spelling_a", "spelling_b").distinct()
+    met = left.join(right.hint("merge"), "variant").where(F.col("spelling_a") < F.col("spelling_b"))
+    pairs = met.select("spelling_a", "spelling_b").distinct()
+    for side in "ab":
+        texts = spellings.select(F.col("spelling").alias(f"spelling_{side}"), F.struct("birth_date", "name").alias(side))
+        pairs = lookup(pairs, texts, [f"spelling_{side}"])
+    is_match = (F.col("a.birth_date") == F.col("b.birth_date")) & (F.levenshtein("a.name", "b.name", 1) == 1)
+    return pairs.where(is_match).select("spelling_a", "spelling_b")
 
 
 def duplicate_patient_candidates(encounters: DataFrame, placeholder: str = WALK_IN_PATIENT) -> DataFrame:
     """Every pair of ids with the same birth date text and lower-case names at most one edit apart.
 
-    Hashes only propose candidates, which are then checked on the text, so no pair is missed or invented.
+    Hashes only propose candidates, which are then checked on the text, so no pair is missed or invented. Two
+    spellings are compared once, and the pairs of a spelling that many ids share are made by many tasks.
     """
     named = filter_reportable(encounters, not_empty=["patient_name", "birth_date"])
     rows = named.where(F.col("patient_id") != placeholder).select(
         "patient_id", "birth_date", F.lower("patient_name").alias("name")
     )
-    people = materialize(rows.distinct().withColumn("spelling", F.xxhash64("birth_date", "name")), "people")
-    pairs = _near_spellings(people.drop("patient_id").distinct())
-    for side in "ab":
-        person = people.select(F.col("spelling").alias(f"spelling_{side}"), F.struct(*rows.columns).alias(side))
-        pairs = pairs.join(person, f"spelling_{side}")
-    distance = F.levenshtein("a.name", "b.name", 1)
-    is_match = (F.col("a.birth_date") == F.col("b.birth_date")) & (distance >= 0)
-    matches = pairs.where((F.col("a.patient_id") != F.col("b.patient_id")) & is_match)
-    ids = ("a.patient_id", "b.patient_id")
-    return matches.groupBy(F.least(*ids).alias("patient_a"), F.greatest(*ids).alias("patient_b")).agg(
-        F.min(distance).alias("name_distance")
+    spelling = F.unhex(F.sha2(F.to_json(F.array("birth_date", "name")), 256))
+    people = materialize(rows.distinct().withColumn("spelling", spelling), "people")
+    spellings = materialize(people.groupBy("spelling", "birth_date", "name").count(), "spellings")
+    shared = spellings.where(F.col("count") > 1).select("spelling", "spelling", F.lit(0))
+    near = materialize(_near_spellings(spellings).withColumn("name_distance", F.lit(1)).union(shared), "near_spellings")
+
+    first, second = (people.select("spelling", "patient_id").toDF(f"spelling_{side}", side) for side in "ab")
+    halves = materialize(fan_out(first, near, ["spelling_a"], spread_by=["a"]), "half_pairs")
+    pairs = fan_out(halves, second, ["spelling_b"], spread_by=["a"])
+    once = (F.col("a") < F.col("b")) | ((F.col("name_distance") == 1) & (F.col("a") != F.col("b")))
+    return (
+        pairs.where(once)
+        .groupBy(F.least("a", "b").alias("patient_a"), F.greatest("a", "b").alias("patient_b"))
+        .agg(F.min("name_distance").alias("name_distance"))
     )

@@ -1,4 +1,4 @@
-"""Many-to-one joins that do not send a hot key's rows to a single task."""
+"""Joins that do not send a hot key's rows to a single task."""
 
 from collections.abc import Sequence
 
@@ -49,6 +49,27 @@ def salted_lookup(
     return lookup(salted, copies, [*keys, "_salt"], how).drop("_salt")
 
 
+def fan_out(rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: Sequence[str]) -> DataFrame:
+    """An inner join in which each of `rows` meets many rows of a materialized `table`.
+
+    Spark sizes tasks by their input, and here the output is far larger. So `rows` are dealt by their `spread_by`
+    columns over a set number of tasks. A table too large to broadcast is copied to the tasks that need its keys.
+    """
+    width = shuffle_width(rows)
+    if _fits_a_broadcast(table):
+        return lookup(rows.repartition(width, *spread_by), F.broadcast(table), keys)
+    salted = _salted(rows, spread_by)
+    slots = salted.select(*keys, F.col("_salt").alias("_slot")).distinct()
+    hashable = [name for name, kind in table.dtypes if "map<" not in kind]
+    copies = salted_lookup(table, slots, keys, hashable).withColumnRenamed("_slot", "_salt")
+    # A struct matches null fields too, and lets the join use this partitioning instead of making its own.
+    left, right = (
+        side.withColumn("_place", F.struct(*keys, "_salt")).drop("_salt").repartition(width, "_place")
+        for side in (salted, copies)
+    )
+    return left.join(right.drop(*keys).hint("merge"), "_place").drop("_place")
+
+
 def with_group_values(rows: DataFrame, keys: Sequence[str], **aggregates: Column) -> DataFrame:
     """Give every row the aggregates of its group, without a window gathering the group in one task."""
     values = rows.groupBy(*keys).agg(*(value.alias(name) for name, value in aggregates.items()))

@@ -9,13 +9,13 @@ from pyspark.sql import functions as F
 from wardlight.functions.dates import MICROS_PER_HOUR, ingest_date, micros_between, period_number, utc_date
 from wardlight.operators.filters import filter_date_range, filter_reportable
 from wardlight.operators.lines import flatten_lines
-from wardlight.plans.joins import salted_lookup
-from wardlight.plans.scratch import cached
+from wardlight.plans.joins import fan_out, lookup, salted_lookup
+from wardlight.plans.scratch import cached, materialize, scratch_scope
 from wardlight.schema import VISIT_KEY
 from wardlight.sources.appends import OnceOnlyAppender
 from wardlight.streaming.jobs import LineLogJob, batch_name
 
-# The patient ids of a batch are broadcast, to thin out the history before it is shuffled, up to this size.
+# The ids of a batch are broadcast, to thin out the history before it is shuffled, up to this size.
 _BROADCAST_ID_BYTES = 16 * 2**20
 
 
@@ -90,23 +90,31 @@ class DiagnosisCorrections(LineLogJob):
         return filter_reportable(encounters, VISIT_KEY).select(*VISIT_KEY, "arrived_at", "diagnosis", period)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(batch.distinct()) as arrived:
-            periods = [period for (period,) in arrived.select("period").distinct().collect()]
-            nearby = {period + step for period in periods for step in (-1, 0, 1)}
-            stored = self._deliveries.read(self._DELIVERIES).where(F.col("period").isin(*nearby))
-            with cached(arrived.subtract(stored)) as fresh:
-                # Corrections go first: once the deliveries are stored, a replay no longer finds them fresh.
-                self._corrections.append_next(self._matches(fresh, stored), batch_name(batch, batch_id))
-                self._deliveries.append_next(fresh.hint("rebalance", "period"), batch_name(batch, batch_id))
+        with cached(batch.distinct()) as arrived, scratch_scope():
+            stored = materialize(self._earlier_deliveries(arrived), "earlier_deliveries")
+            fresh = materialize(arrived.subtract(stored), "fresh_deliveries")
+            # Corrections go first: once the deliveries are stored, a replay no longer finds them fresh.
+            self._corrections.append_next(self._matches(fresh, stored), batch_name(batch, batch_id))
+            self._deliveries.append_next(fresh.hint("rebalance", "period"), batch_name(batch, batch_id))
 
     def result(self) -> DataFrame:
         return self._corrections.read(self._CORRECTIONS)
 
+    def _earlier_deliveries(self, arrived: DataFrame) -> DataFrame:
+        """The stored deliveries of a batch's own visits, from the periods next to its own."""
+        key_bytes = F.sum(F.octet_length(F.concat(*VISIT_KEY)))
+        periods, size = arrived.agg(F.collect_set("period"), F.zeroifnull(key_bytes)).first()
+        nearby = {period + step for period in periods for step in (-1, 0, 1)}
+        stored = self._deliveries.read(self._DELIVERIES).where(F.col("period").isin(*nearby))
+        visits = arrived.select(*VISIT_KEY).distinct()
+        return lookup(stored, F.broadcast(visits) if size <= _BROADCAST_ID_BYTES else visits, VISIT_KEY, "left_semi")
+
     def _matches(self, fresh: DataFrame, stored: DataFrame) -> DataFrame:
         """The corrections in which a fresh delivery takes part.
 
         A delivery first finds the other diagnoses that its visit has nearby, and only then their
-        deliveries. Resends that agree are therefore never paired, however many there are.
+        deliveries. Resends that agree are therefore never paired, however many there are, and
+        the pairs of a visit that is corrected very often are made by many tasks.
         """
         place = [*VISIT_KEY, "period"]
         known = fresh.withColumn("is_fresh", F.lit(True)).unionByName(stored.withColumn("is_fresh", F.lit(False)))
@@ -115,8 +123,9 @@ class DiagnosisCorrections(LineLogJob):
             *place, F.struct("diagnosis").alias("other"), F.col("arrived_at").alias("other_arrived"), "is_fresh"
         )
         probes = fresh.withColumn("period", F.explode(F.sequence(F.col("period") - 1, F.col("period") + 1)))
-        disputed = probes.join(others.select(*place, "other").distinct(), place)
-        pairs = disputed.where(F.col("other") != F.struct("diagnosis")).join(others, [*place, "other"])
+        delivery = [*VISIT_KEY, "arrived_at", "diagnosis"]
+        disputed = fan_out(probes, others.select(*place, "other").distinct(), place, delivery)
+        pairs = fan_out(disputed.where(F.col("other") != F.struct("diagnosis")), others, [*place, "other"], delivery)
 
         gap = micros_between("other_arrived", "arrived_at")
         counted_once = (gap > 0) | ((gap < 0) & ~F.col("is_fresh"))
