@@ -3,18 +3,32 @@
 import os
 import uuid
 from datetime import date
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from tests.building import bag, document, encounter, encounters, hour, land, line, line_log, resources, rows_of
+from tests.building import (
+    bag,
+    data_files_in,
+    document,
+    encounter,
+    encounters,
+    hour,
+    land,
+    line,
+    line_log,
+    resources,
+    rows_of,
+)
 from wardlight.maintenance.compaction import compact_encounter_table
+from wardlight.schema import DATE_COLUMNS
 from wardlight.sources.encounter_table import append_encounters, scan_encounters
 from wardlight.sources.landing import stream_line_log
 from wardlight.streaming.alerts import DiagnosisCorrections, ReturningPatients
 from wardlight.streaming.clinical import DailyServiceCounts, LeadingDiagnoses, PatientRegister
-from wardlight.streaming.ingest import ingest_stream, resume_ingest
+from wardlight.streaming.ingest import ingest_into_existing_table, ingest_stream, resume_ingest
 from wardlight.streaming.senders import SenderSessions, SenderVolume
 
 
@@ -31,10 +45,12 @@ def paths(tmp_path):
     return [str(tmp_path / name) for name in ("landing", "table", "checkpoint")]
 
 
-@pytest.mark.parametrize("in_catalog", [False, True])
-def test_restarts_and_a_crash_neither_lose_nor_double_a_row(spark, tmp_path, paths, in_catalog):
-    if in_catalog:
+@pytest.mark.parametrize("kind", ["folder", "new in the catalog", "orc"])
+def test_restarts_and_a_crash_neither_lose_nor_double_a_row(spark, tmp_path, paths, kind):
+    if kind != "folder":
         paths[1] = f"encounters_{uuid.uuid4().hex}"
+    if kind == "orc":
+        append_encounters(encounters(spark, []), paths[1], format="orc")
     drop(tmp_path, "a", "a")
     assert rows_of(resume_ingest(spark, *paths, "2024-06-01"), "id", "day") == bag(("a", 1), ("a", 1))
 
@@ -46,6 +62,34 @@ def test_restarts_and_a_crash_neither_lose_nor_double_a_row(spark, tmp_path, pat
         assert rows_of(resume_ingest(spark, *paths, on), "id", "day") == bag(("a", 1), ("a", 1), ("b", 2), ("c", 3))
 
 
+def test_an_existing_table_is_taken_over_under_the_schema_of_its_first_files(spark, tmp_path, paths):
+    landing, folder, checkpoint = paths
+    table, stored = f"encounters_{uuid.uuid4().hex}", encounters(spark, [encounter(id="stored", gender="other")])
+    with pytest.raises(ValueError, match="has no table"):
+        ingest_into_existing_table(spark, landing, table, checkpoint)
+    stored.select(*reversed(stored.columns)).write.saveAsTable(table, "orc", partitionBy=list(DATE_COLUMNS), path=folder)
+    before = data_files_in(Path(folder))
+
+    genderless = [{key: value for key, value in resource.items() if key != "gender"} for resource in resources()]
+    deliveries = [[document(genderless, id="early"), document([{"address": {}}], id="odd")], [document(resources(), id="late")]]
+    for number, texts in enumerate(deliveries):
+        land(Path(landing), f"{number}.json", *texts)
+        ingest_into_existing_table(spark, landing, table, checkpoint, "2024-01-01", available_now=True).awaitTermination()
+    assert rows_of(scan_encounters(spark, table), "id", "gender", "address") == bag(
+        ("stored", "other", None), ("early", None, "1 Test Road"), ("odd", None, None), ("late", None, "1 Test Road")
+    )
+    assert before < data_files_in(Path(folder)) and {path.suffix for path in data_files_in(Path(folder))} == {".orc"}
+    assert not spark.catalog.listTables(pattern="staged_*")
+
+
+def test_a_flood_of_resends_is_thinned_before_the_one_state(spark, tmp_path, paths):
+    drop(tmp_path, *["flood"] * 3000, "other")
+    run = ingest_stream(spark, *paths, available_now=True, drop_resends=True)
+    run.awaitTermination()
+    (state,) = run.lastProgress.stateOperators
+    assert (state.numRowsTotal, state.customMetrics["numDroppedDuplicateRows"]) == (2, 0)
+
+
 def test_a_running_ingest_picks_up_files_and_keeps_one_receipt(spark, tmp_path, paths):
     drop(tmp_path, "a")
     drop(tmp_path, "b")
@@ -167,6 +211,15 @@ def test_a_late_line_joins_two_sessions(follow):
     )
 
 
+def test_one_line_rewrites_only_the_sessions_beside_it(spark, follow, tmp_path):
+    first = [line(number, "", sent=3 * number) for number in range(100)]
+    sessions = follow(SenderSessions, first, [line(100, "", sent=31)], [line(101, "", sent=28.5)])
+    assert sessions.total() == 98 and ("site", 27, 33, 5, 0) in sessions
+    for version in (1, 2):
+        (changes,) = tmp_path.glob(f"output/{version}-changes-*")
+        assert spark.read.parquet(str(changes)).count() == 2
+
+
 def test_returns_look_back_one_to_thirty_days(spark, follow):
     seen = ["2024-05-01", "2024-05-02", "2024-05-31", "2024-05-31", "2024-06-01"]
     history = encounters(spark, [encounter(on, patient_id="P1") for on in seen])

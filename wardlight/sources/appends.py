@@ -1,12 +1,12 @@
-"""Appends to a plain Parquet folder that take effect once, however often they are repeated."""
+"""Appends to a plain partitioned folder that take effect once, however often they are repeated."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from wardlight.files import SUCCESS_MARKER, WRITE_SUCCESS_MARKER, Files, NewFolder
+from wardlight.files import SUCCESS_MARKER, Files, NewFolder
 
 
 def drain(batch: DataFrame) -> None:
@@ -28,9 +28,18 @@ class OnceOnlyAppender:
     folder stays behind as a receipt. A repeat finds the receipt, computes nothing and only moves the
     files that are left, so a stop at any point neither loses nor doubles a row. Unlike Spark's own
     streaming file sink, this leaves a table that other jobs can also append to and compact.
+
+    Files are Parquet, unless `write` is given to put a batch's partitions into a folder in some other format.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, partition_by: Sequence[str]):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        partition_by: Sequence[str],
+        write: Callable[[DataFrame, str], None] | None = None,
+    ):
+        self._write = write or self._write_parquet
         self._spark = spark
         self._folder = folder
         self._partition_by = list(partition_by)
@@ -46,8 +55,9 @@ class OnceOnlyAppender:
         if is_new:
             self._own_receipts.append(NewFolder(self._spark, self._receipts, self._label(name)))
             staged = self._own_receipts[-1].path
-            writer = rows.write.options(**WRITE_SUCCESS_MARKER)
-            writer.parquet(staged, mode="append", partitionBy=self._partition_by)
+            self._write(rows, staged)
+            if not self._files.exists(f"{staged}/{SUCCESS_MARKER}"):
+                self._files.write_text(f"{staged}/{SUCCESS_MARKER}", "")
         for path in self._files.find(f"{staged}/{'*=*/' * len(self._partition_by)}part-*"):
             self._files.move(path, "/".join([self._folder, *path.split("/")[-len(self._partition_by) - 1 :]]))
         return is_new
@@ -73,6 +83,9 @@ class OnceOnlyAppender:
         markers = self._files.find(f"{self._receipts}/*/{SUCCESS_MARKER}")
         return [unquote(marker.split("/")[-2].partition("@")[0]) for marker in markers]
 
+    def _write_parquet(self, rows: DataFrame, folder: str) -> None:
+        rows.write.parquet(folder, mode="append", partitionBy=self._partition_by)
+
     def _staged(self, name: str) -> str | None:
         markers = self._files.find(f"{self._receipts}/{self._label(name)}*/{SUCCESS_MARKER}")
         return markers[0].rpartition("/")[0] if markers else None

@@ -1,9 +1,11 @@
 """The encounter table: Parquet files partitioned by `year`, `month` and `day`.
 
-A table is named either by its folder, which has a slash in it, or by its name in the catalog.
+A table is named either by its folder, which has a slash in it, or by its name in the catalog. A catalog
+table of another format can be read and appended to, but not rewritten.
 """
 
 import json
+import uuid
 from collections.abc import Collection, Mapping, Sequence
 from datetime import date
 from functools import cached_property
@@ -61,10 +63,7 @@ class EncounterTable:
         elif not self._spark.catalog.tableExists(self._table):
             writer = self._no_rows().write.options(**({"path": location} if location else {}))
             writer.saveAsTable(self._table, "parquet", "ignore", list(DATE_COLUMNS))
-        folder, file_format = self._storage
-        if file_format != "parquet":
-            raise ValueError(f"{self._table} is stored as {file_format}; this job needs Parquet")
-        return folder
+        return self._storage[0]
 
     def read(self) -> DataFrame:
         """Scan the table as it is now. The days of an interrupted rewrite come from its saved rows."""
@@ -88,17 +87,23 @@ class EncounterTable:
         with default_settings(self._spark, _WRITE_SETTINGS):
             save(self._table, file_format, "append", list(DATE_COLUMNS))
 
+    def append_once(self, rows: DataFrame, name: str) -> bool:
+        """Add rows unless a load called `name` was added before, and return whether it is new."""
+        self.finish_rewrites(touching=rows)
+        with default_settings(self._spark, _WRITE_SETTINGS | {"spark.sql.files.maxRecordsPerFile": str(ROWS_PER_FILE)}):
+            is_new = self._appender.append(self._laid_out(rows), name)
+        self._register_partitions(name)
+        return is_new
+
     def append_batch(self, rows: DataFrame, name: str) -> None:
         """Add a stream's next batch, without a shuffle. Replaying the latest batch adds nothing."""
         self.finish_rewrites(touching=rows)
         self._appender.append_next(rows.select(*self._schema.names), name)
-        if self._in_catalog:
-            for steps in self._appender.partitions_of(name):
-                addition = f"ALTER TABLE IDENTIFIER(?) ADD IF NOT EXISTS PARTITION ({', '.join(steps)})"
-                self._spark.sql(addition, args=[self._table])
+        self._register_partitions(name)
 
     def replace_days(self, rows: DataFrame) -> None:
         """Replace every day that `rows` has by those rows, which must not be read from this table."""
+        self.require_parquet()
         self.finish_rewrites()
         self._overwrite(rows, ROWS_PER_FILE)
 
@@ -108,6 +113,7 @@ class EncounterTable:
         The rows are saved in a hidden folder before any day is touched. If the job stops while days are
         being swapped, readers use that copy and the next job to write those days finishes the swap.
         """
+        self.require_parquet()
         journal = NewFolder(self._spark, f"{self._folder}/_rewrites", "rewrite")
         rows.write.parquet(f"{journal.path}/rows")
         plan = {"days": sorted(map(str, days)), "rows_per_file": rows_per_file, "schema": rows.schema.jsonValue()}
@@ -128,6 +134,13 @@ class EncounterTable:
                     self._no_rows().drop(*DATE_COLUMNS).write.parquet(partition, mode="overwrite")
                 files.move(f"{rewrite.journal}/pending", f"{rewrite.journal}/finished")
 
+    def require_parquet(self) -> str:
+        """The table's folder. Raises ValueError if the table has a format whose days cannot be rewritten."""
+        folder, file_format = self._folder, self._storage[1]
+        if file_format != "parquet":
+            raise ValueError(f"{self._table} is stored as {file_format}; this job needs Parquet")
+        return folder
+
     @cached_property
     def _storage(self) -> tuple[str, str]:
         """The folder and the file format of the existing table."""
@@ -143,7 +156,24 @@ class EncounterTable:
 
     @cached_property
     def _appender(self) -> OnceOnlyAppender:
-        return OnceOnlyAppender(self._spark, self._folder, DATE_COLUMNS)
+        folder, is_parquet = self._folder, self._storage[1] == "parquet"
+        return OnceOnlyAppender(self._spark, folder, DATE_COLUMNS, None if is_parquet else self._write_alike)
+
+    def _write_alike(self, rows: DataFrame, folder: str) -> None:
+        """Write files as this table would, through a short-lived external table with the same definition."""
+        twin = ".".join([*self._table.split(".")[:-1], f"staged_{uuid.uuid4().hex}"])
+        creation = "CREATE TABLE IDENTIFIER({twin}) LIKE IDENTIFIER({table}) LOCATION {folder}"
+        self._spark.sql(creation, twin=twin, table=self._table, folder=folder)
+        try:
+            with default_settings(rows.sparkSession, {"hive.exec.dynamic.partition.mode": "nonstrict"}):
+                rows.select(*self._spark.table(twin).columns).write.insertInto(twin)
+        finally:
+            self._spark.sql("DROP TABLE IDENTIFIER(?)", args=[twin])
+
+    def _register_partitions(self, name: str) -> None:
+        if self._in_catalog and (partitions := self._appender.partitions_of(name)):
+            listed = " ".join(f"PARTITION ({', '.join(steps)})" for steps in partitions)
+            self._spark.sql(f"ALTER TABLE IDENTIFIER(?) ADD IF NOT EXISTS {listed}", args=[self._table])
 
     def _pending_rewrites(self) -> list[_Rewrite]:
         folder, file_format = self._storage

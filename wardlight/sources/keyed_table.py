@@ -1,7 +1,7 @@
 """A stored result that is updated by key, at a cost that follows the change and not the table."""
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -24,6 +24,7 @@ class KeyedTable:
 
     A key's rows are those of the latest version that has it. A version is written once, so a replayed
     batch counts once. Every `fold_every` versions the whole table is written instead, and readers start there.
+    It is sorted by its last key, so that a filter on that, or on a column which follows it, skips most files.
     """
 
     def __init__(self, spark: SparkSession, folder: str, schema: str, keys: Sequence[str], fold_every: int = 20):
@@ -48,7 +49,7 @@ class KeyedTable:
         rows = rows.select(*self._columns, F.lit(version).cast("bigint").alias("version"))
         fold = len(stored) >= self._fold_every
         if fold:
-            rows = self._latest(self._scan(stored).unionByName(rows))
+            rows = self._latest(self._scan(stored).unionByName(rows)).orderBy(*reversed(self._keys))
         kind = "whole" if fold or not stored else "changes"
         target = NewFolder(self._spark, self._folder, f"{version}-{kind}-{writer}")
         rows.write.options(**WRITE_SUCCESS_MARKER).parquet(target.path, mode="append")
@@ -58,10 +59,14 @@ class KeyedTable:
         if len(self._own_folders) > 2 * self._fold_every:
             self._own_folders.pop(0).remove()
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The table as it is now, or as it was before a version."""
+    def read(self, before: int | None = None, narrow: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+        """The table as it is now, or as it was before a version.
+
+        `narrow` filters the stored rows before their versions are compared, so only its part is shuffled. If it
+        keeps a row, it must keep that key's later rows too.
+        """
         versions = self._versions(before)
-        rows = self._scan(versions)
+        rows = narrow(self._scan(versions)) if narrow else self._scan(versions)
         return (self._latest(rows) if len(versions) > 1 else rows).drop("version")
 
     def _versions(self, before: int | None = None) -> list[_Version]:

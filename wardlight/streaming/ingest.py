@@ -1,27 +1,38 @@
 """The ingest: watches a landing folder and appends each bundle to the encounter table, exactly once."""
 
-from collections.abc import Callable
+import json
+from collections.abc import Callable, Iterator
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from wardlight.arguments import DateLike
+from wardlight.files import Files
 from wardlight.operators.bundles import stamp_ingest_date
 from wardlight.operators.lines import flatten_lines
+from wardlight.schema import DOCUMENT_SCHEMA
 from wardlight.sources.encounter_table import EncounterTable, scan_encounters
-from wardlight.sources.landing import BATCH_BYTES, stream_landed_lines
+from wardlight.sources.landing import BATCH_BYTES, infer_schema, stream_landed_lines
 from wardlight.streaming.jobs import batch_name, start_stream
 
 
 def without_resends(lines: DataFrame) -> DataFrame:
     """Let each distinct line through once, however late its copy comes.
 
-    The state holds only a digest per line. Copies are first merged per input partition, so a flood of one
-    document is spread over the cluster and only a trickle of it reaches the task that owns its digest.
+    There is one shuffle, and the state holds only a digest per line. Copies that are read together are merged
+    before that, so only a trickle of a flood of one document reaches the task that owns its digest.
     """
-    marks = {"digest": F.unhex(F.sha2("json_text", 256)), "origin": F.spark_partition_id()}
-    return lines.withColumns(marks).dropDuplicates(["digest", "origin"]).dropDuplicates(["digest"]).drop(*marks)
+
+    def merge_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(pc.index_in(batch["digest"].unique(), batch["digest"]))
+
+    digested = lines.withColumn("digest", F.unhex(F.sha2("json_text", 256)))
+    return digested.mapInArrow(merge_neighbours, digested.schema).dropDuplicates(["digest"]).drop("digest")
 
 
 def ingest_stream(
@@ -34,20 +45,22 @@ def ingest_stream(
     drop_resends: bool = False,
     after_batch: Callable[[int], None] | None = None,
     batch_bytes: int = BATCH_BYTES,
+    schema: StructType = DOCUMENT_SCHEMA,
 ) -> StreamingQuery:
     """Start the ingest, or carry it on from `checkpoint` with the files that it has not seen.
 
     Args:
         landing: The folder or glob in which JSON Lines files arrive.
-        table: The encounter table, which is created if it is absent.
+        table: The encounter table, which is created if it is absent. A catalog table keeps its own format.
         on: The ingest date of the rows. By default, each batch takes the day on which it runs.
         available_now: Stop once the files that are there at the start have been ingested.
         drop_resends: Skip lines that were seen before. Must not change over a checkpoint's life.
         after_batch: Called with a batch's number once its rows are in the table, at least once per batch.
         batch_bytes: The most input that one batch takes.
+        schema: The documents' schema, declared or inferred. A field that it lacks reads as null.
     """
     lines = stream_landed_lines(spark, landing, batch_bytes)
-    encounters = stamp_ingest_date(flatten_lines(without_resends(lines) if drop_resends else lines), on)
+    encounters = stamp_ingest_date(flatten_lines(without_resends(lines) if drop_resends else lines, schema=schema), on)
     target = EncounterTable(spark, table)
     target.create()
 
@@ -59,6 +72,35 @@ def ingest_stream(
     return start_stream(encounters, write_batch, checkpoint, available_now)
 
 
+def _schema_at_first_start(spark: SparkSession, landing: str, checkpoint: str) -> StructType:
+    """The schema of the files that had landed when the checkpoint was new. It is kept there for later starts."""
+    files, saved = Files(spark, checkpoint), f"{checkpoint}/document_schema.json"
+    if not files.exists(saved):
+        files.write_text(f"{saved}.draft", infer_schema(spark, landing).json())
+        files.move(f"{saved}.draft", saved)
+    return StructType.fromJson(json.loads(files.read_text(saved)))
+
+
+def ingest_into_existing_table(
+    spark: SparkSession,
+    landing: str,
+    table: str,
+    checkpoint: str,
+    on: DateLike | None = None,
+    schema: StructType | None = None,
+    **options,
+) -> StreamingQuery:
+    """Take over the ingest of a catalog table that is in use, in its own format and leaving its files alone.
+
+    Without `schema`, one is inferred from the files that have landed by the first start. `options` are those of
+    `ingest_stream`. Raises ValueError if the table does not exist, since a mistyped name must not start a new one.
+    """
+    if not spark.catalog.tableExists(table):
+        raise ValueError(f"the catalog has no table {table}")
+    schema = _schema_at_first_start(spark, landing, checkpoint) if schema is None else schema
+    return ingest_stream(spark, landing, table, checkpoint, on, schema=schema, **options)
+
+
 def resume_ingest(
     spark: SparkSession, landing: str, table: str, checkpoint: str, on: DateLike | None = None
 ) -> DataFrame:

@@ -1,15 +1,17 @@
 """Live tables on the health of each sender's feed."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardlight.functions.arrays import item_count
 from wardlight.functions.dates import MICROS_PER_HOUR, micros_between, period_number
 from wardlight.operators.lines import with_document
+from wardlight.plans.scratch import cached
 from wardlight.schema import document_schema
 from wardlight.streaming.jobs import LiveTable
 
 SESSION_GAP_HOURS = 2
+_GAP_MICROS = SESSION_GAP_HOURS * MICROS_PER_HOUR
 
 
 class SenderVolume(LiveTable):
@@ -37,12 +39,13 @@ class SenderSessions(LiveTable):
     """Each sender's stretches of activity, split by silences of more than two hours.
 
     Spark's own session windows need a watermark, and here a line of any age may join two sessions. So
-    each batch is reduced to one span per sender and two-hour slot, and these are merged with the stored
-    sessions. A sender then has at most a few rows per slot of the calendar, however much it sends.
+    each batch is reduced to one span per sender and two-hour slot, and these are merged with just the stored
+    sessions that lie within two hours of them. A sender then has at most a few rows per slot of the calendar,
+    however much it sends. A session that is absorbed by an earlier one stays stored with no lines.
     """
 
     output_mode = "append"
-    keys = ("sender",)
+    keys = ("sender", "first_sent")
     schema = "sender string, first_sent timestamp, last_sent timestamp, line_count bigint, last_arrived timestamp"
 
     def transform(self, lines: DataFrame) -> DataFrame:
@@ -55,14 +58,34 @@ class SenderSessions(LiveTable):
         )
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        new_spans = self._joined(batch.withColumn("span", period_number("first_sent", SESSION_GAP_HOURS)))
-        stored = self.table.read(before=batch_id).join(new_spans, "sender", "left_semi")
-        in_order = Window.partitionBy("sender").orderBy("first_sent")
-        reach = F.max("last_sent").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-        follows_silence = micros_between(reach, "first_sent") > SESSION_GAP_HOURS * MICROS_PER_HOUR
-        spans = new_spans.unionByName(stored).withColumn("follows_silence", follows_silence)
-        sessions = self._joined(spans.withColumn("span", F.count_if("follows_silence").over(in_order)))
-        super().write_batch(sessions, batch_id)
+        with cached(self._joined(batch.withColumn("span", period_number("first_sent", SESSION_GAP_HOURS)))) as new_spans:
+            stored = self.table.read(batch_id, lambda rows: self._beside(rows, new_spans)).where(F.col("line_count") > 0)
+            in_order = Window.partitionBy("sender").orderBy("first_sent")
+            reach = F.max("last_sent").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+            follows_silence = micros_between(reach, "first_sent") > _GAP_MICROS
+            spans = new_spans.unionByName(stored).withColumn("follows_silence", follows_silence)
+            sessions = self._joined(spans.withColumn("span", F.count_if("follows_silence").over(in_order)))
+            absorbed = stored.join(sessions, list(self.keys), "left_anti").withColumn("line_count", F.lit(0))
+            super().write_batch(sessions.unionByName(absorbed), batch_id)
+
+    def result(self) -> DataFrame:
+        return super().result().where(F.col("line_count") > 0)
+
+    @staticmethod
+    def _beside(sessions: DataFrame, spans: DataFrame) -> DataFrame:
+        """The sessions within the gap of one of their sender's `spans`. The batch's own ends prune the scan."""
+        reach = spans.select(
+            F.col("sender").alias("of_sender"),
+            (F.unix_micros("first_sent") - _GAP_MICROS).alias("earliest"),
+            (F.unix_micros("last_sent") + _GAP_MICROS).alias("latest"),
+        )
+
+        def meets(earliest: Column, latest: Column) -> Column:
+            return (F.col("last_sent") >= F.timestamp_micros(earliest)) & (F.col("first_sent") <= F.timestamp_micros(latest))
+
+        ends = reach.agg(F.min("earliest"), F.max("latest")).first()
+        is_beside = (F.col("sender") == F.col("of_sender")) & meets(F.col("earliest"), F.col("latest"))
+        return sessions.where(meets(*(F.lit(end).cast("bigint") for end in ends))).join(reach, is_beside, "left_semi")
 
     @staticmethod
     def _joined(spans: DataFrame) -> DataFrame:
