@@ -2,6 +2,7 @@
 
 import math
 from collections import defaultdict
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from wardlight.estimates import patients, queries
 from wardlight.estimates.sampling import audit_sample
 from wardlight.operators.bundles import stamp_ingest_date
 from wardlight.sources.datasets import load
+from wardlight.sources.encounter_table import EncounterTable
 
 
 @pytest.fixture(params=["awkward_dir", "medium_dir"])
@@ -56,11 +58,21 @@ def test_rolling_patients(spark, data_dir):
     assert_estimates(queries.approx_rolling_patients(spark, data_dir), ids)
 
 
-def test_sketches_of_several_loads_serve_any_range(spark, tmp_path):
-    for visits in ([(0, "a"), (1, "a"), (1, "")], [(1, "a"), (1, "b"), (9, "c")]):
-        rows = [encounter(day(number), hospital_name="H", patient_id=patient) for number, patient in visits]
-        patients.store_daily_sketches(encounters(spark, rows), str(tmp_path))
+def test_sketches_of_several_loads_count_once_and_serve_any_range(spark, tmp_path, monkeypatch):
+    loads = {"first": [(0, "a"), (1, "a"), (1, "")], "second": [(1, "a"), (1, "b"), (9, "c")]}
+
+    def store(name):
+        rows = [encounter(day(number), hospital_name="H", patient_id=patient) for number, patient in loads[name]]
+        patients.store_daily_sketches(encounters(spark, rows), str(tmp_path), name)
+
+    store("first")
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(EncounterTable, "_overwrite", Mock(side_effect=OSError))
+        store("second")
+    store("second")
+    store("first")
     sketches = patients.read_daily_sketches(spark, str(tmp_path))
+    assert rows_of(sketches, "ingest_date", "encounter_count") == bag((day(0), 1), (day(1), 4), (day(9), 1))
     assert rows_of(patients.approx_patients_in_range(sketches, day(0), day(1))) == bag(("H", 5, 3))
     assert rows_of(patients.approx_rolling_patients(sketches, 9)) == bag(
         ("H", day(0), 1, 1), ("H", day(1), 5, 3), ("H", day(9), 5, 4)

@@ -2,15 +2,26 @@
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, LongType, StringType, StructField, StructType
 
 from wardlight.arguments import DateLike, checked_range
 from wardlight.functions.dates import day_or_today, ingest_date, month_start
-from wardlight.operators.filters import filter_reportable
+from wardlight.operators.filters import filter_days, filter_reportable
+from wardlight.plans.scratch import materialize
+from wardlight.schema import DATE_COLUMNS, ENCOUNTER_SCHEMA
+from wardlight.sources.encounter_table import EncounterTable, ingest_days
 
 # 2 ** 14 registers: a standard error of 0.8% in at most 16 kB, and next to exact for small groups.
 SKETCH_BITS = 14
 
-_DAILY_SCHEMA = "hospital_name string, ingest_date date, encounter_count bigint, patients binary"
+_DAILY_SCHEMA = StructType(
+    [
+        StructField("encounter_count", LongType()),
+        StructField("patients", BinaryType()),
+        StructField("loads", ArrayType(StringType())),
+        *(ENCOUNTER_SCHEMA[name] for name in ("hospital_name", *DATE_COLUMNS)),
+    ]
+)
 
 
 def _patient_sketch() -> Column:
@@ -25,18 +36,34 @@ def approx_distinct_patients(encounters: DataFrame) -> DataFrame:
     )
 
 
-def store_daily_sketches(encounters: DataFrame, folder: str) -> None:
-    """Add one count and one patient sketch per hospital and day. Later loads can add theirs in turn."""
+def store_daily_sketches(encounters: DataFrame, folder: str, load: str) -> None:
+    """Merge a load of encounters into the one count and patient sketch that is stored per hospital and day.
+
+    A summary remembers the names of its loads, so a load that is repeated, even after a stop midway, counts once.
+    Only the days that change are written.
+    """
+    table, keys = EncounterTable(encounters.sparkSession, folder, _DAILY_SCHEMA), ["hospital_name", *DATE_COLUMNS]
+    table.finish_rewrites()
     known = filter_reportable(encounters, ["hospital_name", "patient_id"])
-    daily = known.groupBy("hospital_name", ingest_date()).agg(
-        F.count("*").alias("encounter_count"), _patient_sketch().alias("patients")
-    )
-    daily.write.parquet(folder, mode="append")
+    offered = known.groupBy(*keys).agg(F.count("*").alias("encounter_count"), _patient_sketch().alias("patients"))
+    offered = materialize(offered.withColumn("loads", F.array(F.lit(load))), "sketches")
+    stored = filter_days(table.read(), ingest_days(offered))
+    new = offered.join(stored.where(F.array_contains("loads", load)), keys, "left_anti")
+    if stored.isEmpty():
+        table.append(offered)
+    elif days := ingest_days(new):
+        merged = filter_days(stored, days).unionByName(new).groupBy(*keys).agg(
+            F.sum("encounter_count").alias("encounter_count"),
+            F.hll_union_agg("patients").alias("patients"),
+            F.flatten(F.collect_list("loads")).alias("loads"),
+        )
+        table.rewrite_days(merged, days)
 
 
 def read_daily_sketches(spark: SparkSession, folder: str) -> DataFrame:
-    """Scan what `store_daily_sketches` stored."""
-    return spark.read.schema(_DAILY_SCHEMA).parquet(folder)
+    """Scan what `store_daily_sketches` stored. A filter on `ingest_date` reads only those days."""
+    stored = EncounterTable(spark, folder, _DAILY_SCHEMA).read()
+    return stored.select("hospital_name", ingest_date(), "encounter_count", "patients")
 
 
 def approx_rolling_patients(sketches: DataFrame, days: int = 30) -> DataFrame:
@@ -47,7 +74,7 @@ def approx_rolling_patients(sketches: DataFrame, days: int = 30) -> DataFrame:
         "ingest_date",
         F.sum("encounter_count").over(period).alias(f"encounters_{days}d"),
         F.hll_sketch_estimate(F.hll_union_agg("patients").over(period)).alias(f"patients_{days}d"),
-    ).distinct()
+    )
 
 
 def approx_patients_in_range(sketches: DataFrame, start: DateLike, end: DateLike) -> DataFrame:

@@ -10,7 +10,7 @@ from wardlight.sources.datasets import load
 
 def _stored_sketches(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = scratch_path(spark, "daily_sketches")
-    patients.store_daily_sketches(load(spark, data_dir, "encounters"), folder)
+    patients.store_daily_sketches(load(spark, data_dir, "encounters"), folder, "history")
     return patients.read_daily_sketches(spark, folder)
 
 

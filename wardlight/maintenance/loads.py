@@ -1,6 +1,7 @@
 """Batch loads of a landing folder. Every encounter is filed under the day on which its file arrived."""
 
 from datetime import date
+from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from wardlight.operators.bundles import stamp_ingest_date
 from wardlight.operators.lines import flatten_lines
 from wardlight.plans.scratch import materialize
 from wardlight.reports.diseases import disease_rate_by_faculty
-from wardlight.sources.encounter_table import EncounterTable, append_encounters, ingest_days, scan_encounters
+from wardlight.sources.encounter_table import EncounterTable, ingest_days, scan_encounters
 from wardlight.sources.landing import read_landed_lines
 from wardlight.sources.records import export_records, read_records
 
@@ -20,9 +21,17 @@ def _landed_encounters(spark: SparkSession, landing: str) -> DataFrame:
     return stamp_ingest_date(encounters, F.col("arrival_date"))
 
 
-def backfill_encounters(spark: SparkSession, landing: str, table: str) -> None:
-    """Append a backlog of landed files to the table. Stored rows stay, and bad lines are skipped."""
-    append_encounters(_landed_encounters(spark, landing), table)
+def _name_of(landing: str) -> str:
+    return "landing " + sha256(landing.rstrip("/").encode()).hexdigest()[:32]
+
+
+def backfill_encounters(spark: SparkSession, landing: str, table: str, name: str | None = None) -> bool:
+    """Append a backlog of landed files to the table. Stored rows stay, and bad lines are skipped.
+
+    A load counts once under its `name`, which is the landing path by default. A second run only finishes an
+    interrupted one, and returns False. For a folder that keeps filling, use the ingest or `reload_days`.
+    """
+    return EncounterTable(spark, table).append_once(_landed_encounters(spark, landing), name or _name_of(landing))
 
 
 def reload_days(spark: SparkSession, landing: str, table: str) -> list[date]:
@@ -36,11 +45,11 @@ def reload_days(spark: SparkSession, landing: str, table: str) -> list[date]:
 
 
 def landing_to_disease_rate(
-    spark: SparkSession, landing: str, table: str, start: DateLike, end: DateLike, output: str
+    spark: SparkSession, landing: str, table: str, start: DateLike, end: DateLike, output: str, name: str | None = None
 ) -> DataFrame:
-    """Load the landing folder, publish the table's disease rates to `output`, and return those records."""
+    """Backfill the landing folder once, publish the table's disease rates to `output`, and return those records."""
     start, end = checked_range(start, end)
-    backfill_encounters(spark, landing, table)
+    backfill_encounters(spark, landing, table, name)
     report = disease_rate_by_faculty(scan_encounters(spark, table), start, end)
-    export_records(report, output, ["faculty", "diagnosis"])
+    export_records(report, output, ["faculty", "diagnosis"], replace=True)
     return read_records(spark, output, report.schema)
