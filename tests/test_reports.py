@@ -9,7 +9,7 @@ from wardlight.functions.dates import DAY_MONTH_YEAR, ISO_DATE
 from wardlight.operators.services import explode_services
 from wardlight.reports import ages, publishing, services
 from wardlight.reports.catalog import REPORTS
-from wardlight.sources.records import export_records, read_numbered_records
+from wardlight.sources.records import export_crosstab, export_records, read_crosstab, read_numbered_records
 
 RANGE = ("2023-12-30", "2024-01-02")
 AS_OF = "2024-06-15"
@@ -110,6 +110,24 @@ def test_genders_are_discovered_unless_there_are_too_many(table, configure):
         services.service_by_gender(table, *RANGE)
 
 
+def test_genders_that_clash_as_names_are_published_apart(spark, tmp_path, configure):
+    genders = ["", "Male", "male", "male", "service"]
+    rows = [encounter(gender=gender, services=["ECG"]) for gender in genders] + [encounter(gender="Male", services=[])]
+    clashing, dates = encounters(spark, rows), ("2024-01-01", "2024-01-01")
+    export_records(services.service_by_gender(clashing, *dates), str(tmp_path / "columns"), ["service"])
+    assert records_in(tmp_path / "columns")[1] == {"service": "ECG", "": 1, "Male": 1, "male_2": 2, "service_2": 1}
+
+    configure({"spark.sql.pivotMaxValues": "2"})
+    report = services.service_by_every_gender(clashing, *dates)
+    export_crosstab(report, str(tmp_path / "flat"), ["service"])
+    assert records_in(tmp_path / "flat") == [
+        {"service": "", "": 0, "Male": 1, "male": 0, "_service": 0},
+        {"service": "ECG", "": 1, "Male": 1, "male": 2, "_service": 1},
+    ]
+    cells = read_crosstab(spark, str(tmp_path / "flat"), report.drop("totals").schema, "gender", "total")
+    assert dict(cells.where("service = 'ECG'").drop("service").collect()) == bag(*genders)
+
+
 def test_age_reports_can_accept_iso_dates(table):
     formats = (DAY_MONTH_YEAR, ISO_DATE)
     assert rows_of(ages.age_group_counts(table, *RANGE, AS_OF, formats)) == bag((3, 4, 2))

@@ -47,15 +47,16 @@ def normalize_birth_date(
     return F.coalesce(*(strict_date(text, layout) for layout in formats), from_number)
 
 
+def day_in_year(day: ColumnOrName) -> Column:
+    """Month and day as one number, such as 229 for 29 February, which orders days alike in every year."""
+    return F.month(day) * 100 + F.dayofmonth(day)
+
+
 def age_years(born: ColumnOrName, as_of: Column | DateLike | None = None) -> Column:
     """Completed years on `as_of`: negative for a future birth and null from 200.
 
     Someone born on 29 February ages on 1 March in common years.
     """
-
-    def day_in_year(day: ColumnOrName) -> Column:
-        return F.month(day) * 100 + F.dayofmonth(day)
-
     today = day_or_today(as_of)
     years = F.year(today) - F.year(born) - (day_in_year(born) > day_in_year(today)).cast("int")
     return F.when(years < AGE_LIMIT, years)

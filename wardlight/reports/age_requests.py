@@ -1,7 +1,7 @@
-"""Answers a backlog of age-group requests, each with its own date range and its own day of asking.
+"""Answers backlogs of requests about ages, each with its own date range and its own day of asking.
 
-Each calendar block keeps a ledger of how its band counts change as patients age. A running sum over that
-ledger, which has at most one row per day, gives the block's counts for every day of asking.
+For age groups, each calendar block keeps a ledger of how its band counts change as patients age. A running
+sum over that ledger, which has at most one row per day, gives the block's counts for every day of asking.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -9,18 +9,20 @@ from pyspark.sql import functions as F
 
 from wardlight.functions import ages
 from wardlight.functions.dates import utc_date
-from wardlight.functions.numbers import sum_where
-from wardlight.plans.joins import lookup, overall
+from wardlight.functions.numbers import quotient, sum_where
+from wardlight.operators.filters import filter_reportable
+from wardlight.plans.joins import fan_out, lookup, overall
 from wardlight.plans.projections import with_computed
+from wardlight.plans.scratch import materialize
 from wardlight.reports.ages import BAND_COUNTS
-from wardlight.reports.requests import answerable, with_blocks, with_tiles
+from wardlight.reports.requests import RANGE_COLUMNS, answerable, handed_out, in_blocks_of, tiles_of, with_blocks, with_tiles
 from wardlight.schema import DATE_COLUMNS
 
 
-def _cohorts(encounters: DataFrame) -> DataFrame:
-    """Each ingest day's `count` of encounters per readable birth date: a `stated_age` or a day `born`."""
+def _cohorts(encounters: DataFrame, *keys: str) -> DataFrame:
+    """Each ingest day's `count` of encounters per `keys` and readable birth date: a `stated_age` or a day `born`."""
     number = ages.whole_number("birth_date")
-    counts = encounters.groupBy(*DATE_COLUMNS, "birth_date").count()
+    counts = encounters.groupBy(*DATE_COLUMNS, *keys, "birth_date").count()
     stated = with_computed(counts, "stated_age", F.when(number < ages.AGE_LIMIT, number))
     dated = with_computed(stated, "born", F.when(F.isnull("stated_age"), ages.normalize_birth_date("birth_date")))
     return dated.where((F.col("stated_age") >= ages.LOWEST_STATED_AGE) | F.isnotnull("born"))
@@ -65,3 +67,47 @@ def answer_age_group_requests(requests: DataFrame, encounters: DataFrame) -> Dat
     so_far = Window.partitionBy("block").orderBy("as_of")
     balances = ledger.withColumns({column: F.sum(column).over(so_far) for column in BAND_COUNTS.values()})
     return lookup(tiles, balances, ["block", "as_of"]).groupBy("request_id").agg(*sums)
+
+
+def _age_profiles(cohorts: DataFrame, tiles: DataFrame) -> DataFrame:
+    """What it takes to add up the ages of a block's encounters with one diagnosis, on any day.
+
+    That is their `count`, how many are `dated`, their stated ages less their years of birth as `base`, and the
+    `birthdays` on each day of the year. The few who pass the age limit during the backlog are kept apart, by the
+    day on which their age `expires`.
+    """
+    first_day, last_day = (F.lit(day) for day in tiles.agg(F.min("as_of"), F.max("as_of")).first())
+    limit = ages.birthday("born", ages.AGE_LIMIT)
+    keys, sums = ["diagnosis", "expires"], [F.sum(name).alias(name) for name in ("count", "dated", "base")]
+    people = cohorts.where(F.isnull("born") | (limit > first_day)).withColumns(
+        {
+            "expires": F.when(limit <= last_day, limit),
+            "birthday": ages.day_in_year("born"),
+            "dated": F.when(F.isnull("born"), 0).otherwise(F.col("count")),
+            "base": F.col("count") * F.coalesce("stated_age", -F.year("born")),
+        }
+    )
+    daily = people.groupBy(*DATE_COLUMNS, *keys, "birthday").agg(*sums)
+    by_birthday = in_blocks_of(daily, tiles).groupBy("block", *keys, "birthday").agg(*sums)
+    return by_birthday.groupBy("block", *keys).agg(*sums, F.collect_list(F.struct("birthday", "dated")).alias("birthdays"))
+
+
+def answer_average_age_requests(requests: DataFrame, encounters: DataFrame) -> DataFrame:
+    """The rows of `average_age_by_diagnosis` for every well-formed request for it, as of the UTC day it was made."""
+    wanted = answerable(requests, "average_age_by_diagnosis").withColumn("as_of", utc_date("requested_at"))
+    question = (*RANGE_COLUMNS, "as_of")
+    tiles = tiles_of(wanted, question)
+    cohorts = _cohorts(filter_reportable(encounters, not_empty=["diagnosis"]), "diagnosis")
+    profiles = materialize(_age_profiles(cohorts, tiles), "age_profiles")
+
+    days = tiles.select("block", "as_of", ages.day_in_year("as_of").alias("today")).distinct()
+    to_come = F.filter("birthdays", lambda day: day["birthday"] > F.col("today"))
+    younger = F.aggregate(to_come["dated"], F.lit(0).cast("bigint"), lambda total, people: total + people)
+    years = (F.col("base") + F.col("dated") * F.year("as_of") - younger).alias("years")
+    has_age = F.isnull("expires") | (F.col("as_of") < F.col("expires"))
+    met = fan_out(days, profiles, ["block"], spread_by=["block", "as_of"])
+    aged = met.where(has_age).select("block", "as_of", "diagnosis", "count", years)
+
+    tiled = fan_out(tiles, materialize(aged, "block_ages"), ["block", "as_of"], question)
+    means = tiled.groupBy(*question, "diagnosis").agg(quotient(F.sum("years"), F.sum("count")).alias("average_age"))
+    return handed_out(means, wanted, question)

@@ -3,55 +3,105 @@
 Ranges recur, so each different range is answered once and the answer is handed to all its requests.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardlight.functions.numbers import most_frequent
+from wardlight.functions.numbers import most_frequent, share
+from wardlight.functions.services import service_count
 from wardlight.operators.filters import filter_reportable
 from wardlight.operators.services import service_orders
-from wardlight.plans.joins import salted_lookup
+from wardlight.plans.joins import fan_out, lookup
 from wardlight.plans.scratch import materialize
-from wardlight.reports.requests import RANGE_COLUMNS, answerable, with_blocks, with_tiles
+from wardlight.reports.requests import RANGE_COLUMNS, answerable, handed_out, in_blocks_of, tiles_of
+from wardlight.reports.services import gender_crosstab
 from wardlight.schema import DATE_COLUMNS
 
 
-def count_per_range(rows: DataFrame, ranges: DataFrame, *keys: str) -> DataFrame:
-    """The `count` of dated rows per value of `keys`, for each different `start_date` and `end_date`."""
-    tiles = materialize(with_tiles(ranges.select(*RANGE_COLUMNS).distinct()), "tiles")
-    needed = with_blocks(rows.groupBy(*DATE_COLUMNS, *keys).count()).join(
-        # Safe to broadcast: the calendar has about two blocks per day, however many ranges there are.
-        F.broadcast(tiles.select("block").distinct()),
-        "block",
-    )
-    total = F.sum("count").alias("count")
-    blocks = materialize(needed.groupBy("block", *keys).agg(total), "blocks")
-    return salted_lookup(tiles, blocks, ["block"], spread_by=RANGE_COLUMNS).groupBy(*RANGE_COLUMNS, *keys).agg(total)
+def _total() -> Column:
+    return F.sum("count").alias("count")
+
+
+def _count_per_block(rows: DataFrame, tiles: DataFrame, *keys: str, weight: Column | int = 1) -> DataFrame:
+    daily = rows.groupBy(*DATE_COLUMNS, *keys).agg(F.sum(F.lit(weight)).alias("count"))
+    return materialize(in_blocks_of(daily, tiles).groupBy("block", *keys).agg(_total()), "blocks")
+
 
+def _sum_tiles(blocks: DataFrame, tiles: DataFrame, *keys: str) -> DataFrame:
+    return fan_out(tiles, blocks, ["block"], spread_by=RANGE_COLUMNS).groupBy(*RANGE_COLUMNS, *keys).agg(_total())
 
-def _handed_out(answers: DataFrame, requests: DataFrame) -> DataFrame:
-    asked = requests.select("request_id", *RANGE_COLUMNS)
-    return salted_lookup(asked, answers, RANGE_COLUMNS, spread_by=["request_id"]).drop(*RANGE_COLUMNS)
+
+def count_per_range(rows: DataFrame, ranges: DataFrame, *keys: str, weight: Column | int = 1) -> DataFrame:
+    """The `count` of dated rows, each by its `weight`, per `keys` and different `start_date` and `end_date`."""
+    tiles = tiles_of(ranges)
+    return _sum_tiles(_count_per_block(rows, tiles, *keys, weight=weight), tiles, *keys)
 
 
 def answer_faculty_requests(requests: DataFrame, encounters: DataFrame) -> DataFrame:
     """The rows of `patients_by_faculty` for every well-formed request for it."""
     wanted = answerable(requests, "patients_by_faculty")
     counts = count_per_range(filter_reportable(encounters, ["faculty"]), wanted, "faculty")
-    return _handed_out(counts.withColumnRenamed("count", "patient_count"), wanted)
+    return handed_out(counts.withColumnRenamed("count", "patient_count"), wanted)
+
+
+def answer_doctor_requests(requests: DataFrame, encounters: DataFrame) -> DataFrame:
+    """The rows of `patients_by_doctor` for every well-formed request for it."""
+    wanted = answerable(requests, "patients_by_doctor")
+    counts = count_per_range(filter_reportable(encounters, ["doctor_name"]), wanted, "doctor_name")
+    return handed_out(counts.withColumnRenamed("count", "patient_count"), wanted)
 
 
 def answer_service_requests(requests: DataFrame, encounters: DataFrame) -> DataFrame:
     """The rows of `service_counts` for every well-formed request for it."""
     wanted = answerable(requests, "service_counts")
     counts = count_per_range(service_orders(encounters, count_empty=True), wanted, "service")
-    return _handed_out(counts.withColumnRenamed("count", "total"), wanted)
+    return handed_out(counts.withColumnRenamed("count", "total"), wanted)
+
+
+def answer_room_requests(requests: DataFrame, encounters: DataFrame) -> DataFrame:
+    """The rows of `services_by_room` for every well-formed request for it."""
+    wanted, ordered = answerable(requests, "services_by_room"), F.greatest(service_count(), F.lit(1))
+    counts = count_per_range(filter_reportable(encounters, ["room"]), wanted, "room", weight=ordered)
+    return handed_out(counts.withColumnRenamed("count", "total_service"), wanted)
+
+
+def answer_gender_requests(requests: DataFrame, encounters: DataFrame) -> DataFrame:
+    """The rows of `service_by_every_gender` for every well-formed request for `service_by_gender`."""
+    wanted = answerable(requests, "service_by_gender")
+    orders = service_orders(filter_reportable(encounters, ["gender"]), count_empty=True)
+    return handed_out(gender_crosstab(count_per_range(orders, wanted, "service", "gender"), *RANGE_COLUMNS), wanted)
+
+
+def answer_disease_rate_requests(requests: DataFrame, encounters: DataFrame) -> DataFrame:
+    """The rows of `disease_rate_by_faculty` for every well-formed request for it."""
+    wanted = answerable(requests, "disease_rate_by_faculty")
+    tiles = tiles_of(wanted)
+    blocks = _count_per_block(filter_reportable(encounters, ["faculty"]), tiles, "faculty", "diagnosis")
+    counts = _sum_tiles(blocks, tiles, "faculty", "diagnosis").withColumnRenamed("count", "patient_count")
+    totals = _sum_tiles(blocks.groupBy("block", "faculty").agg(_total()), tiles, "faculty")
+    rates = lookup(counts, totals.withColumnRenamed("count", "total_patients"), [*RANGE_COLUMNS, "faculty"])
+    return handed_out(rates, wanted).withColumn("disease_rate", share("patient_count", "total_patients"))
+
+
+def _contenders(blocks: DataFrame) -> DataFrame:
+    """The block counts of just those diagnoses that could lead their faculty in some range.
+
+    To match the faculty's overall leader over a range, a diagnosis must match it in one of the range's blocks.
+    """
+    overall = blocks.groupBy("faculty", "diagnosis").agg(_total())
+    leaders = overall.groupBy("faculty").agg(most_frequent("diagnosis", "count").alias("diagnosis"))
+    marks = lookup(blocks, leaders, ["faculty", "diagnosis"]).select("block", "faculty", F.col("count").alias("mark"))
+    matching = lookup(blocks, marks, ["block", "faculty"], "left").where(F.col("count") >= F.zeroifnull("mark"))
+    contenders = matching.select("faculty", "diagnosis").distinct()
+    return materialize(lookup(blocks, contenders, ["faculty", "diagnosis"]), "contenders")
 
 
 def answer_common_disease_requests(requests: DataFrame, encounters: DataFrame) -> DataFrame:
     """The rows of `most_common_disease` for every well-formed request for it."""
     wanted = answerable(requests, "most_common_disease")
-    counts = count_per_range(filter_reportable(encounters, ["faculty"]), wanted, "faculty", "diagnosis")
+    tiles = tiles_of(wanted)
+    blocks = _count_per_block(filter_reportable(encounters, ["faculty"]), tiles, "faculty", "diagnosis")
+    counts = _sum_tiles(_contenders(blocks), tiles, "faculty", "diagnosis")
     leaders = counts.groupBy(*RANGE_COLUMNS, "faculty").agg(
         most_frequent("diagnosis", "count").alias("diagnosis"), F.max("count").alias("patient_count")
     )
-    return _handed_out(leaders, wanted)
+    return handed_out(leaders, wanted)

@@ -1,7 +1,6 @@
 """The reports, ready to run on a data folder for the preset date range."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from wardlight.plans.scratch import scratch_path
 from wardlight.presets import REPORT_END, REPORT_START, RUN_DATE
@@ -92,9 +91,8 @@ def service_by_every_gender(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publishes each service's orders for every gender in the data, and lists the published counts."""
     report = services.service_by_every_gender(load(spark, data_dir, "encounters"), REPORT_START, REPORT_END)
     output = scratch_path(spark, "service_by_gender")
-    records.export_records(report, output, ["service"])
-    published = records.read_records(spark, output, report.schema)
-    return published.select("service", F.explode("totals").alias("gender", "total"))
+    records.export_crosstab(report, output, ["service"])
+    return records.read_crosstab(spark, output, report.drop("totals").schema, "gender", "total")
 
 
 def export_reports(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -146,3 +144,35 @@ def answer_common_disease_requests(spark: SparkSession, data_dir: str) -> DataFr
     """The answer to every request for each faculty's most common disease."""
     backlog = load(spark, data_dir, "report_requests")
     return count_requests.answer_common_disease_requests(backlog, load(spark, data_dir, "encounters"))
+
+
+def answer_disease_rate_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The answer to every request for each diagnosis's share of its faculty."""
+    backlog = load(spark, data_dir, "report_requests")
+    return count_requests.answer_disease_rate_requests(backlog, load(spark, data_dir, "encounters"))
+
+
+def answer_doctor_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The answer to every request for encounters by doctor."""
+    backlog = load(spark, data_dir, "report_requests")
+    return count_requests.answer_doctor_requests(backlog, load(spark, data_dir, "encounters"))
+
+
+def answer_room_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The answer to every request for services by room."""
+    backlog = load(spark, data_dir, "report_requests")
+    return count_requests.answer_room_requests(backlog, load(spark, data_dir, "encounters"))
+
+
+def answer_gender_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publishes a flat crosstab for every request for services by gender, and lists the published counts."""
+    backlog, output = load(spark, data_dir, "report_requests"), scratch_path(spark, "gender_answers")
+    answers = count_requests.answer_gender_requests(backlog, load(spark, data_dir, "encounters"))
+    records.export_crosstab(answers, output, ["request_id", "service"])
+    return records.read_crosstab(spark, output, answers.drop("totals").schema, "gender", "total")
+
+
+def answer_average_age_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The answer to every request for average ages by diagnosis, with ages taken on the day of the request."""
+    backlog = load(spark, data_dir, "report_requests")
+    return age_requests.answer_average_age_requests(backlog, load(spark, data_dir, "encounters"))

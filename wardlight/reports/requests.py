@@ -5,12 +5,16 @@ few blocks that tile its range, so the work is that of the encounters plus that
 never their product.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardlight.functions.dates import YEAR_MONTH_DAY, ingest_date, strict_date
 from wardlight.functions.day_blocks import enclosing_blocks, tiling_blocks
+from wardlight.plans.joins import fan_out
 from wardlight.plans.projections import with_computed
+from wardlight.plans.scratch import materialize
 from wardlight.reports.catalog import REPORTS
 from wardlight.schema import DATE_COLUMNS
 
@@ -40,6 +44,23 @@ def with_blocks(daily: DataFrame) -> DataFrame:
     return daily.withColumn("block", F.explode(enclosing_blocks(ingest_date())))
 
 
+def tiles_of(requests: DataFrame, question: Sequence[str] = RANGE_COLUMNS) -> DataFrame:
+    """The tiles of each different value of the `question` columns, materialized."""
+    return materialize(with_tiles(requests.select(*question).distinct()), "tiles")
+
+
+def in_blocks_of(daily: DataFrame, tiles: DataFrame) -> DataFrame:
+    """`with_blocks`, for just the blocks that are among `tiles`."""
+    # Safe to broadcast: the calendar has about two blocks per day, however many ranges there are.
+    return with_blocks(daily).join(F.broadcast(tiles.select("block").distinct()), "block")
+
+
+def handed_out(answers: DataFrame, requests: DataFrame, question: Sequence[str] = RANGE_COLUMNS) -> DataFrame:
+    """Give every request the rows that answer its `question`, under its `request_id`."""
+    asked = requests.select("request_id", *question)
+    return fan_out(asked, materialize(answers, "answers"), question, spread_by=["request_id"]).drop(*question)
+
+
 def _with_range_total(requests: DataFrame, encounters: DataFrame) -> DataFrame:
     """Add `total_patients`, the number of encounters in each request's range."""
     daily = encounters.groupBy(*DATE_COLUMNS).count()

@@ -5,6 +5,7 @@ its list names nothing, and as one service of its room. Without it, only real or
 """
 
 from collections.abc import Sequence
+from itertools import chain, count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from wardlight.arguments import DateLike
 from wardlight.functions.services import service_count
 from wardlight.operators.filters import filter_date_range, filter_reportable
 from wardlight.operators.services import decode_text_encounters, service_orders
+from wardlight.plans.joins import shuffle_width
 from wardlight.plans.scratch import materialize
 
 GENDERS = ("female", "male", "other")
@@ -52,6 +54,16 @@ def _genders_of(rows: DataFrame) -> list[str]:
     return genders
 
 
+def _column_names(genders: Sequence[str]) -> list[str]:
+    """A name for each gender's column. Spark ignores case, so a name that is taken gets a number, as in `male_2`."""
+    names, taken = [], {"service"}
+    for gender in genders:
+        choices = chain([gender], (f"{gender}_{number}" for number in count(2)))
+        names.append(next(name for name in choices if name.lower() not in taken))
+        taken.add(names[-1].lower())
+    return names
+
+
 def service_by_gender(
     encounters: DataFrame,
     start: DateLike,
@@ -61,14 +73,31 @@ def service_by_gender(
 ) -> DataFrame:
     """Each service's orders, with one zero-filled column per gender. Rows without a gender are left out.
 
-    Without `genders`, one extra job finds those that occur.
+    Without `genders`, one extra job finds those that occur. `service_by_every_gender` takes any number of them.
     """
     orders = _gendered_orders(encounters, start, end, count_empty)
     genders = _genders_of(orders) if genders is None else genders
-    columns = [F.count_if(F.col("gender") == gender).alias(gender) for gender in genders]
+    columns = [F.count_if(F.col("gender") == gender).alias(name) for gender, name in zip(genders, _column_names(genders))]
     return orders.groupBy("service").agg(*columns) if columns else orders.select("service").distinct()
 
 
+def gender_crosstab(counts: DataFrame, *keys: str) -> DataFrame:
+    """From a `count` per service and gender, each service's `totals`: a zero-filled map over its group's genders.
+
+    The services of a group of `keys` are cut into slices, and its list of genders goes to each slice by a join.
+    """
+    width = shuffle_width(counts)
+    sliced = materialize(counts, "service_genders").withColumn("slice", F.pmod(F.xxhash64("service"), F.lit(width)))
+    listed = sliced.groupBy(*keys).agg(
+        F.sort_array(F.collect_set("gender")).alias("genders"), F.explode(F.collect_set("slice")).alias("slice")
+    )
+    seen = F.map_from_entries(F.collect_list(F.struct("gender", "count")))
+    by_service = sliced.repartition(width, *keys, "slice").groupBy(*keys, "slice", "service").agg(seen.alias("seen"))
+    zeros = F.map_from_arrays("genders", F.array_repeat(F.lit(0), F.size("genders")))
+    totals = F.map_zip_with(zeros, "seen", lambda _, zero, total: F.coalesce(total, zero))
+    return by_service.join(listed.hint("merge"), [*keys, "slice"]).select(*keys, "service", totals.alias("totals"))
+
+
 def service_by_every_gender(
     encounters: DataFrame, start: DateLike, end: DateLike, count_empty: bool = True
 ) -> DataFrame:
@@ -76,10 +105,4 @@ def service_by_every_gender(
 
     A map can tell 'male' from 'Male' and hold the key '', which column names cannot.
     """
-    orders = _gendered_orders(encounters, start, end, count_empty)
-    counts = materialize(orders.groupBy("service", "gender").count(), "service-genders")
-    genders = F.lit(_genders_of(counts)).cast("array<string>")
-    seen = F.map_from_entries(F.collect_list(F.struct("gender", "count")))
-    totals = F.transform(genders, lambda gender: F.coalesce(F.try_element_at("seen", gender), F.lit(0)))
-    by_service = counts.groupBy("service").agg(seen.alias("seen"))
-    return by_service.select("service", F.map_from_arrays(genders, totals).alias("totals"))
+    return gender_crosstab(_gendered_orders(encounters, start, end, count_empty).groupBy("service", "gender").count())

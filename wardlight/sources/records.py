@@ -2,12 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wardlight.plans.joins import lookup
 from wardlight.plans.ordering import ascending, sort_evenly
+from wardlight.plans.projections import with_computed
 from wardlight.plans.scratch import materialize
 
 
@@ -30,6 +31,30 @@ def read_records(spark: SparkSession, path: str, schema: StructType) -> DataFram
     return spark.read.json(path, schema=schema, mode="FAILFAST")
 
 
+def _like_a_key(name: Column, keys: Sequence[str]) -> Column:
+    return F.ltrim(name, F.lit("_")).isin(*keys)
+
+
+def export_crosstab(report: DataFrame, path: str, keys: Sequence[str], cells: str = "totals") -> None:
+    """Write one flat JSON object per row to a new `path`: its `keys`, then a field for each entry of the map `cells`.
+
+    Unlike columns, such fields may differ only in case. One that is named like a key gets a leading underscore.
+    """
+    fields = F.transform_keys(cells, lambda name, _: F.when(_like_a_key(name, keys), F.concat(F.lit("_"), name)).otherwise(name))
+    head, tail = F.to_json(F.struct(*keys), {"ignoreNullFields": "false"}), F.to_json(fields)
+    inner = (F.nullif(F.substring(part, 2, F.length(part) - 2), F.lit("")) for part in (head, tail))
+    order_report(report, keys).select(F.concat(F.lit("{"), F.concat_ws(",", *inner), F.lit("}"))).write.text(path)
+
+
+def read_crosstab(spark: SparkSession, path: str, keys: StructType, name: str, value: str) -> DataFrame:
+    """The cells that `export_crosstab` wrote: one row each, with its record's `keys`, its `name` and its `value`."""
+    records = with_computed(spark.read.text(path), "record", F.from_json("value", "map<string, string>"))
+    named = (F.col("record")[key.name].cast(key.dataType).alias(key.name) for key in keys)
+    cells = records.select(*named, F.explode("record").alias(name, value)).where(~F.col(name).isin(*keys.names))
+    restored = F.when(_like_a_key(F.col(name), keys.names), F.substr(name, F.lit(2))).otherwise(F.col(name))
+    return cells.withColumns({name: restored, value: F.col(value).cast("bigint")})
+
+
 def read_numbered_records(spark: SparkSession, paths: Sequence[str], schema: StructType) -> DataFrame:
     """The records of several exports, each with its `export` folder's name and its `record_no` there.
 
