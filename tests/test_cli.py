@@ -1,6 +1,7 @@
 """The command line, from landed files to published records."""
 
 import json
+import uuid
 
 import pytest
 
@@ -38,7 +39,8 @@ def test_tables_are_migrated_merged_and_published(run, tmp_path, awkward_dir):
     run("deduplicate --table @table --new-table @clean")
     run(f"export-reports --table @clean {dates} --output @reports")
     run(f"export-encounters --table @clean {dates} --output @reports/encounters")
-    assert len(list(tmp_path.glob("reports/*/_SUCCESS"))) == 11
+    run(f"crosstab --table @clean {dates} --save-to @reports/genders")
+    assert len(list(tmp_path.glob("reports/*/_SUCCESS"))) == 12
     assert "reversed" in run(f"backlog validate --requests {awkward_dir}/report_requests.parquet --table @clean")
 
 
@@ -62,6 +64,17 @@ def test_a_line_log_is_checked_summarized_and_matched(spark, run, tmp_path):
     assert spark.read.parquet(str(tmp_path / "alerts")).count() == 1
 
 
+def test_a_warehouse_is_taken_over_repaired_modelled_and_archived(spark, run, tmp_path):
+    table = f"encounters_{uuid.uuid4().hex}"
+    append_encounters(encounters(spark, [encounter("2020-01-01", patient_id="gone")]), table)
+    land(tmp_path / "landing", "a.json", document(resources()))
+    run(f"take-over --landing @landing --table {table} --checkpoint @checkpoint --run-date 2024-06-01 --once")
+    assert "none" in run(f"repair-roles --table {table} --new-table @repaired")
+    run("build-mart --table @repaired --output @mart")
+    assert spark.read.parquet(str(tmp_path / "mart/fact_encounter")).count() == 2
+    assert run(f"archive --table {table} --archive @archive --cutoff 2024-01-01") == "archived: 1\n"
+
+
 def test_a_live_table_is_kept_and_shown(spark, run, tmp_path):
     line_log(spark, [line(1, document(resources()), sent=1, sender="north")]).write.parquet(str(tmp_path / "log"))
     run("watch sender-sessions --line-log @log --output @live --checkpoint @checkpoint --once")

@@ -3,6 +3,7 @@
 import shutil
 from collections import Counter
 from datetime import date
+from unittest.mock import Mock
 
 import pytest
 
@@ -19,7 +20,8 @@ from tests.building import (
     resources,
     rows_of,
 )
-from wardlight.maintenance import loads, merges, rebuilds
+from wardlight.files import Files
+from wardlight.maintenance import loads, mart, merges, rebuilds, retention
 from wardlight.maintenance.compaction import compact_encounter_table, data_files
 from wardlight.maintenance.summaries import DailySummary
 from wardlight.operators.lines import delivered_encounters
@@ -50,6 +52,20 @@ def test_backfill_adds_to_a_day_and_reload_replaces_it(spark, tmp_path, folder):
     assert untouched < data_files_in(folder)
 
 
+def test_a_load_and_report_counts_once_however_often_it_runs_or_stops(spark, tmp_path, folder, monkeypatch):
+    def run(**options):
+        arguments = str(tmp_path / "landing"), str(folder), day(0), day(0), str(tmp_path / "rates")
+        return rows_of(loads.landing_to_disease_rate(spark, *arguments, **options))
+
+    land(tmp_path / "landing", "arrival_date=2024-01-01/a.json", document(resources()))
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(Files, "move", Mock(side_effect=OSError))
+        run()
+    assert run() == run() == bag(("Cardio", "Flu", 1, 1, 1.0))
+    assert run(name="on purpose") == bag(("Cardio", "Flu", 2, 2, 1.0))
+    assert not loads.backfill_encounters(spark, str(tmp_path / "landing"), str(folder), "on purpose")
+
+
 def test_reloading_nothing_changes_nothing(spark, tmp_path, folder):
     append_encounters(encounters(spark, [encounter(id="kept")]), str(folder))
     (tmp_path / "landing").mkdir()
@@ -190,3 +206,49 @@ def test_the_summary_counts_a_delivery_once_also_in_a_later_run(spark, folder):
     assert rows_of(reopened.read()) == bag(
         (june, "Cardio", "Flu", 2), (june, "Cardio", None, 1), (day(0), None, None, 1)
     )
+
+
+def test_slipped_places_are_put_back_unless_a_name_has_no_usual_column(spark, folder):
+    sound = [("General", "Cardio", "R1")] * 3 + [("tie", "Cardio", "R1"), ("General", "tie", None), (None, None, None)]
+    slipped = [("Cardio", "R1", None), ("a name list", "General", "Cardio"), ("Cardio", "General", "R1")]
+    rows = [encounter(hospital_name=hospital, faculty=faculty, room=room) for hospital, faculty, room in sound + slipped]
+    repaired = rebuilds.repair_shifted_roles(encounters(spark, rows), str(folder))
+    assert rows_of(repaired, "hospital_name", "faculty", "room", "shift") == bag(
+        *((*place, "none") for place in sound),
+        (None, "Cardio", "R1", "left"),
+        ("General", "Cardio", None, "right"),
+        (None, "Cardio", "General", "left"),
+    )
+
+
+def test_the_keys_of_the_mart_follow_first_appearance_and_outlast_later_days(spark, tmp_path):
+    rows = [
+        encounter(day(0), id="a", patient_id="Z", doctor_name="Dr B", requester="Dr A", services=["x", None, "", "x"]),
+        encounter(day(0), id="b", hospital_name="H", diagnosis="", services=[]),
+        encounter(day(1), id="c", patient_id="A", doctor_name="Dr A", hospital_name="A"),
+    ]
+    wanted = [("a", 1, 2, 1, 0, 2, (2, 0, 1, 2)), ("b", 0, 0, 0, 1, 1, ()), ("c", 2, 1, 0, 0, 3, None)]
+    for count in (2, 3):
+        facts = mart.build_star_schema(encounters(spark, rows[:count] * 2), str(tmp_path / str(count)))
+        assert rows_of(facts.drop("medical_record_id", "ingest_date")) == bag(*wanted[:count] * 2)
+    assert rows_of(spark.read.parquet(str(tmp_path / "3/dim_patient"))) == bag((1, "Z", day(0)), (2, "A", day(1)))
+
+
+@pytest.mark.parametrize("failing", ["_register_partitions", "rewrite_days", "_overwrite"])
+def test_archiving_moves_whole_histories_and_survives_a_stop(spark, tmp_path, folder, monkeypatch, failing):
+    staying = [("back", 1), ("back", 3), ("back", 10), ("P-WALKIN", 10), (None, 10), ("", 10)]
+    moving = [("gone", 1), ("gone", 1), ("gone", 9), ("P-WALKIN", 1), (None, 1), ("", 1)]
+    rows = [encounter(day(number - 1), patient_id=patient) for patient, number in staying + moving]
+    append_encounters(encounters(spark, rows), str(folder))
+    untouched = {path for path in data_files_in(folder) if path.parent.name in ("day=3", "day=10")}
+    arguments = spark, str(folder), str(tmp_path / "archive"), day(9)
+
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(EncounterTable, failing, Mock(side_effect=OSError))
+        retention.archive_inactive_patients(*arguments)
+    assert retention.archive_inactive_patients(*arguments) == len(moving)
+    files = data_files_in(folder)
+    assert retention.archive_inactive_patients(*arguments) == 0
+    assert untouched < files == data_files_in(folder)
+    assert stored(spark, folder, "patient_id", "day") == bag(*staying)
+    assert stored(spark, tmp_path / "archive", "patient_id", "day") == bag(*moving)

@@ -8,19 +8,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wardlight.arguments import checked_date, checked_range
 from wardlight.catalog import ready_made_queries
-from wardlight.maintenance import compaction, loads, merges, rebuilds
+from wardlight.maintenance import compaction, loads, mart, merges, rebuilds, retention
 from wardlight.maintenance.summaries import DailySummary
 from wardlight.plans.scratch import scratch_scope
 from wardlight.quality.lines import validate_bundle_lines
-from wardlight.quality.schema_discovery import infer_bundle_schema
-from wardlight.reports import age_requests, count_requests, publishing, requests
+from wardlight.quality.schema_discovery import infer_bundle_schema, load_schema
+from wardlight.reports import age_requests, count_requests, publishing, requests, services
 from wardlight.reports.catalog import REPORTS
 from wardlight.session import build_session
 from wardlight.sources.encounter_table import scan_encounters
 from wardlight.sources.landing import read_line_log, stream_line_log
-from wardlight.sources.records import export_records, order_report
+from wardlight.sources.records import export_crosstab, export_records, order_report
 from wardlight.streaming import alerts, clinical, senders
-from wardlight.streaming.ingest import ingest_stream
+from wardlight.streaming.ingest import ingest_into_existing_table, ingest_stream
 
 Options = argparse.Namespace
 Command = Callable[[SparkSession, Options], None]
@@ -32,6 +32,11 @@ BACKLOG_JOBS = {
     "patients_by_faculty": count_requests.answer_faculty_requests,
     "service_counts": count_requests.answer_service_requests,
     "most_common_disease": count_requests.answer_common_disease_requests,
+    "disease_rate_by_faculty": count_requests.answer_disease_rate_requests,
+    "patients_by_doctor": count_requests.answer_doctor_requests,
+    "services_by_room": count_requests.answer_room_requests,
+    "service_by_gender": count_requests.answer_gender_requests,
+    "average_age_by_diagnosis": age_requests.answer_average_age_requests,
 }
 
 LIVE_JOBS = {
@@ -65,6 +70,10 @@ _OPTIONS = {
     "--delivery": {"required": True, "help": "name under which this delivery counts once"},
     "--start": {"required": True, "type": _date, "help": "first ingest date, as year-month-day"},
     "--end": {"required": True, "type": _date, "help": "last ingest date"},
+    "--archive": {"required": True, "help": "encounter table that receives the archived rows"},
+    "--cutoff": {"required": True, "type": _date, "help": "patients not seen on or after this day are archived"},
+    "--load-name": {"help": "name under which this load counts once (default: the landing path)"},
+    "--schema": {"help": "document schema saved by infer-schema (default: infer one at the first start)"},
     "--as-of": {"type": _date, "help": "day on which ages are taken (default: today)"},
     "--run-date": {"type": _date, "help": "ingest date of the rows (default: the day of each batch)"},
     "--through": {"type": _date, "default": date.max, "help": "last day that no other job writes to"},
@@ -87,7 +96,9 @@ def _command(*options: str, names: Sequence[str] = ()) -> Callable[[Command], Co
 
 
 def _hand_over(result: DataFrame, save_to: str | None, keys: Sequence[str] = ()) -> None:
-    if save_to:
+    if save_to and "totals" in result.columns:
+        export_crosstab(result, save_to, result.drop("totals").columns)
+    elif save_to:
         export_records(result, save_to, keys)
     else:
         order_report(result, keys).show(50, truncate=60)
@@ -101,6 +112,15 @@ def ingest(spark: SparkSession, given: Options) -> None:
     ).awaitTermination()
 
 
+@_command("--landing", "--table", "--checkpoint", "--run-date", "--schema", "--once")
+def take_over(spark: SparkSession, given: Options) -> None:
+    """Ingest into an existing catalog table of any format, under an inferred or a saved schema."""
+    schema = load_schema(spark, given.schema) if given.schema else None
+    ingest_into_existing_table(
+        spark, given.landing, given.table, given.checkpoint, given.run_date, schema, available_now=given.once
+    ).awaitTermination()
+
+
 @_command("--table", "--start", "--end", "--as-of", "--save-to", names=list(REPORTS))
 def report(spark: SparkSession, given: Options) -> None:
     """Run one of the ten reports for a date range."""
@@ -109,6 +129,13 @@ def report(spark: SparkSession, given: Options) -> None:
     _hand_over(result, given.save_to, chosen.keys)
 
 
+@_command("--table", "--start", "--end", "--save-to")
+def crosstab(spark: SparkSession, given: Options) -> None:
+    """Count each service's orders for every gender that a date range holds."""
+    report = services.service_by_every_gender(scan_encounters(spark, given.table), given.start, given.end)
+    _hand_over(report, given.save_to, ["service"])
+
+
 @_command("--table", "--start", "--end", "--as-of", "--output")
 def export_reports(spark: SparkSession, given: Options) -> None:
     """Publish all ten reports as ordered JSON records, in place of an earlier run."""
@@ -129,16 +156,19 @@ def backlog(spark: SparkSession, given: Options) -> None:
     _hand_over(result, given.save_to)
 
 
-@_command("--landing", "--table")
+@_command("--landing", "--table", "--load-name")
 def backfill(spark: SparkSession, given: Options) -> None:
-    """Append a backlog of landed files under their days of arrival."""
-    loads.backfill_encounters(spark, given.landing, given.table)
+    """Append a backlog of landed files under their days of arrival, once."""
+    is_new = loads.backfill_encounters(spark, given.landing, given.table, given.load_name)
+    print("loaded" if is_new else "already loaded")
 
 
-@_command("--landing", "--table", "--start", "--end", "--output")
+@_command("--landing", "--table", "--start", "--end", "--output", "--load-name")
 def load_and_report(spark: SparkSession, given: Options) -> None:
-    """Append the landed files to the table, then publish its disease rates."""
-    loads.landing_to_disease_rate(spark, given.landing, given.table, given.start, given.end, given.output)
+    """Append the landed files to the table once, then publish its disease rates."""
+    loads.landing_to_disease_rate(
+        spark, given.landing, given.table, given.start, given.end, given.output, given.load_name
+    )
 
 
 @_command("--landing", "--table")
@@ -173,6 +203,24 @@ def deduplicate(spark: SparkSession, given: Options) -> None:
     rebuilds.drop_replayed_encounters(scan_encounters(spark, given.table), given.new_table)
 
 
+@_command("--table", "--new-table")
+def repair_roles(spark: SparkSession, given: Options) -> None:
+    """Copy the table with slipped hospitals, faculties and rooms put back."""
+    rebuilds.repair_shifted_roles(scan_encounters(spark, given.table), given.new_table).groupBy("shift").count().show()
+
+
+@_command("--table", "--output")
+def build_mart(spark: SparkSession, given: Options) -> None:
+    """Write the table as a star schema of facts and five dimensions."""
+    mart.build_star_schema(scan_encounters(spark, given.table), given.output)
+
+
+@_command("--table", "--archive", "--cutoff")
+def archive(spark: SparkSession, given: Options) -> None:
+    """Move the whole history of patients not seen since a day to an archive table."""
+    print("archived:", retention.archive_inactive_patients(spark, given.table, given.archive, given.cutoff))
+
+
 @_command("--text-table", "--new-table")
 def migrate(spark: SparkSession, given: Options) -> None:
     """Convert a text-only table to a typed, partitioned one."""

@@ -1,13 +1,14 @@
 """The maintenance jobs, ready to run on scratch copies of a data folder's tables."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wardlight.functions.dates import is_ingested_on
-from wardlight.maintenance import loads, merges, rebuilds
+from wardlight.maintenance import loads, mart, merges, rebuilds, retention
 from wardlight.maintenance.summaries import DailySummary, daily_totals
 from wardlight.operators.services import with_services_as_text
 from wardlight.plans.scratch import scratch_path
-from wardlight.presets import LANDING_END, LANDING_START, REPORT_START
+from wardlight.presets import LANDING_END, LANDING_START, REPORT_START, RETENTION_CUTOFF
 from wardlight.reports.diseases import disease_rates
 from wardlight.sources.datasets import load, load_line_log
 from wardlight.sources.encounter_table import scan_encounters
@@ -66,3 +67,24 @@ def disease_rate_from_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     summary.add_history(load(spark, data_dir, "encounters"))
     summary.add_delivery(load_line_log(spark, data_dir), "landing")
     return disease_rates(summary.counts(REPORT_START, LANDING_END))
+
+
+def repair_shifted_roles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes the encounters, with slipped hospitals, faculties and rooms put back, to a new table, and returns that."""
+    encounters = load(spark, data_dir, "encounters")
+    return with_services_as_text(rebuilds.repair_shifted_roles(encounters, scratch_path(spark, "encounters")))
+
+
+def build_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes the reporting mart of five dimensions and the encounter facts, and returns the facts."""
+    facts = mart.build_star_schema(load(spark, data_dir, "encounters"), scratch_path(spark, "mart"))
+    return facts.withColumn("service_keys", F.array_join(F.col("service_keys").cast("array<string>"), "|"))
+
+
+def archive_inactive_patients(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archives the patients not seen since the cut-off twice, as a retried job would, and lists both tables."""
+    tables = {"live": working_table(spark, data_dir), "archive": scratch_path(spark, "archive")}
+    for _ in range(2):
+        retention.archive_inactive_patients(spark, tables["live"], tables["archive"], RETENTION_CUTOFF)
+    live, archived = (scan_encounters(spark, table).withColumn("stored_in", F.lit(name)) for name, table in tables.items())
+    return with_services_as_text(live.union(archived))

@@ -1,11 +1,13 @@
 """Jobs that write a corrected copy of a whole table and leave the original as it is."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlight.functions.dates import ingest_date
 from wardlight.operators.services import decode_text_encounters
-from wardlight.schema import ENCOUNTER_COLUMNS
+from wardlight.plans.joins import salted_lookup
+from wardlight.plans.scratch import materialize
+from wardlight.schema import ENCOUNTER_COLUMNS, PLACE_COLUMNS, VISIT_KEY
 from wardlight.sources.encounter_table import EncounterTable
 
 
@@ -44,3 +46,36 @@ def migrate_text_table(text_encounters: DataFrame, table: str) -> DataFrame:
     migrated = _write_new_table(decode_text_encounters(text_encounters).select(*ENCOUNTER_COLUMNS), table)
     check_rows_per_day(text_encounters, migrated)
     return migrated
+
+
+def with_repaired_roles(encounters: DataFrame) -> DataFrame:
+    """Move hospital, faculty and room back where they slipped a column, and name that `shift`.
+
+    A name usually stands in the one of the three columns that holds it most often; with a tie, in none. A row
+    slipped 'left' if its hospital is usually a faculty, and otherwise 'right' if its faculty is usually a hospital.
+    The value that slipped out of the three columns is lost, and becomes null.
+    """
+    uses = encounters.select(F.posexplode(F.array(*PLACE_COLUMNS)).alias("place", "name")).where(F.isnotnull("name"))
+    counts = (F.count_if(F.col("place") == place).alias(column) for place, column in enumerate(PLACE_COLUMNS))
+    names = materialize(uses.groupBy("name").agg(*counts).where("hospital_name > 0 AND faculty > 0"), "stray_names")
+    for column, usual in (("hospital_name", "faculty"), ("faculty", "hospital_name")):
+        strays = names.where(F.col(usual) > F.greatest(column, "room"))
+        marks = strays.select(F.col("name").alias(column), F.lit(True).alias(f"stray_{column}"))
+        encounters = salted_lookup(encounters, marks, [column], [*VISIT_KEY, "patient_id", "day"], "left")
+
+    def by_shift(left: Column | str | None, right: Column | str | None, unmoved: Column | str) -> Column:
+        return F.when(F.col("stray_hospital_name"), left).when(F.col("stray_faculty"), right).otherwise(unmoved)
+
+    hospital, faculty, room = map(F.col, PLACE_COLUMNS)
+    repaired = {
+        "hospital_name": by_shift(None, faculty, hospital),
+        "faculty": by_shift(hospital, room, faculty),
+        "room": by_shift(faculty, None, room),
+        "shift": by_shift("left", "right", "none"),
+    }
+    return encounters.withColumns(repaired).select(*ENCOUNTER_COLUMNS, "shift")
+
+
+def repair_shifted_roles(encounters: DataFrame, table: str) -> DataFrame:
+    """Write `with_repaired_roles` to a new table and return that, for rows whose documents are no longer at hand."""
+    return _write_new_table(with_repaired_roles(encounters), table)

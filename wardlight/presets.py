@@ -17,5 +17,8 @@ HOLDOUT_START = date(2024, 4, 1)
 SCORING_START = date(2024, 3, 1)
 FORECAST_START = date(2024, 5, 4)
 
+# Patients who were last seen before this day are archived.
+RETENTION_CUTOFF = date(2023, 12, 1)
+
 TRACED_DIAGNOSIS = "Quorvane fever"
 AUDIT_SEED = 7
