@@ -61,6 +61,15 @@ def test_one_example_is_enough_to_suggest_a_diagnosis(spark):
     assert rows_of(predict_diagnosis(table, day(1)), "predicted", "confidence") == bag(("Flu", 1.0))
 
 
+def test_a_very_rare_diagnosis_is_suggested_by_its_own_services_or_their_combination(spark):
+    cases = [("Flu", ["ECG"])] * 3000 + [("Cold", ["Xray"])] * 3000 + [("Bite", ["Antivenom"])]
+    cases += [("Sting", ["Ice"])] * 3 + [("Burn", ["Gel"])] * 3 + [("Rash", ["Ice", "Gel"])] * 2
+    asked = {"Bite": ["Antivenom"], "Rash": ["Gel", "Ice"], "Flu": ["ECG", "unseen"]}
+    rows = [encounter(day(0), diagnosis=name, services=services) for name, services in cases]
+    rows += [encounter(day(1), id=name, services=services) for name, services in asked.items()]
+    assert rows_of(predict_diagnosis(encounters(spark, rows), day(1)), "id", "predicted") == bag(*zip(asked, asked))
+
+
 def test_revisit_risks_rank_and_are_calibrated(spark, medium_dir):
     table = table_of(medium_dir)
     visits, last = table.groupby("patient_id").date.agg(set), table.date.max()

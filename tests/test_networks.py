@@ -128,3 +128,28 @@ def test_planted_care_teams_are_recovered(spark):
         found[row.team, row.team_size].append(row.doctor_name)
         assert row.team_share > 0.5 if row.shared_patients else row.team_share is None
     assert found == {(team[0], len(team)): team for team in [*planted, ["Dr Alone"], ["Dr Unknown"]]}
+
+
+def test_doctors_who_never_follow_each_other_still_form_a_team(spark):
+    stays = [[f"Dr {team}1", f"Dr Between {number}", f"Dr {team}2"] for team in "ABCD" for number in range(6)]
+    rows = [
+        encounter(day(number), patient_id=f"P{patient}", doctor_name=name)
+        for patient, names in enumerate(stays)
+        for number, name in enumerate(names)
+    ]
+    teams = dict(care_team_communities(encounters(spark, rows)).select("doctor_name", "team").collect())
+    assert all(teams[f"Dr {team}1"] == teams[f"Dr {team}2"] for team in "ABCD")
+    assert len({teams[f"Dr {team}1"] for team in "ABCD"}) == 4
+
+
+def test_no_doctor_could_raise_modularity_by_changing_team(spark):
+    random = Random(1)
+    patients = [random.sample(range(30), random.randint(2, 4)) for _ in range(40)] + [range(30)]
+    rows = [encounter(patient_id=str(n), doctor_name=f"{doctor:02}") for n, seen in enumerate(patients) for doctor in seen]
+    teams = np.array([row.team for row in sorted(care_team_communities(encounters(spark, rows), 3).collect())])
+    ties = np.zeros((30, 30))
+    for seen in patients:
+        ties[np.ix_(seen, seen)] += (1 - np.eye(len(seen))) / (len(seen) - 1)
+    surplus = (ties - 3 * np.outer(ties.sum(0), ties.sum(0)) / ties.sum()) * (1 - np.eye(30))
+    gains = surplus @ (teams[:, None] == teams)
+    assert len(set(teams)) > 8 and (gains.max(axis=1) <= gains.diagonal() + 1e-6).all()

@@ -1,11 +1,12 @@
-"""Suggests an encounter's diagnosis from its services, faculty, gender and age band, by naive Bayes."""
+"""Suggests an encounter's diagnosis from its services, faculty, gender and age band, by naive Bayes.
+
+Diagnoses are free text, so the model is not a matrix but tables of counts, and it is applied by joins. A diagnosis's
+score is the logarithm of how many training encounters with it would be expected to show all the given terms.
+"""
 
 from dataclasses import dataclass
 
-from pyspark.ml.classification import NaiveBayes, NaiveBayesModel
-from pyspark.ml.feature import HashingTF
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlight.arguments import DateLike
@@ -14,58 +15,104 @@ from wardlight.functions.numbers import most_frequent
 from wardlight.functions.services import service_set
 from wardlight.operators.ages import with_ages
 from wardlight.operators.filters import filter_reportable
-from wardlight.plans.joins import lookup, overall
-from wardlight.plans.ordering import ascending, number_rows
+from wardlight.plans.joins import fan_out, overall, salted_lookup
+from wardlight.plans.scratch import materialize
 from wardlight.schema import VISIT_KEY
 
-# With at most 2,000 classes, the model stays under 70 MB however much it learns from.
-_FEATURES = 2**12
-_MIN_CLASS_SHARE = 1 / 2000
-_SMOOTHING = 0.01
+# Every diagnosis is taken to have this many more encounters, whose terms are as frequent as in all others.
+_SMOOTHING = 5.0
+# Logarithms are summed as whole numbers of this unit, so that the order of summing cannot break a tie.
+_UNIT = 1e-9
+_SERVICE = "service="
+_ALWAYS = "encounter"
 
 
-def _with_features(encounters: DataFrame) -> DataFrame:
-    """Hash the evidence into a vector of fixed width, so that unseen values need no vocabulary."""
+def _with_terms(encounters: DataFrame) -> DataFrame:
+    services = F.transform(service_set(), lambda name: F.concat(F.lit(_SERVICE), name))
     details = (F.concat_ws("=", F.lit(name), name) for name in ("faculty", "gender", "age_band"))
-    described = with_ages(encounters, ingest_date()).withColumn("terms", F.concat(service_set(), F.array(*details)))
-    return HashingTF(numFeatures=_FEATURES, inputCol="terms", outputCol="features").transform(described)
+    terms = F.concat(services, F.array(*details, F.lit(_ALWAYS))).alias("terms")
+    return with_ages(encounters, ingest_date()).select(*encounters.columns, terms)
+
+
+def _magnitude(count: Column) -> Column:
+    return F.floor(F.log2(F.greatest(count, F.lit(1))))
 
 
 @dataclass(frozen=True)
 class DiagnosisModel:
-    """A classifier and the `diagnosis` behind each `label`. With nothing to learn from, it suggests null."""
+    """The `cases` of each diagnosis, its `count` with each term, and what is known of each term alone."""
 
-    classifier: NaiveBayesModel | None
-    labels: DataFrame
+    classes: DataFrame
+    counts: DataFrame
+    terms: DataFrame
 
     @classmethod
     def train(cls, encounters: DataFrame) -> "DiagnosisModel":
-        """Learn from the encounters that have a diagnosis.
+        """Learn from every encounter that has a diagnosis, however rare."""
+        examples = _with_terms(filter_reportable(encounters, not_empty=["diagnosis"]))
+        uses = examples.select("diagnosis", F.explode("terms").alias("term"))
+        counts = materialize(uses.groupBy("term", "diagnosis").count(), "term_counts")
+        classes = materialize(counts.where(F.col("term") == _ALWAYS).select("diagnosis", "count"), "classes")
+        terms = counts.groupBy("term").agg(
+            F.sum("count").alias("uses"), F.count("*").alias("breadth"), most_frequent("diagnosis", "count").alias("commonest")
+        )
+        smoothed = terms.withColumn("extra", _SMOOTHING * F.col("uses") / overall(classes, F.sum("count")))
+        return cls(classes.toDF("diagnosis", "cases"), counts, materialize(smoothed.drop("uses"), "terms"))
+
+    def predict(self, encounters: DataFrame) -> DataFrame:
+        """Add the `predicted` diagnosis, and as `confidence` its probability among the candidates.
 
-        A diagnosis becomes a class if it recurs and is not vanishingly rare. The rest is free text that
-        would hardly ever be the best answer.
+        The candidates are each term's commonest diagnosis, and every diagnosis that was seen with one of the services
+        and could beat those. Equal sets of terms are scored once. A row's own diagnosis is not read. With nothing
+        learned, the prediction is null.
         """
-        diagnosed = filter_reportable(encounters, not_empty=["diagnosis"])
-        counts = diagnosed.groupBy("diagnosis").count()
-        is_common = F.col("count") >= overall(counts, F.greatest(F.sum("count") * _MIN_CLASS_SHARE, F.lit(2)))
-        is_commonest = F.col("diagnosis") == overall(counts, most_frequent("diagnosis", "count"))
-        numbered = number_rows(counts.where(is_common | is_commonest), ascending(["diagnosis"]), "number")
-        # Safe to broadcast: the share that a class needs bounds their number.
-        labels = F.broadcast(numbered.select("diagnosis", (F.col("number") - 1).cast("double").alias("label")))
-        if labels.isEmpty():
-            return cls(None, labels)
-        examples = _with_features(lookup(diagnosed, labels, ["diagnosis"]))
-        return cls(NaiveBayes(smoothing=_SMOOTHING).fit(examples), labels)
+        described = _with_terms(encounters).withColumn("evidence", F.unhex(F.md5(F.to_json("terms"))))
+        listed = described.select("evidence", "terms").distinct().select("evidence", F.explode("terms").alias("term"))
+        known = salted_lookup(listed, self.terms, ["term"], spread_by=["evidence"])
+        gathered = F.collect_list(F.struct("breadth", "term", "extra")).alias("known"), F.collect_set("commonest").alias("usual")
+        evidence = materialize(known.groupBy("evidence").agg(*gathered), "evidence")
 
-    def predict(self, encounters: DataFrame) -> DataFrame:
-        """Add the `predicted` diagnosis and its probability, `confidence`. A row's own diagnosis is not read."""
-        if self.classifier is None:
-            return encounters.withColumns({"predicted": F.lit(None).cast("string"), "confidence": F.lit(0.0)})
-        scored = self.classifier.transform(_with_features(encounters))
-        confidence = F.least(F.array_max(vector_to_array(F.col("probability"))), F.lit(1.0))
-        answers = scored.select(*encounters.columns, "prediction", confidence.alias("confidence"))
-        named = lookup(answers, self.labels.toDF("predicted", "prediction"), ["prediction"], "left")
-        return named.select(*encounters.columns, "predicted", "confidence")
+        usual = self._scored(evidence.select("evidence", "known", F.explode("usual").alias("diagnosis")))
+        to_beat = evidence.join(usual.groupBy("evidence").agg(F.max("score").alias("to_beat")), "evidence")
+        scored = usual.union(self._scored(self._rivals(materialize(to_beat, "scores_to_beat"))))
+        best = scored.groupBy("evidence").agg(most_frequent("diagnosis", "score").alias("predicted"), F.max("score").alias("top"))
+        confidence = F.round(1 / F.sum(F.exp(F.col("score") - F.col("top"))), 6).alias("confidence")
+        answers = materialize(scored.join(best, "evidence").groupBy("evidence", "predicted").agg(confidence), "answers")
+        answered = salted_lookup(described, answers, ["evidence"], spread_by=encounters.columns, how="left")
+        return answered.select(*encounters.columns, "predicted", F.coalesce("confidence", F.lit(0.0)).alias("confidence"))
+
+    def _rivals(self, evidence: DataFrame) -> DataFrame:
+        """The further candidates for each set of terms.
+
+        A diagnosis is never expected with all terms more often than with one. So to beat a score, it `needs` some count
+        with every term, and the narrowest term that needs any lists all rivals. Only where none does are the diagnoses
+        of all the services tried. Common terms such as gender therefore never join a row to every diagnosis.
+        """
+        bar = F.exp(F.col("to_beat") - 1e-6)
+        demands = F.transform(F.sort_array("known"), lambda one: F.struct(one["term"].alias("term"), (bar - one["extra"]).alias("needs")))
+        narrowest = F.slice(F.filter(demands, lambda one: one["needs"] > 0), 1, 1)
+        services = F.filter(demands, lambda one: one["term"].startswith(_SERVICE))
+        probes = evidence.select("*", F.inline(F.when(F.size(narrowest) > 0, narrowest).otherwise(services)))
+        listings = self.counts.withColumn("magnitude", F.explode(F.sequence(F.lit(0), _magnitude(F.col("count")))))
+        met = fan_out(
+            probes.withColumn("magnitude", _magnitude(F.col("needs"))),
+            materialize(listings, "listings"),
+            ["term", "magnitude"],
+            spread_by=["evidence"],
+        )
+        rivals = met.where((F.col("count") >= F.col("needs")) & ~F.array_contains("usual", F.col("diagnosis")))
+        named = materialize(rivals.select("evidence", "diagnosis").distinct(), "rivals")
+        return salted_lookup(named, evidence.select("evidence", "known"), ["evidence"], spread_by=["diagnosis"])
+
+    def _scored(self, candidates: DataFrame) -> DataFrame:
+        """The `score` of each candidate (`evidence`, `known` terms, `diagnosis`)."""
+        pairs = candidates.select("evidence", "diagnosis", F.inline("known"))
+        counted = salted_lookup(pairs, self.counts, ["term", "diagnosis"], spread_by=["evidence"], how="left")
+        units = (F.log(F.zeroifnull("count") + F.col("extra")) / _UNIT).cast("bigint")
+        summed = counted.groupBy("evidence", "diagnosis").agg(F.sum(units).alias("units"), F.count("*").alias("size"))
+        sized = salted_lookup(summed, self.classes, ["diagnosis"], spread_by=["evidence"])
+        score = F.log("cases") + F.col("units") * _UNIT - F.col("size") * F.log(F.col("cases") + _SMOOTHING)
+        return materialize(sized.select("evidence", "diagnosis", score.alias("score")), "scores")
 
 
 def predict_diagnosis(encounters: DataFrame, start: DateLike) -> DataFrame:

@@ -1,77 +1,95 @@
-"""Groups doctors into informal care teams by the patients they share."""
+"""Groups doctors into informal care teams by the patients they share.
+
+A patient with n doctors ties each of them to every other with the weight 1 / (n - 1), so that one busy id cannot
+outweigh everyone else. Those pairs are never listed: team labels go from doctors to patients, are counted there,
+and go back to the doctors, who join the team that raises the modularity of this graph most.
+"""
+
+from itertools import count
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardlight.functions.dates import ingest_date
 from wardlight.functions.numbers import share, sum_where
 from wardlight.operators.filters import filter_reportable
-from wardlight.plans.joins import lookup, with_group_values
-from wardlight.plans.ordering import ascending, consecutive_pairs
+from wardlight.plans.joins import fan_out, lookup, salted_lookup, with_group_values
+from wardlight.plans.ordering import top_per_group
 from wardlight.plans.scratch import materialize, materialize_measured
 from wardlight.schema import WALK_IN_PATIENT
 
 # Some doctors sit out each sweep, or two who join each other would swap teams for ever.
 _MOVING_SHARE = 0.8
-_SETTLED_SHARE = 0.02
+# While teams are still tiny, a busy patient speaks only for this many of them. The last sweeps hear all.
+_EARLY_OFFERS = 8
+_ROUNDING = 1e-6
 
 
-def doctor_ties(visits: DataFrame) -> DataFrame:
-    """The number of `patients` that each `doctor_name` and `colleague` share, listed from both sides.
+class _Standing(NamedTuple):
+    """Each doctor's `team` and `best` team, the scaled modularity, and the doctor who would gain most by moving."""
 
-    Two doctors share a patient who goes straight from one to the other. A patient of n visits therefore
-    adds at most n ties, where pairing all their doctors would let one busy id outweigh everyone else.
-    """
-    steps = consecutive_pairs(visits, ascending(["patient_id", "ingest_date", "doctor_name"]))
-    doctors = (F.col("earlier.doctor_name"), F.col("later.doctor_name"))
-    handovers = steps.where((F.col("earlier.patient_id") == F.col("later.patient_id")) & (doctors[0] != doctors[1]))
-    sides = F.array(*(F.struct(a.alias("doctor_name"), b.alias("colleague")) for a, b in (doctors, doctors[::-1])))
-    both_ways = handovers.select("later.patient_id", F.inline(sides))
-    return both_ways.groupBy("doctor_name", "colleague").agg(F.count_distinct("patient_id").alias("patients"))
+    members: DataFrame
+    quality: float
+    keenest: str | None
 
 
-def _pulls(ties: DataFrame, members: DataFrame) -> DataFrame:
-    """Each tie with the colleague's team as `option`."""
-    teams = members.select(F.col("doctor_name").alias("colleague"), F.col("team").alias("option"))
-    return lookup(ties, teams, ["colleague"]).select("doctor_name", "option", "patients")
+def _shared_care(encounters: DataFrame, placeholder: str) -> DataFrame:
+    """Each doctor and patient who has other doctors too, with the `weight` of one tie through that patient."""
+    care = encounters.where(F.col("patient_id") != placeholder).select("patient_id", "doctor_name").distinct()
+    care = materialize(care, "care")
+    weights = care.groupBy("patient_id").count().where(F.col("count") > 1)
+    weights = materialize(weights.select("patient_id", (1 / (F.col("count") - 1)).alias("weight")), "weights")
+    return materialize(salted_lookup(care, weights, ["patient_id"], spread_by=["doctor_name"]), "shared_care")
 
 
-def _sweep(members: DataFrame, ties: DataFrame, penalty: float, number: int) -> DataFrame:
-    """Let most doctors join the team with which they share the most patients beyond chance."""
-    staying = members.select("doctor_name", "team", F.lit(0))
-    options = _pulls(ties, members).union(staying).groupBy("doctor_name", "option").agg(F.sum("patients").alias("pull"))
-    volumes = members.groupBy(F.col("team").alias("option")).agg(F.sum("strength").alias("volume"))
-    weighed = lookup(lookup(options, volumes, ["option"]), members, ["doctor_name"])
-
+def _appraise(care: DataFrame, members: DataFrame, penalty: float, offers: int | None) -> _Standing:
+    """Weigh, for every doctor, their own team and the largest `offers` teams of each patient, or all of them."""
+    labelled = salted_lookup(care, members, ["doctor_name"], spread_by=["patient_id"])
+    present = materialize(labelled.groupBy("patient_id", F.col("team").alias("option")).count(), "patient_teams")
+    offered = top_per_group(present, ["patient_id"], [F.desc("count"), F.col("option")], offers) if offers else present
     is_own = F.col("option") == F.col("team")
+    staying = salted_lookup(labelled.withColumn("option", F.col("team")), present, ["patient_id", "option"], ["doctor_name"])
+    leaving = fan_out(labelled, offered, ["patient_id"], spread_by=["doctor_name", "patient_id"]).where(~is_own)
+    pull = F.sum(F.col("weight") * (F.col("count") - is_own.cast("int"))).alias("pull")
+    options = staying.unionByName(leaving.drop("place")).groupBy("doctor_name", "strength", "team", "option").agg(pull)
+
+    volumes = members.groupBy(F.col("team").alias("option")).agg(F.sum("strength").alias("volume"))
     others = F.col("volume") - F.when(is_own, F.col("strength")).otherwise(0)
     gain = F.col("pull") - penalty * F.col("strength") * others
-    best = F.max(F.struct(gain, is_own, "option"))["option"]
-    choices = weighed.groupBy("doctor_name", "strength", "team").agg(best.alias("best"))
-    may_move = F.xxhash64("doctor_name", F.lit(number)) / 2.0**64 + 0.5 < _MOVING_SHARE
-    return choices.select(
-        "doctor_name",
-        "strength",
-        F.when(may_move, F.col("best")).otherwise(F.col("team")).alias("team"),
-        (F.col("best") != F.col("team")).alias("is_restless"),
+    choices = lookup(options, volumes, ["option"]).groupBy("doctor_name", "strength", "team").agg(
+        F.max(F.struct(F.round(gain, 9), "option"))["option"].alias("best"),
+        F.round(F.max(gain) - sum_where(gain, is_own), 9).alias("rise"),
+        sum_where(gain, is_own).alias("gain"),
+        sum_where("pull", is_own).alias("inside"),
     )
+    keenest = F.max(F.when(F.col("rise") > _ROUNDING, F.struct("rise", "doctor_name")))["doctor_name"]
+    choices, measured = materialize_measured(choices, "teams", quality=F.sum("gain"), keenest=keenest)
+    return _Standing(choices, measured["quality"], measured["keenest"])
 
 
-def find_teams(ties: DataFrame, resolution: float = 1.0, max_sweeps: int = 20) -> DataFrame:
-    """Each tied doctor's `team`, by parallel local moves that raise modularity.
+def find_teams(care: DataFrame, resolution: float = 1.0) -> DataFrame:
+    """Each sharing doctor's `team`, such that no doctor could raise modularity by joining another.
 
-    A higher `resolution` gives smaller teams. Who moves when follows from a hash, so reruns agree.
+    A sweep of simultaneous moves stands only if it raised modularity; otherwise half as many doctors try. The keenest
+    always moves, and alone is sure to raise it, so the search ends. Who moves follows from a hash, so reruns agree.
     """
-    strengths = ties.groupBy("doctor_name").agg(F.sum("patients").alias("strength"))
-    alone = strengths.withColumn("team", F.col("doctor_name"))
+    alone = care.groupBy("doctor_name").agg(F.count("*").alias("strength")).withColumn("team", F.col("doctor_name"))
     members, measured = materialize_measured(alone, "teams", total=F.sum("strength"))
-    penalty = resolution / (measured["total"] or 1)
-    for number in range(max_sweeps):
-        moved = _sweep(members, ties, penalty, number)
-        members, measured = materialize_measured(moved, "teams", restless=F.avg(F.col("is_restless").cast("int")))
-        if (measured["restless"] or 0) < _SETTLED_SHARE:
-            break
-    return members.select("doctor_name", "team")
+    penalty, sweeps = resolution / (measured["total"] or 1), count()
+    for offers in (_EARLY_OFFERS, None):
+        standing = _appraise(care, members.select("doctor_name", "strength", "team"), penalty, offers)
+        moving_share = _MOVING_SHARE
+        while standing.keenest is not None:
+            drawn = F.xxhash64("doctor_name", F.lit(next(sweeps))) / 2.0**64 + 0.5 < moving_share
+            moves = (drawn & (F.col("rise") > _ROUNDING)) | (F.col("doctor_name") == standing.keenest)
+            team = F.when(moves, F.col("best")).otherwise(F.col("team")).alias("team")
+            trial = _appraise(care, standing.members.select("doctor_name", "strength", team), penalty, offers)
+            if trial.quality > standing.quality + _ROUNDING or standing.members.where(moves).count() == 1:
+                standing, moving_share = trial, min(_MOVING_SHARE, 2 * moving_share)
+            else:
+                moving_share /= 2
+        members = standing.members
+    return members
 
 
 def care_team_communities(
@@ -79,23 +97,18 @@ def care_team_communities(
 ) -> DataFrame:
     """One row per doctor: their `team`, named after its first member in name order, and its size.
 
-    `shared_patients` sums the doctor's ties, and `team_share` is the part of that inside the team. A doctor
-    who shares no patient is a team alone.
+    `shared_patients` counts the doctor's patients who have other doctors too, and `team_share` is the part of the ties
+    through them that lies inside the team. A doctor who shares no patient is a team alone. A higher `resolution`
+    gives smaller teams.
     """
     treated = filter_reportable(encounters, not_empty=["doctor_name"])
-    visits = treated.where(F.col("patient_id") != placeholder).select("patient_id", ingest_date(), "doctor_name")
-    ties = materialize(doctor_ties(visits.distinct()), "ties")
-    members = find_teams(ties, resolution)
-
-    bonds = lookup(_pulls(ties, members), members, ["doctor_name"]).groupBy("doctor_name", "team").agg(
-        F.sum("patients").alias("shared"), sum_where("patients", F.col("option") == F.col("team")).alias("inside")
-    )
-    doctors = treated.select("doctor_name").distinct().join(bonds, "doctor_name", "left")
+    members = find_teams(_shared_care(treated, placeholder), resolution)
+    doctors = treated.select("doctor_name").distinct().join(members, "doctor_name", "left")
     labelled = materialize(doctors.withColumn("label", F.coalesce("team", "doctor_name")).drop("team"), "doctors")
     return with_group_values(labelled, ["label"], team=F.min("doctor_name"), team_size=F.count("*")).select(
         "doctor_name",
         "team",
         "team_size",
-        F.zeroifnull("shared").alias("shared_patients"),
-        share("inside", "shared").alias("team_share"),
+        F.zeroifnull("strength").alias("shared_patients"),
+        share("inside", "strength").alias("team_share"),
     )
