@@ -7,17 +7,14 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-TABLES = ("encounters", "encounter_text", "bundle_docs", "bundle_lines", "report_requests")
-
 
 def run_sql(data_dir: str, statement: str) -> pa.Table:
     """Run a statement in DuckDB, with the tables of a data folder as views."""
     with duckdb.connect() as database:
         database.execute("SET TimeZone = 'UTC'")
-        for name in TABLES:
-            path = Path(data_dir, f"{name}.parquet")
+        for path in Path(data_dir).glob("*.parquet"):
             files = path / "*.parquet" if path.is_dir() else path
-            database.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{files}')")
+            database.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{files}')")
         return database.sql(statement).to_arrow_table()
 
 

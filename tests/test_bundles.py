@@ -148,7 +148,8 @@ def test_inferred_and_saved_schemas_flatten_sample_data_like_the_declared_one(sp
 
 def test_conflicts_and_gaps_in_an_inferred_schema_are_flattened(spark, tmp_path):
     odd = [{"address": [], "code": {"text": "no coding"}, "name": [{"text": "Only"}], "birthDate": 1980}]
-    for number, texts in enumerate([[document(odd, id=7)], [document(resources()), '{"transactions": {"entry": 1}}'], ["{}"]]):
+    landings = [[document(odd, id=7)], [document(resources()), '{"transactions": {"entry": 1}}'], ["{}"]]
+    for number, texts in enumerate(landings):
         land(tmp_path / str(number), "a.json", *texts)
         inferred = flatten_encounters(read_bundles(spark, str(tmp_path / str(number))))
         assert [row.asDict() for row in inferred.collect()] == flattened(spark, *texts)

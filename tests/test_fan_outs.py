@@ -40,7 +40,9 @@ def test_answers_to_many_ranges_and_to_one_hot_range(spark, shares):
 
 def test_many_ids_under_one_placeholder_name(spark, shares):
     rows = [encounter(patient_id=f"P{number}", patient_name="Unknown", birth_date="1900") for number in range(500)]
-    rows += [encounter(patient_id=f"long {size}", patient_name="x" * size, birth_date="1900") for size in (20_000, 20_001)]
+    rows += [
+        encounter(patient_id=f"long {size}", patient_name="x" * size, birth_date="1900") for size in (20_000, 20_001)
+    ]
     pairs = duplicates.duplicate_patient_candidates(encounters(spark, rows))
     assert dict(pairs.groupBy("name_distance").count().collect()) == {0: 500 * 499 // 2, 1: 1}
     assert shares and max(shares) < 0.25

@@ -211,7 +211,9 @@ def test_the_summary_counts_a_delivery_once_also_in_a_later_run(spark, folder):
 def test_slipped_places_are_put_back_unless_a_name_has_no_usual_column(spark, folder):
     sound = [("General", "Cardio", "R1")] * 3 + [("tie", "Cardio", "R1"), ("General", "tie", None), (None, None, None)]
     slipped = [("Cardio", "R1", None), ("a name list", "General", "Cardio"), ("Cardio", "General", "R1")]
-    rows = [encounter(hospital_name=hospital, faculty=faculty, room=room) for hospital, faculty, room in sound + slipped]
+    rows = [
+        encounter(hospital_name=hospital, faculty=faculty, room=room) for hospital, faculty, room in sound + slipped
+    ]
     repaired = rebuilds.repair_shifted_roles(encounters(spark, rows), str(folder))
     assert rows_of(repaired, "hospital_name", "faculty", "room", "shift") == bag(
         *((*place, "none") for place in sound),

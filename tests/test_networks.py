@@ -145,7 +145,9 @@ def test_doctors_who_never_follow_each_other_still_form_a_team(spark):
 def test_no_doctor_could_raise_modularity_by_changing_team(spark):
     random = Random(1)
     patients = [random.sample(range(30), random.randint(2, 4)) for _ in range(40)] + [range(30)]
-    rows = [encounter(patient_id=str(n), doctor_name=f"{doctor:02}") for n, seen in enumerate(patients) for doctor in seen]
+    rows = [
+        encounter(patient_id=str(n), doctor_name=f"{doctor:02}") for n, seen in enumerate(patients) for doctor in seen
+    ]
     teams = np.array([row.team for row in sorted(care_team_communities(encounters(spark, rows), 3).collect())])
     ties = np.zeros((30, 30))
     for seen in patients:

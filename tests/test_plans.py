@@ -105,10 +105,8 @@ def test_salting_spreads_a_hot_key_without_adaptive_execution(skewed, configure)
 @pytest.mark.parametrize("settings", [{}, NO_BROADCAST])
 def test_a_fan_out_from_small_inputs_is_made_by_many_tasks(spark, configure, settings):
     configure(settings)
-    rows, table = (
-        materialize(spark.range(0, 600, 1, 1).select(F.when(F.col("id") < 100, 1).alias("key"), F.col("id").alias(name)), name)
-        for name in ("left", "right")
-    )
+    keyed = spark.range(0, 600, 1, 1).select(F.when(F.col("id") < 100, 1), "id")
+    rows, table = (materialize(keyed.toDF("key", name), name) for name in ("left", "right"))
     pairs = fan_out(rows, table, ["key"], spread_by=["left"])
     assert largest_share(pairs) < 0.25
     assert pairs.count() == pairs.distinct().count() == 100 * 100 + 500 * 500

@@ -45,14 +45,18 @@ def test_every_verdict(spark, table):
 @pytest.mark.parametrize("name", [name for name in REPORTS if name != "service_by_gender"])
 def test_a_request_gets_the_plain_report_for_its_range(spark, table, name):
     wider = ("0001-01-01", "2024-01-01")
-    requests = [(name, *RANGE), (name, *RANGE), (name, *wider), (name, *RANGE[::-1]), (name, "soon", None), ("other", *RANGE)]
+    requests = [
+        (name, *RANGE), (name, *RANGE), (name, *wider), (name, *RANGE[::-1]), (name, "soon", None), ("other", *RANGE)
+    ]
     answers = [EXPECTED[name], EXPECTED[name], REPORTS[name].run(table, *wider, AS_OF).collect()]
     answered = BACKLOG_JOBS[name](backlog(spark, *requests), table).drop(*RANGE_COLUMNS)
     assert rows_of(answered) == bag(*((number, *row) for number, rows in enumerate(answers) for row in rows))
 
 
 def test_each_crosstab_has_the_genders_of_its_own_range(spark, table):
-    requests = backlog(spark, ("service_by_gender", "2023-12-30", "2023-12-31"), ("service_by_gender", "2024-1-3", "2024-1-9"))
+    requests = backlog(
+        spark, ("service_by_gender", "2023-12-30", "2023-12-31"), ("service_by_gender", "2024-1-3", "2024-1-9")
+    )
     assert {row[:2]: row.totals for row in answer_gender_requests(requests, table).collect()} == {
         (0, "ECG"): {"female": 2, "male": 1},
         (0, "Xray"): {"female": 0, "male": 1},
@@ -76,7 +80,9 @@ def test_birthdays_between_two_requests(spark):
 def test_a_diagnosis_that_leads_on_no_day_can_lead_over_two(spark):
     daily = [(0, "A", 3), (0, "steady", 2), (1, "B", 3), (1, "steady", 2), (50, "overall", 9)]
     rows = [encounter(day(number), faculty="ER", diagnosis=name) for number, name, count in daily for _ in range(count)]
-    requests = backlog(spark, *(("most_common_disease", "2024-01-01", end) for end in ("2024-1-1", "2024-1-2", "2024-3-1")))
+    requests = backlog(
+        spark, *(("most_common_disease", "2024-01-01", end) for end in ("2024-1-1", "2024-1-2", "2024-3-1"))
+    )
     assert rows_of(answer_common_disease_requests(requests, encounters(spark, rows))) == bag(
         (0, "ER", "A", 3), (1, "ER", "steady", 4), (2, "ER", "overall", 9)
     )

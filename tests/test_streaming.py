@@ -67,14 +67,18 @@ def test_an_existing_table_is_taken_over_under_the_schema_of_its_first_files(spa
     table, stored = f"encounters_{uuid.uuid4().hex}", encounters(spark, [encounter(id="stored", gender="other")])
     with pytest.raises(ValueError, match="has no table"):
         ingest_into_existing_table(spark, landing, table, checkpoint)
-    stored.select(*reversed(stored.columns)).write.saveAsTable(table, "orc", partitionBy=list(DATE_COLUMNS), path=folder)
+    stored.select(*reversed(stored.columns)).write.saveAsTable(
+        table, "orc", partitionBy=list(DATE_COLUMNS), path=folder
+    )
     before = data_files_in(Path(folder))
 
     genderless = [{key: value for key, value in resource.items() if key != "gender"} for resource in resources()]
-    deliveries = [[document(genderless, id="early"), document([{"address": {}}], id="odd")], [document(resources(), id="late")]]
+    deliveries = [
+        [document(genderless, id="early"), document([{"address": {}}], id="odd")], [document(resources(), id="late")]
+    ]
     for number, texts in enumerate(deliveries):
         land(Path(landing), f"{number}.json", *texts)
-        ingest_into_existing_table(spark, landing, table, checkpoint, "2024-01-01", available_now=True).awaitTermination()
+        ingest_into_existing_table(spark, landing, table, checkpoint, "2024-1-1", available_now=True).awaitTermination()
     assert rows_of(scan_encounters(spark, table), "id", "gender", "address") == bag(
         ("stored", "other", None), ("early", None, "1 Test Road"), ("odd", None, None), ("late", None, "1 Test Road")
     )
@@ -220,7 +224,9 @@ def test_one_line_rewrites_only_the_sessions_beside_it(spark, follow, tmp_path):
         assert spark.read.parquet(str(changes)).count() == 2
 
 
-def test_returns_look_back_one_to_thirty_days(spark, follow):
+@pytest.mark.parametrize("broadcast_bytes", [0, 1000])
+def test_returns_look_back_one_to_thirty_days(spark, follow, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr("wardlight.streaming.alerts._BROADCAST_ID_BYTES", broadcast_bytes)
     seen = ["2024-05-01", "2024-05-02", "2024-05-31", "2024-05-31", "2024-06-01"]
     history = encounters(spark, [encounter(on, patient_id="P1") for on in seen])
     deliveries = (
@@ -233,7 +239,8 @@ def test_returns_look_back_one_to_thirty_days(spark, follow):
     )
 
 
-def test_corrections_are_matched_in_both_directions_and_once(follow):
+def test_corrections_are_matched_in_both_directions_and_once(follow, monkeypatch):
+    monkeypatch.setattr("wardlight.streaming.alerts._BROADCAST_ID_BYTES", 0)
     first = [diagnosed(1, "B", arrived=72), diagnosed(2, "far", arrived=300)]
     second = [diagnosed(3, "A", arrived=0), diagnosed(4, "B", arrived=72)]
     second += [diagnosed(5, None, arrived=144), diagnosed(6, None, arrived=145)]

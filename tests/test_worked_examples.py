@@ -47,7 +47,9 @@ def test_a_patients_details_are_each_the_latest_known(table):
         (9, "P", "H", "", None, "", ["MRI"]),
         (9, None, "H", "Nobody", None, "Flu", None),
     )
-    assert rows_of(patients.patient_summary(rows)) == bag(("P", 4, day(0), day(9), 2, 3, "Bea", "Old Road", None, "Cold"))
+    assert rows_of(patients.patient_summary(rows)) == bag(
+        ("P", 4, day(0), day(9), 2, 3, "Bea", "Old Road", None, "Cold")
+    )
 
 
 def test_returns_count_up_to_the_last_day_of_their_period(table):
@@ -58,7 +60,9 @@ def test_returns_count_up_to_the_last_day_of_their_period(table):
 
 
 def test_cohorts_are_followed_through_empty_months_and_per_hospital(table):
-    visits = table("on patient_id hospital_name", (0, "A", "H"), (30, "B", "H"), (60, "A", "H"), (61, "A", "H"), (31, "A", "G"))
+    visits = table(
+        "on patient_id hospital_name", (0, "A", "H"), (30, "B", "H"), (60, "A", "H"), (61, "A", "H"), (31, "A", "G")
+    )
     january, february = date(2024, 1, 1), date(2024, 2, 1)
     assert rows_of(returns.cohort_retention(visits)) == bag(
         *[("H", january, 0, 2, 2, 1.0), ("H", january, 1, 2, 0, 0.0), ("H", january, 2, 2, 1, 0.5)],
@@ -97,7 +101,10 @@ def test_subtotals_count_a_patient_once_and_differ_from_missing_values(table):
 def test_last_months_rate_is_zero_or_unknown(table):
     rows = table("on faculty diagnosis", (0, "ER", None), (31, "ER", None), (31, "ER", "Flu"), (91, "ER", "Flu"))
     assert rows_of(diagnoses.monthly_disease_trend(rows).drop("faculty")) == bag(
-        (None, day(0), 1, 1.0, None), (None, day(31), 1, 0.5, 1.0), ("Flu", day(31), 1, 0.5, 0.0), ("Flu", day(91), 1, 1.0, None)
+        (None, day(0), 1, 1.0, None),
+        (None, day(31), 1, 0.5, 1.0),
+        ("Flu", day(31), 1, 0.5, 0.0),
+        ("Flu", day(91), 1, 1.0, None),
     )
 
 
@@ -105,13 +112,16 @@ def test_secondary_diagnoses_count_once_per_bundle(spark):
     def reasons(*texts):
         return {"reasonCode": [{"text": text} for text in texts]}
 
-    documents = parsed(spark, [reasons("Flu", "Cough", ""), reasons("Cough", "Flu")], [reasons("Flu")], [reasons("", "Cough")])
+    documents = parsed(
+        spark, [reasons("Flu", "Cough", ""), reasons("Cough", "Flu")], [reasons("Flu")], [reasons("", "Cough")]
+    )
     assert rows_of(diagnoses.secondary_diagnoses(documents)) == bag(("Flu", "Cough", 1, 2, 0.5))
 
 
 def test_leading_diagnoses_break_ties_by_name(table):
-    cases = [("17", "male", name) for name in ("b", "b", "a", "C", "")] + [("18", "", "a"), ("18", None, "a"), ("?", "", "a")]
-    assert rows_of(ages.top_diagnoses_by_age_and_gender(table("birth_date gender diagnosis", *cases), day(0), 2)) == bag(
+    cases = [("17", "male", name) for name in ("b", "b", "a", "C", "")]
+    rows = table("birth_date gender diagnosis", *cases, ("18", "", "a"), ("18", None, "a"), ("?", "", "a"))
+    assert rows_of(ages.top_diagnoses_by_age_and_gender(rows, day(0), 2)) == bag(
         ("child", "male", 1, "b", 2, 0.5), ("child", "male", 2, "C", 1, 0.25), ("adult", "", 1, "a", 1, 1.0)
     )
 
@@ -120,7 +130,8 @@ def test_expected_cases_follow_the_hospitals_age_mix(table):
     # One child in four and one elder in two has the flu.
     young = [("H", "5", "Flu"), ("H", "5", None), ("H", "5", ""), ("H", "70", None)]
     old = [("G", "5", None), ("G", "70", "Flu"), ("G", None, "Flu"), (None, "70", "Flu")]
-    assert rows_of(ages.age_standardized_disease_rate(table("hospital_name birth_date diagnosis", *young, *old), day(0))) == bag(
+    rows = table("hospital_name birth_date diagnosis", *young, *old)
+    assert rows_of(ages.age_standardized_disease_rate(rows, day(0))) == bag(
         ("H", "Flu", 1, 1.25, 1 / 1.25), ("G", "Flu", 1, 0.75, 1 / 0.75)
     )
 
@@ -161,13 +172,17 @@ def test_every_form_of_birth_date(table):
         "unreadable": ["10000", "2024-2-29", "29-2-2023"],
     }
     report = fields.birth_date_forms(table("birth_date", *((text,) for texts in forms.values() for text in texts)))
-    assert rows_of(report) == bag(*((None, form, len(texts), len(texts) / 10, texts[0]) for form, texts in forms.items()))
+    assert rows_of(report) == bag(
+        *((None, form, len(texts), len(texts) / 10, texts[0]) for form, texts in forms.items())
+    )
 
 
 def test_spellings_fold_case_spacing_and_composition_but_not_accents(table):
     names = ["Fièvre q", "Fièvre q", " FIÈVRE\t Q", "Fievre q", " ", None]
     assert rows_of(fields.diagnosis_spellings(table("diagnosis", *zip(names)))) == bag(
-        (names[0], "fièvre q", names[0], 2, 3), (names[2], "fièvre q", names[0], 1, 3), (names[3], "fievre q", names[3], 1, 1)
+        (names[0], "fièvre q", names[0], 2, 3),
+        (names[2], "fièvre q", names[0], 1, 3),
+        (names[3], "fievre q", names[3], 1, 1),
     )
 
 
@@ -176,7 +191,9 @@ def test_services_are_counted_from_sound_and_broken_text(spark):
     lists = ['["ECG",null,"Blood, full"]', '["ECG","Xr', "ECG", "[]", None]
     rows = [("2024", "01", "09", text) for text in lists] + [("2024", "01", "10", '["too late"]')]
     text_table = frame(spark, rows, "year string, month string, day string, services string")
-    assert rows_of(service_counts_from_text(text_table, day(0), day(8))) == bag(("ECG", 3), ("Blood, full", 1), ("Xr", 1), ("", 1))
+    assert rows_of(service_counts_from_text(text_table, day(0), day(8))) == bag(
+        ("ECG", 3), ("Blood, full", 1), ("Xr", 1), ("", 1)
+    )
 
 
 def test_a_stream_of_bundles_takes_each_file_once(spark, tmp_path):

@@ -38,11 +38,13 @@ def _mention(dimension: str, *values: Column) -> Column:
 def _mentions(encounters: DataFrame) -> DataFrame:
     """One row per `fact` and member that it refers to, at its `position` among the fact's keys."""
     columns = dict.fromkeys(column for _, *names in _KEYS.values() for column in names)
-    numbered = encounters.select(F.monotonically_increasing_id().alias("fact"), *VISIT_KEY, ingest_date(), *columns, "services")
+    needed = encounters.select(*VISIT_KEY, ingest_date(), *columns, "services")
+    facts = materialize(needed.withColumn("fact", F.monotonically_increasing_id()), "facts")
     single = F.array(*(_mention(dimension, *map(F.col, names)) for dimension, *names in _KEYS.values()))
     services = F.transform(F.coalesce("services", F.array()), lambda name: _mention("service", name))
-    listed = materialize(numbered, "facts").select("*", F.posexplode(F.concat(single, services)).alias("position", "member"))
-    return listed.select("fact", *VISIT_KEY, "ingest_date", F.isnotnull("services").alias("has_list"), "position", "member.*")
+    listed = facts.select("*", F.posexplode(F.concat(single, services)).alias("position", "member"))
+    has_list = F.isnotnull("services").alias("has_list")
+    return listed.select("fact", *VISIT_KEY, "ingest_date", has_list, "position", "member.*")
 
 
 def _members(mentions: DataFrame) -> DataFrame:

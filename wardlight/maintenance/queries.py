@@ -83,8 +83,9 @@ def build_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def archive_inactive_patients(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archives the patients not seen since the cut-off twice, as a retried job would, and lists both tables."""
-    tables = {"live": working_table(spark, data_dir), "archive": scratch_path(spark, "archive")}
+    live, archive = working_table(spark, data_dir), scratch_path(spark, "archive")
     for _ in range(2):
-        retention.archive_inactive_patients(spark, tables["live"], tables["archive"], RETENTION_CUTOFF)
-    live, archived = (scan_encounters(spark, table).withColumn("stored_in", F.lit(name)) for name, table in tables.items())
-    return with_services_as_text(live.union(archived))
+        retention.archive_inactive_patients(spark, live, archive, RETENTION_CUTOFF)
+    kept = scan_encounters(spark, live).withColumn("stored_in", F.lit("live"))
+    moved = scan_encounters(spark, archive).withColumn("stored_in", F.lit("archive"))
+    return with_services_as_text(kept.union(moved))

@@ -54,7 +54,9 @@ class DiagnosisModel:
         counts = materialize(uses.groupBy("term", "diagnosis").count(), "term_counts")
         classes = materialize(counts.where(F.col("term") == _ALWAYS).select("diagnosis", "count"), "classes")
         terms = counts.groupBy("term").agg(
-            F.sum("count").alias("uses"), F.count("*").alias("breadth"), most_frequent("diagnosis", "count").alias("commonest")
+            F.sum("count").alias("uses"),
+            F.count("*").alias("breadth"),
+            most_frequent("diagnosis", "count").alias("commonest"),
         )
         smoothed = terms.withColumn("extra", _SMOOTHING * F.col("uses") / overall(classes, F.sum("count")))
         return cls(classes.toDF("diagnosis", "cases"), counts, materialize(smoothed.drop("uses"), "terms"))
@@ -67,19 +69,28 @@ class DiagnosisModel:
         learned, the prediction is null.
         """
         described = _with_terms(encounters).withColumn("evidence", F.unhex(F.md5(F.to_json("terms"))))
-        listed = described.select("evidence", "terms").distinct().select("evidence", F.explode("terms").alias("term"))
-        known = salted_lookup(listed, self.terms, ["term"], spread_by=["evidence"])
-        gathered = F.collect_list(F.struct("breadth", "term", "extra")).alias("known"), F.collect_set("commonest").alias("usual")
-        evidence = materialize(known.groupBy("evidence").agg(*gathered), "evidence")
-
+        evidence = materialize(self._known_terms(described.select("evidence", "terms").distinct()), "evidence")
         usual = self._scored(evidence.select("evidence", "known", F.explode("usual").alias("diagnosis")))
         to_beat = evidence.join(usual.groupBy("evidence").agg(F.max("score").alias("to_beat")), "evidence")
         scored = usual.union(self._scored(self._rivals(materialize(to_beat, "scores_to_beat"))))
-        best = scored.groupBy("evidence").agg(most_frequent("diagnosis", "score").alias("predicted"), F.max("score").alias("top"))
+
+        best = scored.groupBy("evidence").agg(
+            most_frequent("diagnosis", "score").alias("predicted"), F.max("score").alias("top")
+        )
         confidence = F.round(1 / F.sum(F.exp(F.col("score") - F.col("top"))), 6).alias("confidence")
         answers = materialize(scored.join(best, "evidence").groupBy("evidence", "predicted").agg(confidence), "answers")
         answered = salted_lookup(described, answers, ["evidence"], spread_by=encounters.columns, how="left")
-        return answered.select(*encounters.columns, "predicted", F.coalesce("confidence", F.lit(0.0)).alias("confidence"))
+        return answered.select(*encounters.columns, "predicted", F.zeroifnull("confidence").alias("confidence"))
+
+    def _known_terms(self, evidence: DataFrame) -> DataFrame:
+        """Each set's `known` terms, and as `usual` the commonest diagnosis of each."""
+        listed = evidence.select("evidence", F.explode("terms").alias("term"))
+        return (
+            salted_lookup(listed, self.terms, ["term"], spread_by=["evidence"])
+            .groupBy("evidence")
+            .agg(F.collect_list(F.struct("breadth", "term", "extra")), F.collect_set("commonest"))
+            .toDF("evidence", "known", "usual")
+        )
 
     def _rivals(self, evidence: DataFrame) -> DataFrame:
         """The further candidates for each set of terms.
@@ -89,7 +100,7 @@ class DiagnosisModel:
         of all the services tried. Common terms such as gender therefore never join a row to every diagnosis.
         """
         bar = F.exp(F.col("to_beat") - 1e-6)
-        demands = F.transform(F.sort_array("known"), lambda one: F.struct(one["term"].alias("term"), (bar - one["extra"]).alias("needs")))
+        demands = F.transform(F.sort_array("known"), lambda one: one.withField("needs", bar - one["extra"]))
         narrowest = F.slice(F.filter(demands, lambda one: one["needs"] > 0), 1, 1)
         services = F.filter(demands, lambda one: one["term"].startswith(_SERVICE))
         probes = evidence.select("*", F.inline(F.when(F.size(narrowest) > 0, narrowest).otherwise(services)))

@@ -30,7 +30,7 @@ def _near_spellings(spellings: DataFrame) -> DataFrame:
     met = left.join(right.hint("merge"), "variant").where(F.col("spelling_a") < F.col("spelling_b"))
     pairs = met.select("spelling_a", "spelling_b").distinct()
     for side in "ab":
-        texts = spellings.select(F.col("spelling").alias(f"spelling_{side}"), F.struct("birth_date", "name").alias(side))
+        texts = spellings.select("spelling", F.struct("birth_date", "name")).toDF(f"spelling_{side}", side)
         pairs = lookup(pairs, texts, [f"spelling_{side}"])
     is_match = (F.col("a.birth_date") == F.col("b.birth_date")) & (F.levenshtein("a.name", "b.name", 1) == 1)
     return pairs.where(is_match).select("spelling_a", "spelling_b")

@@ -48,7 +48,8 @@ def _appraise(care: DataFrame, members: DataFrame, penalty: float, offers: int |
     present = materialize(labelled.groupBy("patient_id", F.col("team").alias("option")).count(), "patient_teams")
     offered = top_per_group(present, ["patient_id"], [F.desc("count"), F.col("option")], offers) if offers else present
     is_own = F.col("option") == F.col("team")
-    staying = salted_lookup(labelled.withColumn("option", F.col("team")), present, ["patient_id", "option"], ["doctor_name"])
+    at_home = labelled.withColumn("option", F.col("team"))
+    staying = salted_lookup(at_home, present, ["patient_id", "option"], spread_by=["doctor_name"])
     leaving = fan_out(labelled, offered, ["patient_id"], spread_by=["doctor_name", "patient_id"]).where(~is_own)
     pull = F.sum(F.col("weight") * (F.col("count") - is_own.cast("int"))).alias("pull")
     options = staying.unionByName(leaving.drop("place")).groupBy("doctor_name", "strength", "team", "option").agg(pull)

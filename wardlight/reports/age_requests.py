@@ -15,7 +15,15 @@ from wardlight.plans.joins import fan_out, lookup, overall
 from wardlight.plans.projections import with_computed
 from wardlight.plans.scratch import materialize
 from wardlight.reports.ages import BAND_COUNTS
-from wardlight.reports.requests import RANGE_COLUMNS, answerable, handed_out, in_blocks_of, tiles_of, with_blocks, with_tiles
+from wardlight.reports.requests import (
+    RANGE_COLUMNS,
+    answerable,
+    handed_out,
+    in_blocks_of,
+    tiles_of,
+    with_blocks,
+    with_tiles,
+)
 from wardlight.schema import DATE_COLUMNS
 
 
@@ -89,7 +97,8 @@ def _age_profiles(cohorts: DataFrame, tiles: DataFrame) -> DataFrame:
     )
     daily = people.groupBy(*DATE_COLUMNS, *keys, "birthday").agg(*sums)
     by_birthday = in_blocks_of(daily, tiles).groupBy("block", *keys, "birthday").agg(*sums)
-    return by_birthday.groupBy("block", *keys).agg(*sums, F.collect_list(F.struct("birthday", "dated")).alias("birthdays"))
+    birthdays = F.collect_list(F.struct("birthday", "dated")).alias("birthdays")
+    return by_birthday.groupBy("block", *keys).agg(*sums, birthdays)
 
 
 def answer_average_age_requests(requests: DataFrame, encounters: DataFrame) -> DataFrame:

@@ -77,7 +77,8 @@ def service_by_gender(
     """
     orders = _gendered_orders(encounters, start, end, count_empty)
     genders = _genders_of(orders) if genders is None else genders
-    columns = [F.count_if(F.col("gender") == gender).alias(name) for gender, name in zip(genders, _column_names(genders))]
+    names = _column_names(genders)
+    columns = [F.count_if(F.col("gender") == gender).alias(name) for gender, name in zip(genders, names)]
     return orders.groupBy("service").agg(*columns) if columns else orders.select("service").distinct()
 
 

@@ -1,6 +1,7 @@
 """Appends to a plain partitioned folder that take effect once, however often they are repeated."""
 
 from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,6 +9,9 @@ from pyspark.sql.types import StructType
 
 from wardlight.files import SUCCESS_MARKER, Files, NewFolder
 
+# A rename waits on the file system, so a batch with many files moves them side by side.
+_MOVERS, _FILES_PER_MOVER = 16, 20
+
 
 def drain(batch: DataFrame) -> None:
     """Run a replayed batch without storing it, since a stream saves its state only as a batch is computed."""
@@ -58,8 +62,10 @@ class OnceOnlyAppender:
             self._write(rows, staged)
             if not self._files.exists(f"{staged}/{SUCCESS_MARKER}"):
                 self._files.write_text(f"{staged}/{SUCCESS_MARKER}", "")
-        for path in self._files.find(f"{staged}/{'*=*/' * len(self._partition_by)}part-*"):
-            self._files.move(path, "/".join([self._folder, *path.split("/")[-len(self._partition_by) - 1 :]]))
+        paths = self._files.find(f"{staged}/{'*=*/' * len(self._partition_by)}part-*")
+        shares = [paths[start : start + _FILES_PER_MOVER] for start in range(0, len(paths), _FILES_PER_MOVER)]
+        with ThreadPoolExecutor(_MOVERS) as movers:
+            list(movers.map(self._move_in, shares))
         return is_new
 
     def append_next(self, rows: DataFrame, name: str) -> None:
@@ -83,6 +89,10 @@ class OnceOnlyAppender:
         markers = self._files.find(f"{self._receipts}/*/{SUCCESS_MARKER}")
         return [unquote(marker.split("/")[-2].partition("@")[0]) for marker in markers]
 
+    def _move_in(self, paths: Sequence[str]) -> None:
+        for path in paths:
+            self._files.move(path, "/".join([self._folder, *path.split("/")[-len(self._partition_by) - 1 :]]))
+
     def _write_parquet(self, rows: DataFrame, folder: str) -> None:
         rows.write.parquet(folder, mode="append", partitionBy=self._partition_by)
 

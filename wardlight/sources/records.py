@@ -40,7 +40,7 @@ def export_crosstab(report: DataFrame, path: str, keys: Sequence[str], cells: st
 
     Unlike columns, such fields may differ only in case. One that is named like a key gets a leading underscore.
     """
-    fields = F.transform_keys(cells, lambda name, _: F.when(_like_a_key(name, keys), F.concat(F.lit("_"), name)).otherwise(name))
+    fields = F.transform_keys(cells, lambda name, _: F.concat_ws("", F.when(_like_a_key(name, keys), "_"), name))
     head, tail = F.to_json(F.struct(*keys), {"ignoreNullFields": "false"}), F.to_json(fields)
     inner = (F.nullif(F.substring(part, 2, F.length(part) - 2), F.lit("")) for part in (head, tail))
     order_report(report, keys).select(F.concat(F.lit("{"), F.concat_ws(",", *inner), F.lit("}"))).write.text(path)

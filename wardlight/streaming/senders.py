@@ -58,8 +58,9 @@ class SenderSessions(LiveTable):
         )
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(self._joined(batch.withColumn("span", period_number("first_sent", SESSION_GAP_HOURS)))) as new_spans:
-            stored = self.table.read(batch_id, lambda rows: self._beside(rows, new_spans)).where(F.col("line_count") > 0)
+        slotted = batch.withColumn("span", period_number("first_sent", SESSION_GAP_HOURS))
+        with cached(self._joined(slotted)) as new_spans:
+            stored = self.table.read(batch_id, lambda rows: self._beside(rows, new_spans)).where("line_count > 0")
             in_order = Window.partitionBy("sender").orderBy("first_sent")
             reach = F.max("last_sent").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
             follows_silence = micros_between(reach, "first_sent") > _GAP_MICROS
@@ -69,7 +70,7 @@ class SenderSessions(LiveTable):
             super().write_batch(sessions.unionByName(absorbed), batch_id)
 
     def result(self) -> DataFrame:
-        return super().result().where(F.col("line_count") > 0)
+        return super().result().where("line_count > 0")
 
     @staticmethod
     def _beside(sessions: DataFrame, spans: DataFrame) -> DataFrame:
@@ -81,7 +82,8 @@ class SenderSessions(LiveTable):
         )
 
         def meets(earliest: Column, latest: Column) -> Column:
-            return (F.col("last_sent") >= F.timestamp_micros(earliest)) & (F.col("first_sent") <= F.timestamp_micros(latest))
+            earliest, latest = F.timestamp_micros(earliest), F.timestamp_micros(latest)
+            return (F.col("last_sent") >= earliest) & (F.col("first_sent") <= latest)
 
         ends = reach.agg(F.min("earliest"), F.max("latest")).first()
         is_beside = (F.col("sender") == F.col("of_sender")) & meets(F.col("earliest"), F.col("latest"))
