@@ -5,14 +5,14 @@ from random import Random
 
 import pytest
 
-from tests.building import bag, frame, rows_of
+from tests.building import bag, rows_of
 from tests.llm.texts import documents, keeps_clashes, odd_rows, prose, with_clashes, words
 from wardlight.llm.decontamination import OverlapRule, drop_contaminated, find_overlaps
 from wardlight.llm.queries import benchmark_overlaps, load
 
 
 def benchmark(spark, *texts):
-    return frame(spark, [text if isinstance(text, tuple) else (n, text) for n, text in enumerate(texts)], "item_id bigint, text string")
+    return documents(spark, texts).toDF("item_id", "text")
 
 
 def overlaps_somewhere(text, item):
@@ -33,7 +33,10 @@ def test_every_overlap_is_found_and_no_other(spark, block_bytes):
     ).collect()
     assert len(found) == len(texts)
     assert {(row.doc_id, overlap.item_id) for row in found for overlap in row.overlaps} == {
-        (doc, number) for doc, text in enumerate(texts) for number, item in enumerate(items) if overlaps_somewhere(text, item)
+        (doc, number)
+        for doc, text in enumerate(texts)
+        for number, item in enumerate(items)
+        if overlaps_somewhere(text, item)
     }
 
 
@@ -50,8 +53,12 @@ def test_an_overlap_is_located_whatever_its_case_punctuation_or_script(spark):
     item, ideographs = words(random, 40, "east"), "".join(map(chr, range(0x4E00, 0x4E14)))
     leaked = ",\n".join("changed" if at % 10 == 5 else word.upper() for at, word in enumerate(item))
     before = f"\U0001f600 {prose(random, 90_000)} "
-    found = find_overlaps(documents(spark, [f"{before}{leaked}. End", f"x{ideographs}"]), benchmark(spark, " ".join(item), ideographs))
-    assert rows_of(found, "overlaps") == bag((((0, len(before), len(before + leaked), 40, 4),),), (((1, 1, 21, 20, 0),),))
+    found = find_overlaps(
+        documents(spark, [f"{before}{leaked}. End", f"x{ideographs}"]), benchmark(spark, " ".join(item), ideographs)
+    )
+    assert rows_of(found, "overlaps") == bag(
+        (((0, len(before), len(before + leaked), 40, 4),),), (((1, 1, 21, 20, 0),),)
+    )
 
 
 def test_odd_rows_and_items(spark):

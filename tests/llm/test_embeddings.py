@@ -7,7 +7,7 @@ import pytest
 
 from tests.building import bag, frame, rows_of
 from tests.llm.texts import lowest_reachable, with_clashes
-from wardlight.llm.embeddings import group_similar_vectors
+from wardlight.llm.embeddings import Subspaces, group_similar_vectors
 from wardlight.llm.queries import embedding_groups, load
 
 VECTORS = "vec_id bigint, embedding array<double>"
@@ -28,7 +28,8 @@ def test_links_around_the_threshold_and_in_a_hot_group_across_many_tiles(spark,
     borderline = centres.repeat(5, axis=0) + random.standard_normal((600, size)) / 3
     hot = centres[0] + random.standard_normal((200, size)) / 1000
     vectors = random.permutation(np.concatenate([borderline, hot, centres[[1] * 100], 3 * centres[:9]]))
-    found = group_similar_vectors(frame(spark, list(enumerate(vectors.tolist())), VECTORS), tile_rows=64, sample_rows=400)
+    rows = frame(spark, list(enumerate(vectors.tolist())), VECTORS)
+    found = group_similar_vectors(rows, layout=Subspaces(tile_rows=64, sample_rows=400))
     assert rows_of(found) == brute_force(vectors)
 
 

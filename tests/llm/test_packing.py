@@ -107,7 +107,9 @@ def test_pieces_that_cannot_share_and_no_pieces(spark):
 
 
 def test_the_query_on_sample_data(spark, medium_dir, tokenizer_file):
-    wanted = list(plain_pieces(load(spark, medium_dir, "documents").select("doc_id", "text").collect(), tokenizer_file, 1024))
+    wanted = list(
+        plain_pieces(load(spark, medium_dir, "documents").select("doc_id", "text").collect(), tokenizer_file, 1024)
+    )
     result = packed_pieces(spark, medium_dir)
     assert rows_of(result, *result.columns[:5]) == bag(*((*piece, crc32(ids)) for *piece, ids in wanted))
     assert count_sequences(result.collect(), 1024) <= best_fit_decreasing([piece[3] for piece in wanted], 1024)

@@ -65,7 +65,8 @@ def test_checksums_confirm_and_context_decides(spark):
 
 
 def test_masking_joins_overlaps_and_leaves_odd_rows_alone(spark):
-    endless = ["a" * 500_000 + "@", "1" * 500_000, "1 " * 200_000, "+1" + " " * 500_000, "@a.b " * 50_000, "9" * 9000 + ".1.1.1"]
+    endless = ["a" * 500_000 + "@", "@a.b " * 50_000, "+1" + " " * 500_000]
+    endless += ["1" * 500_000, "1 " * 200_000, "9" * 9000 + ".1.1.1"]
     rows = [*odd_rows(), *enumerate(endless)]
     docs = with_clashes(documents(spark, [*rows, (7, "é x@10.0.0.1, +1 555 010 0199.")]))
     masked = mask_personal_data(docs).collect()

@@ -29,7 +29,9 @@ def test_each_stage_removes_or_changes_only_what_it_should(spark, tmp_path):
     ]
     rows = [(*row, "south", "web", len(row[1])) for row in planted]
     rows += [(doc_id, text, "north" if doc_id == 903 else None, None, None) for doc_id, text in odd_rows()]
-    docs = with_clashes(frame(spark, rows, DOCUMENTS)).withColumns(dict.fromkeys(["score", "spans", "length"], F.lit(7)))
+    docs = with_clashes(frame(spark, rows, DOCUMENTS)).withColumns(
+        dict.fromkeys(["score", "spans", "length"], F.lit(7))
+    )
     write_folder(spark, tmp_path, docs, item)
 
     others = [903, 904, 904, None, -(2**63)]
@@ -40,7 +42,9 @@ def test_each_stage_removes_or_changes_only_what_it_should(spark, tmp_path):
         assert docs.dtypes == before.dtypes and keeps_clashes(docs.collect())
         assert rows_of(docs, "doc_id", "score", "spans") == bag(*((doc_id, 7, 7) for doc_id in kept + others))
     masked = f"{private} [EMAIL]"
-    assert rows_of(docs.where("doc_id IN (1, 5)"), "text", "n_chars") == bag((original, len(original)), (masked, len(masked)))
+    assert rows_of(docs.where("doc_id IN (1, 5)"), "text", "n_chars") == bag(
+        (original, len(original)), (masked, len(masked))
+    )
 
     pieces = ["doc_id", "piece", "length", "ids_crc32"]
     packed = rows_of(corpus_pipeline.run(spark, str(tmp_path)), *pieces)

@@ -62,7 +62,9 @@ def test_the_exact_threshold_periodic_texts_and_odd_rows(spark):
     random = Random(0)
     long, short, split, inner = (random.randbytes(size).hex() for size in (200, 200, 300, 210))
     texts = [f"<{long}>", f"({long})", f"<{short[1:]}>", f"({short[1:]})", split, split[:300], split[300:]]
-    texts += [f"{inner}-{inner}", "x" * 400, "y" * 401, "pq" * 201, "rs" * 200 + "r", "z" * 30_000, prose(random, 30) * 9]
+    texts += [
+        f"{inner}-{inner}", "x" * 400, "y" * 401, "pq" * 201, "rs" * 200 + "r", "z" * 30_000, prose(random, 30) * 9
+    ]
     assert_exact(spark, [*enumerate(texts), *odd_rows()], 400)
 
 
@@ -71,7 +73,9 @@ def test_a_passage_in_every_text_is_searched_in_small_blocks(spark, monkeypatch,
     covered, depths, random = repeats._covered, [], Random(0)
     monkeypatch.setattr(repeats, "_covered", lambda *arguments: depths.append(arguments[2]) or covered(*arguments))
     passage = prose(random, 25)
-    assert_exact(spark, [(n, prose(random, 20) + passage + prose(random, 20)) for n in range(300)], 60, block_bytes=1000)
+    assert_exact(
+        spark, [(n, prose(random, 20) + passage + prose(random, 20)) for n in range(300)], 60, block_bytes=1000
+    )
     assert depths == [50, 2, 1]
 
 

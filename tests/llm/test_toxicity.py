@@ -44,7 +44,8 @@ def test_a_phrase_is_tagged_though_its_words_are_harmless_alone(spark):
     marked += [(None, []), ("unmarked", None), ("", [{"start": 5, "end": None}, {"start": 3, "end": 99}, None])]
     model = fit_span_tagger(frame(spark, marked, "text string, spans array<struct<start: int, end: int>>"))
 
-    unseen = [example(middle)[0] for middle in (insult, "blorp", "snarf")] + [f"{prose(random, 90_000)} \U0001f600{insult}"]
+    unseen = [example(middle)[0] for middle in (insult, "blorp", "snarf")]
+    unseen.append(f"{prose(random, 90_000)} \U0001f600{insult}")
     scored = score_toxicity(with_clashes(documents(spark, [*enumerate(unseen), *odd_rows()])), model).collect()
     flagged = {row.doc_id: [row.text[a:b] for a, b in row.spans] for row in scored if row.score >= 0.5 or row.spans}
     assert flagged == {0: [insult], 3: [insult]}

@@ -3,11 +3,10 @@
 import re
 from random import Random
 
-import duckdb
 import pytest
 
 from tests.building import bag, frame, rows_of
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_same_rows, run_sql
 from tests.llm.texts import keeps_clashes, with_clashes
 from wardlight.llm.queries import url_verdicts
 from wardlight.llm.urls import judge_urls
@@ -42,7 +41,8 @@ def test_the_longest_rule_wins_even_where_hash_prefixes_collide(spark, configure
 
 
 def test_odd_urls_and_rules(spark):
-    rules = [("Test", "/a", "allow"), ("test", "/a", "block"), ("open", None, "block"), (None, "/", "block"), ("test", "/", None)]
+    rules = [("Test", "/a", "allow"), ("test", "/a", "block"), ("open", None, "block")]
+    rules += [(None, "/", "block"), ("test", "/", None)]
     long_path = "/a" * 200_000
     expected = [
         (1, None, "", "", None, "allow"),
@@ -66,10 +66,7 @@ def test_no_pages_or_no_rules(spark):
 
 
 def test_the_query_agrees_with_its_statement_and_runs_no_python(spark, medium_dir, capsys):
-    with duckdb.connect() as database:
-        database.execute(f"CREATE VIEW pages AS SELECT * FROM '{medium_dir}/pages.parquet'")
-        expected = database.sql(statement("url_verdicts")).to_arrow_table()
     result = url_verdicts(spark, medium_dir)
-    assert_same_rows(result, expected)
+    assert_same_rows(result, run_sql(medium_dir, statement("url_verdicts")))
     result.explain()
     assert not re.search("Python|Arrow|ExistingRDD|NestedLoop|html", capsys.readouterr().out)

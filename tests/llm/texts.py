@@ -14,7 +14,9 @@ SYLLABLES = {
 }
 
 # Names that the operators use for columns of their own.
-CLASHING = ("key", "own_key", "other_key", "found", "node", "place", "row", "draw", "bucket", "prediction", "tagging", "a.b")
+CLASHING = (
+    "key", "own_key", "other_key", "found", "node", "place", "row", "draw", "bucket", "prediction", "tagging", "a.b"
+)
 
 
 def words(random: Random, count: int, language: str = "north") -> list[str]:

@@ -12,6 +12,7 @@ from itertools import combinations
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -40,7 +41,8 @@ class OverlapRule:
     masks: tuple[str, ...] = ("1101111", "110010111")
 
     def __post_init__(self):
-        fits = [{at + shift for at in _ones(mask)} for mask in self.masks for shift in range(self.window - len(mask) + 1)]
+        placements = [(mask, shift) for mask in self.masks for shift in range(self.window - len(mask) + 1)]
+        fits = [{at + shift for at in _ones(mask)} for mask, shift in placements]
         for changed in combinations(range(self.window), self.substitutions):
             if not any(fit.isdisjoint(changed) for fit in fits):
                 raise ValueError(f"the masks miss an overlap with substitutions at {changed}")
@@ -174,10 +176,10 @@ def find_overlaps(
     items = settle(benchmark.select(F.col("item_id").cast("bigint"), readable().alias("text")).distinct(), "items")
     *earlier_blocks, last_block = _blocks(items, block_bytes)
 
-    def broadcast(block: DataFrame):
+    def broadcast(block: DataFrame) -> Broadcast:
         return docs.sparkSession.sparkContext.broadcast(_SeedIndex(block.toArrow(), rule))
 
-    def overlaps_with(index) -> Column:
+    def overlaps_with(index: Broadcast) -> Column:
         return over_texts(lambda texts: _overlaps(index.value, split_words(texts)), _OVERLAPS, readable())
 
     def scanned(block: DataFrame) -> DataFrame:
@@ -189,7 +191,8 @@ def find_overlaps(
     latest = overlaps_with(broadcast(last_block))
     if not earlier_blocks:
         return docs.withColumn(name, F.sort_array(latest))
-    earlier = reduce(DataFrame.union, map(scanned, earlier_blocks)).groupBy("key").agg(F.collect_set("one").alias("all"))
+    scans = reduce(DataFrame.union, map(scanned, earlier_blocks))
+    earlier = scans.groupBy("key").agg(F.collect_set("one").alias("all"))
     combined = {name: lambda found: F.sort_array(F.concat(latest, F.coalesce(found["all"], F.array())))}
     return with_found(docs, row_key(), earlier, **combined)
 

@@ -28,6 +28,20 @@ _PAIRS_AT_ONCE = 1 << 19
 _SAMPLES_PER_LEAF = 16
 
 
+@dataclass(frozen=True)
+class Subspaces:
+    """How the join is laid out, which shapes its work but never its result.
+
+    Blocks have about `block_size` coordinates. The trees are fitted on at most `sample_rows` vectors, and no task
+    compares more than about `tile_rows` vectors with twice as many at a time.
+    """
+
+    block_size: int = 8
+    tile_rows: int = 8192
+    sample_rows: int = 16_384
+    seed: int = 0
+
+
 @dataclass(frozen=True)
 class _Block:
     """Some rotated axes, their share of the squared distance, and the boxes of the leaves that divide their space."""
@@ -61,13 +75,16 @@ def _leaves(points: np.ndarray, low: np.ndarray, high: np.ndarray, depth: int) -
     return lower + _leaves(points[~below], np.where(axis, middle, low), high, depth - 1)
 
 
-def _fit_blocks(sample: np.ndarray, min_cosine: float, block_size: int, depth: int, seed: int) -> list[_Block]:
-    size = sample.shape[1]
-    rotation = np.linalg.qr(np.random.default_rng(seed).standard_normal((size, size)))[0]
-    blocks = []
-    for axes in np.array_split(rotation, math.ceil(size / block_size), axis=1):
+def _fit_blocks(alike: DataFrame, size: int, count: int, min_cosine: float, layout: Subspaces) -> list[_Block]:
+    """Blocks for `count` distinct vectors of one `size`, with leaves that hold about half a tile each."""
+    drawn = alike.where(F.pmod("digest.one", F.lit(count)) < layout.sample_rows).limit(layout.sample_rows)
+    sample = drawn.select("vector").toArrow()["vector"]
+    units = _units(sample) if len(sample) else np.empty((0, size))
+    rotation = np.linalg.qr(np.random.default_rng(layout.seed).standard_normal((size, size)))[0]
+    blocks, depth = [], math.ceil(math.log2(2 * count / layout.tile_rows))
+    for axes in np.array_split(rotation, math.ceil(size / layout.block_size), axis=1):
         everything = np.full(axes.shape[1], np.inf)
-        lows, highs = map(np.array, zip(*_leaves(sample @ axes, -everything, everything, depth)))
+        lows, highs = map(np.array, zip(*_leaves(units @ axes, -everything, everything, depth)))
         blocks.append(_Block(axes.copy(), (2 - 2 * min_cosine) * axes.shape[1] / size + _ROUNDING, lows, highs))
     return blocks
 
@@ -81,7 +98,8 @@ def _route(batches: Iterator[pa.RecordBatch], blocks: list[_Block]) -> Iterator[
             points = (units @ block.axes)[:, None, :]
             distances = np.square(points - points.clip(block.lows, block.highs)).sum(axis=2)
             home = distances.argmin(axis=1)
-            row, leaf = np.nonzero((distances <= block.budget + _ROUNDING) & (np.arange(len(block.lows)) >= home[:, None]))
+            from_home_on = np.arange(len(block.lows)) >= home[:, None]
+            row, leaf = np.nonzero(from_home_on & (distances <= block.budget + _ROUNDING))
             stops.append(np.column_stack([row, np.full(len(row), number), leaf, leaf == home[row]]))
         stops = np.concatenate(stops).astype(np.int32)
         row, number, leaf, home = stops[np.argsort(stops[:, 0], kind="stable")].T
@@ -149,28 +167,34 @@ def _join_tile(tile: pa.Table, blocks: list[_Block], min_cosine: float) -> pa.Ta
     return pa.table({"node": nodes, "root": nodes[roots], "links": links}).filter(links > 0)
 
 
+def _join_alike(nodes: DataFrame, size: int, count: int, min_cosine: float, layout: Subspaces) -> DataFrame:
+    """Join the `count` distinct vectors of one `size`, tile by tile."""
+    alike, width = nodes.where(F.size("vector") == size), shuffle_width(nodes)
+    blocks = nodes.sparkSession.sparkContext.broadcast(_fit_blocks(alike, size, count, min_cosine, layout))
+    spread = alike.select("node", "copies", "vector").repartition(width, "node")
+    schema = f"{spread.schema.toDDL()}, stops array<struct<block: int, leaf: int, home: boolean>>"
+    routed = settle(map_batches(spread, lambda batches: _route(batches, blocks.value), schema), "routes")
+    return map_groups(
+        _tiles(routed, layout.tile_rows),
+        ["block", "leaf", "row", "column"],
+        max(width, count * len(blocks.value) // layout.tile_rows),
+        lambda tile: _join_tile(tile, blocks.value, min_cosine),
+        "node bigint, root bigint, links bigint",
+    )
+
+
 def _is_comparable(vector: Column) -> Column:
     finite = F.forall(vector, lambda value: value.isNotNull() & (F.abs(value) < math.inf))
     return finite & F.exists(vector, lambda value: value != 0)
 
 
-def group_similar_vectors(
-    vectors: DataFrame,
-    min_cosine: float = 0.9,
-    block_size: int = 8,
-    tile_rows: int = 8192,
-    sample_rows: int = 16_384,
-    seed: int = 0,
-) -> DataFrame:
+def group_similar_vectors(vectors: DataFrame, min_cosine: float = 0.9, layout: Subspaces = Subspaces()) -> DataFrame:
     """For every row (`vec_id`, `embedding`), just its `vec_id`, `n_links`, `component_id` and whether it is `kept`.
 
     Two rows link if their cosine, in double precision, is at least `min_cosine`; no such link is missed. A component
     is all that links can reach, and its lowest id names it and is kept. Vectors that are null or zero, or hold a null
     or non-finite value, link with nothing, and neither do two of different lengths. Repeated rows link with each
-    other. A row with a null id is never kept.
-
-    Equal vectors are joined once. The trees are fitted on at most `sample_rows` vectors, which shapes the work but
-    not the result. No task compares more than about `tile_rows` vectors with twice as many at a time.
+    other. A row with a null id is never kept. Equal vectors are joined once, however many there are.
     """
     vector = F.col("embedding")
     digest = F.struct(F.xxhash64(vector).alias("one"), F.xxhash64(F.size(vector), vector).alias("two"))
@@ -179,27 +203,10 @@ def group_similar_vectors(
     numbered = distinct.select("*", digest, F.monotonically_increasing_id())
     nodes = settle(numbered.toDF("vector", "copies", "first", "digest", "node"), "distinct_vectors")
 
-    def join_alike(size: int, count: int) -> DataFrame:
-        alike = nodes.where(F.size("vector") == size)
-        drawn = alike.where(F.pmod("digest.one", F.lit(count)) < sample_rows).select("vector").limit(sample_rows)
-        sample = drawn.toArrow()["vector"]
-        depth = math.ceil(math.log2(2 * count / tile_rows))
-        fitted = _fit_blocks(_units(sample) if len(sample) else np.empty((0, size)), min_cosine, block_size, depth, seed)
-        blocks, travellers = vectors.sparkSession.sparkContext.broadcast(fitted), alike.select("node", "copies", "vector")
-        schema = f"{travellers.schema.toDDL()}, stops array<struct<block: int, leaf: int, home: boolean>>"
-        spread = travellers.repartition(shuffle_width(vectors), "node")
-        routed = settle(map_batches(spread, lambda batches: _route(batches, blocks.value), schema), "routes")
-        return map_groups(
-            _tiles(routed, tile_rows),
-            ["block", "leaf", "row", "column"],
-            max(shuffle_width(vectors), count * len(fitted) // tile_rows),
-            lambda tile: _join_tile(tile, blocks.value, min_cosine),
-            "node bigint, root bigint, links bigint",
-        )
-
     sizes = nodes.groupBy(F.size("vector")).count().where(F.col("count") > 1).collect()
     among_copies = nodes.select("node", F.col("node").alias("root"), (F.col("copies") - 1).alias("links"))
-    found = settle(reduce(DataFrame.union, (join_alike(*size) for size in sizes), among_copies), "vector_links")
+    joins = (_join_alike(nodes, size, count, min_cosine, layout) for size, count in sizes)
+    found = settle(reduce(DataFrame.union, joins, among_copies), "vector_links")
     groups = with_leaders(nodes.select("node", "first", "digest"), found.select("node", "root"))
     counted = groups.join(found.groupBy("node").agg(F.sum("links").alias("links")), "node")
 

@@ -162,7 +162,8 @@ def _predict(model: LanguageModel, texts: pa.Array) -> pa.Array:
     names, scores = np.full(len(texts), UNDETERMINED, object), np.zeros(len(texts))
     if model.languages:
         (examples, numbers), text = _distinct_words(words), words.texts()
-        sums = np.array([np.bincount(text, gains[numbers], len(texts)) for gains in _word_gains(model, words, examples)])
+        gains = _word_gains(model, words, examples)
+        sums = np.array([np.bincount(text, of_language[numbers], len(texts)) for of_language in gains])
         odds = np.exp(sums / np.maximum(words.counts, 1))
         lettered = np.logical_or.reduceat(folding(LETTERS).take(words.symbols) != GAP, words.text_starts)
         names[lettered] = np.array(model.languages, object)[odds.argmax(axis=0)[lettered]]
@@ -188,9 +189,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.5) -> DataFrame:
-    """The unchanged rows whose score is above `min_score`. A model that has learned nothing rejects only `und`
-    in its proper sense: texts without a letter.
-    """
+    """The unchanged rows that score above `min_score`. If nothing was learned, only texts without a letter go."""
     if not model.languages:
         return docs.where(F.col("text").rlike(LETTERS))
     return docs.where(_prediction(docs, model)["score"] > min_score)

@@ -107,7 +107,7 @@ def pack_pieces(pieces: DataFrame, capacity: int, breeding: Breeding = Breeding(
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """One row per `sequence_id` of packed pieces: its `ids` end to end, and the `doc_ids` and `lengths` of its pieces."""
+    """One row per `sequence_id`: its `ids` end to end, and the `doc_ids` and `lengths` of its packed pieces."""
     pieces = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "length", "ids")))
     return packed.groupBy("sequence_id").agg(
         F.aggregate(pieces["ids"], F.lit(b""), lambda joined, ids: F.concat(joined, ids)).alias("ids"),

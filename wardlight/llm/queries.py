@@ -42,6 +42,10 @@ def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return load(spark, data_dir, "documents").select("doc_id", "text")
+
+
 def _in_fold(fold: int, folds: int) -> Column:
     """Whether the CRC-32 of `doc_id`, as text, puts a row in this fold. A null id is in none."""
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
@@ -66,7 +70,7 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document repeats elsewhere, and a digest of what remains without it."""
-    trimmed = remove_repeats(load(spark, data_dir, "documents").select("doc_id", "text"), REPEAT_BYTES)
+    trimmed = remove_repeats(_texts(spark, data_dir), REPEAT_BYTES)
     return trimmed.select(
         "doc_id",
         F.length(text_bytes()).cast("bigint").alias("n_bytes"),
@@ -85,7 +89,7 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def benchmark_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document holds benchmark text, how many words of it, and where, as `item:start:end`."""
-    found = find_overlaps(load(spark, data_dir, "documents").select("doc_id", "text"), load(spark, data_dir, "benchmark"))
+    found = find_overlaps(_texts(spark, data_dir), load(spark, data_dir, "benchmark"))
     return found.select(
         "doc_id",
         (F.size("overlaps") > 0).alias("contaminated"),
@@ -111,7 +115,7 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's personal data as `kind:start:end`, with counts and a digest of the four base kinds."""
-    found = find_personal_data(load(spark, data_dir, "documents").select("doc_id", "text"))
+    found = find_personal_data(_texts(spark, data_dir))
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("spans", lambda span: span["kind"].isin(*kinds))
@@ -151,7 +155,7 @@ def shuffled_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's toxicity. A fifth of the labels are held out of learning, to measure it on."""
-    docs, held_out = load(spark, data_dir, "documents").select("doc_id", "text"), _in_fold(0, 5)
+    docs, held_out = _texts(spark, data_dir), _in_fold(0, 5)
     model = fit_toxicity(docs, load(spark, data_dir, "labels").where(~held_out))
-    predicted = (F.col("score") >= 0.5).cast("int")
-    return score_toxicity(docs, model).select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+    predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
+    return score_toxicity(docs, model).select("doc_id", held_out.alias("held_out"), "score", predicted)

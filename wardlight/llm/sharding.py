@@ -4,6 +4,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from wardlight.llm.arrays import offsets
 from wardlight.llm.corpus import map_groups, settle
@@ -66,10 +67,10 @@ def shuffle_into_shards(docs: DataFrame, shards: int, seed: int = 0, bucket_byte
         # NumPy's in-place shuffle is Fisher-Yates.
         np.random.default_rng([seed % (1 << 64), number]).shuffle(order)
         places = bucket_starts.value[number] + np.arange(len(rows))
-        shard = np.searchsorted(shard_starts, places, "right") - 1
-        return pa.table({"row": rows["row"].take(order), "shard": shard.astype(np.int32), "slot": places - shard_starts[shard]})
+        shard = np.searchsorted(shard_starts, places, "right").astype(np.int32) - 1
+        return pa.table({"row": rows["row"].take(order), "shard": shard, "slot": places - shard_starts[shard]})
 
-    schema = drawn.select("row", F.lit(None).cast("int").alias("shard"), F.lit(None).cast("bigint").alias("slot")).schema
+    schema = StructType([drawn.schema["row"]]).add("shard", "integer").add("slot", "long")
     shuffled = map_groups(drawn.select("*", bucket), ["bucket"], shuffle_width(docs), shuffle, schema)
     return shuffled.select("row.*", "shard", "slot")
 

@@ -84,11 +84,12 @@ def _cells(nodes: DataFrame, fixed: int, needed: int) -> DataFrame:
 
     def cell(positions: tuple[int, ...]) -> Column:
         mask = int.from_bytes(bytes(0xFF * (at in positions) for at in range(_BYTES)), "little", signed=True)
-        return F.struct(F.lit(mask).cast("bigint").alias("mask"), F.lit(max(positions, default=-1) + 1).alias("first_open"))
+        first_open = max(positions, default=-1) + 1
+        return F.struct(F.lit(mask).cast("bigint").alias("mask"), F.lit(first_open).alias("first_open"))
 
     choices = F.array(*map(cell, combinations(range(_BYTES - needed), fixed)))
-    chosen = nodes.select("node", F.inline(choices))
-    return chosen.select("node", "first_open", F.xxhash64("mask", F.col("node").bitwiseAND(F.col("mask"))).alias("cell"))
+    name = F.xxhash64("mask", F.col("node").bitwiseAND(F.col("mask")))
+    return nodes.select("node", F.inline(choices)).select("node", "first_open", name.alias("cell"))
 
 
 def _tiles(cells: DataFrame, slice_rows: int) -> DataFrame:

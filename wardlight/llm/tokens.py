@@ -46,7 +46,7 @@ def _splits_at_words(definition: dict) -> bool:
     """Whether a tokenizer treats a text as it would treat the fragments between `_word_cuts`."""
     splitter = definition.get("pre_tokenizer") or {}
     return (
-        (splitter.get("type"), splitter.get("use_regex"), splitter.get("add_prefix_space")) == ("ByteLevel", True, False)
+        splitter.items() >= {"type": "ByteLevel", "use_regex": True, "add_prefix_space": False}.items()
         and not definition.get("normalizer")
         and all(byte in definition["model"]["vocab"] for byte in ByteLevel.alphabet())
         and not any(
@@ -78,7 +78,8 @@ class Encoder:
 
         # A byte-level token is spelled with one character per byte, and an added token as itself.
         sizes = {number: len(token) for token, number in self._tokenizer.get_vocab().items()}
-        sizes |= {number: len(token.content.encode()) for number, token in self._tokenizer.get_added_tokens_decoder().items()}
+        for number, token in self._tokenizer.get_added_tokens_decoder().items():
+            sizes[number] = len(token.content.encode())
         self._token_bytes = np.bincount(list(sizes), list(sizes.values())).astype(np.int64)
 
     def _encode_each(self, texts: pa.Array) -> pa.Array:

@@ -23,6 +23,7 @@ _FEATURE_BITS = 18
 _BIAS, _COUPLING, _WEIGHTS = (1 << _FEATURE_BITS) + np.arange(3)
 _STEM_LENGTHS = (4, 5, 7)
 _MOST_TRAINING_TASKS = 32
+_TERMS = "loss double, sums binary"
 _SPANS = "array<struct<start: bigint, end: bigint>>"
 
 
@@ -172,7 +173,7 @@ def _fit_weights(encoded: DataFrame, penalty: float, passes: int) -> np.ndarray:
 
     def objective(weights: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
         model = encoded.sparkSession.sparkContext.broadcast(ToxicityModel(weights))
-        terms = map_batches(encoded, lambda batches: _likelihood_terms(batches, model.value), "loss double, sums binary")
+        terms = map_batches(encoded, lambda batches: _likelihood_terms(batches, model.value), _TERMS)
         away = weights - prior
         loss, sums = penalty / 2 * (away @ away), penalty * np.array([away, np.ones(_WEIGHTS)])
         for part in terms.collect():

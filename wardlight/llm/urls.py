@@ -1,4 +1,4 @@
-"""Allow and block lists for URLs, matched by hashed host-suffix and path-prefix expressions. No Python runs in tasks."""
+"""Allow and block lists for URLs, matched by hashed host-suffix and path-prefix expressions, all in the JVM."""
 
 from string import ascii_lowercase, ascii_uppercase
 
