@@ -114,8 +114,18 @@ def _fetch_distinct(texts: DataFrame, excerpts: DataFrame) -> DataFrame:
     return texts.join(wanted.hint("merge"), "key").select(F.inline(fetched)).drop("start", "length")
 
 
+def _merged(stretches: DataFrame) -> DataFrame:
+    """Join each key's overlapping or touching stretches into `spans`. A text's length bounds its stretches."""
+    distinct = F.collect_set(F.struct("from", "to"))
+    edges = stretches.groupBy("key").agg(*(F.sort_array(distinct[edge]).alias(edge) for edge in ("from", "to")))
+    starts = F.filter("from", lambda start, n: (n == 0) | (start > F.get("to", n - 1)))
+    ends = F.filter("to", lambda end, n: F.coalesce(end < F.get("from", n + 1), F.lit(True)))
+    spans = F.zip_with(starts, ends, lambda start, end: F.struct(start.alias("start"), end.alias("end")))
+    return edges.select("key", spans.alias("spans"))
+
+
 def _covered(texts: DataFrame, min_length: int, choices: int, block_bytes: int) -> DataFrame:
-    """For texts (`key`, `data`, `copies`), the stretches (`key`, `from`, `to`) that repeated windows cover.
+    """For texts (`key`, `data`, `copies`), the `spans` that repeated windows cover, for each `key` that has any.
 
     An anchor with more excerpts than fit a block is crowded. Its excerpts are searched as texts of their own,
     under longer anchors. That ends when the anchor is the whole window, and so has one distinct excerpt.
@@ -135,19 +145,11 @@ def _covered(texts: DataFrame, min_length: int, choices: int, block_bytes: int)
     found = map_batches(blocks, search, "digest binary, from int, to int")
     crowded = distinct.where("crowded").select(F.col("digest").alias("key"), "data", "copies")
     if not crowded.isEmpty():
-        found = found.union(_covered(crowded, min_length, max(1, choices // _NARROWING), block_bytes))
+        deeper = _covered(crowded, min_length, max(1, choices // _NARROWING), block_bytes)
+        found = found.union(deeper.select("key", F.inline("spans")))
 
     placed = salted_lookup(shared, settle(found, "repeats"), ["digest"], spread_by=["key", "start"])
-    return placed.select("key", *((F.col("start") + F.col(edge)).alias(edge) for edge in ("from", "to")))
-
-
-def _merged(stretches: DataFrame) -> DataFrame:
-    """Join each key's overlapping or touching stretches into `spans`. A text's length bounds its stretches."""
-    edges = stretches.groupBy("key").agg(*(F.sort_array(F.collect_list(edge)).alias(edge) for edge in ("from", "to")))
-    starts = F.filter("from", lambda start, n: (n == 0) | (start > F.get("to", n - 1)))
-    ends = F.filter("to", lambda end, n: F.coalesce(end < F.get("from", n + 1), F.lit(True)))
-    spans = F.zip_with(starts, ends, lambda start, end: F.struct(start.alias("start"), end.alias("end")))
-    return edges.select("key", spans.alias("spans"))
+    return _merged(placed.select("key", *((F.col("start") + F.col(edge)).alias(edge) for edge in ("from", "to"))))
 
 
 def _without(data: Column, spans: Column) -> Column:
@@ -175,7 +177,6 @@ def remove_repeats(docs: DataFrame, min_length: int = 400, block_bytes: int = 1
         raise ValueError(f"a block must hold two windows of two bytes or more, and at most {MAX_BLOCK_BYTES} bytes")
     long_enough = docs.where(F.octet_length("text") >= min_length)
     texts = long_enough.select(row_key().alias("key"), text_bytes().alias("data"), F.lit(1).cast("bigint").alias("copies"))
-    stretches = _covered(texts, min_length, min_length - min_length // _ANCHOR_SHARE, block_bytes)
-    spans = settle(_merged(stretches.distinct()), "repeated_spans")
+    spans = settle(_covered(texts, min_length, min_length - min_length // _ANCHOR_SHARE, block_bytes), "repeated_spans")
     marked = with_found(docs, row_key(), spans, spans=lambda found: F.coalesce(found["spans"], F.array()))
     return marked.withColumn("kept", _without(text_bytes(), F.col("spans")))
