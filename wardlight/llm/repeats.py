@@ -16,7 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from wardlight.llm.arrays import SubstringHashes, offsets, owners, portions, ranges, run_bounds, whole_groups
+from wardlight.functions.arrays import evaluated_once
+from wardlight.llm.arrays import SubstringHashes, offsets, portions, ranges, run_bounds, whole_groups
 from wardlight.llm.burrows_wheeler import MAX_BLOCK_BYTES, repeated_starts
 from wardlight.llm.corpus import map_batches, row_key, settle, text_bytes, text_portions, with_found
 from wardlight.plans.joins import lookup, salted_lookup, shuffle_width
@@ -102,6 +103,16 @@ def _search_all(batches: Iterator[pa.RecordBatch], min_length: int, block_bytes:
             yield _search_block(batch[groups[block.start] : groups[block.stop]], min_length)
 
 
+def _shared(excerpts: DataFrame, is_crowded: Column) -> DataFrame:
+    """The excerpts whose anchor occurs twice, marked if it is `crowded`. Only those anchors are hot, and salted."""
+    uses = F.sum(F.col("copies") + F.col("twice").cast("int"))
+    anchors = excerpts.groupBy("anchor").agg(uses.alias("uses"), is_crowded.alias("crowded"))
+    anchors = settle(anchors.where(F.col("uses") > 1).drop("uses"), "anchors")
+    crowded = settle(anchors.where("crowded"), "crowded_anchors")
+    hot, rest = (salted_lookup(excerpts, crowded, ["anchor"], ["key", "start"], how) for how in ("inner", "left_anti"))
+    return hot.union(lookup(rest, anchors, ["anchor"]))
+
+
 def _fetch_distinct(texts: DataFrame, excerpts: DataFrame) -> DataFrame:
     """The bytes of each distinct excerpt, taken from its first place, with the number of its copies."""
     distinct = excerpts.groupBy("digest", "anchor", "crowded").agg(
@@ -110,8 +121,12 @@ def _fetch_distinct(texts: DataFrame, excerpts: DataFrame) -> DataFrame:
     wanted = distinct.groupBy("place.key").agg(
         F.collect_list(F.struct("digest", "anchor", "crowded", "copies", "place.start", "place.length")).alias("wanted")
     )
-    fetched = F.transform("wanted", lambda one: one.withField("data", F.substring("data", one.start + 1, one.length)))
-    return texts.join(wanted.hint("merge"), "key").select(F.inline(fetched)).drop("start", "length")
+
+    def fetch(data: Column) -> Column:
+        return F.transform("wanted", lambda one: one.withField("data", F.substring(data, one.start + 1, one.length)))
+
+    joined = texts.join(wanted.hint("merge"), "key")
+    return joined.select(F.inline(evaluated_once(F.col("data"), fetch))).drop("start", "length")
 
 
 def _merged(stretches: DataFrame) -> DataFrame:
@@ -133,16 +148,12 @@ def _covered(texts: DataFrame, min_length: int, choices: int, block_bytes: int)
     key_type = texts.schema["key"].dataType.simpleString()
     schema = f"key {key_type}, copies bigint, start int, length int, anchor bigint, twice boolean, digest binary"
     excerpts = settle(map_batches(texts, partial(_cut_all, min_length=min_length, choices=choices), schema), "excerpts")
-    anchors = excerpts.groupBy("anchor").agg(
-        F.sum(F.col("copies") + F.col("twice").cast("int")).alias("uses"),
-        ((F.sum("length") > block_bytes) & F.lit(choices > 1)).alias("crowded"),
-    )
-    shared = settle(lookup(excerpts, anchors.where(F.col("uses") > 1).drop("uses"), ["anchor"]), "shared_excerpts")
+    shared = settle(_shared(excerpts, (F.sum("length") > block_bytes) & F.lit(choices > 1)), "shared_excerpts")
     distinct = settle(_fetch_distinct(texts, shared), "distinct_excerpts")
 
-    blocks = distinct.where(~F.col("crowded")).repartition(shuffle_width(texts), "anchor").sortWithinPartitions("anchor")
+    dealt = distinct.where(~F.col("crowded")).repartition(shuffle_width(texts), "anchor")
     search = partial(_search_all, min_length=min_length, block_bytes=block_bytes)
-    found = map_batches(blocks, search, "digest binary, from int, to int")
+    found = map_batches(dealt.sortWithinPartitions("anchor"), search, "digest binary, from int, to int")
     crowded = distinct.where("crowded").select(F.col("digest").alias("key"), "data", "copies")
     if not crowded.isEmpty():
         deeper = _covered(crowded, min_length, max(1, choices // _NARROWING), block_bytes)
@@ -152,15 +163,12 @@ def _covered(texts: DataFrame, min_length: int, choices: int, block_bytes: int)
     return _merged(placed.select("key", *((F.col("start") + F.col(edge)).alias(edge) for edge in ("from", "to"))))
 
 
-def _without(data: Column, spans: Column) -> Column:
-    """The bytes outside `spans`. The outer lambda binds `data`, which would otherwise be computed per span."""
-
-    def outside(whole: Column) -> Column:
-        starts, ends = F.array_prepend(spans["end"], 0), F.array_append(spans["start"], F.length(whole))
-        parts = F.zip_with(starts, ends, lambda start, end: F.substring(whole, start + 1, end - start))
-        return F.aggregate(parts, F.lit(b""), lambda kept, part: F.concat(kept, part))
-
-    return F.transform(F.array(data), outside)[0]
+def _outside_spans(data: Column) -> Column:
+    starts = F.array_prepend(F.col("spans.end"), 0)
+    ends = F.array_append(F.col("spans.start"), F.length(data))
+    parts = F.zip_with(starts, ends, lambda start, end: F.substring(data, start + 1, end - start))
+    # These casts only relabel the bytes, and let them be joined in one pass.
+    return F.array_join(parts.cast("array<string>"), "").cast("binary")
 
 
 def remove_repeats(docs: DataFrame, min_length: int = 400, block_bytes: int = 1 << 19) -> DataFrame:
@@ -176,7 +184,7 @@ def remove_repeats(docs: DataFrame, min_length: int = 400, block_bytes: int = 1
     if not 2 <= min_length <= block_bytes // 2 <= MAX_BLOCK_BYTES // 2:
         raise ValueError(f"a block must hold two windows of two bytes or more, and at most {MAX_BLOCK_BYTES} bytes")
     long_enough = docs.where(F.octet_length("text") >= min_length)
-    texts = long_enough.select(row_key().alias("key"), text_bytes().alias("data"), F.lit(1).cast("bigint").alias("copies"))
+    texts = long_enough.select(row_key(), text_bytes(), F.lit(1).cast("bigint")).toDF("key", "data", "copies")
     spans = settle(_covered(texts, min_length, min_length - min_length // _ANCHOR_SHARE, block_bytes), "repeated_spans")
     marked = with_found(docs, row_key(), spans, spans=lambda found: F.coalesce(found["spans"], F.array()))
-    return marked.withColumn("kept", _without(text_bytes(), F.col("spans")))
+    return marked.withColumn("kept", evaluated_once(text_bytes(), _outside_spans))
