@@ -18,8 +18,8 @@ from wardlight.plans.ordering import top_per_group
 from wardlight.plans.scratch import materialize, materialize_measured
 from wardlight.schema import WALK_IN_PATIENT
 
-# Some doctors sit out each sweep, or two who join each other would swap teams for ever.
-_MOVING_SHARE = 0.8
+# Only this share of the moves to a smaller team is made in a sweep, or two who join each other would swap for ever.
+_DOWNWARD_SHARE = 0.5
 # While teams are still tiny, a busy patient speaks only for this many of them. The last sweeps hear all.
 _EARLY_OFFERS = 8
 _ROUNDING = 1e-6
@@ -57,8 +57,11 @@ def _appraise(care: DataFrame, members: DataFrame, penalty: float, offers: int |
     volumes = members.groupBy(F.col("team").alias("option")).agg(F.sum("strength").alias("volume"))
     others = F.col("volume") - F.when(is_own, F.col("strength")).otherwise(0)
     gain = F.col("pull") - penalty * F.col("strength") * others
+    sized = F.struct("volume", "option")
+    best = F.max(F.struct(F.round(gain, 9), sized.alias("sized")))["sized"]
     choices = lookup(options, volumes, ["option"]).groupBy("doctor_name", "strength", "team").agg(
-        F.max(F.struct(F.round(gain, 9), "option"))["option"].alias("best"),
+        best["option"].alias("best"),
+        (best > F.max(F.when(is_own, sized))).alias("is_upward"),
         F.round(F.max(gain) - sum_where(gain, is_own), 9).alias("rise"),
         sum_where(gain, is_own).alias("gain"),
         sum_where("pull", is_own).alias("inside"),
@@ -79,14 +82,15 @@ def find_teams(care: DataFrame, resolution: float = 1.0) -> DataFrame:
     penalty, sweeps = resolution / (measured["total"] or 1), count()
     for offers in (_EARLY_OFFERS, None):
         standing = _appraise(care, members.select("doctor_name", "strength", "team"), penalty, offers)
-        moving_share = _MOVING_SHARE
+        moving_share = 1.0
         while standing.keenest is not None:
-            drawn = F.xxhash64("doctor_name", F.lit(next(sweeps))) / 2.0**64 + 0.5 < moving_share
+            chance = moving_share * F.when(F.col("is_upward"), 1).otherwise(_DOWNWARD_SHARE)
+            drawn = F.xxhash64("doctor_name", F.lit(next(sweeps))) / 2.0**64 + 0.5 < chance
             moves = (drawn & (F.col("rise") > _ROUNDING)) | (F.col("doctor_name") == standing.keenest)
             team = F.when(moves, F.col("best")).otherwise(F.col("team")).alias("team")
             trial = _appraise(care, standing.members.select("doctor_name", "strength", team), penalty, offers)
             if trial.quality > standing.quality + _ROUNDING or standing.members.where(moves).count() == 1:
-                standing, moving_share = trial, min(_MOVING_SHARE, 2 * moving_share)
+                standing, moving_share = trial, min(1.0, 2 * moving_share)
             else:
                 moving_share /= 2
         members = standing.members

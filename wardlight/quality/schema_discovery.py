@@ -102,12 +102,12 @@ def infer_bundle_schema(line_log: DataFrame, schema_folder: str | None = None) -
     """Count the values of every `path` and `json_type` in all lines that are whole JSON objects.
 
     A path is `conflicting` if it has two types other than null. With `schema_folder`, the schema that follows from
-    the same pass is saved there, in place of an earlier one. It is a table of fields, so it may be of any size.
+    the same pass is saved in that new folder. It is a table of fields, so it may be of any size.
     """
     counts = _summed(_count_values(line_log), "steps", "kind")
     if schema_folder:
         counts = materialize(counts, "json_paths")
-        _field_types(counts).write.parquet(schema_folder, mode="overwrite")
+        _field_types(counts).write.parquet(schema_folder)
     marks = F.transform("steps", lambda step: F.coalesce(F.concat(F.lit("."), step), F.lit("[]")))
     named = counts.withColumns({"path": F.substr(F.array_join(marks, ""), F.lit(2)), "json_type": F.col("kind")})
     paths = _summed(named.replace(_JSON_TYPES, subset="json_type"), "path", "json_type")

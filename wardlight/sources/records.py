@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from wardlight.files import SUCCESS_MARKER, Files, NewFolder
 from wardlight.plans.joins import lookup
 from wardlight.plans.ordering import ascending, sort_evenly
 from wardlight.plans.projections import with_computed
@@ -20,10 +21,14 @@ def order_report(report: DataFrame, keys: Sequence[str]) -> DataFrame:
 def export_records(report: DataFrame, path: str, keys: Sequence[str] = (), replace: bool = False) -> None:
     """Write one JSON object per row, null fields included. `path` must be new unless `replace` is set.
 
-    Read in name order, the files hold the records in the order of `keys`.
+    Read in name order, the files hold the records in the order of `keys`. Replacing deletes nothing: an earlier
+    export's files move to the hidden folder `_superseded`, so a mistyped path costs no data.
     """
-    mode = "overwrite" if replace else "errorifexists"
-    order_report(report, keys).write.json(path, mode=mode, ignoreNullFields=False)
+    if replace and (earlier := Files(report.sparkSession, path).find(f"{path}/{{{SUCCESS_MARKER},part-*.json*}}")):
+        superseded = NewFolder(report.sparkSession, f"{path}/_superseded", "export")
+        for file in earlier:
+            superseded.move(file, f"{superseded.path}/{file.rpartition('/')[2]}")
+    order_report(report, keys).write.json(path, mode="append" if replace else "errorifexists", ignoreNullFields=False)
 
 
 def read_records(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
