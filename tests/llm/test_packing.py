@@ -79,11 +79,26 @@ def test_breeding_keeps_packings_valid_and_never_loses_to_best_fit_decreasing(le
     assert island.fewest_bins <= population[0].max() + 1 <= best_fit_decreasing(lengths, 50)
 
 
-def test_islands_nearly_recover_perfect_triples_that_best_fit_misses(spark):
+def perfect_triples(count):
+    """Lengths that fill `count` bins of 1,000 exactly, three to a bin."""
     random = np.random.default_rng(0)
-    large = random.integers(380, 490, 40)
+    large = random.integers(380, 490, count)
     middle = random.integers(250, (1000 - large) // 2 + 1)
-    lengths = np.concatenate([large, middle, 1000 - large - middle]).tolist()
+    return np.concatenate([large, middle, 1000 - large - middle])
+
+
+def test_crossing_alone_carries_a_donors_full_bins_into_a_poor_packing():
+    island = Island(perfect_triples(20), 1000, np.random.default_rng(0))
+    packing, donor = island.founders(1)[0], np.arange(60) % 20
+    assert packing.max() + 1 >= 23
+    for _ in range(100):
+        if packing.max() + 1 > 20:
+            packing = max(island.cross(packing, donor), packing, key=island.fitness)
+    assert island.loads(packing).tolist() == [1000] * 20
+
+
+def test_islands_nearly_recover_perfect_triples_that_best_fit_misses(spark):
+    lengths = perfect_triples(40).tolist()
     packed = pack_pieces(with_clashes(frame(spark, [(length,) for length in lengths], "length bigint")), 1000).collect()
     assert sorted(row.length for row in packed) == sorted(lengths) and keeps_clashes(packed)
     assert count_sequences(packed, 1000) <= 41 < 45 <= best_fit_decreasing(lengths, 1000)

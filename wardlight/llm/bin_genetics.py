@@ -65,10 +65,30 @@ class Island:
         packing[loose] = chosen
         return packing
 
+    def _pairs_and_triples(self) -> np.ndarray:
+        """Complete each item, longest first, with one or two plentiful others to a full bin, or else leave it loose."""
+        packing, stock = np.full(len(self.lengths), -1), np.bincount(self.lengths, minlength=self.capacity + 1)
+        by_length, firsts = np.argsort(self.lengths, kind="stable"), np.cumsum(stock) - stock
+
+        def take(length: int) -> int:
+            stock[length] -= 1
+            return by_length[firsts[length] + stock[length]]
+
+        for length in np.flatnonzero(stock)[::-1].tolist():
+            room = self.capacity - length
+            while stock[length]:
+                opener = take(length)
+                ways = stock[: room + 1] * (stock[room::-1] - (2 * np.arange(room + 1) == room))
+                if stock[room] or ways.any():
+                    parts = [room] if stock[room] else [ways.argmax(), room - ways.argmax()]
+                    packing[[opener, *map(take, parts)]] = opener
+        return packing
+
     def founders(self, count: int) -> list[np.ndarray]:
-        """A first population: best-fit decreasing, and ever less exact versions of it."""
+        """A first population: best-fit decreasing, ever less exact versions of it, and one rich in full bins."""
         empty = np.full(len(self.lengths), -1)
-        return [self.best_fit(empty, _LENGTH_NOISE * number / count) for number in range(count)]
+        plain = [self.best_fit(empty, _LENGTH_NOISE * number / count) for number in range(max(1, count - 1))]
+        return [*plain, self.best_fit(self._pairs_and_triples(), 0)]
 
     def _slack_bins(self, loads: np.ndarray, count: int) -> np.ndarray:
         """Bins drawn in proportion to their free room."""
