@@ -15,6 +15,15 @@ from wardlight.session import default_settings, share_library
 
 # NumPy passes over this much text stay in the processor's cache, and their temporaries stay small.
 _PORTION_BYTES = 1 << 19
+# Several copies of an Arrow batch are alive at once, outside the heap that Spark accounts for.
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
+
+
+def _prepare_workers(spark: SparkSession) -> None:
+    """Let Python workers import the library and, unless the session has chosen a size, send them small batches."""
+    share_library(spark)
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
 
 
 def text_portions(texts: pa.Array, budget: int = _PORTION_BYTES) -> Iterator[slice]:
@@ -34,7 +43,7 @@ def text_bytes(text: str = "text") -> Column:
 
 def over_texts(function: Callable[[pa.Array], pa.Array], result_type: str, texts: Column) -> Column:
     """Apply `function`, which gives one value per text, to small portions of a column without nulls."""
-    share_library(SparkSession.active())
+    _prepare_workers(SparkSession.active())
 
     def in_portions(batch: pa.Array) -> pa.Array:
         return pa.concat_arrays([function(batch[portion]) for portion in text_portions(batch)])
@@ -43,14 +52,19 @@ def over_texts(function: Callable[[pa.Array], pa.Array], result_type: str, texts
 
 
 def map_batches(rows: DataFrame, function: Callable, schema: str) -> DataFrame:
-    """`mapInArrow` for a function of this library."""
-    share_library(rows.sparkSession)
-    return rows.mapInArrow(function, schema)
+    """`mapInArrow` for a function of this library. Workers outlive their tasks, so each hands its memory back."""
+
+    def then_release(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from function(batches)
+        pa.default_memory_pool().release_unused()
+
+    _prepare_workers(rows.sparkSession)
+    return rows.mapInArrow(then_release, schema)
 
 
 def map_groups(rows: DataFrame, keys: list[str], width: int, function: Callable, schema: str) -> DataFrame:
     """`applyInArrow` on `width` tasks. Left alone, Spark would size them by bytes and not by work."""
-    share_library(rows.sparkSession)
+    _prepare_workers(rows.sparkSession)
     return rows.repartition(width, *keys).groupBy(*keys).applyInArrow(lambda group: function(group), schema)
 
 
