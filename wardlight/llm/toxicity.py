@@ -17,6 +17,7 @@ from wardlight.llm.arrays import nested, offsets, scramble
 from wardlight.llm.corpus import map_batches, over_texts, readable, settle, spare_name, text_portions
 from wardlight.llm.crf import Marginals, forward_backward, minimize
 from wardlight.llm.words import Words, split_words
+from wardlight.plans.projections import with_computed
 from wardlight.plans.scratch import cached
 
 _FEATURE_BITS = 18
@@ -137,7 +138,7 @@ def mark_toxic_words(examples: DataFrame, min_lift: float = 8.0, min_evidence: f
         words = split_words(portion)
         return _spans(words, np.any([cues.value.get_indexer(form) >= 0 for form in _forms(words)], axis=0))
 
-    marked = texts.where("toxic").withColumn("spans", over_texts(mark, _SPANS, F.col("text")))
+    marked = with_computed(texts.where("toxic"), "spans", over_texts(mark, _SPANS, F.col("text")))
     return marked.where(F.size("spans") > 0).union(texts.where(~F.col("toxic")).withColumn("spans", F.array()))
 
 
