@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from wardlight.llm.arrays import portions
 from wardlight.networks.components import connected_components
-from wardlight.plans.joins import lookup, with_group_minimum
+from wardlight.plans.joins import lookup, salted_lookup
 from wardlight.plans.scratch import materialize
 from wardlight.session import default_settings, share_library
 
@@ -101,4 +101,8 @@ def with_found(rows: DataFrame, key: Column, table: DataFrame, **columns: Callab
 def with_leaders(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """Give each `node` the lowest `first` of its connected component, as `leader`."""
     rooted = lookup(nodes, connected_components(links), ["node"], "left").withColumn("root", F.coalesce("root", "node"))
-    return with_group_minimum(settle(rooted, "roots"), ["root"], "first", "leader").drop("root")
+    rooted = settle(rooted, "roots")
+    groups = rooted.groupBy("root").agg(F.min("first").alias("leader"), F.count("*").alias("size"))
+    leaders = settle(groups.where(F.col("size") > 1).drop("size"), "leaders")
+    led = salted_lookup(rooted, leaders, ["root"], spread_by=["node"], how="left")
+    return led.withColumn("leader", F.coalesce("leader", "first")).drop("root")
