@@ -167,8 +167,15 @@ def _likelihood_terms(batches: Iterator[pa.RecordBatch], model: ToxicityModel) -
     yield pa.record_batch({"loss": [loss], "sums": [sums.astype(np.float32).tobytes()]})
 
 
+def _add_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    loss, sums = 0.0, np.zeros(2 * _WEIGHTS, np.float32)
+    for row in (row for batch in batches for row in batch.to_pylist()):
+        loss, sums = loss + row["loss"], sums + np.frombuffer(row["sums"], np.float32)
+    yield pa.record_batch({"loss": [loss], "sums": [sums.tobytes()]})
+
+
 def _fit_weights(encoded: DataFrame, penalty: float, passes: int) -> np.ndarray:
-    """Maximum likelihood under a Gaussian prior. Every pass is one Spark job whose tasks return fixed-size sums."""
+    """Maximum likelihood under a Gaussian prior. Each pass is one job, which adds its few tasks' fixed-size sums."""
     prior = np.zeros(_WEIGHTS)
     prior[_BIAS] = -6.0
 
@@ -177,7 +184,7 @@ def _fit_weights(encoded: DataFrame, penalty: float, passes: int) -> np.ndarray:
         terms = map_batches(encoded, lambda batches: _likelihood_terms(batches, model.value), _TERMS)
         away = weights - prior
         loss, sums = penalty / 2 * (away @ away), penalty * np.array([away, np.ones(_WEIGHTS)])
-        for part in terms.collect():
+        for part in map_batches(terms.repartition(1), _add_terms, _TERMS).collect():
             loss, sums = loss + part.loss, sums + np.frombuffer(part.sums, np.float32).reshape(2, -1)
         model.destroy()
         return loss, *sums
