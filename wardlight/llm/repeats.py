@@ -171,7 +171,7 @@ def _outside_spans(data: Column) -> Column:
     return F.array_join(parts.cast("array<string>"), "").cast("binary")
 
 
-def remove_repeats(docs: DataFrame, min_length: int = 400, block_bytes: int = 1 << 19) -> DataFrame:
+def remove_repeats(docs: DataFrame, min_length: int = 400, block_bytes: int = 1 << 18) -> DataFrame:
     """Add the `spans` of each text that repeat, and the bytes that are `kept` without them.
 
     A byte goes if it is covered by `min_length` bytes that also start anywhere else, in the same text or another.
