@@ -23,7 +23,7 @@ from wardlight.llm.corpus import map_batches, map_groups, settle, with_leaders
 from wardlight.plans.joins import salted_lookup, shuffle_width
 
 # Added to every budget, so that rounding can only admit a candidate and never lose one.
-_ROUNDING = 1e-9
+_ROUNDING, _SINGLE_ROUNDING = 1e-9, 1e-4
 _PAIRS_AT_ONCE = 1 << 19
 _SAMPLES_PER_LEAF = 16
 
@@ -52,15 +52,32 @@ class _Block:
     highs: np.ndarray
 
 
-def _matrix(vectors: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
-    """Equally long vectors in double precision, and their norms. An exact power of two keeps squares in range."""
-    values = pc.list_flatten(vectors).to_numpy().astype(np.float64).reshape(len(vectors), -1)
-    values = np.ldexp(values, -np.frexp(np.abs(values).max(axis=1, keepdims=True))[1])
+def _matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    return pc.list_flatten(vectors).to_numpy().reshape(len(vectors), -1)
+
+
+def _packed(matrix: np.ndarray) -> pa.Array:
+    """Rows as bytes, which Spark copies whole where it would convert a list item by item."""
+    rows = pa.Array.from_buffers(pa.binary(matrix[0].nbytes), len(matrix), [None, pa.py_buffer(matrix)])
+    return rows.cast(pa.binary())
+
+
+def _unpacked(rows: pa.ChunkedArray, size: int) -> np.ndarray:
+    data = rows.combine_chunks()
+    whole = pc.binary_join(pa.ListArray.from_arrays([0, len(data)], data), b"")[0].as_buffer()
+    return np.frombuffer(whole, f"f{whole.size // (len(data) * size)}").reshape(-1, size)
+
+
+def _scaled(matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Vectors in double precision, and their norms. An exact power of two keeps the squares of doubles in range."""
+    if matrix.dtype == np.float64:
+        matrix = np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1, keepdims=True))[1])
+    values = matrix.astype(np.float64, copy=False)
     return values, np.sqrt(np.einsum("ij,ij->i", values, values))
 
 
-def _units(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    values, norms = _matrix(vectors)
+def _units(matrix: np.ndarray) -> np.ndarray:
+    values, norms = _scaled(matrix)
     return values / norms[:, None]
 
 
@@ -79,7 +96,7 @@ def _fit_blocks(alike: DataFrame, size: int, count: int, min_cosine: float, layo
     """Blocks for `count` distinct vectors of one `size`, with leaves that hold about half a tile each."""
     drawn = alike.where(F.pmod("digest.one", F.lit(count)) < layout.sample_rows).limit(layout.sample_rows)
     sample = drawn.select("vector").toArrow()["vector"]
-    units = _units(sample) if len(sample) else np.empty((0, size))
+    units = _units(_matrix(sample)) if len(sample) else np.empty((0, size))
     rotation = np.linalg.qr(np.random.default_rng(layout.seed).standard_normal((size, size)))[0]
     blocks, depth = [], math.ceil(math.log2(2 * count / layout.tile_rows))
     for axes in np.array_split(rotation, math.ceil(size / layout.block_size), axis=1):
@@ -93,7 +110,8 @@ def _route(batches: Iterator[pa.RecordBatch], blocks: list[_Block]) -> Iterator[
     """Add each vector's `stops`: in every block its home leaf, and the later leaves that its range reaches."""
     step = max(1, _PAIRS_AT_ONCE // blocks[0].lows.size)
     for batch in (whole[start : start + step] for whole in batches for start in range(0, len(whole), step)):
-        units, stops = _units(batch["vector"]), []
+        matrix = _matrix(batch["vector"])
+        units, stops = _units(matrix), []
         for number, block in enumerate(blocks):
             points = (units @ block.axes)[:, None, :]
             distances = np.square(points - points.clip(block.lows, block.highs)).sum(axis=2)
@@ -103,7 +121,8 @@ def _route(batches: Iterator[pa.RecordBatch], blocks: list[_Block]) -> Iterator[
             stops.append(np.column_stack([row, np.full(len(row), number), leaf, leaf == home[row]]))
         stops = np.concatenate(stops).astype(np.int32)
         row, number, leaf, home = stops[np.argsort(stops[:, 0], kind="stable")].T
-        yield batch.append_column("stops", nested(row, len(batch), block=number, leaf=leaf, home=home.astype(bool)))
+        stops = nested(row, len(batch), block=number, leaf=leaf, home=home.astype(bool))
+        yield batch.select(["node", "copies"]).append_column("vector", _packed(matrix)).append_column("stops", stops)
 
 
 def _tiles(routed: DataFrame, tile_rows: int) -> DataFrame:
@@ -141,13 +160,18 @@ def _join_tile(tile: pa.Table, blocks: list[_Block], min_cosine: float) -> pa.Ta
     """
     nodes, copies, home = (tile[name].to_numpy() for name in ("node", "copies", "home"))
     residents, callers = (np.flatnonzero(tile[role].to_numpy()) for role in ("resides", "calls"))
-    values, norms = _matrix(tile["vector"])
+    values, norms = _scaled(_unpacked(tile["vector"], len(blocks[0].axes)))
     projected = [values @ block.axes / norms[:, None] for block in blocks[: tile["block"][0].as_py() + 1]]
     squares = [np.einsum("ij,ij->i", points, points) for points in projected]
-    # With these extra coordinates, a dot product is half of what a pair leaves of the budget.
-    budget, ones = blocks[len(projected) - 1].budget, np.ones(len(tile))
-    inviting = np.column_stack([projected[-1], ones, -squares[-1] / 2])[residents].T.copy()
-    asking = np.column_stack([projected[-1], (budget - squares[-1]) / 2, ones])
+    # With these extra coordinates, a dot product is half of what a pair leaves of the budget. It only proposes
+    # candidates, so single precision will do. Any that verify are held to the exact budget.
+    budget, ones = blocks[len(projected) - 1].budget + _SINGLE_ROUNDING, np.ones(len(tile))
+    inviting = np.column_stack([projected[-1], ones, -squares[-1] / 2])[residents].T.astype(np.float32, order="C")
+    asking = np.column_stack([projected[-1], (budget - squares[-1]) / 2, ones]).astype(np.float32)
+
+    def is_within(block: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        distances = squares[block][left] + squares[block][right] - 2 * _products(projected[block], left, right)
+        return distances <= blocks[block].budget
 
     links, roots = np.zeros(len(tile), np.int64), np.arange(len(tile))
     step = max(1, _PAIRS_AT_ONCE // max(1, len(residents)))
@@ -155,11 +179,13 @@ def _join_tile(tile: pa.Table, blocks: list[_Block], min_cosine: float) -> pa.Ta
         left, right = np.divmod(np.flatnonzero(asking[some] @ inviting >= 0), len(residents))
         left, right = some[left], residents[right]
         kept = ~home[left] | (nodes[left] < nodes[right])
-        for earlier, points, square in zip(blocks, projected[:-1], squares):
-            left, right = left[kept], right[kept]
-            kept = square[left] + square[right] - 2 * _products(points, left, right) > earlier.budget
         left, right = left[kept], right[kept]
         kept = _products(values, left, right) / (norms[left] * norms[right]) >= min_cosine
+        if not kept.any():
+            continue
+        for block in range(len(projected)):
+            left, right = left[kept], right[kept]
+            kept = is_within(block, left, right) == (block == len(projected) - 1)
         left, right = left[kept], right[kept]
         np.add.at(links, left, copies[right])
         np.add.at(links, right, copies[left])
@@ -172,7 +198,7 @@ def _join_alike(nodes: DataFrame, size: int, count: int, min_cosine: float, layo
     alike, width = nodes.where(F.size("vector") == size), shuffle_width(nodes)
     blocks = nodes.sparkSession.sparkContext.broadcast(_fit_blocks(alike, size, count, min_cosine, layout))
     spread = alike.select("node", "copies", "vector").repartition(width, "node")
-    schema = f"{spread.schema.toDDL()}, stops array<struct<block: int, leaf: int, home: boolean>>"
+    schema = "node bigint, copies bigint, vector binary, stops array<struct<block: int, leaf: int, home: boolean>>"
     routed = settle(map_batches(spread, lambda batches: _route(batches, blocks.value), schema), "routes")
     return map_groups(
         _tiles(routed, layout.tile_rows),
@@ -198,7 +224,8 @@ def group_similar_vectors(vectors: DataFrame, min_cosine: float = 0.9, layout: S
     """
     vector = F.col("embedding")
     digest = F.struct(F.xxhash64(vector).alias("one"), F.xxhash64(F.size(vector), vector).alias("two"))
-    rows = vectors.select(F.col("vec_id").cast("bigint").alias("vec_id"), "embedding")
+    is_single = dict(vectors.dtypes)["embedding"] == "array<float>"
+    rows = vectors.select(F.col("vec_id").cast("bigint"), vector if is_single else vector.cast("array<double>"))
     distinct = rows.where(_is_comparable(vector)).groupBy("embedding").agg(F.count("*"), F.min("vec_id"))
     numbered = distinct.select("*", digest, F.monotonically_increasing_id())
     nodes = settle(numbered.toDF("vector", "copies", "first", "digest", "node"), "distinct_vectors")
