@@ -68,6 +68,15 @@ def map_groups(rows: DataFrame, keys: list[str], width: int, function: Callable,
     return rows.repartition(width, *keys).groupBy(*keys).applyInArrow(lambda group: function(group), schema)
 
 
+def map_cogroups(
+    rows: DataFrame, beside: DataFrame, keys: list[str], width: int, function: Callable, schema: str
+) -> DataFrame:
+    """`map_groups` for a function that takes each key's `rows` and also its rows of `beside`."""
+    _prepare_workers(rows.sparkSession)
+    left, right = (side.repartition(width, *keys).groupBy(*keys) for side in (rows, beside))
+    return left.cogroup(right).applyInArrow(lambda group, other: function(group, other), schema)
+
+
 def settle(rows: DataFrame, label: str) -> DataFrame:
     """Write `rows` to a scratch table in the shared folder, and free at once the shuffles that led to it."""
     with default_settings(rows.sparkSession, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):

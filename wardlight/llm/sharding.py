@@ -1,13 +1,16 @@
 """Shuffles a corpus into equal shards in two passes: scatter into memory-sized buckets, then shuffle each bucket."""
 
+import math
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from wardlight.functions.numbers import quotient
 from wardlight.llm.arrays import offsets
-from wardlight.llm.corpus import map_groups, settle
+from wardlight.llm.corpus import map_cogroups, settle
 from wardlight.plans.joins import salted_lookup, shuffle_width
 
 # What a row is taken to need in memory besides its text.
@@ -41,6 +44,18 @@ def _draw(docs: DataFrame, seed: int, bucket_bytes: int) -> tuple[DataFrame, Dat
     return drawn, _tally(drawn)
 
 
+def _bucket_starts(sizes: DataFrame, buckets: int) -> DataFrame:
+    """From each `bucket`'s number of `rows`, the rows of all earlier buckets, as its `start`.
+
+    Totals run within bands and then over the bands, so a window holds the square root of the number of buckets.
+    """
+    banded = sizes.withColumn("band", quotient(F.col("bucket"), math.isqrt(buckets)))
+    within_band = F.sum("rows").over(Window.partitionBy("band").orderBy("bucket")) - F.col("rows")
+    before_band = F.sum("rows").over(Window.orderBy("band")) - F.col("rows")
+    bands = banded.groupBy("band").agg(F.sum("rows").alias("rows")).select("band", before_band.alias("before"))
+    return banded.join(bands, "band").select("bucket", (F.col("before") + within_band).alias("start"))
+
+
 def shuffle_into_shards(docs: DataFrame, shards: int, seed: int = 0, bucket_bytes: int = 8 << 20) -> DataFrame:
     """Add a `shard` from 0 and a gapless `slot` in it, which put all rows in a seeded, uniformly random order.
 
@@ -48,30 +63,28 @@ def shuffle_into_shards(docs: DataFrame, shards: int, seed: int = 0, bucket_byte
     depends on ids, texts and parameters alone, and not on how the input is partitioned. Rows that share both id and
     text each get a slot, in no set order among themselves.
 
-    A task holds one bucket of about `bucket_bytes` at a time. Only the buckets' sizes pass through the application.
+    A task holds one bucket of about `bucket_bytes` at a time, and the rows are shuffled between tasks once.
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")
     drawn, tally = _draw(docs.drop("shard", "slot"), seed, bucket_bytes)
-    buckets = (tally.agg(F.sum("bytes")).first()[0] or 0) // bucket_bytes + 1
+    count, size = (total or 0 for total in tally.agg(F.sum("rows"), F.sum("bytes")).first())
+    buckets = size // bucket_bytes + 1
     bucket = F.pmod("draw", F.lit(buckets)).alias("bucket")
-    counted = tally.groupBy(bucket).agg(F.sum("rows").alias("rows")).toArrow()
-    sizes = np.zeros(buckets, np.int64)
-    sizes[counted["bucket"].to_numpy()] = counted["rows"].to_numpy()
-    bucket_starts = docs.sparkSession.sparkContext.broadcast(offsets(sizes))
-    shard_starts = offsets(sizes.sum() // shards + (np.arange(shards) < sizes.sum() % shards))
+    starts = _bucket_starts(tally.groupBy(bucket).agg(F.sum("rows").alias("rows")), buckets)
+    shard_starts = offsets(count // shards + (np.arange(shards) < count % shards))
 
-    def shuffle(rows: pa.Table) -> pa.Table:
+    def shuffle(rows: pa.Table, start: pa.Table) -> pa.Table:
         number = rows["bucket"][0].as_py()
         order = np.argsort(rows["draw"].to_numpy())
         # NumPy's in-place shuffle is Fisher-Yates.
         np.random.default_rng([seed % (1 << 64), number]).shuffle(order)
-        places = bucket_starts.value[number] + np.arange(len(rows))
+        places = start["start"][0].as_py() + np.arange(len(rows))
         shard = np.searchsorted(shard_starts, places, "right").astype(np.int32) - 1
         return pa.table({"row": rows["row"].take(order), "shard": shard, "slot": places - shard_starts[shard]})
 
     schema = StructType([drawn.schema["row"]]).add("shard", "integer").add("slot", "long")
-    shuffled = map_groups(drawn.select("*", bucket), ["bucket"], shuffle_width(docs), shuffle, schema)
+    shuffled = map_cogroups(drawn.select("*", bucket), starts, ["bucket"], shuffle_width(docs), shuffle, schema)
     return shuffled.select("row.*", "shard", "slot")
 
 
