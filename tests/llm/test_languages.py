@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.building import bag, frame, rows_of
 from tests.llm.texts import SYLLABLES, documents, keeps_clashes, odd_rows, prose, with_clashes
-from wardlight.llm.languages import fit_languages, identify_languages, keep_identified
+from wardlight.llm.languages import LanguageModel, fit_languages, identify_languages, keep_identified
 from wardlight.llm.queries import document_languages, load
 
 LABELLED = "text string, lang string"
@@ -74,10 +74,23 @@ def test_nothing_to_learn_from_or_to_identify(spark, model):
     assert identify_languages(documents(spark, []), model).isEmpty()
 
 
-def test_the_model_keeps_within_its_size(spark, training, model):
-    small = fit_languages(frame(spark, training, LABELLED), max_entries=200)
-    assert 0 < len(small.entry_gains) <= 200 < len(model.entry_gains)
-    assert identify_languages(frame(spark, training, LABELLED), small).where("lang != lang_pred").isEmpty()
+def test_a_model_too_large_to_broadcast_gives_the_same_answers(spark, model, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    random = Random(2)
+    texts = [prose(random, 5, name).title() + extra for name in SYLLABLES for extra in ("", " xñx", " www", " bi bi")]
+    docs = with_clashes(documents(spark, [*texts, "12 ?\u0301", "ελληνικά", "ka" * 5000, *odd_rows()]))
+    joined, broadcast = (
+        identify_languages(docs, model, entries).orderBy("doc_id", "text").collect() for entries in (10, 1_000_000)
+    )
+    assert [row[:-1] for row in joined] == [row[:-1] for row in broadcast]
+    assert [row.score for row in joined] == pytest.approx([row.score for row in broadcast], rel=1e-9)
+
+
+def test_a_stored_model_is_applied_like_a_fresh_one(spark, training, model, tmp_path):
+    model.entries.write.parquet(str(tmp_path / "model"))
+    stored = LanguageModel(spark.read.parquet(str(tmp_path / "model")), model.longest_ngram)
+    docs = frame(spark, training, LABELLED)
+    assert rows_of(identify_languages(docs, stored)) == rows_of(identify_languages(docs, model))
 
 
 def test_held_out_documents_are_identified_and_never_learned_from(spark, medium_dir, tmp_path):

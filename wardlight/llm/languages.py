@@ -1,12 +1,14 @@
 """Language identification by words first, backing off to ever shorter character n-grams for unknown words.
 
 The method is that of Jauhiainen, Lindén and Jauhiainen, "HeLI, a Word-Based Backoff Method for Language
-Identification" (2016).
+Identification" (2016). The model is a table. One that counts as small is broadcast and applied in the scan; a larger
+one is joined to the corpus's vocabulary, with the same result.
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial, reduce
 
 import numpy as np
 import pandas as pd
@@ -15,29 +17,54 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardlight.llm.arrays import owners, ranges, run_bounds, scramble
-from wardlight.llm.corpus import map_batches, over_texts, readable, settle, spare_name, text_portions
+from wardlight.llm.arrays import nested, owners, ranges, run_bounds, scramble
+from wardlight.llm.corpus import (
+    map_batches,
+    over_texts,
+    readable,
+    row_key,
+    settle,
+    spare_name,
+    text_portions,
+    with_found,
+)
 from wardlight.llm.words import GAP, LETTERS, LETTERS_AND_MARKS, Words, folding, split_words
 from wardlight.plans.joins import salted_lookup
 
 UNDETERMINED = "und"
 _WHOLE_WORD = 0
+# About 40 MB in each Python worker.
+_BROADCAST_ENTRIES = 2_000_000
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Known words and n-grams. Feature n owns the entries from `bounds[n]` up to `bounds[n + 1]`.
+    """Known words and n-grams. `entries` has a row for every `feature` that a `language` knows, and may be stored.
 
-    An entry's gain is the logarithm of the feature's frequency in one language, over that of an unseen feature.
+    An entry's `gain` is the logarithm of the feature's frequency in that language, over that of an unseen feature.
     """
 
-    languages: tuple[str, ...]
-    features: pd.Index
-    bounds: np.ndarray
-    entry_languages: np.ndarray
-    entry_gains: np.ndarray
+    entries: DataFrame
     longest_ngram: int
 
+    @property
+    def backoff(self) -> tuple[int, ...]:
+        """The orders of features, as they are tried for a word."""
+        return _WHOLE_WORD, *range(self.longest_ngram, 0, -1)
+
+
+class _LoadedModel:
+    """A small model in memory. Feature n owns the entries from `bounds[n]` up to `bounds[n + 1]`."""
+
+    def __init__(self, model: LanguageModel):
+        entries = model.entries.toArrow().sort_by("feature")
+        languages, features = entries["language"].unique().sort(), entries["feature"].to_numpy()
+        self.backoff, self.languages = model.backoff, languages.to_pylist()
+        self.bounds = run_bounds(features).astype(np.int32)
+        self.features = pd.Index(features[self.bounds[:-1]])
+        self.entry_languages = pc.index_in(entries["language"], languages).to_numpy()
+        self.entry_gains = entries["gain"].to_numpy()
+
     def mean_gains(self, features: np.ndarray, word: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
         """For `count` words, each language's mean gain over their known features, and whether they have any."""
         found = self.features.get_indexer(features)
@@ -105,91 +132,127 @@ def _frequencies(labelled: DataFrame, longest_ngram: int) -> DataFrame:
     return shares.select("language", "feature", F.log(F.col("uses") / F.col("total")).alias("weight"))
 
 
-def _fitting_floor(frequencies: DataFrame, floor: float, max_entries: int) -> float:
-    """The logarithmic floor, raised by as many halves as it takes to leave at most `max_entries` above it."""
-    halves = F.ceil(2 * (F.col("weight") - floor)).alias("halves")
-    entries = 0
-    for step, count in sorted(frequencies.where(F.col("weight") > floor).groupBy(halves).count().collect())[::-1]:
-        entries += count
-        if entries > max_entries:
-            return floor + step / 2
-    return floor
-
-
 def fit_languages(
-    docs: DataFrame,
-    label: str = "lang",
-    longest_ngram: int = 4,
-    unseen_frequency: float = 1e-6,
-    max_entries: int = 2_000_000,
+    docs: DataFrame, label: str = "lang", longest_ngram: int = 4, unseen_frequency: float = 1e-6
 ) -> LanguageModel:
     """Count the words and character n-grams of all texts that have a `label`. Other rows are ignored.
 
-    A language is taken to use what it never showed at `unseen_frequency`. Anything rarer scores the same and
-    needs no entry. The model is broadcast, so that frequency is raised if it would leave over `max_entries`.
+    A language is taken to use what it never showed at `unseen_frequency`, so it knows what it uses more often.
     """
     labelled = docs.where(F.col(label).isNotNull()).select(
         F.col(label).cast("string").alias("language"), readable().alias("text")
     )
-    frequencies = _frequencies(labelled, longest_ngram)
-    floor = _fitting_floor(frequencies, math.log(unseen_frequency), max_entries)
-    entries = frequencies.where(F.col("weight") > floor).toArrow().sort_by("feature")
-    languages = entries["language"].unique().sort()
-    features = entries["feature"].to_numpy()
-    bounds = run_bounds(features)
-    return LanguageModel(
-        languages=tuple(languages.to_pylist()),
-        features=pd.Index(features[bounds[:-1]]),
-        bounds=bounds.astype(np.int32),
-        entry_languages=pc.index_in(entries["language"], languages).to_numpy(),
-        entry_gains=(entries["weight"].to_numpy() - floor).astype(np.float32),
-        longest_ngram=longest_ngram,
-    )
+    gain = (F.col("weight") - math.log(unseen_frequency)).cast("float").alias("gain")
+    entries = _frequencies(labelled, longest_ngram).select("feature", "language", gain).where(F.col("gain") > 0)
+    return LanguageModel(settle(entries, "language_model"), longest_ngram)
+
+
+def _has_letter(words: Words) -> np.ndarray:
+    return np.logical_or.reduceat(folding(LETTERS).take(words.symbols) != GAP, words.text_starts)
 
 
-def _word_gains(model: LanguageModel, words: Words, chosen: np.ndarray) -> np.ndarray:
+def _word_gains(model: _LoadedModel, words: Words, chosen: np.ndarray) -> np.ndarray:
     """Each language's gain for the `chosen` words: as wholes if known, else by their longest known n-grams."""
     gains = np.zeros((len(model.languages), len(chosen)))
     unknown = np.arange(len(chosen))
-    for order in (_WHOLE_WORD, *range(model.longest_ngram, 0, -1)):
+    for order in model.backoff:
         gains[:, unknown], known = model.mean_gains(*_features(words, chosen[unknown], order), len(unknown))
         unknown = unknown[~known]
     return gains
 
 
-def _predict(model: LanguageModel, texts: pa.Array) -> pa.Array:
+def _predict(model: _LoadedModel, texts: pa.Array) -> pa.Array:
     words = split_words(texts, LETTERS_AND_MARKS)
     names, scores = np.full(len(texts), UNDETERMINED, object), np.zeros(len(texts))
     if model.languages:
         (examples, numbers), text = _distinct_words(words), words.texts()
         gains = _word_gains(model, words, examples)
         sums = np.array([np.bincount(text, of_language[numbers], len(texts)) for of_language in gains])
-        odds = np.exp(sums / np.maximum(words.counts, 1))
-        lettered = np.logical_or.reduceat(folding(LETTERS).take(words.symbols) != GAP, words.text_starts)
+        odds, lettered = np.exp(sums / np.maximum(words.counts, 1)), _has_letter(words)
         names[lettered] = np.array(model.languages, object)[odds.argmax(axis=0)[lettered]]
         scores[lettered] = (odds.max(axis=0) / (1 + odds.sum(axis=0)))[lettered]
     return pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(scores)], ["lang_pred", "score"])
 
 
-def _prediction(docs: DataFrame, model: LanguageModel) -> Column:
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-    return over_texts(lambda texts: _predict(shared.value, texts), "lang_pred string, score double", readable())
-
-
-def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
+def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How many `uses` each text that has a letter makes of each `word`."""
+    for rows in (batch[portion] for batch in batches for portion in text_portions(batch["text"])):
+        words = split_words(rows["text"], LETTERS_AND_MARKS)
+        (examples, numbers), folded = _distinct_words(words), words.symbols.tobytes().decode("utf-32-le")
+        spellings = pa.array([folded[words.starts[one] : words.ends[one]] for one in examples], pa.string())
+        pairs, uses = np.unique(words.texts() * len(examples) + numbers, return_counts=True)
+        text, word = np.divmod(pairs, len(examples))
+        counts = pa.record_batch({"key": rows["key"].take(text), "word": spellings.take(word), "uses": uses})
+        yield counts.filter(_has_letter(words)[text])
+
+
+def _list_features(spellings: pa.Array, order: int) -> pa.Array:
+    features, word = _features(split_words(spellings, LETTERS_AND_MARKS), np.arange(len(spellings)), order)
+    return nested(word, len(spellings), feature=features)
+
+
+def _vocabulary_gains(vocabulary: DataFrame, model: LanguageModel) -> DataFrame:
+    """Each `word`'s `gain` in every `language` that gives it any. A word backs off only while it is unknown."""
+    found, unknown = [], vocabulary
+    for order in model.backoff:
+        unknown = settle(unknown, "unknown_words")
+        listed = over_texts(partial(_list_features, order=order), "array<struct<feature: bigint>>", F.col("word"))
+        features = unknown.select("word", F.posexplode(listed)).select("word", "pos", "col.feature")
+        matches = settle(salted_lookup(features, model.entries, ["feature"], ["word", "pos"]), "known_features")
+        known = matches.groupBy("word").agg(F.count_distinct("pos").alias("known"))
+        sums = matches.groupBy("word", "language").agg(F.sum("gain").alias("sum")).join(known, "word")
+        found.append(sums.select("word", "language", (F.col("sum") / F.col("known")).alias("gain")))
+        unknown = unknown.join(known, "word", "left_anti")
+    return settle(reduce(DataFrame.union, found), "word_gains")
+
+
+def _predict_by_joins(docs: DataFrame, model: LanguageModel) -> DataFrame:
+    """`lang_pred` and `score` for the `key` of every text that has a letter. Each distinct word is scored once."""
+    texts = docs.select(row_key().alias("key"), readable().alias("text"))
+    schema = f"key {texts.schema['key'].dataType.simpleString()}, word string, uses bigint"
+    uses = settle(map_batches(texts, _count_words, schema), "word_uses")
+    gains = salted_lookup(uses, _vocabulary_gains(uses.select("word").distinct(), model), ["word"], spread_by=["key"])
+    sums = gains.groupBy("key", "language").agg(F.sum(F.col("uses") * F.col("gain")).alias("sum"))
+    lengths = uses.groupBy("key").agg(F.sum("uses").alias("words"))
+
+    # A language that knows nothing of a text has no row for it, and odds of 1.
+    languages, first_language = model.entries.agg(F.count_distinct("language"), F.min("language")).first()
+    odds = F.coalesce(F.exp(F.col("sum") / F.col("words")), F.lit(1.0))
+    likeliest = F.coalesce(F.min_by("language", F.struct(-odds, "language")), F.lit(first_language))
+    score = F.max(odds) / (1 + languages + F.sum(odds - 1))
+    return lengths.join(sums, "key", "left").groupBy("key").agg(likeliest.alias("lang_pred"), score.alias("score"))
+
+
+def _with_prediction(docs: DataFrame, name: str, model: LanguageModel, broadcast_entries: int) -> DataFrame:
+    if model.entries.count() <= broadcast_entries:
+        shared = docs.sparkSession.sparkContext.broadcast(_LoadedModel(model))
+        fields = "lang_pred string, score double"
+        return docs.withColumn(name, over_texts(lambda texts: _predict(shared.value, texts), fields, readable()))
+
+    def or_undetermined(found: Column) -> Column:
+        return F.coalesce(found, F.struct(F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score")))
+
+    return with_found(docs, row_key(), settle(_predict_by_joins(docs, model), "languages"), **{name: or_undetermined})
+
+
+def identify_languages(docs: DataFrame, model: LanguageModel, broadcast_entries: int = _BROADCAST_ENTRIES) -> DataFrame:
     """Add each text's likeliest language as `lang_pred`, and a `score` from 0 to 1.
 
     The score is that language's probability for an average word of the text, against the others and against
     "none of them". It is low for mixed or foreign texts. A tie goes to the first language by name. A text that is
     null or has no letter is `und` with score 0, and so is every text under a model that has learned nothing.
+    Repeated rows get equal answers. A model of over `broadcast_entries` is joined, which changes only the plan.
     """
     name = spare_name(docs, "prediction")
-    predicted = docs.withColumn(name, _prediction(docs, model))
+    predicted = _with_prediction(docs, name, model, broadcast_entries)
     return predicted.withColumns({field: F.col(name)[field] for field in ("lang_pred", "score")}).drop(name)
 
 
-def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.5) -> DataFrame:
+def keep_identified(
+    docs: DataFrame, model: LanguageModel, min_score: float = 0.5, broadcast_entries: int = _BROADCAST_ENTRIES
+) -> DataFrame:
     """The unchanged rows that score above `min_score`. If nothing was learned, only texts without a letter go."""
-    if not model.languages:
+    if model.entries.isEmpty():
         return docs.where(F.col("text").rlike(LETTERS))
-    return docs.where(_prediction(docs, model)["score"] > min_score)
+    name = spare_name(docs, "prediction")
+    return _with_prediction(docs, name, model, broadcast_entries).where(F.col(name)["score"] > min_score).drop(name)
