@@ -72,6 +72,21 @@ def test_odd_rows_and_items(spark):
     assert drop_contaminated(documents(spark, []), benchmark(spark, leak)).isEmpty()
 
 
+def test_a_benchmark_too_large_to_broadcast_gives_the_same_overlaps(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    random, rows = Random(0), odd_rows()
+    items = [prose(random, 30, "south") for _ in range(100)]
+    # A third of the documents quote one item.
+    texts = [f"{prose(random, 20)} {items[0 if number % 3 == 0 else number]}" for number in range(90)]
+    docs = with_clashes(documents(spark, [*texts, *rows]))
+    tests = benchmark(spark, *items, (None, rows[4][1][:200]), (1, None), (2, ""))
+
+    joined = find_overlaps(docs, tests, block_bytes=3000)
+    assert rows_of(joined) == rows_of(find_overlaps(docs, tests))
+    assert joined.where("size(overlaps) > 0").count() == len(texts) + 2
+    assert find_overlaps(documents(spark, []), tests, block_bytes=3000).isEmpty()
+
+
 def test_masks_that_could_miss_an_overlap_are_refused():
     with pytest.raises(ValueError, match="miss an overlap"):
         OverlapRule(masks=("111111",))

@@ -4,26 +4,39 @@ A seed hashes the words under the ones of a mask and ignores those under its zer
 substitutions. See Kucherov, Noé and Roytberg, "Multiseed Lossless Filtration" (2005).
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial
 from itertools import combinations
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wardlight.functions.numbers import ceiling_quotient
 from wardlight.llm.arrays import nested, portions, ranges, run_bounds
-from wardlight.llm.corpus import over_texts, readable, row_key, settle, spare_name, with_found
+from wardlight.llm.bloom import BloomFilter
+from wardlight.llm.corpus import (
+    map_cogroups,
+    over_texts,
+    readable,
+    row_key,
+    settle,
+    spare_name,
+    text_portions,
+    with_found,
+)
 from wardlight.llm.words import Words, split_words
+from wardlight.plans.joins import salted_lookup, shuffle_width
 
 _OVERLAPS = "array<struct<item_id: bigint, start: bigint, end: bigint, words: bigint, substitutions: bigint>>"
 # The 64-bit FNV prime.
 _SEED_MULTIPLIER = np.uint64(0x100000001B3)
 _HITS_AT_ONCE = 20_000
+# What a row is taken to need in memory besides its text.
+_ROW_BYTES = 8
 
 
 @dataclass(frozen=True)
@@ -142,19 +155,65 @@ def _overlaps(index: _SeedIndex, words: Words) -> pa.Array:
     )
 
 
-def _blocks(items: DataFrame, block_bytes: int) -> list[DataFrame]:
-    """Deal items by hash into blocks, and deal again any that measures over `block_bytes` and can be divided."""
-    blocks, unmeasured = [], [(items, 0)]
-    while unmeasured:
-        block, depth = unmeasured.pop()
-        size, count = block.agg(F.sum(F.octet_length("text") + 8), F.count("*")).first()
-        if count <= 1 or size <= block_bytes:
-            blocks += [block] * bool(count)
-        else:
-            parts = min(count, size // block_bytes + 1)
-            part = F.pmod(F.xxhash64("item_id", "text", F.lit(depth)), F.lit(parts))
-            unmeasured += [(block.where(part == number), depth + 1) for number in range(parts)]
-    return blocks or [items]
+def _weight() -> Column:
+    return F.octet_length("text").cast("bigint") + _ROW_BYTES
+
+
+def _exploded_seeds(rule: OverlapRule, is_wanted: Callable[[np.ndarray], np.ndarray] | None = None) -> Column:
+    """A row for every `seed` that lies within the `text`, or for just the wanted ones."""
+
+    def list_seeds(texts: pa.Array) -> pa.Array:
+        words = split_words(texts)
+        hashes, text, found = words.hashes(), words.texts(), []
+        for mask in rule.masks:
+            seeds = _seeds(hashes, mask).view(np.int64)
+            places = np.flatnonzero(text[: len(seeds)] == text[len(mask) - 1 :])
+            if is_wanted:
+                places = places[is_wanted(seeds[places])]
+            found.append((text[places], seeds[places]))
+        owner, seeds = np.concatenate(found, axis=1)
+        order = np.argsort(owner, kind="stable")
+        return nested(owner[order], len(texts), seed=seeds[order])
+
+    return F.inline(over_texts(list_seeds, "array<struct<seed: bigint>>", F.col("text")))
+
+
+def _suspects(texts: DataFrame, items: DataFrame, rule: OverlapRule) -> DataFrame:
+    """Each text once for every `block` of items that shares a seed with it.
+
+    Nearly all of a corpus's seeds are in no item, and a Bloom filter keeps most of those out of the shuffle.
+    """
+    postings = settle(items.select("block", _exploded_seeds(rule)).distinct(), "item_seeds")
+    known = texts.sparkSession.sparkContext.broadcast(BloomFilter(postings.select("seed")))
+    seeds = settle(texts.select("key", _exploded_seeds(rule, lambda some: known.value.may_hold(some))), "text_seeds")
+    hits = salted_lookup(seeds, postings, ["seed"], spread_by=["key"])
+    blocks = hits.groupBy("key").agg(F.collect_set("block").alias("blocks"))
+    return texts.join(blocks.hint("merge"), "key").select("key", "text", F.explode("blocks").alias("block"))
+
+
+def _verify_slice(texts: pa.Table, items: pa.Table, rule: OverlapRule) -> pa.Table:
+    index, strings = _SeedIndex(items, rule), texts["text"].combine_chunks()
+    found = [_overlaps(index, split_words(strings[portion])) for portion in [slice(0), *text_portions(strings)]]
+    return pa.table({"key": texts["key"], "overlaps": pa.concat_arrays(found)})
+
+
+def _overlaps_by_joins(docs: DataFrame, items: DataFrame, rule: OverlapRule, block_bytes: int) -> DataFrame:
+    """The `overlaps` of each `key` that has any. A block meets its suspects in slices of about `block_bytes`."""
+    suspects = settle(_suspects(docs.select(row_key().alias("key"), readable().alias("text")), items, rule), "suspects")
+    sizes = suspects.groupBy("block").agg(ceiling_quotient(F.sum(_weight()), block_bytes).alias("slices"))
+    sizes = settle(sizes, "suspect_slices")
+    own_slice = F.pmod(F.xxhash64("key"), F.col("slices"))
+    every_slice = F.explode(F.sequence(F.lit(0), F.col("slices") - 1))
+    verified = map_cogroups(
+        salted_lookup(suspects, sizes, ["block"], spread_by=["key"]).withColumn("slice", own_slice),
+        salted_lookup(items, sizes, ["block"], spread_by=["text"]).withColumn("slice", every_slice).drop("slices"),
+        ["block", "slice"],
+        shuffle_width(docs),
+        partial(_verify_slice, rule=rule),
+        f"key {suspects.schema['key'].dataType.simpleString()}, overlaps {_OVERLAPS}",
+    )
+    found = verified.select("key", F.explode("overlaps").alias("overlap"))
+    return found.groupBy("key").agg(F.collect_set("overlap").alias("overlaps"))
 
 
 def find_overlaps(
@@ -171,30 +230,22 @@ def find_overlaps(
     empty and clean texts get an empty list. Repeated items count once, and null ones match nothing.
 
     The seeds of up to `block_bytes` of benchmark text are broadcast and joined in the scan, so nothing is shuffled.
-    A larger benchmark takes one scan per block, and one join to bring the overlaps to their documents.
+    A larger benchmark stays a table, dealt into blocks of about that size. Spark joins its seeds to the corpus's,
+    and a text travels only to the blocks in which it has a hit. The result is the same.
     """
     items = settle(benchmark.select(F.col("item_id").cast("bigint"), readable().alias("text")).distinct(), "items")
-    *earlier_blocks, last_block = _blocks(items, block_bytes)
-
-    def broadcast(block: DataFrame) -> Broadcast:
-        return docs.sparkSession.sparkContext.broadcast(_SeedIndex(block.toArrow(), rule))
-
-    def overlaps_with(index: Broadcast) -> Column:
-        return over_texts(lambda texts: _overlaps(index.value, split_words(texts)), _OVERLAPS, readable())
-
-    def scanned(block: DataFrame) -> DataFrame:
-        index = broadcast(block)
-        found = settle(docs.select(row_key().alias("key"), F.explode(overlaps_with(index)).alias("one")), "overlaps")
-        index.destroy()
-        return found
-
-    latest = overlaps_with(broadcast(last_block))
-    if not earlier_blocks:
-        return docs.withColumn(name, F.sort_array(latest))
-    scans = reduce(DataFrame.union, map(scanned, earlier_blocks))
-    earlier = scans.groupBy("key").agg(F.collect_set("one").alias("all"))
-    combined = {name: lambda found: F.sort_array(F.concat(latest, F.coalesce(found["all"], F.array())))}
-    return with_found(docs, row_key(), earlier, **combined)
+    size = items.agg(F.sum(_weight())).first()[0] or 0
+    if size <= block_bytes:
+        index = docs.sparkSession.sparkContext.broadcast(_SeedIndex(items.toArrow(), rule))
+        overlaps = over_texts(lambda texts: _overlaps(index.value, split_words(texts)), _OVERLAPS, readable())
+        return docs.withColumn(name, F.sort_array(overlaps))
+
+    def in_order(found: Column) -> Column:
+        return F.sort_array(F.coalesce(found["overlaps"], F.array()))
+
+    dealt = items.withColumn("block", F.pmod(F.xxhash64("item_id", "text"), F.lit(size // block_bytes + 1)))
+    overlapping = settle(_overlaps_by_joins(docs, dealt, rule, block_bytes), "overlaps")
+    return with_found(docs, row_key(), overlapping, **{name: in_order})
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule = OverlapRule()) -> DataFrame:
