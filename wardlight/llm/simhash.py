@@ -13,14 +13,14 @@ from itertools import combinations, repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from wardlight.functions.numbers import ceiling_quotient
 from wardlight.llm.arrays import merge_trees, owners, portions, ranges, run_bounds, whole_groups
 from wardlight.llm.corpus import map_batches, over_texts, row_key, settle, spare_name, text_bytes, with_leaders
-from wardlight.plans.joins import salted_lookup, shuffle_width
+from wardlight.plans.joins import lookup, salted_lookup, shuffle_width
 
 _BYTES = 8
 _SHINGLE_SEED = 42
@@ -140,10 +140,17 @@ def group_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance:
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance: int = 4) -> DataFrame:
-    """One unchanged row of each group: that with the lowest doc_id, null last, and only once if it is repeated."""
-    _, groups = _grouped(docs, shingle_words, max_distance)
+    """One unchanged row of each group: that with the lowest doc_id, null last, and only once if it is repeated.
+
+    Repeats of a kept row are thinned in the tasks that hold them, so a flood of one row is never gathered.
+    """
+    rows, groups = _grouped(docs, shingle_words, max_distance)
     leaders = groups.where(F.col("first") == F.col("leader")).select("leader.key")
-    key, place = spare_name(docs, "key"), spare_name(docs, "place")
-    kept = docs.withColumn(key, row_key()).join(leaders.toDF(key).hint("merge"), key, "left_semi")
-    numbered = kept.withColumn(place, F.row_number().over(Window.partitionBy(key).orderBy(key)))
-    return numbered.where(F.col(place) == 1).drop(key, place)
+    counted = settle(rows.groupBy("key").count().join(leaders.hint("merge"), "key", "left_semi"), "kept_keys")
+    key, is_repeated = spare_name(docs, "key"), F.col("count") > 1
+    single, repeated = (counted.where(test).select(F.col("key").alias(key)) for test in (~is_repeated, is_repeated))
+    keyed = docs.withColumn(key, row_key())
+    kept = keyed.join(single.hint("merge"), key, "left_semi").drop(key)
+    if repeated.isEmpty():
+        return kept
+    return kept.union(lookup(keyed, repeated, [key], "left_semi").dropDuplicates([key]).drop(key))
