@@ -136,6 +136,11 @@ def test_a_scope_removes_only_the_scratch_made_inside_it(spark):
     assert outer.exists() and not inner.exists()
 
 
+def test_scratch_tables_leave_the_sessions_checkpoint_folder_unset(spark):
+    assert materialize(spark.range(3), "numbers").count() == 3
+    assert spark.sparkContext.getCheckpointDir() is None or spark.conf.get("spark.checkpoint.dir", None)
+
+
 @pytest.mark.parametrize("master", ["yarn", "spark://host:7077", "local-cluster[2,1,1024]"])
 def test_a_cluster_without_a_shared_folder_is_refused(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)

@@ -4,6 +4,7 @@ import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
@@ -14,15 +15,18 @@ _CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _scope: ContextVar[list[NewFolder]] = ContextVar("scratch_folders")
 
 
+@cache
+def _local_root() -> str:
+    return f"file:{tempfile.mkdtemp(prefix='wardlight-')}"
+
+
 def _shared_root(spark: SparkSession) -> str:
-    context = spark.sparkContext
-    root = spark.conf.get(_CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+    root = spark.conf.get(_CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if root:
         return root
     if not is_local(spark):
         raise RuntimeError(f"set {_CHECKPOINT_SETTING} to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="wardlight-"))
-    return context.getCheckpointDir()
+    return _local_root()
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
