@@ -4,9 +4,10 @@ from datetime import date
 
 import pytest
 
-from tests.building import bag, day, document, encounter, encounters, frame, land, resources, rows_of
+from tests.building import bag, day, document, encounter, encounters, frame, land, line, line_log, resources, rows_of
 from wardlight.analytics import ages, diagnoses, hospitals, patients, returns
 from wardlight.estimates.orders import frequent_orders
+from wardlight.maintenance.queries import disease_rate_from_summary
 from wardlight.networks.identities import patient_identity_clusters
 from wardlight.operators.bundles import flatten_by_type
 from wardlight.operators.lines import parse_lines
@@ -52,6 +53,18 @@ def test_a_patients_details_are_each_the_latest_known(table):
     )
 
 
+def test_rates_from_the_summary_add_landed_visits_to_stored_ones(spark, table, tmp_path):
+    stored = table("on faculty diagnosis", (0, "ER", "Flu"), (1, "ER", "Cold"), (1, None, "Flu"), (-200, "ER", "Old"))
+    stored.write.parquet(str(tmp_path / "encounters.parquet"))
+    visits = document(resources(faculty="ER"), resources(faculty="ER"), resources(faculty="Eyes", diagnosis="Stye"))
+    landed = line_log(spark, [line(1, visits), line(2, "not a document"), line(3, visits, arrived=24 * 13)])
+    landed.write.parquet(str(tmp_path / "bundle_lines.parquet"))
+    rates = disease_rate_from_summary(spark, str(tmp_path))
+    assert rows_of(rates, "faculty", "diagnosis", "patient_count", "total_patients", "disease_rate") == bag(
+        ("ER", "Flu", 3, 4, 0.75), ("ER", "Cold", 1, 4, 0.25), ("Eyes", "Stye", 1, 1, 1.0)
+    )
+
+
 def test_returns_count_up_to_the_last_day_of_their_period(table):
     later = {"week": 7, "month": 30, "late": 31, "same day": 0}
     rows = [(0, patient, "H", "ER") for patient in later] + [(on, patient, None, None) for patient, on in later.items()]
