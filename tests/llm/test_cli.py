@@ -1,24 +1,98 @@
-"""The corpus commands, each reading what the one before wrote. The address in the texts is made up."""
+"""The corpus commands, from Parquet to Parquet. The addresses and the insult in the texts are made up."""
 
+import os
 from random import Random
 
+import numpy as np
 import pytest
 from pyspark.errors import AnalysisException
+from tokenizers import Tokenizer
 
-from tests.building import bag, rows_of
+from tests.building import bag, frame, rows_of
 from tests.llm.texts import documents, prose
 from wardlight.llm.cli import main
+from wardlight.llm.queries import TOKENIZER_FILE
 
 
-def test_commands_chain_and_never_overwrite(spark, tmp_path):
-    def run(text):
-        main([str(tmp_path / word[1:]) if word.startswith("@") else word for word in text.split()])
+@pytest.fixture
+def run(spark, tmp_path):
+    """Stores some tables, runs a command in which `@name` is a table's folder, and reads the last one named."""
 
+    def apply(command, **tables):
+        for name, rows in tables.items():
+            rows.write.parquet(str(tmp_path / name))
+        arguments = [str(tmp_path / word[1:]) if word.startswith("@") else word for word in command.split()]
+        main(arguments)
+        return spark.read.parquet(arguments[-1])
+
+    return apply
+
+
+def test_commands_chain_and_never_overwrite(spark, tmp_path, run):
     item = prose(Random(0), 20)
-    documents(spark, [f"quoted: {item}", "write to pat@example.com", None]).write.parquet(str(tmp_path / "raw"))
-    documents(spark, [item]).toDF("item_id", "text").write.parquet(str(tmp_path / "benchmark"))
-    run("drop-contaminated --input @raw --benchmark @benchmark --output @clean")
+    raw = documents(spark, [f"quoted: {item}", "write to pat@example.com", None])
+    benchmark = documents(spark, [item]).toDF("item_id", "text")
+    run("drop-contaminated --input @raw --benchmark @benchmark --output @clean", raw=raw, benchmark=benchmark)
     run("mask-personal-data --input @clean --output @masked")
     with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
         run("mask-personal-data --input @raw --output @masked")
     assert rows_of(spark.read.parquet(str(tmp_path / "masked"))) == bag((1, "write to [EMAIL]"), (2, None))
+
+
+def test_judge_urls(spark, run):
+    pages = frame(spark, [(1, "h://ads.test/a"), (2, "h://news.test/a")], "page_id bigint, url string")
+    rules = frame(spark, [("ads.test", "/", "block")], "host string, path string, verdict string")
+    judged = run("judge-urls --input @pages --rules @rules --output @judged", pages=pages, rules=rules)
+    assert rows_of(judged, "page_id", "rule", "verdict") == bag((1, "ads.test/", "block"), (2, None, "allow"))
+
+
+def test_remove_repeats(spark, run):
+    raw = documents(spark, ["a<the same passage>b", "c<the same passage>d"])
+    trimmed = run("remove-repeats --input @raw --min-bytes 12 --output @trimmed", raw=raw)
+    assert {row.doc_id: row.kept for row in trimmed.collect()} == {0: b"ab", 1: b"cd"}
+
+
+def test_identify_languages(spark, run):
+    random, names = Random(0), ("north", "east")
+    known = frame(spark, [(prose(random, 200, name), name) for name in names], "text string, lang string")
+    raw = documents(spark, [*(prose(random, 9, name) for name in names), "12"])
+    named = run("identify-languages --input @raw --examples @known --output @named", raw=raw, known=known)
+    assert rows_of(named, "doc_id", "lang_pred") == bag((0, "north"), (1, "east"), (2, "und"))
+
+
+def test_pack(spark, tmp_path, run):
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
+    tokenizer.save(str(tmp_path / "tokenizer"))
+    texts = ["one short text", "and another"]
+    command = "pack --input @raw --tokenizer @tokenizer --capacity 32 --end-id 7 --output @packed"
+    (sequence,) = run(command, raw=documents(spark, texts)).collect()
+    encoded = [tokenizer.encode(texts[doc_id], add_special_tokens=False).ids for doc_id in sequence.doc_ids]
+    assert sorted(sequence.doc_ids) == [0, 1]
+    assert np.frombuffer(sequence.ids, "<u4").tolist() == [*encoded[0], 7, *encoded[1], 7]
+
+
+def test_group_vectors(spark, run):
+    raw = frame(spark, [(1, [1.0, 0.0]), (2, [1.0, 1.0]), (3, [-1.0, 0.0])], "vec_id bigint, embedding array<float>")
+    groups = run("group-vectors --input @raw --min-cosine 0.7 --output @groups", raw=raw)
+    assert rows_of(groups) == bag((1, 1, 1, True), (2, 1, 1, False), (3, 0, 3, True))
+
+
+def test_drop_near_duplicates(spark, run):
+    copied, other = (prose(Random(seed), 80) for seed in (0, 1))
+    raw = documents(spark, [copied, f" {copied}\n", other])
+    assert rows_of(run("drop-near-duplicates --input @raw --output @distinct", raw=raw)) == bag((0, copied), (2, other))
+
+
+def test_shard(spark, run):
+    raw = documents(spark, list("abcde"))
+    shards = run("shard --input @raw --shards 2 --seed 3 --output @shards", raw=raw)
+    assert rows_of(shards, "doc_id", "text") == rows_of(raw)
+    assert rows_of(shards, "shard", "slot") == bag((0, 0), (0, 1), (0, 2), (1, 0), (1, 1))
+
+
+def test_score_toxicity(spark, run):
+    random, is_toxic = Random(0), [number % 5 == 0 for number in range(200)]
+    raw = documents(spark, [f"{prose(random, 15)} {'blorp' * toxic} {prose(random, 15)}" for toxic in is_toxic])
+    labels = frame(spark, list(enumerate(map(int, is_toxic[:150]))), "doc_id bigint, toxic int")
+    scored = run("score-toxicity --input @raw --labels @labels --output @scored", raw=raw, labels=labels)
+    assert [row.score >= 0.5 for row in scored.orderBy("doc_id").collect()] == is_toxic
