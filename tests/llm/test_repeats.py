@@ -79,6 +79,15 @@ def test_a_passage_in_every_text_is_searched_in_small_blocks(spark, monkeypatch,
     assert depths == [50, 2, 1]
 
 
+def test_a_flood_of_one_row_is_indexed_once(spark, monkeypatch):
+    fetch, fetched, random = repeats._fetch_distinct, [], Random(0)
+    monkeypatch.setattr(repeats, "_fetch_distinct", lambda *arguments: fetched.append(fetch(*arguments)) or fetched[-1])
+    flood, other = prose(random, 90), prose(random, 90)
+    assert_exact(spark, [*[(None, flood)] * 200, (None, other), (1, f"{flood[:450]}!")], 400)
+    (excerpts,) = fetched
+    assert excerpts.count() == excerpts.select("digest").distinct().count()
+
+
 def test_no_documents(spark):
     assert remove_repeats(documents(spark, [])).isEmpty()
 

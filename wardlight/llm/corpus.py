@@ -96,6 +96,19 @@ def row_key(id_column: str = "doc_id", content: str = "text") -> Column:
     return F.struct(F.col(id_column).cast("bigint").alias("id"), F.xxhash64(content).alias("content"))
 
 
+def merge_repeated(rows: DataFrame) -> DataFrame:
+    """Each distinct row once, with its number of `copies`, where a small `key` tells different rows apart.
+
+    Only the repeated rows are shuffled, and each task merges its own first, so a flood of one row is never gathered.
+    """
+    repeated = settle(rows.groupBy("key").count().where(F.col("count") > 1).select("key"), "repeated_keys")
+    counted = rows.withColumn("copies", F.lit(1).cast("bigint"))
+    if repeated.isEmpty():
+        return counted
+    several, single = (lookup(counted, repeated, ["key"], how) for how in ("left_semi", "left_anti"))
+    return single.union(settle(several.groupBy(*rows.columns).agg(F.sum("copies").alias("copies")), "merged_rows"))
+
+
 def with_found(rows: DataFrame, key: Column, table: DataFrame, **columns: Callable[[Column], Column]) -> DataFrame:
     """Join `rows` to a table with one row per `key`, and derive `columns` from that row, which may be null.
 

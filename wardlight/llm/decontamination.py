@@ -20,6 +20,7 @@ from wardlight.llm.arrays import nested, portions, ranges, run_bounds
 from wardlight.llm.bloom import BloomFilter
 from wardlight.llm.corpus import (
     map_cogroups,
+    merge_repeated,
     over_texts,
     readable,
     row_key,
@@ -199,7 +200,8 @@ def _verify_slice(texts: pa.Table, items: pa.Table, rule: OverlapRule) -> pa.Tab
 
 def _overlaps_by_joins(docs: DataFrame, items: DataFrame, rule: OverlapRule, block_bytes: int) -> DataFrame:
     """The `overlaps` of each `key` that has any. A block meets its suspects in slices of about `block_bytes`."""
-    suspects = settle(_suspects(docs.select(row_key().alias("key"), readable().alias("text")), items, rule), "suspects")
+    texts = merge_repeated(docs.select(row_key().alias("key"), readable().alias("text")))
+    suspects = settle(_suspects(texts, items, rule), "suspects")
     sizes = suspects.groupBy("block").agg(ceiling_quotient(F.sum(_weight()), block_bytes).alias("slices"))
     sizes = settle(sizes, "suspect_slices")
     own_slice = F.pmod(F.xxhash64("key"), F.col("slices"))

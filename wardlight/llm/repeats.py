@@ -19,7 +19,7 @@ from xxhash import xxh3_128_digest
 from wardlight.functions.arrays import evaluated_once
 from wardlight.llm.arrays import SubstringHashes, offsets, portions, ranges, run_bounds, whole_groups
 from wardlight.llm.burrows_wheeler import MAX_BLOCK_BYTES, repeated_starts
-from wardlight.llm.corpus import map_batches, row_key, settle, text_bytes, text_portions, with_found
+from wardlight.llm.corpus import map_batches, merge_repeated, row_key, settle, text_bytes, text_portions, with_found
 from wardlight.plans.joins import lookup, salted_lookup, shuffle_width
 
 # Anchors start at a sixth of a window: long enough that stock phrases seldom bring excerpts together.
@@ -140,7 +140,7 @@ def _merged(stretches: DataFrame) -> DataFrame:
 
 
 def _covered(texts: DataFrame, min_length: int, choices: int, block_bytes: int) -> DataFrame:
-    """For texts (`key`, `data`, `copies`), the `spans` that repeated windows cover, for each `key` that has any.
+    """For texts (unique `key`, `data`, `copies`), the `spans` that repeated windows cover, for each that has any.
 
     An anchor with more excerpts than fit a block is crowded. Its excerpts are searched as texts of their own,
     under longer anchors. That ends when the anchor is the whole window, and so has one distinct excerpt.
@@ -184,7 +184,7 @@ def remove_repeats(docs: DataFrame, min_length: int = 400, block_bytes: int = 1
     if not 2 <= min_length <= block_bytes // 2 <= MAX_BLOCK_BYTES // 2:
         raise ValueError(f"a block must hold two windows of two bytes or more, and at most {MAX_BLOCK_BYTES} bytes")
     long_enough = docs.where(F.octet_length("text") >= min_length)
-    texts = long_enough.select(row_key(), text_bytes(), F.lit(1).cast("bigint")).toDF("key", "data", "copies")
+    texts = merge_repeated(long_enough.select(row_key().alias("key"), text_bytes().alias("data")))
     spans = settle(_covered(texts, min_length, min_length - min_length // _ANCHOR_SHARE, block_bytes), "repeated_spans")
     marked = with_found(docs, row_key(), spans, spans=lambda found: F.coalesce(found["spans"], F.array()))
     return marked.withColumn("kept", evaluated_once(text_bytes(), _outside_spans))
