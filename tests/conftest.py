@@ -1,5 +1,7 @@
 import os
+from contextlib import suppress
 from pathlib import Path
+from threading import Event, Thread
 
 import pytest
 
@@ -9,7 +11,12 @@ from wardlight.session import build_session
 
 
 @pytest.fixture(scope="session")
-def spark(tmp_path_factory):
+def local_dir(tmp_path_factory):
+    return tmp_path_factory.mktemp("local")
+
+
+@pytest.fixture(scope="session")
+def spark(tmp_path_factory, local_dir):
     session = build_session(
         "local[*]",
         {
@@ -17,6 +24,7 @@ def spark(tmp_path_factory):
             "spark.driver.memory": "6g",
             # On inputs this small, the JVM's optimizing compiler costs more time than it saves.
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.local.dir": str(local_dir),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.ui.showConsoleProgress": "false",
         },
@@ -49,6 +57,33 @@ def configure(spark):
             spark.conf.set(name, value)
 
 
+@pytest.fixture
+def shuffled_bytes(configure, local_dir):
+    """Makes every table count as too large to broadcast, and tells how many bytes the test has shuffled so far."""
+    configure(
+        {
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "false",
+        }
+    )
+    earlier, sizes, over = set(local_dir.glob("blockmgr-*/*/shuffle_*.data")), {}, Event()
+
+    def total():
+        for path in set(local_dir.glob("blockmgr-*/*/shuffle_*.data")) - earlier:
+            with suppress(FileNotFoundError):
+                sizes[path] = path.stat().st_size
+        return sum(sizes.copy().values())
+
+    def watch():
+        # Spark removes a finished shuffle whenever the JVM collects its garbage.
+        while not over.wait(0.5):
+            total()
+
+    Thread(target=watch, daemon=True).start()
+    yield total
+    over.set()
+
+
 @pytest.fixture(scope="session")
 def data_root():
     if "TEST_DATA_DIR" not in os.environ:

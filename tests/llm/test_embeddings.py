@@ -33,6 +33,16 @@ def test_links_around_the_threshold_and_in_a_hot_group_across_many_tiles(spark,
     assert rows_of(found) == brute_force(vectors)
 
 
+def test_vectors_are_not_shuffled_to_every_leaf_that_they_reach(spark, shuffled_bytes):
+    random = np.random.default_rng(0)
+    vectors = random.standard_normal((1000, 64)).repeat(2, axis=0) + random.standard_normal((2000, 64)) / 3
+    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    rows = frame(spark, list(enumerate(vectors.tolist())), VECTORS)
+    found = group_similar_vectors(rows, layout=Subspaces(tile_rows=256))
+    assert rows_of(found, "vec_id", "n_links") == bag(*enumerate((units @ units.T >= 0.9).sum(axis=1) - 1))
+    assert 0 < shuffled_bytes() < 3 * vectors.nbytes
+
+
 def test_odd_vectors(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [1.0, -math.inf]] * 2
     rows = [

@@ -4,12 +4,16 @@ Unit vectors with cosine t lie a squared distance of 2 - 2t apart. That distance
 coordinates into blocks, so a close pair keeps within its proportional share of it in at least one block. Vectors
 are first rotated at random, which spreads their variance over all blocks. Each block is range-joined through the
 leaves of a k-d tree, and the candidates are verified on the original vectors.
+
+A range reaches many leaves, so vectors are not shuffled to them. They are stored once, in slabs, and every two slabs
+meet in a task that takes them down the trees.
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -17,10 +21,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardlight.functions.numbers import ceiling_quotient
-from wardlight.llm.arrays import merge_trees, nested
+from wardlight.llm.arrays import merge_trees
 from wardlight.llm.corpus import map_batches, map_groups, settle, with_leaders
-from wardlight.plans.joins import salted_lookup, shuffle_width
+from wardlight.plans.joins import every_pair, salted_lookup, shuffle_width
 
 # Added to every budget, so that rounding can only admit a candidate and never lose one.
 _ROUNDING, _SINGLE_ROUNDING = 1e-9, 1e-4
@@ -32,8 +35,8 @@ _SAMPLES_PER_LEAF = 16
 class Subspaces:
     """How the join is laid out, which shapes its work but never its result.
 
-    Blocks have about `block_size` coordinates. The trees are fitted on at most `sample_rows` vectors, and no task
-    compares more than about `tile_rows` vectors with twice as many at a time.
+    Blocks have about `block_size` coordinates. The trees are fitted on at most `sample_rows` vectors, and a task
+    holds two slabs at a time, each of up to about twice `tile_rows` vectors.
     """
 
     block_size: int = 8
@@ -42,30 +45,40 @@ class Subspaces:
     seed: int = 0
 
 
+class _Split(NamedTuple):
+    """A box of a k-d tree, which runs from `low` to `high` on the axis that halves it. A leaf is None."""
+
+    axis: int
+    low: float
+    middle: float
+    high: float
+    lower: "_Split | None"
+    upper: "_Split | None"
+
+
 @dataclass(frozen=True)
 class _Block:
-    """Some rotated axes, their share of the squared distance, and the boxes of the leaves that divide their space."""
+    """Some rotated axes, their share of the squared distance, and the tree that divides their space."""
 
     axes: np.ndarray
     budget: float
-    lows: np.ndarray
-    highs: np.ndarray
+    tree: _Split | None
 
 
 def _matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return pc.list_flatten(vectors).to_numpy().reshape(len(vectors), -1)
 
 
-def _packed(matrix: np.ndarray) -> pa.Array:
-    """Rows as bytes, which Spark copies whole where it would convert a list item by item."""
-    rows = pa.Array.from_buffers(pa.binary(matrix[0].nbytes), len(matrix), [None, pa.py_buffer(matrix)])
-    return rows.cast(pa.binary())
+def _packed(slab: pa.Table) -> pa.Table:
+    """A slab as one row of bytes, which Spark copies whole where it would convert a list item by item."""
+    parts = {"nodes": slab["node"].to_numpy(), "copies": slab["copies"].to_numpy(), "vectors": _matrix(slab["vector"])}
+    return pa.table({"slab": slab["slab"][:1], **{name: [part.tobytes()] for name, part in parts.items()}})
 
 
-def _unpacked(rows: pa.ChunkedArray, size: int) -> np.ndarray:
-    data = rows.combine_chunks()
-    whole = pc.binary_join(pa.ListArray.from_arrays([0, len(data)], data), b"")[0].as_buffer()
-    return np.frombuffer(whole, f"f{whole.size // (len(data) * size)}").reshape(-1, size)
+def _unpacked(slabs: list[pa.StructScalar], size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    nodes, copies, vectors = (b"".join(slab[name].as_py() for slab in slabs) for name in ("nodes", "copies", "vectors"))
+    nodes, copies = np.frombuffer(nodes, np.int64), np.frombuffer(copies, np.int64)
+    return nodes, copies, np.frombuffer(vectors, f"f{len(vectors) // (len(nodes) * size)}").reshape(-1, size)
 
 
 def _scaled(matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -81,132 +94,134 @@ def _units(matrix: np.ndarray) -> np.ndarray:
     return values / norms[:, None]
 
 
-def _leaves(points: np.ndarray, low: np.ndarray, high: np.ndarray, depth: int) -> list[tuple[np.ndarray, np.ndarray]]:
+def _tree(points: np.ndarray, low: np.ndarray, high: np.ndarray, depth: int) -> _Split | None:
     """Halve a box at the median of its points' widest axis, `depth` times over."""
     if depth <= 0 or len(points) < 2 * _SAMPLES_PER_LEAF:
-        return [(low, high)]
-    axis = np.arange(len(low)) == points.var(axis=0).argmax()
-    middle = np.median(points[:, axis])
-    below = (points[:, axis] < middle).ravel()
-    lower = _leaves(points[below], low, np.where(axis, middle, high), depth - 1)
-    return lower + _leaves(points[~below], np.where(axis, middle, low), high, depth - 1)
+        return None
+    axis = points.var(axis=0).argmax()
+    middle, is_cut = np.median(points[:, axis]), np.arange(len(low)) == axis
+    below = points[:, axis] < middle
+    lower = _tree(points[below], low, np.where(is_cut, middle, high), depth - 1)
+    upper = _tree(points[~below], np.where(is_cut, middle, low), high, depth - 1)
+    return _Split(axis, low[axis], middle, high[axis], lower, upper)
 
 
 def _fit_blocks(alike: DataFrame, size: int, count: int, min_cosine: float, layout: Subspaces) -> list[_Block]:
-    """Blocks for `count` distinct vectors of one `size`, with leaves that hold about half a tile each."""
+    """Blocks for `count` distinct vectors of one `size`, with about as many leaves as a slab has vectors in each."""
     drawn = alike.where(F.pmod("digest.one", F.lit(count)) < layout.sample_rows).limit(layout.sample_rows)
     sample = drawn.select("vector").toArrow()["vector"]
     units = _units(_matrix(sample)) if len(sample) else np.empty((0, size))
     rotation = np.linalg.qr(np.random.default_rng(layout.seed).standard_normal((size, size)))[0]
-    blocks, depth = [], math.ceil(math.log2(2 * count / layout.tile_rows))
+    blocks, depth = [], int(math.log2(count / _slab_count(alike, count, layout)) / 2 + 0.5)
     for axes in np.array_split(rotation, math.ceil(size / layout.block_size), axis=1):
         everything = np.full(axes.shape[1], np.inf)
-        lows, highs = map(np.array, zip(*_leaves(units @ axes, -everything, everything, depth)))
-        blocks.append(_Block(axes.copy(), (2 - 2 * min_cosine) * axes.shape[1] / size + _ROUNDING, lows, highs))
+        tree = _tree(units @ axes, -everything, everything, depth)
+        blocks.append(_Block(axes.copy(), (2 - 2 * min_cosine) * axes.shape[1] / size + _ROUNDING, tree))
     return blocks
 
 
-def _route(batches: Iterator[pa.RecordBatch], blocks: list[_Block]) -> Iterator[pa.RecordBatch]:
-    """Add each vector's `stops`: in every block its home leaf, and the later leaves that its range reaches."""
-    step = max(1, _PAIRS_AT_ONCE // blocks[0].lows.size)
-    for batch in (whole[start : start + step] for whole in batches for start in range(0, len(whole), step)):
-        matrix = _matrix(batch["vector"])
-        units, stops = _units(matrix), []
-        for number, block in enumerate(blocks):
-            points = (units @ block.axes)[:, None, :]
-            distances = np.square(points - points.clip(block.lows, block.highs)).sum(axis=2)
-            home = distances.argmin(axis=1)
-            from_home_on = np.arange(len(block.lows)) >= home[:, None]
-            row, leaf = np.nonzero(from_home_on & (distances <= block.budget + _ROUNDING))
-            stops.append(np.column_stack([row, np.full(len(row), number), leaf, leaf == home[row]]))
-        stops = np.concatenate(stops).astype(np.int32)
-        row, number, leaf, home = stops[np.argsort(stops[:, 0], kind="stable")].T
-        stops = nested(row, len(batch), block=number, leaf=leaf, home=home.astype(bool))
-        yield batch.select(["node", "copies"]).append_column("vector", _packed(matrix)).append_column("stops", stops)
-
-
-def _tiles(routed: DataFrame, tile_rows: int) -> DataFrame:
-    """Cut each leaf's residents and its callers, who include the residents, into slices that meet in tiles."""
-    stops = routed.select("node", "copies", "vector", F.inline("stops"))
-    sizes = stops.groupBy("block", "leaf").agg(
-        ceiling_quotient(F.count_if("home"), tile_rows).alias("rows"),
-        ceiling_quotient(F.count("*"), 2 * tile_rows).alias("columns"),
-    )
-    sized = salted_lookup(stops, settle(sizes.where(F.col("rows") > 0), "leaves"), ["block", "leaf"], ["node"])
-    row, column = (F.pmod(F.xxhash64("node", F.lit(side)), F.col(side)) for side in ("rows", "columns"))
+def _slab_count(alike: DataFrame, count: int, layout: Subspaces) -> int:
+    """Enough slabs to keep each within its size, and for their pairs to occupy all tasks."""
+    return max(math.ceil(count / (2 * layout.tile_rows)), math.isqrt(2 * shuffle_width(alike)))
+
 
-    def tile(at_row: Column, at_column: Column) -> Column:
-        return F.struct(at_row.alias("row"), at_column.alias("column"))
+def _route(
+    tree: _Split | None, coordinates: np.ndarray, residents: np.ndarray, callers: np.ndarray, room: np.ndarray | float
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Each leaf's residents, with the callers whose range reaches it, a bounded number of pairs at a time.
 
-    calling = F.transform(F.sequence(F.lit(0), F.col("rows") - 1), lambda each: tile(each, column))
-    residing = F.transform(F.sequence(F.lit(0), F.col("columns") - 1), lambda each: tile(row, each))
-    tiled = sized.select("*", F.inline(F.when(F.col("home"), F.array_union(calling, residing)).otherwise(calling)))
-    roles = {"resides": F.col("home") & (F.col("row") == row), "calls": F.col("column") == column}
-    return tiled.withColumns(roles).drop("rows", "columns")
+    `room` is what each caller's squared distance from the box leaves of the budget.
+    """
+    if not len(residents) or not len(callers):
+        return
+    if tree is None:
+        step = max(1, _PAIRS_AT_ONCE // len(residents))
+        yield from ((residents, callers[start : start + step]) for start in range(0, len(callers), step))
+        return
+    along, below = coordinates[tree.axis][callers], coordinates[tree.axis][residents] < tree.middle
+    room = room + np.square(along - along.clip(tree.low, tree.high))
+    halves = (tree.lower, below, tree.low, tree.middle), (tree.upper, ~below, tree.middle, tree.high)
+    for half, inside, low, high in halves:
+        remaining = room - np.square(along - along.clip(low, high))
+        reaching = np.flatnonzero(remaining >= 0)
+        yield from _route(half, coordinates, residents[inside], callers[reaching], remaining[reaching])
 
 
 def _products(points: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """The dot products of pairs of rows. Where the pairs are dense, as among near copies, by one matrix product."""
-    sides = [np.bincount(side, minlength=len(points)) > 0 for side in (left, right)]
-    if sides[0].sum() * sides[1].sum() > 16 * len(left):
-        return np.einsum("ij,ij->i", points[left], points[right])
+    sides = np.zeros((2, len(points)), bool)
+    sides[0, left] = sides[1, right] = True
+    if np.count_nonzero(sides[0]) * np.count_nonzero(sides[1]) > 16 * len(left):
+        return np.einsum("ij,ij->i", points.take(left, axis=0), points.take(right, axis=0))
     return (points[sides[0]] @ points[sides[1]].T)[sides[0].cumsum()[left] - 1, sides[1].cumsum()[right] - 1]
 
 
-def _join_tile(tile: pa.Table, blocks: list[_Block], min_cosine: float) -> pa.Table:
-    """Range-join one tile. It gives each linked node's number of `links` and a `root`, never the pairs.
+def _candidates(
+    block: _Block, points: np.ndarray, squares: np.ndarray, residents: np.ndarray, callers: np.ndarray
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The pairs of a caller and an earlier resident that may keep within one block's budget."""
+    # With these extra coordinates, a dot product is half of what a pair leaves of the budget. It only proposes
+    # candidates, so single precision will do. Any that verify are held to the exact budget.
+    budget, ones = block.budget + _SINGLE_ROUNDING, np.ones(len(points))
+    inviting = np.column_stack([points, ones, -squares / 2]).astype(np.float32)
+    asking = np.column_stack([points, (budget - squares) / 2, ones]).astype(np.float32)
+    for inside, calling in _route(block.tree, points.T.copy(), residents, callers, block.budget + _ROUNDING):
+        left, right = np.divmod(np.flatnonzero(asking.take(calling, axis=0) @ inviting[inside].T >= 0), len(inside))
+        left, right = calling[left], inside[right]
+        yield left[left > right], right[left > right]
+
 
-    A pair counts only in the first block that keeps it within budget, so the tiles' numbers add up.
+def _join_tile(one: pa.StructScalar, other: pa.StructScalar, blocks: list[_Block], min_cosine: float) -> pa.RecordBatch:
+    """Range-join two slabs, or one with itself. It gives each linked node's `links` and a `root`, never the pairs.
+
+    A pair counts only in the first block that keeps it within budget, so the numbers of links add up.
     """
-    nodes, copies, home = (tile[name].to_numpy() for name in ("node", "copies", "home"))
-    residents, callers = (np.flatnonzero(tile[role].to_numpy()) for role in ("resides", "calls"))
-    values, norms = _scaled(_unpacked(tile["vector"], len(blocks[0].axes)))
-    projected = [values @ block.axes / norms[:, None] for block in blocks[: tile["block"][0].as_py() + 1]]
+    is_alone = one["slab"] == other["slab"]
+    nodes, copies, matrix = _unpacked([one] if is_alone else [one, other], len(blocks[0].axes))
+    residents = np.arange(one["nodes"].as_buffer().size // nodes.itemsize)
+    callers = residents if is_alone else np.arange(len(residents), len(nodes))
+    values, norms = _scaled(matrix)
+    projected = [values @ block.axes / norms[:, None] for block in blocks]
     squares = [np.einsum("ij,ij->i", points, points) for points in projected]
-    # With these extra coordinates, a dot product is half of what a pair leaves of the budget. It only proposes
-    # candidates, so single precision will do. Any that verify are held to the exact budget.
-    budget, ones = blocks[len(projected) - 1].budget + _SINGLE_ROUNDING, np.ones(len(tile))
-    inviting = np.column_stack([projected[-1], ones, -squares[-1] / 2])[residents].T.astype(np.float32, order="C")
-    asking = np.column_stack([projected[-1], (budget - squares[-1]) / 2, ones]).astype(np.float32)
 
     def is_within(block: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         distances = squares[block][left] + squares[block][right] - 2 * _products(projected[block], left, right)
         return distances <= blocks[block].budget
 
-    links, roots = np.zeros(len(tile), np.int64), np.arange(len(tile))
-    step = max(1, _PAIRS_AT_ONCE // max(1, len(residents)))
-    for some in np.split(callers, range(step, len(callers), step)):
-        left, right = np.divmod(np.flatnonzero(asking[some] @ inviting >= 0), len(residents))
-        left, right = some[left], residents[right]
-        kept = ~home[left] | (nodes[left] < nodes[right])
-        left, right = left[kept], right[kept]
-        kept = _products(values, left, right) / (norms[left] * norms[right]) >= min_cosine
-        if not kept.any():
-            continue
-        for block in range(len(projected)):
-            left, right = left[kept], right[kept]
-            kept = is_within(block, left, right) == (block == len(projected) - 1)
-        left, right = left[kept], right[kept]
-        np.add.at(links, left, copies[right])
-        np.add.at(links, right, copies[left])
-        roots = merge_trees(roots, left, right)
-    return pa.table({"node": nodes, "root": nodes[roots], "links": links}).filter(links > 0)
+    links, roots = np.zeros(len(nodes), np.int64), np.arange(len(nodes))
+    for number, block in enumerate(blocks):
+        for left, right in _candidates(block, projected[number], squares[number], residents, callers):
+            kept = _products(values, left, right) / (norms[left] * norms[right]) >= min_cosine
+            for tried in range(number + 1):
+                if not kept.any():
+                    break
+                left, right = left[kept], right[kept]
+                kept = is_within(tried, left, right) == (tried == number)
+            if kept.any():
+                left, right = left[kept], right[kept]
+                np.add.at(links, left, copies[right])
+                np.add.at(links, right, copies[left])
+                roots = merge_trees(roots, left, right)
+    return pa.record_batch({"node": nodes, "root": nodes[roots], "links": links}).filter(links > 0)
 
 
 def _join_alike(nodes: DataFrame, size: int, count: int, min_cosine: float, layout: Subspaces) -> DataFrame:
     """Join the `count` distinct vectors of one `size`, tile by tile."""
-    alike, width = nodes.where(F.size("vector") == size), shuffle_width(nodes)
+    alike = nodes.where(F.size("vector") == size)
     blocks = nodes.sparkSession.sparkContext.broadcast(_fit_blocks(alike, size, count, min_cosine, layout))
-    spread = alike.select("node", "copies", "vector").repartition(width, "node")
-    schema = "node bigint, copies bigint, vector binary, stops array<struct<block: int, leaf: int, home: boolean>>"
-    routed = settle(map_batches(spread, lambda batches: _route(batches, blocks.value), schema), "routes")
-    return map_groups(
-        _tiles(routed, layout.tile_rows),
-        ["block", "leaf", "row", "column"],
-        max(width, count * len(blocks.value) // layout.tile_rows),
-        lambda tile: _join_tile(tile, blocks.value, min_cosine),
-        "node bigint, root bigint, links bigint",
-    )
+    width = _slab_count(alike, count, layout)
+    dealt = alike.select("node", "copies", "vector", F.pmod(F.xxhash64("node"), F.lit(width)).alias("slab"))
+    schema = "slab bigint, nodes binary, copies binary, vectors binary"
+    slabs = settle(map_groups(dealt, ["slab"], width, _packed, schema), "slabs")
+    tiles = every_pair(*(slabs.select(F.struct("*").alias(side)) for side in ("one", "other")))
+
+    def join_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from (_join_tile(*tile, blocks.value, min_cosine) for tile in zip(batch["one"], batch["other"]))
+
+    # Which of two slabs comes first alternates, so that every slab leads equally many tiles.
+    gap = F.col("one.slab") - F.col("other.slab")
+    return map_batches(tiles.where((gap >= 0) == (gap % 2 == 0)), join_tiles, "node bigint, root bigint, links bigint")
 
 
 def _is_comparable(vector: Column) -> Column:
