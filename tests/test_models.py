@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tests.building import bag, day, encounter, encounters, rows_of
 from tests.comparing import run_sql
 from wardlight.functions.dates import ingest_date
-from wardlight.models import queries
+from wardlight.models import diagnoses, queries
 from wardlight.models.anomalies import unusual_encounters
 from wardlight.models.diagnoses import predict_diagnosis
 from wardlight.models.forecasts import forecast_faculty_volume
@@ -70,6 +70,29 @@ def test_a_very_rare_diagnosis_is_suggested_by_its_own_services_or_their_combina
     assert rows_of(predict_diagnosis(encounters(spark, rows), day(1)), "id", "predicted") == bag(*zip(asked, asked))
 
 
+def test_every_rival_diagnosis_is_weighed_without_being_shuffled(spark, monkeypatch, shuffled_bytes):
+    monkeypatch.setattr(diagnoses, "_SHEET_COUNTS", 2000, raising=False)
+    random, services = Random(0), [f"S{number:02}" for number in range(12)]
+    cases = {f"D{number:03}": random.sample(services, 6) for number in range(600)}
+    asked = [sorted(random.sample(services, 4)) for _ in range(300)]
+    rows = [encounter(day(0), diagnosis=name, services=seen) for name, seen in cases.items()]
+    rows += [encounter(day(1), id=str(number), services=seen) for number, seen in enumerate(asked)]
+    found = predict_diagnosis(encounters(spark, rows), day(1)).collect()
+
+    having = {service: [name for name in cases if service in cases[name]] for service in services}
+    assert len(found) == len(asked)
+    for row in found:
+        terms = asked[int(row.id)]
+        candidates = {"D000"}.union(*(having[term] for term in terms))
+        odds = {
+            name: np.prod([(term in cases[name]) + 5 * len(having[term]) / len(cases) for term in terms])
+            for name in sorted(candidates)
+        }
+        assert row.predicted == max(odds, key=odds.get)
+        assert row.confidence == pytest.approx(odds[row.predicted] / sum(odds.values()), abs=1e-6)
+    assert 0 < shuffled_bytes() < 20 * len(cases) * len(asked)
+
+
 def test_revisit_risks_rank_and_are_calibrated(spark, medium_dir):
     table = table_of(medium_dir)
     visits, last = table.groupby("patient_id").date.agg(set), table.date.max()

@@ -4,7 +4,9 @@ Diagnoses are free text, so the model is not a matrix but tables of counts, and
 score is the logarithm of how many training encounters with it would be expected to show all the given terms.
 """
 
+import math
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,11 +15,14 @@ from wardlight.arguments import DateLike
 from wardlight.functions.dates import day_or_today, ingest_date
 from wardlight.functions.numbers import most_frequent
 from wardlight.functions.services import service_set
+from wardlight.models.rivals import SUMMARY_SCHEMA, summarize_rivals
 from wardlight.operators.ages import with_ages
 from wardlight.operators.filters import filter_reportable
-from wardlight.plans.joins import fan_out, overall, salted_lookup
+from wardlight.plans.joins import every_pair, overall, salted_lookup, sheets_of, shuffle_width
+from wardlight.plans.projections import with_computed
 from wardlight.plans.scratch import materialize
 from wardlight.schema import VISIT_KEY
+from wardlight.session import default_settings, share_library
 
 # Every diagnosis is taken to have this many more encounters, whose terms are as frequent as in all others.
 _SMOOTHING = 5.0
@@ -25,6 +30,8 @@ _SMOOTHING = 5.0
 _UNIT = 1e-9
 _SERVICE = "service="
 _ALWAYS = "encounter"
+# A task holds about this many sets of terms, and the diagnoses behind this many counts, at a time.
+_SHEET_SETS, _SHEET_COUNTS = 1 << 14, 1 << 18
 
 
 def _with_terms(encounters: DataFrame) -> DataFrame:
@@ -34,8 +41,8 @@ def _with_terms(encounters: DataFrame) -> DataFrame:
     return with_ages(encounters, ingest_date()).select(*encounters.columns, terms)
 
 
-def _magnitude(count: Column) -> Column:
-    return F.floor(F.log2(F.greatest(count, F.lit(1))))
+def _units(count: Column, extra: Column) -> Column:
+    return (F.log(count + extra) / _UNIT).cast("bigint")
 
 
 @dataclass(frozen=True)
@@ -59,7 +66,8 @@ class DiagnosisModel:
             most_frequent("diagnosis", "count").alias("commonest"),
         )
         smoothed = terms.withColumn("extra", _SMOOTHING * F.col("uses") / overall(classes, F.sum("count")))
-        return cls(classes.toDF("diagnosis", "cases"), counts, materialize(smoothed.drop("uses"), "terms"))
+        numbered = smoothed.drop("uses").withColumn("term_no", F.monotonically_increasing_id())
+        return cls(classes.toDF("diagnosis", "cases"), counts, materialize(numbered, "terms"))
 
     def predict(self, encounters: DataFrame) -> DataFrame:
         """Add the `predicted` diagnosis, and as `confidence` its probability among the candidates.
@@ -70,57 +78,75 @@ class DiagnosisModel:
         """
         described = _with_terms(encounters).withColumn("evidence", F.unhex(F.md5(F.to_json("terms"))))
         evidence = materialize(self._known_terms(described.select("evidence", "terms").distinct()), "evidence")
-        usual = self._scored(evidence.select("evidence", "known", F.explode("usual").alias("diagnosis")))
+        lifts = self._lifts()
+        usual = self._scored(evidence.withColumn("diagnosis", F.explode("usual")), lifts)
         to_beat = evidence.join(usual.groupBy("evidence").agg(F.max("score").alias("to_beat")), "evidence")
-        scored = usual.union(self._scored(self._rivals(materialize(to_beat, "scores_to_beat"))))
+        scored = usual.withColumn("mass", F.lit(1.0)).union(self._rivals(to_beat, lifts))
 
         best = scored.groupBy("evidence").agg(
             most_frequent("diagnosis", "score").alias("predicted"), F.max("score").alias("top")
         )
-        confidence = F.round(1 / F.sum(F.exp(F.col("score") - F.col("top"))), 6).alias("confidence")
+        confidence = F.round(1 / F.sum(F.col("mass") * F.exp(F.col("score") - F.col("top"))), 6).alias("confidence")
         answers = materialize(scored.join(best, "evidence").groupBy("evidence", "predicted").agg(confidence), "answers")
         answered = salted_lookup(described, answers, ["evidence"], spread_by=encounters.columns, how="left")
         return answered.select(*encounters.columns, "predicted", F.zeroifnull("confidence").alias("confidence"))
 
     def _known_terms(self, evidence: DataFrame) -> DataFrame:
-        """Each set's `known` terms, and as `usual` the commonest diagnosis of each."""
+        """Each set's `known` terms, as `usual` the commonest diagnosis of each, and its units without any count."""
         listed = evidence.select("evidence", F.explode("terms").alias("term"))
+        known = F.collect_list(F.struct("breadth", "term", "extra", "term_no"))
         return (
             salted_lookup(listed, self.terms, ["term"], spread_by=["evidence"])
             .groupBy("evidence")
-            .agg(F.collect_list(F.struct("breadth", "term", "extra")), F.collect_set("commonest"))
-            .toDF("evidence", "known", "usual")
+            .agg(known, F.collect_set("commonest"), F.sum(_units(F.lit(0), F.col("extra"))))
+            .toDF("evidence", "known", "usual", "floor")
         )
 
-    def _rivals(self, evidence: DataFrame) -> DataFrame:
-        """The further candidates for each set of terms.
+    def _lifts(self) -> DataFrame:
+        """Each count with its `lift`: the units that it adds to the `floor` of a set that has its term."""
+        terms = self.terms.select("term", "term_no", "extra")
+        counted = salted_lookup(self.counts, terms, ["term"], spread_by=["diagnosis"])
+        lift = _units(F.col("count"), F.col("extra")) - _units(F.lit(0), F.col("extra"))
+        return materialize(counted.select("diagnosis", "term_no", "count", lift.alias("lift")), "lifts")
+
+    def _profiles(self, lifts: DataFrame) -> DataFrame:
+        """The model as sheets of `profiles`, one for each diagnosis with the terms that it was `seen` with."""
+        seen = lifts.groupBy("diagnosis").agg(F.collect_list(F.struct("term_no", "count", "lift")).alias("seen"))
+        prior, scale = F.log("cases").alias("prior"), F.log(F.col("cases") + _SMOOTHING).alias("scale")
+        profiles = F.collect_list(F.struct("diagnosis", prior, scale, "seen")).alias("profiles")
+        sheet = F.pmod(F.xxhash64("diagnosis"), F.lit(lifts.count() // _SHEET_COUNTS + 1))
+        sheets = seen.join(self.classes, "diagnosis").groupBy(sheet).agg(profiles)
+        return materialize(sheets.select("profiles"), "profiles")
+
+    def _rivals(self, evidence: DataFrame, lifts: DataFrame) -> DataFrame:
+        """The further candidates for each set of terms, summed up as by `summarize_rivals`.
 
         A diagnosis is never expected with all terms more often than with one. So to beat a score, it `needs` some count
         with every term, and the narrowest term that needs any lists all rivals. Only where none does are the diagnoses
         of all the services tried. Common terms such as gender therefore never join a row to every diagnosis.
         """
         bar = F.exp(F.col("to_beat") - 1e-6)
-        demands = F.transform(F.sort_array("known"), lambda one: one.withField("needs", bar - one["extra"]))
-        narrowest = F.slice(F.filter(demands, lambda one: one["needs"] > 0), 1, 1)
-        services = F.filter(demands, lambda one: one["term"].startswith(_SERVICE))
-        probes = evidence.select("*", F.inline(F.when(F.size(narrowest) > 0, narrowest).otherwise(services)))
-        listings = self.counts.withColumn("magnitude", F.explode(F.sequence(F.lit(0), _magnitude(F.col("count")))))
-        met = fan_out(
-            probes.withColumn("magnitude", _magnitude(F.col("needs"))),
-            materialize(listings, "listings"),
-            ["term", "magnitude"],
-            spread_by=["evidence"],
-        )
-        rivals = met.where((F.col("count") >= F.col("needs")) & ~F.array_contains("usual", F.col("diagnosis")))
-        named = materialize(rivals.select("evidence", "diagnosis").distinct(), "rivals")
-        return salted_lookup(named, evidence.select("evidence", "known"), ["evidence"], spread_by=["diagnosis"])
-
-    def _scored(self, candidates: DataFrame) -> DataFrame:
-        """The `score` of each candidate (`evidence`, `known` terms, `diagnosis`)."""
-        pairs = candidates.select("evidence", "diagnosis", F.inline("known"))
-        counted = salted_lookup(pairs, self.counts, ["term", "diagnosis"], spread_by=["evidence"], how="left")
-        units = (F.log(F.zeroifnull("count") + F.col("extra")) / _UNIT).cast("bigint")
-        summed = counted.groupBy("evidence", "diagnosis").agg(F.sum(units).alias("units"), F.count("*").alias("size"))
+        narrowest = F.array_min(F.filter("known", lambda one: bar - one["extra"] > 0))["term_no"]
+
+        def demand(one: Column) -> Column:
+            is_probe = F.coalesce(one["term_no"] == F.col("narrowest"), one["term"].startswith(_SERVICE))
+            needs = F.when(is_probe, bar - one["extra"]).otherwise(math.inf)
+            return F.struct(one["term_no"].alias("term_no"), needs.alias("needs"))
+
+        probing = with_computed(evidence, "narrowest", narrowest).withColumn("known", F.transform("known", demand))
+        sets = materialize(probing.select("evidence", "known", "usual", "floor"), "probes")
+        spread = sheets_of(sets, _SHEET_SETS).repartition(shuffle_width(sets), F.col("sheet")[0]["evidence"])
+        tiles = every_pair(spread.toDF("sets"), self._profiles(lifts))
+        share_library(sets.sparkSession)
+        with default_settings(sets.sparkSession, {"spark.sql.execution.arrow.maxRecordsPerBatch": "1"}):
+            return materialize(tiles.mapInArrow(partial(summarize_rivals, unit=_UNIT), SUMMARY_SCHEMA), "rivals")
+
+    def _scored(self, candidates: DataFrame, lifts: DataFrame) -> DataFrame:
+        """The `score` of each candidate (`evidence`, `known` terms, `floor`, `diagnosis`)."""
+        pairs = candidates.select("evidence", "diagnosis", "floor", F.explode("known.term_no").alias("term_no"))
+        lifted = salted_lookup(pairs, lifts.drop("count"), ["term_no", "diagnosis"], spread_by=["evidence"], how="left")
+        units = (F.max("floor") + F.zeroifnull(F.sum("lift"))).alias("units")
+        summed = lifted.groupBy("evidence", "diagnosis").agg(units, F.count("*").alias("size"))
         sized = salted_lookup(summed, self.classes, ["diagnosis"], spread_by=["evidence"])
         score = F.log("cases") + F.col("units") * _UNIT - F.col("size") * F.log(F.col("cases") + _SMOOTHING)
         return materialize(sized.select("evidence", "diagnosis", score.alias("score")), "scores")
