@@ -15,12 +15,13 @@ from wardlight.plans.joins import fan_out, lookup, overall
 from wardlight.plans.projections import with_computed
 from wardlight.plans.scratch import materialize
 from wardlight.reports.ages import BAND_COUNTS
+from wardlight.reports.ledgers import calendar_of, ledgers_of, range_sum
 from wardlight.reports.requests import (
     RANGE_COLUMNS,
     answerable,
-    handed_out,
-    in_blocks_of,
-    tiles_of,
+    bundles_of,
+    per_request,
+    placed_in,
     with_blocks,
     with_tiles,
 )
@@ -77,46 +78,68 @@ def answer_age_group_requests(requests: DataFrame, encounters: DataFrame) -> Dat
     return lookup(tiles, balances, ["block", "as_of"]).groupBy("request_id").agg(*sums)
 
 
-def _age_profiles(cohorts: DataFrame, tiles: DataFrame) -> DataFrame:
-    """What it takes to add up the ages of a block's encounters with one diagnosis, on any day.
+def _age_changes(cohorts: DataFrame, seasons: DataFrame) -> DataFrame:
+    """How the `count` of ages and their sum in `years` change for each cohort during each year of asking.
 
-    That is their `count`, how many are `dated`, their stated ages less their years of birth as `base`, and the
-    `birthdays` on each day of the year. The few who pass the age limit during the backlog are kept apart, by the
-    day on which their age `expires`.
+    A `step` is how far `day_in_year` has moved since that year's first request. Step 0 opens with the ages before the
+    year's birthdays. A birthday then adds a year, or takes out those who reach the age limit.
     """
-    first_day, last_day = (F.lit(day) for day in tiles.agg(F.min("as_of"), F.max("as_of")).first())
-    limit = ages.birthday("born", ages.AGE_LIMIT)
-    keys, sums = ["diagnosis", "expires"], [F.sum(name).alias(name) for name in ("count", "dated", "base")]
-    people = cohorts.where(F.isnull("born") | (limit > first_day)).withColumns(
-        {
-            "expires": F.when(limit <= last_day, limit),
-            "birthday": ages.day_in_year("born"),
-            "dated": F.when(F.isnull("born"), 0).otherwise(F.col("count")),
-            "base": F.col("count") * F.coalesce("stated_age", -F.year("born")),
-        }
-    )
-    daily = people.groupBy(*DATE_COLUMNS, *keys, "birthday").agg(*sums)
-    by_birthday = in_blocks_of(daily, tiles).groupBy("block", *keys, "birthday").agg(*sums)
-    birthdays = F.collect_list(F.struct("birthday", "dated")).alias("birthdays")
-    return by_birthday.groupBy("block", *keys).agg(*sums, birthdays)
+    count, age, birthday = F.col("count"), F.col("age"), ages.day_in_year("born")
+    aged = cohorts.crossJoin(seasons).withColumn("age", F.coalesce("stated_age", F.col("season") - F.year("born") - 1))
+    expires = age == ages.AGE_LIMIT - 1
+
+    def change(step: Column, people: Column, years: Column) -> Column:
+        return F.struct(step.alias("step"), people.alias("count"), years.alias("years"))
+
+    step = F.when(birthday <= F.col("closes"), F.greatest(birthday - F.col("opens"), F.lit(0)))
+    older = change(step, F.when(expires, -count).otherwise(0), F.when(expires, -count * age).otherwise(count))
+    both = F.inline(F.array(change(F.lit(0), count, count * age), older))
+    changes = aged.where(age < ages.AGE_LIMIT).select(*DATE_COLUMNS, "diagnosis", "season", "opens", both)
+    return changes.where(F.isnotnull("step"))
+
+
+def _age_profiles(changes: DataFrame, calendar: DataFrame) -> DataFrame:
+    """What it takes to add up the ages of a diagnosis over any range, on any day of one year of asking.
+
+    `count` and `years` hold a ledger for each step at which an age changes, and `pages` tells which holds at any step.
+    """
+    keys, steps = ["diagnosis", "season", "opens"], F.col("steps")
+    ledgers = ledgers_of(changes, calendar, [*keys, "step"], "count", "years")
+    in_order = F.sort_array(F.collect_list(F.struct("step", "first_day", "count", "years"))).alias("steps")
+    # Every cohort is in the opening ledger, so its days cover those of the others.
+    gathered = ledgers.groupBy(*keys).agg(in_order, F.min("first_day").alias("first_day"))
+
+    def accumulated(name: str) -> Column:
+        def turn(pages: Column, step: Column) -> Column:
+            totals, delay = step[name], step["first_day"] - F.col("first_day")
+            aligned = F.concat(F.array_repeat(F.lit(0).cast("bigint"), delay), totals)
+            last = F.element_at(totals, -1)
+            page = F.zip_with(F.element_at(pages, -1), aligned, lambda total, more: total + F.coalesce(more, last))
+            return F.concat(pages, F.array(page))
+
+        opening = F.array(steps[0][name]).cast("array<array<bigint>>")
+        return F.aggregate(F.slice(steps, 2, F.size(steps)), opening, turn).alias(name)
+
+    def lasting(step: Column, page: Column) -> Column:
+        return F.array_repeat(page, F.coalesce(F.get(steps, page + 1)["step"] - step["step"], F.lit(1)))
+
+    pages = F.flatten(F.transform(steps, lasting)).alias("pages")
+    return gathered.select(*keys, "first_day", pages, accumulated("count"), accumulated("years"))
 
 
 def answer_average_age_requests(requests: DataFrame, encounters: DataFrame) -> DataFrame:
     """The rows of `average_age_by_diagnosis` for every well-formed request for it, as of the UTC day it was made."""
-    wanted = answerable(requests, "average_age_by_diagnosis").withColumn("as_of", utc_date("requested_at"))
-    question = (*RANGE_COLUMNS, "as_of")
-    tiles = tiles_of(wanted, question)
-    cohorts = _cohorts(filter_reportable(encounters, not_empty=["diagnosis"]), "diagnosis")
-    profiles = materialize(_age_profiles(cohorts, tiles), "age_profiles")
-
-    days = tiles.select("block", "as_of", ages.day_in_year("as_of").alias("today")).distinct()
-    to_come = F.filter("birthdays", lambda day: day["birthday"] > F.col("today"))
-    younger = F.aggregate(to_come["dated"], F.lit(0).cast("bigint"), lambda total, people: total + people)
-    years = (F.col("base") + F.col("dated") * F.year("as_of") - younger).alias("years")
-    has_age = F.isnull("expires") | (F.col("as_of") < F.col("expires"))
-    met = fan_out(days, profiles, ["block"], spread_by=["block", "as_of"])
-    aged = met.where(has_age).select("block", "as_of", "diagnosis", "count", years)
-
-    tiled = fan_out(tiles, materialize(aged, "block_ages"), ["block", "as_of"], question)
-    means = tiled.groupBy(*question, "diagnosis").agg(quotient(F.sum("years"), F.sum("count")).alias("average_age"))
-    return handed_out(means, wanted, question)
+    as_of = utc_date("requested_at")
+    asking_day = {"asked_in": F.year(as_of), "today": ages.day_in_year(as_of)}
+    wanted = answerable(requests, "average_age_by_diagnosis").withColumns(asking_day)
+    diagnosed = filter_reportable(encounters, not_empty=["diagnosis"])
+    calendar = calendar_of(diagnosed)
+    questions = placed_in(calendar, bundles_of(wanted, (*RANGE_COLUMNS, *asking_day)))
+    seasons = questions.groupBy("asked_in").agg(F.min("today"), F.max("today")).toDF("season", "opens", "closes")
+    # Safe to broadcast: there is one row per calendar year.
+    profiles = _age_profiles(_age_changes(_cohorts(diagnosed, "diagnosis"), F.broadcast(seasons)), calendar)
+
+    met = fan_out(profiles, questions, [], ["diagnosis", "season"]).where(F.col("season") == F.col("asked_in"))
+    page = F.get("pages", F.least(F.col("today") - F.col("opens"), F.size("pages") - 1))
+    count, years = (range_sum(F.get(name, page)) for name in ("count", "years"))
+    return per_request(met.where(count > 0), "diagnosis", quotient(years, count).alias("average_age"))
