@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 
 from tests.building import bag, day, encounter, encounters, frame, rows_of
+from wardlight.networks import teams as team_search
 from wardlight.networks.components import connected_components
 from wardlight.networks.contacts import contact_trace
 from wardlight.networks.duplicates import duplicate_patient_candidates
@@ -155,3 +156,15 @@ def test_no_doctor_could_raise_modularity_by_changing_team(spark):
     surplus = (ties - 3 * np.outer(ties.sum(0), ties.sum(0)) / ties.sum()) * (1 - np.eye(30))
     gains = surplus @ (teams[:, None] == teams)
     assert len(set(teams)) > 8 and (gains.max(axis=1) <= gains.diagonal() + 1e-6).all()
+
+
+def test_recounting_only_the_patients_of_movers_finds_the_same_teams(spark, monkeypatch):
+    random = Random(2)
+    patients = [random.sample(range(n % 3 * 4, n % 3 * 4 + 5), 3) for n in range(30)] + [range(13)]
+    rows = [encounter(patient_id=str(n), doctor_name=str(one)) for n, seen in enumerate(patients) for one in seen]
+    found = []
+    for recount_share, busy_doctors in ((0, 1000), (1, 10)):
+        monkeypatch.setattr(team_search, "_RECOUNT_SHARE", recount_share)
+        monkeypatch.setattr(team_search, "_BUSY_DOCTORS", busy_doctors)
+        found.append(rows_of(care_team_communities(encounters(spark, rows)), "doctor_name", "team"))
+    assert found[0] == found[1] and 1 < len({team for _, team in found[0]}) < 13

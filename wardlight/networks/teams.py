@@ -2,19 +2,20 @@
 
 A patient with n doctors ties each of them to every other with the weight 1 / (n - 1), so that one busy id cannot
 outweigh everyone else. Those pairs are never listed: team labels go from doctors to patients, are counted there,
-and go back to the doctors, who join the team that raises the modularity of this graph most.
+and go back to the doctors, who join the team that raises the modularity of this graph most. Most sweeps move few
+doctors, and then only the patients of those are counted again.
 """
 
 from itertools import count
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardlight.functions.numbers import share, sum_where
 from wardlight.operators.filters import filter_reportable
-from wardlight.plans.joins import fan_out, lookup, salted_lookup, with_group_values
-from wardlight.plans.ordering import top_per_group
+from wardlight.plans.joins import fan_out, lookup, salted_lookup, shuffle_width, with_group_values
+from wardlight.plans.ordering import ascending, number_rows, top_per_group
 from wardlight.plans.scratch import materialize, materialize_measured
 from wardlight.schema import WALK_IN_PATIENT
 
@@ -23,78 +24,134 @@ _DOWNWARD_SHARE = 0.5
 # While teams are still tiny, a busy patient speaks only for this many of them. The last sweeps hear all.
 _EARLY_OFFERS = 8
 _ROUNDING = 1e-6
+# The ties through a patient with more doctors than this are spread over tasks.
+_BUSY_DOCTORS = 1000
+# If doctors with more than this share of all care move, counting every patient once costs less than theirs twice.
+_RECOUNT_SHARE = 0.05
+_MEMBER = ("doctor", "doctor_name", "strength")
 
 
 class _Standing(NamedTuple):
-    """Each doctor's `team` and `best` team, the scaled modularity, and the doctor who would gain most by moving."""
+    """Each doctor's `team` and `best` team, the scaled modularity, and the doctor who would gain most by moving.
+
+    `pulls` are the sums of the ties between each doctor and the teams that their patients speak for.
+    """
 
     members: DataFrame
+    pulls: DataFrame
     quality: float
-    keenest: str | None
+    keenest: int | None
 
 
 def _shared_care(encounters: DataFrame, placeholder: str) -> DataFrame:
-    """Each doctor and patient who has other doctors too, with the `weight` of one tie through that patient."""
+    """Each doctor and numbered `patient` who has other doctors too, with the number of those `others`."""
     care = encounters.where(F.col("patient_id") != placeholder).select("patient_id", "doctor_name").distinct()
     care = materialize(care, "care")
-    weights = care.groupBy("patient_id").count().where(F.col("count") > 1)
-    weights = materialize(weights.select("patient_id", (1 / (F.col("count") - 1)).alias("weight")), "weights")
-    return materialize(salted_lookup(care, weights, ["patient_id"], spread_by=["doctor_name"]), "shared_care")
-
-
-def _appraise(care: DataFrame, members: DataFrame, penalty: float, offers: int | None) -> _Standing:
-    """Weigh, for every doctor, their own team and the largest `offers` teams of each patient, or all of them."""
-    labelled = salted_lookup(care, members, ["doctor_name"], spread_by=["patient_id"])
-    present = materialize(labelled.groupBy("patient_id", F.col("team").alias("option")).count(), "patient_teams")
-    offered = top_per_group(present, ["patient_id"], [F.desc("count"), F.col("option")], offers) if offers else present
-    is_own = F.col("option") == F.col("team")
-    at_home = labelled.withColumn("option", F.col("team"))
-    staying = salted_lookup(at_home, present, ["patient_id", "option"], spread_by=["doctor_name"])
-    leaving = fan_out(labelled, offered, ["patient_id"], spread_by=["doctor_name", "patient_id"]).where(~is_own)
-    pull = F.sum(F.col("weight") * (F.col("count") - is_own.cast("int"))).alias("pull")
-    options = staying.unionByName(leaving.drop("place")).groupBy("doctor_name", "strength", "team", "option").agg(pull)
+    shared = care.groupBy("patient_id").agg((F.count("*") - 1).alias("others")).where(F.col("others") > 0)
+    patients = materialize(shared.withColumn("patient", F.monotonically_increasing_id()), "patients")
+    return materialize(lookup(care, patients, ["patient_id"]).drop("patient_id"), "shared_care")
+
+
+def _ties(care: DataFrame, labels: DataFrame, offers: int | None, has_busy: bool) -> DataFrame:
+    """The `pull` through each patient on each doctor, of their own team and of the largest `offers` teams or all.
+
+    `labels` give each doctor a `team` per `sign`. The ties of each sign are counted apart, and multiplied by it.
+    """
+    keys, order, is_own = ["patient", "sign"], [F.desc("count"), F.col("option")], F.col("option") == F.col("team")
+    labelled, is_busy = lookup(care, labels, ["doctor"]), F.col("others") >= _BUSY_DOCTORS
+
+    def teams_in(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*keys, F.col("team").alias("option")).count()
+
+    together = labelled.where(~is_busy).repartition(shuffle_width(care), *keys)
+    ranked = teams_in(together)
+    if offers:
+        ranked = ranked.withColumn("place", F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
+    met = together.join(ranked.hint("merge"), keys)
+    if offers:
+        met = met.where(is_own | (F.col("place") <= offers)).drop("place")
+    if has_busy:
+        busy = materialize(labelled.where(is_busy), "busy_care")
+        present = materialize(teams_in(busy), "patient_teams")
+        offered = top_per_group(present, keys, order, offers).drop("place") if offers else present
+        staying = salted_lookup(busy.withColumn("option", F.col("team")), present, [*keys, "option"], ["doctor"])
+        leaving = fan_out(busy, offered, keys, spread_by=["doctor", "patient"]).where(~is_own)
+        met = met.unionByName(staying).unionByName(leaving)
+    pull = F.col("sign") * (F.col("count") - is_own.cast("int")) / F.col("others")
+    return met.select("doctor", "option", pull.alias("pull"), F.col("sign").cast("bigint").alias("voices"))
+
+
+def _changed_ties(care: DataFrame, members: DataFrame, moves: Column, offers: int | None, has_busy: bool) -> DataFrame:
+    """For just the patients of doctors who move, their old ties as negative amounts and their new ties."""
+    touched = care.join(members.where(moves).select("doctor"), "doctor", "left_semi").select("patient").distinct()
+    affected = materialize(care.join(materialize(touched, "touched"), "patient", "left_semi"), "affected")
+    signed = members.withColumn("sign", F.explode(F.lit([-1, 1])))
+    team = F.when(moves & (F.col("sign") > 0), F.col("best")).otherwise(F.col("team")).alias("team")
+    return _ties(affected, signed.select("doctor", team, "sign"), offers, has_busy)
+
+
+def _appraise(ties: DataFrame, members: DataFrame, penalty: float) -> _Standing:
+    """Weigh, for every doctor, the teams that they have `ties` to."""
+    pulls = ties.groupBy("doctor", "option").agg(F.sum("pull").alias("pull"), F.sum("voices").alias("voices"))
+    pulls = materialize(pulls.where(F.col("voices") > 0), "pulls")
+    options, is_own = lookup(pulls, members, ["doctor"]), F.col("option") == F.col("team")
 
     volumes = members.groupBy(F.col("team").alias("option")).agg(F.sum("strength").alias("volume"))
     others = F.col("volume") - F.when(is_own, F.col("strength")).otherwise(0)
     gain = F.col("pull") - penalty * F.col("strength") * others
     sized = F.struct("volume", "option")
     best = F.max(F.struct(F.round(gain, 9), sized.alias("sized")))["sized"]
-    choices = lookup(options, volumes, ["option"]).groupBy("doctor_name", "strength", "team").agg(
+    choices = lookup(options, volumes, ["option"]).groupBy(*_MEMBER, "team").agg(
         best["option"].alias("best"),
         (best > F.max(F.when(is_own, sized))).alias("is_upward"),
         F.round(F.max(gain) - sum_where(gain, is_own), 9).alias("rise"),
         sum_where(gain, is_own).alias("gain"),
-        sum_where("pull", is_own).alias("inside"),
     )
-    keenest = F.max(F.when(F.col("rise") > _ROUNDING, F.struct("rise", "doctor_name")))["doctor_name"]
+    keenest = F.max(F.when(F.col("rise") > _ROUNDING, F.struct("rise", "doctor")))["doctor"]
     choices, measured = materialize_measured(choices, "teams", quality=F.sum("gain"), keenest=keenest)
-    return _Standing(choices, measured["quality"], measured["keenest"])
+    return _Standing(choices, pulls, measured["quality"], measured["keenest"])
 
 
 def find_teams(care: DataFrame, resolution: float = 1.0) -> DataFrame:
-    """Each sharing doctor's `team`, such that no doctor could raise modularity by joining another.
+    """Each sharing doctor's numbered `team`, such that no doctor could raise modularity by joining another.
 
     A sweep of simultaneous moves stands only if it raised modularity; otherwise half as many doctors try. The keenest
     always moves, and alone is sure to raise it, so the search ends. Who moves follows from a hash, so reruns agree.
     """
-    alone = care.groupBy("doctor_name").agg(F.count("*").alias("strength")).withColumn("team", F.col("doctor_name"))
+    doctors = care.groupBy("doctor_name").agg(F.count("*").alias("strength"))
+    alone = number_rows(doctors, ascending(["doctor_name"]), "doctor").withColumn("team", F.col("doctor"))
     members, measured = materialize_measured(alone, "teams", total=F.sum("strength"))
-    penalty, sweeps = resolution / (measured["total"] or 1), count()
+    numbered = lookup(care, members.select("doctor_name", "doctor"), ["doctor_name"]).drop("doctor_name")
+    care, busiest = materialize_measured(numbered, "numbered_care", others=F.max("others"))
+    total, has_busy = measured["total"] or 1, (busiest["others"] or 0) >= _BUSY_DOCTORS
+    penalty, sweeps = resolution / total, count()
+
+    def all_ties(placed: DataFrame, offers: int | None) -> DataFrame:
+        return _ties(care, placed.select("doctor", "team", F.lit(1).alias("sign")), offers, has_busy)
+
     for offers in (_EARLY_OFFERS, None):
-        standing = _appraise(care, members.select("doctor_name", "strength", "team"), penalty, offers)
+        standing = _appraise(all_ties(members, offers), members.select(*_MEMBER, "team"), penalty)
         moving_share = 1.0
         while standing.keenest is not None:
             chance = moving_share * F.when(F.col("is_upward"), 1).otherwise(_DOWNWARD_SHARE)
             drawn = F.xxhash64("doctor_name", F.lit(next(sweeps))) / 2.0**64 + 0.5 < chance
-            moves = (drawn & (F.col("rise") > _ROUNDING)) | (F.col("doctor_name") == standing.keenest)
+            moves = (drawn & (F.col("rise") > _ROUNDING)) | (F.col("doctor") == standing.keenest)
             team = F.when(moves, F.col("best")).otherwise(F.col("team")).alias("team")
-            trial = _appraise(care, standing.members.select("doctor_name", "strength", team), penalty, offers)
-            if trial.quality > standing.quality + _ROUNDING or standing.members.where(moves).count() == 1:
+            moved = standing.members.select(*_MEMBER, team)
+            movers, their_care = standing.members.where(moves).agg(F.count("*"), F.sum("strength")).first()
+            if their_care > _RECOUNT_SHARE * total:
+                ties = all_ties(moved, offers)
+            else:
+                ties = standing.pulls.unionByName(_changed_ties(care, standing.members, moves, offers, has_busy))
+            trial = _appraise(ties, moved, penalty)
+            if trial.quality > standing.quality + _ROUNDING or movers == 1:
                 standing, moving_share = trial, min(1.0, 2 * moving_share)
             else:
                 moving_share /= 2
         members = standing.members
-    return members
+    # Counted afresh, so that the rounding errors of the updates stay out of the result.
+    ties = all_ties(members, 1).groupBy("doctor", F.col("option").alias("team"))
+    return members.join(ties.agg(F.sum("pull").alias("inside")), ["doctor", "team"])
 
 
 def care_team_communities(
@@ -109,7 +166,8 @@ def care_team_communities(
     treated = filter_reportable(encounters, not_empty=["doctor_name"])
     members = find_teams(_shared_care(treated, placeholder), resolution)
     doctors = treated.select("doctor_name").distinct().join(members, "doctor_name", "left")
-    labelled = materialize(doctors.withColumn("label", F.coalesce("team", "doctor_name")).drop("team"), "doctors")
+    label = F.struct("team", F.when(F.isnull("team"), F.col("doctor_name")).alias("alone"))
+    labelled = materialize(doctors.withColumn("label", label).drop("team"), "doctors")
     return with_group_values(labelled, ["label"], team=F.min("doctor_name"), team_size=F.count("*")).select(
         "doctor_name",
         "team",
