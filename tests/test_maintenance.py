@@ -3,6 +3,7 @@
 import shutil
 from collections import Counter
 from datetime import date
+from random import Random
 from unittest.mock import Mock
 
 import pytest
@@ -254,3 +255,19 @@ def test_archiving_moves_whole_histories_and_survives_a_stop(spark, tmp_path, fo
     assert untouched < files == data_files_in(folder)
     assert stored(spark, folder, "patient_id", "day") == bag(*staying)
     assert stored(spark, tmp_path / "archive", "patient_id", "day") == bag(*moving)
+
+
+def test_the_mart_shuffles_the_text_of_rare_members_only(spark, tmp_path, monkeypatch, shuffled_bytes):
+    monkeypatch.setattr(mart, "_COMMON_MEMBERS", 41, raising=False)
+    random = Random(0)
+    names = sorted(random.randbytes(100).hex() for _ in range(40))
+    orders = [random.sample(range(40), 10) for _ in range(2000)]
+    rows = [
+        encounter(id=str(number), patient_id=f"P{number:04}", services=[names[item] for item in items])
+        for number, items in enumerate(orders)
+    ]
+    facts = mart.build_star_schema(encounters(spark, rows), str(tmp_path / "mart"))
+    assert rows_of(facts, "id", "patient_key", "doctor_key", "service_keys") == bag(
+        *((str(number), number + 1, 0, tuple(item + 1 for item in items)) for number, items in enumerate(orders))
+    )
+    assert 0 < shuffled_bytes() < 600 * len(rows)

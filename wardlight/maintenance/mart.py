@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlight.functions.dates import ingest_date
-from wardlight.plans.joins import salted_lookup
+from wardlight.plans.joins import lookup
 from wardlight.plans.ordering import ascending, number_rows
 from wardlight.plans.scratch import materialize
 from wardlight.schema import PLACE_COLUMNS, VISIT_KEY
@@ -28,6 +28,7 @@ _KEYS = {
 }
 _PARTS = ("first", "second", "third")
 _MEMBER = ("dimension", *_PARTS)
+_COMMON_MEMBERS = 20_000
 
 
 def _mention(dimension: str, *values: Column) -> Column:
@@ -35,27 +36,45 @@ def _mention(dimension: str, *values: Column) -> Column:
     return F.struct(F.lit(dimension).alias("dimension"), *(value.alias(part) for value, part in zip(padded, _PARTS)))
 
 
-def _mentions(encounters: DataFrame) -> DataFrame:
-    """One row per `fact` and member that it refers to, at its `position` among the fact's keys."""
+def _facts(encounters: DataFrame) -> DataFrame:
+    """The columns that the mart needs, with a number for each `fact`, materialized."""
     columns = dict.fromkeys(column for _, *names in _KEYS.values() for column in names)
     needed = encounters.select(*VISIT_KEY, ingest_date(), *columns, "services")
-    facts = materialize(needed.withColumn("fact", F.monotonically_increasing_id()), "facts")
+    return materialize(needed.withColumn("fact", F.monotonically_increasing_id()), "facts")
+
+
+def _mentions(facts: DataFrame) -> DataFrame:
+    """One row per `fact` and member that it refers to, at its `position` among the fact's keys."""
     single = F.array(*(_mention(dimension, *map(F.col, names)) for dimension, *names in _KEYS.values()))
     services = F.transform(F.coalesce("services", F.array()), lambda name: _mention("service", name))
     listed = facts.select("*", F.posexplode(F.concat(single, services)).alias("position", "member"))
-    has_list = F.isnotnull("services").alias("has_list")
-    return listed.select("fact", *VISIT_KEY, "ingest_date", has_list, "position", "member.*")
+    return listed.select("fact", "ingest_date", "position", "member.*")
 
 
 def _members(mentions: DataFrame) -> DataFrame:
     """Every member's `key`: from 1 within its dimension, by the day it was first seen and then by value."""
     present = mentions.where(F.isnotnull("first") | (F.col("dimension") == "place"))
-    seen = present.groupBy(*_MEMBER).agg(F.min("ingest_date").alias("first_seen"))
-    numbered = number_rows(seen, ascending(["dimension", "first_seen", *_PARTS]), "number")
+    seen = present.groupBy(*_MEMBER).agg(F.min("ingest_date").alias("first_seen"), F.count("*").alias("uses"))
+    numbered = number_rows(materialize(seen, "seen"), ascending(["dimension", "first_seen", *_PARTS]), "number")
     # Safe to broadcast: there is one row per dimension.
     starts = F.broadcast(numbered.groupBy("dimension").agg(F.min("number").alias("start")))
     key = (F.col("number") - F.col("start") + 1).alias("key")
-    return materialize(numbered.join(starts, "dimension").select(*_MEMBER, "first_seen", key), "members")
+    return materialize(numbered.join(starts, "dimension").select(*_MEMBER, "first_seen", "uses", key), "members")
+
+
+def _keys_of(mentions: DataFrame, members: DataFrame) -> DataFrame:
+    """Each fact's `keys` in order of position.
+
+    The commonest members are looked up where the mentions are. Only the others' text is shuffled, and none of those
+    can hold much of it.
+    """
+    # Safe to broadcast: the number of rows is fixed.
+    commonest = members.orderBy(F.desc("uses")).limit(_COMMON_MEMBERS).select(*_MEMBER, "key")
+    common = F.broadcast(materialize(commonest, "common_members"))
+    rare = lookup(lookup(mentions, common, _MEMBER, "left_anti"), members.select(*_MEMBER, "key"), _MEMBER, "left")
+    keyed = lookup(mentions, common, _MEMBER).unionByName(rare).select("fact", "position", "key")
+    in_order = F.sort_array(F.collect_list(F.struct("position", F.zeroifnull("key").alias("key"))))["key"]
+    return keyed.repartition("fact").groupBy("fact").agg(in_order.alias("keys"))
 
 
 def build_star_schema(encounters: DataFrame, folder: str) -> DataFrame:
@@ -63,17 +82,17 @@ def build_star_schema(encounters: DataFrame, folder: str) -> DataFrame:
 
     Members are numbered in order of first appearance, so building again with later days changes no key. The key 0
     stands for no value, but every place is a member, however little of it is known. Facts are partitioned by month.
-    All keys are found in one join, so a fact is not shuffled once per dimension.
+    All keys are found together, so a fact is not shuffled once per dimension.
     """
-    mentions = _mentions(encounters)
+    numbered = _facts(encounters)
+    mentions = _mentions(numbered)
     members = _members(mentions)
     for dimension, columns in DIMENSIONS.items():
         table = members.where(F.col("dimension") == dimension).select("key", *_PARTS[: len(columns)], "first_seen")
         table.toDF(f"{dimension}_key", *columns, "first_seen").write.parquet(f"{folder}/dim_{dimension}")
 
-    keyed = salted_lookup(mentions, members.drop("first_seen"), _MEMBER, spread_by=["fact"], how="left")
-    in_order = F.sort_array(F.collect_list(F.struct("position", F.zeroifnull("key").alias("key"))))["key"]
-    gathered = keyed.groupBy("fact", *VISIT_KEY, "ingest_date", "has_list").agg(in_order.alias("keys"))
+    visits = numbered.select("fact", *VISIT_KEY, "ingest_date", F.isnotnull("services").alias("has_list"))
+    gathered = visits.join(_keys_of(mentions, members), "fact")
     facts = gathered.select(
         *VISIT_KEY,
         "ingest_date",
