@@ -23,7 +23,7 @@ from wardlight.reports.requests import (
     placed_in,
     tiles_of,
 )
-from wardlight.reports.services import gender_crosstab
+from wardlight.reports.services import zero_filled
 from wardlight.schema import DATE_COLUMNS
 
 
@@ -49,13 +49,6 @@ def _occurring(ledgers: DataFrame, questions: DataFrame, *keys: str) -> DataFram
     return fan_out(ledgers, questions, [], keys).withColumn("count", range_sum("count")).where(F.col("count") > 0)
 
 
-def count_per_range(rows: DataFrame, ranges: DataFrame, *keys: str, weight: Column | int = 1) -> DataFrame:
-    """The `count` of dated rows, each by its `weight`, per `keys` and different `start_date` and `end_date`."""
-    tiles = tiles_of(ranges)
-    blocks = in_blocks_of(_count_per_day(rows, *keys, weight=weight), tiles).groupBy("block", *keys).agg(_total())
-    return _sum_tiles(materialize(blocks, "blocks"), tiles, *keys)
-
-
 def count_per_request(rows: DataFrame, requests: DataFrame, key: str, name: str, weight: Column | int = 1) -> DataFrame:
     """As `name`, the number of dated rows, each by its `weight`, per `request_id` and value of `key` in its range."""
     daily = _count_per_day(rows, key, weight=weight)
@@ -90,9 +83,21 @@ def answer_room_requests(requests: DataFrame, encounters: DataFrame) -> DataFram
 
 def answer_gender_requests(requests: DataFrame, encounters: DataFrame) -> DataFrame:
     """The rows of `service_by_every_gender` for every well-formed request for `service_by_gender`."""
-    wanted = answerable(requests, "service_by_gender")
     orders = service_orders(filter_reportable(encounters, ["gender"]), count_empty=True)
-    return handed_out(gender_crosstab(count_per_range(orders, wanted, "service", "gender"), *RANGE_COLUMNS), wanted)
+    daily, days = _count_per_day(orders, "service", "gender"), ["from_day", "to_day"]
+    calendar = calendar_of(daily)
+    asked = placed_in(calendar, bundles_of(answerable(requests, "service_by_gender")))
+    ranges = materialize(asked.select(*days).distinct(), "ranges")
+    present = _occurring(ledgers_of(daily, calendar, ["gender"], "count"), ranges, "gender")
+    genders = present.groupBy(*days).agg(F.sort_array(F.collect_list("gender")).alias("genders"))
+    questions = materialize(lookup(asked, genders, days), "questions")
+
+    parts = F.collect_list(F.struct("gender", "first_day", "count")).alias("parts")
+    by_gender = ledgers_of(daily, calendar, ["service", "gender"], "count").groupBy("service").agg(parts)
+    ledgers = ledgers_of(daily, calendar, ["service"], "count").join(by_gender, "service")
+    counts = F.transform("parts", lambda part: range_sum(part["count"], part["first_day"]))
+    totals = zero_filled(F.map_filter(F.map_from_arrays("parts.gender", counts), lambda _, count: count > 0), "genders")
+    return per_request(_occurring(ledgers, questions, "service"), "service", totals.alias("totals"))
 
 
 def answer_disease_rate_requests(requests: DataFrame, encounters: DataFrame) -> DataFrame:

@@ -7,10 +7,11 @@ its list names nothing, and as one service of its room. Without it, only real or
 from collections.abc import Sequence
 from itertools import chain, count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlight.arguments import DateLike
+from wardlight.functions.columns import ColumnOrName
 from wardlight.functions.services import service_count
 from wardlight.operators.filters import filter_date_range, filter_reportable
 from wardlight.operators.services import decode_text_encounters, service_orders
@@ -82,6 +83,12 @@ def service_by_gender(
     return orders.groupBy("service").agg(*columns) if columns else orders.select("service").distinct()
 
 
+def zero_filled(seen: ColumnOrName, genders: ColumnOrName) -> Column:
+    """A map of all `genders`, in their order, to their totals in the map `seen` or else to 0."""
+    zeros = F.map_from_arrays(genders, F.array_repeat(F.lit(0), F.size(genders)))
+    return F.map_zip_with(zeros, seen, lambda _, zero, total: F.coalesce(total, zero))
+
+
 def gender_crosstab(counts: DataFrame, *keys: str) -> DataFrame:
     """From a `count` per service and gender, each service's `totals`: a zero-filled map over its group's genders.
 
@@ -94,8 +101,7 @@ def gender_crosstab(counts: DataFrame, *keys: str) -> DataFrame:
     )
     seen = F.map_from_entries(F.collect_list(F.struct("gender", "count")))
     by_service = sliced.repartition(width, *keys, "slice").groupBy(*keys, "slice", "service").agg(seen.alias("seen"))
-    zeros = F.map_from_arrays("genders", F.array_repeat(F.lit(0), F.size("genders")))
-    totals = F.map_zip_with(zeros, "seen", lambda _, zero, total: F.coalesce(total, zero))
+    totals = zero_filled("seen", "genders")
     return by_service.join(listed.hint("merge"), [*keys, "slice"]).select(*keys, "service", totals.alias("totals"))
 
 

@@ -40,15 +40,19 @@ def _like_a_key(name: Column, keys: Sequence[str]) -> Column:
     return F.ltrim(name, F.lit("_")).isin(*keys)
 
 
-def export_crosstab(report: DataFrame, path: str, keys: Sequence[str], cells: str = "totals") -> None:
+def export_crosstab(
+    report: DataFrame, path: str, keys: Sequence[str], cells: str = "totals", bulk: bool = False
+) -> None:
     """Write one flat JSON object per row to a new `path`: its `keys`, then a field for each entry of the map `cells`.
 
     Unlike columns, such fields may differ only in case. One that is named like a key gets a leading underscore.
+    Records are sorted by `keys`. A `bulk` export instead writes them as they come, to gzip files.
     """
     fields = F.transform_keys(cells, lambda name, _: F.concat_ws("", F.when(_like_a_key(name, keys), "_"), name))
     head, tail = F.to_json(F.struct(*keys), {"ignoreNullFields": "false"}), F.to_json(fields)
     inner = (F.nullif(F.substring(part, 2, F.length(part) - 2), F.lit("")) for part in (head, tail))
-    order_report(report, keys).select(F.concat(F.lit("{"), F.concat_ws(",", *inner), F.lit("}"))).write.text(path)
+    line = F.concat(F.lit("{"), F.concat_ws(",", *inner), F.lit("}"))
+    (report if bulk else order_report(report, keys)).select(line).write.text(path, "gzip" if bulk else None)
 
 
 def read_crosstab(spark: SparkSession, path: str, keys: StructType, name: str, value: str) -> DataFrame:
