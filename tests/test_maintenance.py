@@ -271,3 +271,22 @@ def test_the_mart_shuffles_the_text_of_rare_members_only(spark, tmp_path, monkey
         *((str(number), number + 1, 0, tuple(item + 1 for item in items)) for number, items in enumerate(orders))
     )
     assert 0 < shuffled_bytes() < 600 * len(rows)
+
+
+def append_bulky_visits(spark, folder):
+    """Stores two days of visits, on the second of which P0 is absent. Returns the size of their made-up addresses."""
+    random = Random(0)
+    rows = [
+        encounter(day(n % 2), id=f"D{n}", medical_record_id="MR1", patient_id=f"P{(n + 1) // 2}") for n in range(1000)
+    ]
+    append_encounters(encounters(spark, [row | {"address": random.randbytes(2000).hex()} for row in rows]), str(folder))
+    return 4000 * len(rows)
+
+
+def test_an_upsert_shuffles_unmatched_rows_only_to_write_their_days(spark, tmp_path, folder, shuffled_bytes):
+    size, before = append_bulky_visits(spark, folder), shuffled_bytes()
+    lines = line_log(spark, [line(1, document(resources())), line(2, document(resources(), id="new"))])
+    actions = merges.upsert_encounters(lines, str(folder), str(tmp_path / "rejects"))
+    merged = merges.with_actions(scan_encounters(spark, str(folder)), actions).collect()
+    assert Counter(row.action for row in merged) == {"kept": 999, "updated": 1, "inserted": 1}
+    assert 0 < shuffled_bytes() - before < 0.75 * size

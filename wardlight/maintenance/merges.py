@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from wardlight.functions.dates import ingest_date
 from wardlight.operators.filters import filter_days, filter_reportable
 from wardlight.operators.lines import delivered_encounters, latest_delivery
-from wardlight.plans.joins import salted_lookup
+from wardlight.plans.joins import salted_lookup, sift
 from wardlight.plans.scratch import materialize
 from wardlight.schema import DATA_COLUMNS, DATE_COLUMNS, ENCOUNTER_COLUMNS, VISIT_KEY
 from wardlight.sources.appends import append_missing
@@ -27,10 +27,9 @@ def _current_versions(delivered: DataFrame, stored: DataFrame) -> DataFrame:
     """
     current = latest_delivery([*_DETAILS, *DATE_COLUMNS]).alias("current")
     visits = filter_reportable(delivered, VISIT_KEY).groupBy(*VISIT_KEY).agg(F.count("*").alias("deliveries"), current)
-    days = stored.groupBy(*VISIT_KEY).agg(F.collect_set(ingest_date()).alias("stored_days"))
-    # If the delivered keys are small enough to broadcast, Spark applies this before the stored keys are shuffled.
-    known = days.join(visits, list(VISIT_KEY), "left_semi")
-    versions = visits.join(known, list(VISIT_KEY), "left").select(*VISIT_KEY, "current.*", "deliveries", "stored_days")
+    candidates, _ = sift(filter_reportable(stored, VISIT_KEY).select(*VISIT_KEY, *DATE_COLUMNS), delivered, VISIT_KEY)
+    days = candidates.groupBy(*VISIT_KEY).agg(F.collect_set(ingest_date()).alias("stored_days"))
+    versions = visits.join(days, list(VISIT_KEY), "left").select(*VISIT_KEY, "current.*", "deliveries", "stored_days")
     return materialize(versions, "versions")
 
 
@@ -43,9 +42,13 @@ def _lacks_a_key() -> Column:
 
 
 def _join_visits(rows: DataFrame, visits: DataFrame, how: str) -> DataFrame:
-    """Join the rows that have a key to one row per visit. A visit that is stored very often is spread over tasks."""
-    keyed = rows.where(~_lacks_a_key())
-    return salted_lookup(keyed, visits, VISIT_KEY, [*_DETAILS, *DATE_COLUMNS], how)
+    """Join the rows that have a key to one row per visit. A visit that is stored very often is spread over tasks.
+
+    Most rows match no visit, and those are not shuffled.
+    """
+    candidates, others = sift(rows.where(~_lacks_a_key()), visits, VISIT_KEY)
+    joined = salted_lookup(candidates, visits, VISIT_KEY, [*_DETAILS, *DATE_COLUMNS], how)
+    return joined if how == "inner" else joined.unionByName(others, allowMissingColumns=True)
 
 
 def reconcile_landing(line_log: DataFrame, encounters: DataFrame) -> DataFrame:

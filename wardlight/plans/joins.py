@@ -1,6 +1,7 @@
 """Joins that do not send a hot key's rows to a single task."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from wardlight.plans.scratch import materialize
 
 _SHEET_ROWS = 1024
+_SIEVE_WORDS = 1 << 20
 
 
 def shuffle_width(rows: DataFrame) -> int:
@@ -53,6 +55,23 @@ def salted_lookup(
     return lookup(salted, copies, [*keys, "_salt"], how).drop("_salt")
 
 
+def sift(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Split `rows`, without a shuffle, into those whose `keys` may be in a materialized `table` and those surely not.
+
+    Only the first part needs an exact join. This is a Bloom filter, in which a key sets four bits of one 64-bit word.
+    A crowded one lets more rows into that part, and never keeps a match out.
+    """
+    digest = F.xxhash64(*keys)
+    word = F.pmod(F.shiftright(digest, 24), F.lit(min(table.count() // 4 + 1, _SIEVE_WORDS)))
+    places = (F.shiftright(digest, shift).bitwiseAND(63).cast("int") for shift in (0, 6, 12, 18))
+    bits = (F.call_function("shiftleft", F.lit(1).cast("bigint"), place) for place in places)
+    mask = reduce(lambda some, bit: some.bitwiseOR(bit), bits)
+    # Safe to broadcast: the number of words has a fixed limit.
+    sieve = F.broadcast(materialize(table.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits")), "sieve"))
+    passes = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(mask) == mask)
+    return rows.join(sieve, passes, "left_semi"), rows.join(sieve, passes, "left_anti")
+
+
 def every_pair(rows: DataFrame, table: DataFrame) -> DataFrame:
     """Pair each of `rows` with each row of a materialized `table`, with no broadcast and no copies on disk.
 
