@@ -290,3 +290,11 @@ def test_an_upsert_shuffles_unmatched_rows_only_to_write_their_days(spark, tmp_p
     merged = merges.with_actions(scan_encounters(spark, str(folder)), actions).collect()
     assert Counter(row.action for row in merged) == {"kept": 999, "updated": 1, "inserted": 1}
     assert 0 < shuffled_bytes() - before < 0.75 * size
+
+
+def test_archiving_shuffles_rows_that_stay_only_to_write_their_days(spark, tmp_path, folder, shuffled_bytes):
+    size, before = append_bulky_visits(spark, folder), shuffled_bytes()
+    assert retention.archive_inactive_patients(spark, str(folder), str(tmp_path / "archive"), day(1)) == 1
+    assert 0 < shuffled_bytes() - before < 0.75 * size
+    assert stored(spark, tmp_path / "archive", "id") == bag(("D0",))
+    assert stored(spark, folder, "id") == bag(*((f"D{number}",) for number in range(1, 1000)))

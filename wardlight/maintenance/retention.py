@@ -7,7 +7,7 @@ from wardlight.arguments import DateLike, checked_date
 from wardlight.files import Files, NewFolder
 from wardlight.functions.dates import day_or_today, ingest_date
 from wardlight.operators.filters import filter_days
-from wardlight.plans.joins import salted_lookup
+from wardlight.plans.joins import salted_lookup, sift
 from wardlight.plans.scratch import materialize
 from wardlight.schema import DATE_COLUMNS, ENCOUNTER_COLUMNS, ENCOUNTER_SCHEMA, VISIT_KEY, WALK_IN_PATIENT
 from wardlight.sources.encounter_table import EncounterTable, ingest_days
@@ -16,9 +16,18 @@ from wardlight.sources.encounter_table import EncounterTable, ingest_days
 def inactive_rows(encounters: DataFrame, cutoff: DateLike, placeholder: str = WALK_IN_PATIENT) -> DataFrame:
     """The rows before `cutoff`, except those of patients who were seen since. Null, '' and `placeholder` are nobody."""
     is_old = ingest_date() < day_or_today(cutoff)
-    recent = encounters.where(~is_old & ~F.col("patient_id").isin("", placeholder))
-    active = materialize(recent.select("patient_id").distinct(), "active_patients")
-    return salted_lookup(encounters.where(is_old), active, ["patient_id"], [*VISIT_KEY, *DATE_COLUMNS], "left_anti")
+    is_named = F.coalesce(~F.col("patient_id").isin("", placeholder), F.lit(False))
+    patients = encounters.where(is_named).groupBy("patient_id").agg(F.bool_and(is_old).alias("is_inactive"))
+    inactive = materialize(patients.where("is_inactive").select("patient_id"), "inactive_patients")
+    candidates, _ = sift(encounters.where(is_old & is_named), inactive, ["patient_id"])
+    theirs = salted_lookup(candidates, inactive, ["patient_id"], [*VISIT_KEY, *DATE_COLUMNS], "left_semi")
+    return theirs.unionByName(encounters.where(is_old & ~is_named))
+
+
+def _without(stored: DataFrame, rows: DataFrame) -> DataFrame:
+    """`stored` less one copy for each of `rows`. Only the stored rows that may equal one of them are shuffled."""
+    candidates, others = sift(stored.select(*ENCOUNTER_COLUMNS), rows, ENCOUNTER_COLUMNS)
+    return candidates.exceptAll(rows).union(others)
 
 
 def _finish_moves(spark: SparkSession, live: EncounterTable, archive: EncounterTable, moves: str) -> int:
@@ -29,7 +38,7 @@ def _finish_moves(spark: SparkSession, live: EncounterTable, archive: EncounterT
         rows = spark.read.schema(ENCOUNTER_SCHEMA).parquet(f"{move}/rows")
         if days := ingest_days(rows):
             archive.append_once(rows, move.rpartition("/")[2])
-            live.rewrite_days(filter_days(live.read(), days).select(*ENCOUNTER_COLUMNS).exceptAll(rows), days)
+            live.rewrite_days(_without(filter_days(live.read(), days), rows), days)
             moved += rows.count()
         files.move(marker, f"{move}/finished")
     return moved
