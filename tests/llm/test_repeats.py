@@ -8,11 +8,12 @@ from random import Random
 
 import numpy as np
 import pytest
+import regex
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.building import bag, rows_of
-from tests.llm.texts import documents, keeps_clashes, odd_rows, prose, with_clashes
+from tests.llm.texts import documents, keeps_clashes, odd_rows, prose, with_clashes, words
 from wardlight.llm import repeats
 from wardlight.llm.burrows_wheeler import common_prefixes, suffix_array
 from wardlight.llm.queries import load, repeated_passages
@@ -32,6 +33,27 @@ def brute_force(texts, length):
         yield tuple((run[0], run[-1] + 1) for run in runs), np.frombuffer(data, np.uint8)[~gone].tobytes()
 
 
+def brute_force_words(texts, length):
+    """Each text's spans of repeated words."""
+    split = [regex.findall(r"[\p{L}\p{M}\p{N}]+", (text or "").lower()) for text in texts]
+    windows = [[tuple(text[at : at + length]) for at in range(len(text) - length + 1)] for text in split]
+    uses = Counter(window for own in windows for window in own)
+    for own in windows:
+        covered = {at + step for at, window in enumerate(own) if uses[window] > 1 for step in range(length)}
+        edges = sorted(covered ^ {at + 1 for at in covered})
+        yield tuple(zip(edges[::2], edges[1::2]))
+
+
+def assert_exact_words(spark, rows, length, **options):
+    found = remove_repeats(with_clashes(documents(spark, rows)), 400, min_words=length, **options).collect()
+    texts = [text for _, text in rows]
+    wanted = zip(rows, brute_force(texts, 400), brute_force_words(texts, length))
+    assert Counter((row.doc_id, tuple(row.spans), bytes(row.kept), tuple(row.word_spans)) for row in found) == bag(
+        *((doc_id, *removal, word_spans) for (doc_id, _), removal, word_spans in wanted)
+    )
+    assert keeps_clashes(found)
+
+
 def assert_exact(spark, rows, length, **options):
     found = remove_repeats(with_clashes(documents(spark, rows)), length, **options).collect()
     wanted = brute_force([text for _, text in rows], length)
@@ -88,14 +110,48 @@ def test_a_flood_of_one_row_is_indexed_once(spark, monkeypatch):
     assert excerpts.count() == excerpts.select("digest").distinct().count()
 
 
+def test_the_query_reports_a_passage_of_short_words_and_keeps_it(spark, tmp_path):
+    long, short = (" ".join(f"{letter}{n}" for n in range(count)) for letter, count in [("a", 51), ("b", 50)])
+    texts = [f"ka {long} tu", f"sal {long} ven", f"ka {short} tu", f"sal {short} ven"]
+    documents(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
+    wanted = [
+        (doc_id, len(text), 0, 0, sha256(text.encode()).hexdigest(), repeated)
+        for doc_id, (text, repeated) in enumerate(zip(texts, [51, 51, 0, 0]))
+    ]
+    assert rows_of(repeated_passages(spark, str(tmp_path))) == bag(*wanted)
+
+
+def test_repeated_words_in_any_layout_and_odd_rows(spark):
+    random = Random(1)
+    passage, split = words(random, 51, "east"), words(random, 80)
+    texts = [" ".join(passage), ",\n".join(passage).upper(), *map(" ".join, [split, split[:40], split[40:]])]
+    texts += [" ".join("x" * 51), " ".join("y" * 52), *[" ".join("z" * 51)] * 2, "-" * 500]
+    assert_exact_words(spark, [*enumerate(texts), *odd_rows()], 51)
+
+
+def test_words_shared_by_every_text_are_searched_in_small_blocks(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    random = Random(2)
+    passage = prose(random, 20)
+    rows = [(n, f"{prose(random, 8)} {passage} {prose(random, 8)}") for n in range(200)]
+    assert_exact_words(spark, rows, 12, block_bytes=1000)
+
+
+@pytest.mark.parametrize("min_words", [1, 1 << 15])
+def test_a_block_must_hold_two_runs_of_words(spark, min_words):
+    with pytest.raises(ValueError, match="two words"):
+        remove_repeats(documents(spark, []), min_words=min_words)
+
+
 def test_no_documents(spark):
     assert remove_repeats(documents(spark, [])).isEmpty()
 
 
 def test_the_query_on_sample_data(spark, small_dir):
     rows = load(spark, small_dir, "documents").collect()
+    repeated = [sum(end - start for start, end in spans) for spans in brute_force_words([row.text for row in rows], 51)]
     wanted = [
-        (row.doc_id, size := len(row.text.encode()), size - len(kept), len(spans), sha256(kept).hexdigest())
-        for row, (spans, kept) in zip(rows, brute_force([row.text for row in rows], 400))
+        (row.doc_id, size := len(row.text.encode()), size - len(kept), len(spans), sha256(kept).hexdigest(), count)
+        for row, (spans, kept), count in zip(rows, brute_force([row.text for row in rows], 400), repeated)
     ]
     assert rows_of(repeated_passages(spark, small_dir)) == bag(*wanted)

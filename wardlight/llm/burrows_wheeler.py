@@ -1,4 +1,4 @@
-"""Finds the long repeats in one block of bytes, from its suffix array and Burrows-Wheeler transform.
+"""Finds the long repeats in one block of bytes or words, from its suffix array and Burrows-Wheeler transform.
 
 Common prefixes are derived as in Beller, Gog, Ohlebusch and Schnattinger, "Computing the longest common prefix
 array based on the Burrows-Wheeler transform" (2013), but only up to the length that matters.
@@ -6,16 +6,19 @@ array based on the Burrows-Wheeler transform" (2013), but only up to the length
 
 import numpy as np
 
-from wardlight.llm.arrays import ranges
+from wardlight.llm.arrays import owners, ranges, run_bounds
 
 # Two ranks and a place must fit one signed 64-bit sort key.
 MAX_BLOCK_BYTES = (1 << 21) - 2
 
 
 def _dense_symbols(data: np.ndarray) -> np.ndarray:
-    """The bytes renumbered from 1 without gaps, followed by a 0 that marks the end."""
-    numbers = np.cumsum(np.bincount(data, minlength=256) > 0).astype(np.uint16)
-    return np.append(numbers.take(data), np.uint16(0))
+    """The values renumbered from 1 without gaps, followed by a 0 that marks the end."""
+    if data.itemsize > 1:
+        numbers = np.unique(data, return_inverse=True)[1] + 1
+    else:
+        numbers = np.cumsum(np.bincount(data, minlength=256) > 0).astype(np.uint16).take(data)
+    return np.append(numbers, np.uint16(0)).astype(np.min_scalar_type(numbers.max(initial=0)))
 
 
 def suffix_array(symbols: np.ndarray) -> np.ndarray:
@@ -34,7 +37,7 @@ def suffix_array(symbols: np.ndarray) -> np.ndarray:
         keys <<= place_bits
         keys |= suffixes
         keys.sort()
-        order[rows] = suffixes = keys & ((1 << place_bits) - 1)
+        suffixes = keys & ((1 << place_bits) - 1)
         keys >>= place_bits
         differs = np.concatenate([[True], keys[1:] != keys[:-1], [True]])
         ranks[suffixes] = first_rows = np.maximum.accumulate(rows * differs[:-1])
@@ -42,30 +45,53 @@ def suffix_array(symbols: np.ndarray) -> np.ndarray:
         rows, suffixes = rows.take(tied), suffixes.take(tied)
         keys = first_rows.take(tied) << place_bits | ranks.take(suffixes + sorted_depth)
         sorted_depth *= 2
+    order[ranks] = np.arange(count, dtype=np.int32)
     return order
 
 
 class _Transform:
-    """A Burrows-Wheeler transform that extends intervals of rows backward by one symbol."""
+    """A Burrows-Wheeler transform that extends intervals of rows backward by one symbol.
+
+    Repeated text makes long runs of one symbol, whose rows all move by the same distance, so only runs are visited.
+    """
 
     def __init__(self, last_column: np.ndarray):
-        count = len(last_column)
-        by_symbol = np.argsort(last_column, kind="stable")
-        self._leads_to = np.empty(count, np.int32)
-        self._leads_to[by_symbol] = np.arange(count, dtype=np.int32)
+        bounds = run_bounds(last_column)
+        self._starts, self._ends = bounds[:-1], bounds[1:]
+        symbols, sizes = last_column.take(self._starts), np.diff(bounds)
+        self._run_of = owners(sizes)
+
+        count = len(symbols)
+        by_symbol = np.argsort(symbols, kind="stable")
+        self._moves = np.empty(count, np.int32)
+        self._moves[by_symbol] = sizes.take(by_symbol).cumsum() - self._ends.take(by_symbol)
 
-        same = np.diff(last_column.take(by_symbol)) == 0
+        same = np.diff(symbols.take(by_symbol)) == 0
         self._previous_alike, self._next_alike = np.full(count, -1, np.int32), np.full(count, count, np.int32)
         self._previous_alike[by_symbol[1:]] = np.where(same, by_symbol[:-1], -1)
         self._next_alike[by_symbol[:-1]] = np.where(same, by_symbol[1:], count)
 
     def extend(self, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """From the disjoint intervals of some strings, those of the same strings with any one symbol before them."""
-        sizes = ends - starts
-        rows = ranges(starts, sizes)
-        firsts = rows.compress(self._previous_alike.take(rows) < starts.repeat(sizes))
-        lasts = rows.compress(self._next_alike.take(rows) >= ends.repeat(sizes))
-        return np.sort(self._leads_to.take(firsts)), np.sort(self._leads_to.take(lasts)) + 1
+        runs = self._run_of.take(starts)
+        moves, mixed = self._moves.take(runs), self._ends.take(runs) < ends
+        moved = starts + moves, ends + moves
+        if not mixed.any():
+            return moved
+        divided, whole = self._divide(starts[mixed], ends[mixed]), ~mixed
+        return tuple(np.concatenate([edges[whole], more]) for edges, more in zip(moved, divided))
+
+    def _divide(self, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Extend intervals that reach over several runs, by each symbol's first and last run in them."""
+        low, high = self._run_of.take(starts), self._run_of.take(ends - 1)
+        sizes = high - low + 1
+        runs, interval = ranges(low, sizes), owners(sizes)
+        opening = (self._previous_alike.take(runs) < low.take(interval)).nonzero()[0]
+        closing = (self._next_alike.take(runs) > high.take(interval)).nonzero()[0]
+        firsts, lasts = runs.take(opening), runs.take(closing)
+        starts = np.maximum(self._starts.take(firsts), starts.take(interval.take(opening))) + self._moves.take(firsts)
+        ends = np.minimum(self._ends.take(lasts), ends.take(interval.take(closing))) + self._moves.take(lasts)
+        return np.sort(starts), np.sort(ends)
 
 
 def common_prefixes(last_column: np.ndarray, limit: int) -> np.ndarray:
@@ -80,7 +106,7 @@ def common_prefixes(last_column: np.ndarray, limit: int) -> np.ndarray:
     starts, ends = np.array([0], np.int32), np.array([len(last_column)], np.int32)
     for length in range(limit):
         starts, ends = transform.extend(starts, ends)
-        new = np.flatnonzero(shared.take(ends) == limit)
+        new = (shared.take(ends) == limit).nonzero()[0]
         if not len(new):
             break
         starts, ends = starts.take(new), ends.take(new)
@@ -89,9 +115,9 @@ def common_prefixes(last_column: np.ndarray, limit: int) -> np.ndarray:
 
 
 def repeated_starts(data: np.ndarray, copies: np.ndarray, length: int) -> np.ndarray:
-    """Marks the places whose next `length` bytes occur at least twice, counting each place `copies` times.
+    """Marks the places whose next `length` symbols occur at least twice, counting each place `copies` times.
 
-    A place with no copies, such as one whose bytes would run into the next text, matches nothing.
+    A place with no copies, such as one whose symbols would run into the next text, matches nothing.
     """
     symbols = _dense_symbols(data)
     order = suffix_array(symbols)

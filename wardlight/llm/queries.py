@@ -30,7 +30,7 @@ URL_RULES = (
     ("net", "/es/", "block"),
     ("net", "/fr/", "block"),
 )
-REPEAT_BYTES = 400
+REPEAT_BYTES, REPEAT_WORDS = 400, 51
 SHINGLE_WORDS, MAX_BIT_DISTANCE = 4, 4
 MIN_COSINE = 0.9
 TOKENIZER_FILE, SEQUENCE_TOKENS, END_ID = "byte_bpe_50k.json", 1024, 2
@@ -69,14 +69,18 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each document repeats elsewhere, and a digest of what remains without it."""
-    trimmed = remove_repeats(_texts(spark, data_dir), REPEAT_BYTES)
+    """How much of each document repeats elsewhere, and a digest of what remains without it.
+
+    `n_repeated_words` counts the words in repeated passages of over 50 words, also those of too few bytes to remove.
+    """
+    trimmed = remove_repeats(_texts(spark, data_dir), REPEAT_BYTES, min_words=REPEAT_WORDS)
     return trimmed.select(
         "doc_id",
         F.length(text_bytes()).cast("bigint").alias("n_bytes"),
         _total(F.transform("spans", lambda span: span["end"] - span["start"])).alias("n_removed"),
         F.size("spans").cast("bigint").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
+        _total(F.transform("word_spans", lambda span: span["end"] - span["start"])).alias("n_repeated_words"),
     )
 
 

@@ -4,6 +4,8 @@ A window is `min_length` bytes of one text, and its anchor is the lowest hash am
 windows have equal anchors, so the corpus can be dealt by anchor into blocks that are indexed independently.
 Neighbouring windows with one anchor travel together as an excerpt. Only excerpts whose anchor occurs twice are
 fetched, and equal ones are indexed once, with their number of copies.
+
+Runs of words are found by the same search, in which a symbol is then the hash of a word instead of a byte.
 """
 
 from collections.abc import Iterator
@@ -19,13 +21,25 @@ from xxhash import xxh3_128_digest
 from wardlight.functions.arrays import evaluated_once
 from wardlight.llm.arrays import SubstringHashes, offsets, portions, ranges, run_bounds, whole_groups
 from wardlight.llm.burrows_wheeler import MAX_BLOCK_BYTES, repeated_starts
-from wardlight.llm.corpus import map_batches, merge_repeated, row_key, settle, text_bytes, text_portions, with_found
+from wardlight.llm.corpus import (
+    map_batches,
+    merge_repeated,
+    over_texts,
+    row_key,
+    settle,
+    text_bytes,
+    text_portions,
+    with_found,
+)
+from wardlight.llm.words import split_words
 from wardlight.plans.joins import lookup, salted_lookup, shuffle_width
 
 # Anchors start at a sixth of a window: long enough that stock phrases seldom bring excerpts together.
 _ANCHOR_SHARE = 6
 # A crowded anchor's windows choose again among this many times fewer, and so longer, substrings.
 _NARROWING = 20
+# The two kinds of symbol. Windows count symbols, but places and lengths in Spark always count bytes.
+_BYTE, _WORD = np.dtype(np.uint8), np.dtype(np.uint64)
 
 
 def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
@@ -36,12 +50,19 @@ def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
     return values
 
 
-def _cut_excerpts(texts: pa.RecordBatch, min_length: int, choices: int) -> pa.RecordBatch:
+def _hash_words(texts: pa.Array) -> pa.Array:
+    """Each text as the hashes of its words, laid end to end."""
+    words = split_words(texts)
+    data, bounds = words.hashes().tobytes(), offsets(words.counts * _WORD.itemsize).tolist()
+    return pa.array([data[start:end] for start, end in zip(bounds, bounds[1:])], pa.binary())
+
+
+def _cut_excerpts(texts: pa.RecordBatch, min_length: int, choices: int, symbol: np.dtype) -> pa.RecordBatch:
     """Cut texts of at least one window into excerpts of at most `choices` windows that share an anchor."""
     data = b"".join(texts["data"].to_pylist())
-    bounds = offsets(pc.binary_length(texts["data"]).to_numpy())
+    bounds = offsets(pc.binary_length(texts["data"]).to_numpy() // symbol.itemsize)
     size = min_length - choices + 1
-    hashes = SubstringHashes(np.frombuffer(data, np.uint8)).between(slice(len(data) - size + 1), slice(size, None))
+    hashes = SubstringHashes(np.frombuffer(data, symbol)).between(slice(bounds[-1] - size + 1), slice(size, None))
     anchors = _sliding_minimum(hashes, choices)
 
     window_ends = bounds[1:] - min_length + 1
@@ -56,14 +77,14 @@ def _cut_excerpts(texts: pa.RecordBatch, min_length: int, choices: int) -> pa.Re
     # An excerpt holds its anchor twice if that slides out of one window and is still the next one's.
     sliding_out = np.flatnonzero(hashes[: len(anchors)] == anchors)
     twice = np.searchsorted(sliding_out, ends - 1) > np.searchsorted(sliding_out, starts)
-    ends = ends + min_length - 1
-    digests = [xxh3_128_digest(data[start:end]) for start, end in zip(starts.tolist(), ends.tolist())]
+    byte_starts, byte_ends = starts * symbol.itemsize, (ends + min_length - 1) * symbol.itemsize
+    digests = [xxh3_128_digest(data[start:end]) for start, end in zip(byte_starts.tolist(), byte_ends.tolist())]
     return pa.record_batch(
         {
             "key": texts["key"].take(text),
             "copies": texts["copies"].take(text),
-            "start": (starts - bounds[text]).astype(np.int32),
-            "length": (ends - starts).astype(np.int32),
+            "start": (byte_starts - bounds[text] * symbol.itemsize).astype(np.int32),
+            "length": (byte_ends - byte_starts).astype(np.int32),
             "anchor": anchors[starts].view(np.int64),
             "twice": twice,
             "digest": pa.array(digests, pa.binary()),
@@ -71,36 +92,41 @@ def _cut_excerpts(texts: pa.RecordBatch, min_length: int, choices: int) -> pa.Re
     )
 
 
-def _cut_all(batches: Iterator[pa.RecordBatch], min_length: int, choices: int) -> Iterator[pa.RecordBatch]:
+def _cut_all(
+    batches: Iterator[pa.RecordBatch], min_length: int, choices: int, symbol: np.dtype
+) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for portion in text_portions(batch["data"], 1 << 17):
-            yield _cut_excerpts(batch[portion], min_length, choices)
+        texts = batch.filter(pc.binary_length(batch["data"]).to_numpy() >= min_length * symbol.itemsize)
+        for portion in text_portions(texts["data"], symbol.itemsize << 17):
+            yield _cut_excerpts(texts[portion], min_length, choices, symbol)
 
 
-def _search_block(block: pa.RecordBatch, min_length: int) -> pa.RecordBatch:
+def _search_block(block: pa.RecordBatch, min_length: int, symbol: np.dtype) -> pa.RecordBatch:
     """The stretches of a block's excerpts that are covered by repeated windows."""
-    lengths = pc.binary_length(block["data"]).to_numpy()
+    lengths = pc.binary_length(block["data"]).to_numpy() // symbol.itemsize
     bounds, windows = offsets(lengths), lengths - min_length + 1
     copies = np.zeros(bounds[-1], np.uint8)
     copies[ranges(bounds[:-1], windows)] = np.minimum(block["copies"].to_numpy(), 2).repeat(windows)
-    repeated = repeated_starts(np.frombuffer(b"".join(block["data"].to_pylist()), np.uint8), copies, min_length)
+    repeated = repeated_starts(np.frombuffer(b"".join(block["data"].to_pylist()), symbol), copies, min_length)
     starts, ends = np.flatnonzero(np.diff(repeated, prepend=False, append=False)).reshape(-1, 2).T
     excerpt = np.searchsorted(bounds, starts, "right") - 1
     return pa.record_batch(
         {
             "digest": block["digest"].take(excerpt),
-            "from": (starts - bounds[excerpt]).astype(np.int32),
-            "to": (ends - bounds[excerpt] + min_length - 1).astype(np.int32),
+            "from": (starts - bounds[excerpt]).astype(np.int32) * symbol.itemsize,
+            "to": (ends - bounds[excerpt] + min_length - 1).astype(np.int32) * symbol.itemsize,
         }
     )
 
 
-def _search_all(batches: Iterator[pa.RecordBatch], min_length: int, block_bytes: int) -> Iterator[pa.RecordBatch]:
+def _search_all(
+    batches: Iterator[pa.RecordBatch], min_length: int, block_bytes: int, symbol: np.dtype
+) -> Iterator[pa.RecordBatch]:
     for batch in whole_groups(batches, "anchor"):
         groups = run_bounds(batch["anchor"].to_numpy())
         sizes = np.add.reduceat(pc.binary_length(batch["data"]).to_numpy(), groups[:-1])
         for block in portions(sizes, block_bytes):
-            yield _search_block(batch[groups[block.start] : groups[block.stop]], min_length)
+            yield _search_block(batch[groups[block.start] : groups[block.stop]], min_length, symbol)
 
 
 def _shared(excerpts: DataFrame, is_crowded: Column) -> DataFrame:
@@ -113,7 +139,7 @@ def _shared(excerpts: DataFrame, is_crowded: Column) -> DataFrame:
     return hot.union(lookup(rest, anchors, ["anchor"]))
 
 
-def _fetch_distinct(texts: DataFrame, excerpts: DataFrame) -> DataFrame:
+def _fetch_distinct(texts: DataFrame, excerpts: DataFrame, symbols: Column) -> DataFrame:
     """The bytes of each distinct excerpt, taken from its first place, with the number of its copies."""
     distinct = excerpts.groupBy("digest", "anchor", "crowded").agg(
         F.sum("copies").alias("copies"), F.min(F.struct("key", "start", "length")).alias("place")
@@ -125,7 +151,7 @@ def _fetch_distinct(texts: DataFrame, excerpts: DataFrame) -> DataFrame:
     def fetch(data: Column) -> Column:
         return F.transform("wanted", lambda one: one.withField("data", F.substring(data, one.start + 1, one.length)))
 
-    joined = texts.join(wanted.hint("merge"), "key")
+    joined = texts.join(wanted.hint("merge"), "key").withColumn("data", symbols)
     return joined.select(F.inline(evaluated_once(F.col("data"), fetch))).drop("start", "length")
 
 
@@ -139,30 +165,53 @@ def _merged(stretches: DataFrame) -> DataFrame:
     return edges.select("key", spans.alias("spans"))
 
 
-def _covered(texts: DataFrame, min_length: int, choices: int, block_bytes: int) -> DataFrame:
+def _covered(
+    texts: DataFrame, min_length: int, choices: int, block_bytes: int, symbol: np.dtype, symbols: Column
+) -> DataFrame:
     """For texts (unique `key`, `data`, `copies`), the `spans` that repeated windows cover, for each that has any.
 
+    `symbols` derives from `data` what is searched, as values of the type `symbol` laid end to end.
+
     An anchor with more excerpts than fit a block is crowded. Its excerpts are searched as texts of their own,
     under longer anchors. That ends when the anchor is the whole window, and so has one distinct excerpt.
     """
     key_type = texts.schema["key"].dataType.simpleString()
     schema = f"key {key_type}, copies bigint, start int, length int, anchor bigint, twice boolean, digest binary"
-    excerpts = settle(map_batches(texts, partial(_cut_all, min_length=min_length, choices=choices), schema), "excerpts")
+    cut = partial(_cut_all, min_length=min_length, choices=choices, symbol=symbol)
+    excerpts = settle(map_batches(texts.withColumn("data", symbols), cut, schema), "excerpts")
     shared = settle(_shared(excerpts, (F.sum("length") > block_bytes) & F.lit(choices > 1)), "shared_excerpts")
-    distinct = settle(_fetch_distinct(texts, shared), "distinct_excerpts")
+    distinct = settle(_fetch_distinct(texts, shared, symbols), "distinct_excerpts")
 
     dealt = distinct.where(~F.col("crowded")).repartition(shuffle_width(texts), "anchor")
-    search = partial(_search_all, min_length=min_length, block_bytes=block_bytes)
+    search = partial(_search_all, min_length=min_length, block_bytes=block_bytes, symbol=symbol)
     found = map_batches(dealt.sortWithinPartitions("anchor"), search, "digest binary, from int, to int")
     crowded = distinct.where("crowded").select(F.col("digest").alias("key"), "data", "copies")
     if not crowded.isEmpty():
-        deeper = _covered(crowded, min_length, max(1, choices // _NARROWING), block_bytes)
+        deeper = _covered(crowded, min_length, max(1, choices // _NARROWING), block_bytes, symbol, F.col("data"))
         found = found.union(deeper.select("key", F.inline("spans")))
 
     placed = salted_lookup(shared, settle(found, "repeats"), ["digest"], spread_by=["key", "start"])
     return _merged(placed.select("key", *((F.col("start") + F.col(edge)).alias(edge) for edge in ("from", "to"))))
 
 
+def _repeated_spans(
+    texts: DataFrame, min_length: int, block_bytes: int, symbol: np.dtype, symbols: Column
+) -> DataFrame:
+    choices = min_length - min_length // _ANCHOR_SHARE
+    return settle(_covered(texts, min_length, choices, block_bytes, symbol, symbols), "repeated_spans")
+
+
+def _repeated_words(texts: DataFrame, min_words: int, block_bytes: int) -> DataFrame:
+    """The `word_spans` that repeated runs of `min_words` words cover, for each text that has any."""
+    hashed = over_texts(_hash_words, "binary", F.make_valid_utf8(F.col("data").cast("string")))
+    spans = _repeated_spans(texts, min_words, block_bytes, _WORD, hashed)
+
+    def in_words(span: Column) -> Column:
+        return F.struct(*((span[edge] / _WORD.itemsize).cast("int").alias(edge) for edge in ("start", "end")))
+
+    return spans.select("key", F.transform("spans", in_words).alias("word_spans"))
+
+
 def _outside_spans(data: Column) -> Column:
     starts = F.array_prepend(F.col("spans.end"), 0)
     ends = F.array_append(F.col("spans.start"), F.length(data))
@@ -171,7 +220,13 @@ def _outside_spans(data: Column) -> Column:
     return F.array_join(parts.cast("array<string>"), "").cast("binary")
 
 
-def remove_repeats(docs: DataFrame, min_length: int = 400, block_bytes: int = 1 << 18) -> DataFrame:
+def _or_empty(name: str, found: Column) -> Column:
+    return F.coalesce(found[name], F.array())
+
+
+def remove_repeats(
+    docs: DataFrame, min_length: int = 400, block_bytes: int = 1 << 18, min_words: int | None = None
+) -> DataFrame:
     """Add the `spans` of each text that repeat, and the bytes that are `kept` without them.
 
     A byte goes if it is covered by `min_length` bytes that also start anywhere else, in the same text or another.
@@ -179,12 +234,21 @@ def remove_repeats(docs: DataFrame, min_length: int = 400, block_bytes: int = 1
     with `start` and exclusive `end` in UTF-8 bytes, so `kept` may end or resume inside a character. Null, empty and
     shorter texts have no spans. A repeated row is a second occurrence of its text.
 
+    A passage of many short words can stay under `min_length`. With `min_words`, the added `word_spans` report what is
+    covered by that many words that also start anywhere else, whatever their case and whatever lies between them.
+    These spans count words, which are runs of letters, marks and digits, and do not affect what is `kept`.
+
     A task indexes `block_bytes` at a time, and needs about a hundred times that in memory.
     """
     if not 2 <= min_length <= block_bytes // 2 <= MAX_BLOCK_BYTES // 2:
         raise ValueError(f"a block must hold two windows of two bytes or more, and at most {MAX_BLOCK_BYTES} bytes")
-    long_enough = docs.where(F.octet_length("text") >= min_length)
+    if min_words is not None and not 2 <= min_words <= block_bytes // (2 * _WORD.itemsize):
+        raise ValueError(f"a block must hold two runs of two words or more, at {_WORD.itemsize} bytes a word")
+    long_enough = docs.where(F.octet_length("text") >= min(min_length, min_words or min_length))
     texts = merge_repeated(long_enough.select(row_key().alias("key"), text_bytes().alias("data")))
-    spans = settle(_covered(texts, min_length, min_length - min_length // _ANCHOR_SHARE, block_bytes), "repeated_spans")
-    marked = with_found(docs, row_key(), spans, spans=lambda found: F.coalesce(found["spans"], F.array()))
+    spans = _repeated_spans(texts.where(F.length("data") >= min_length), min_length, block_bytes, _BYTE, F.col("data"))
+    if min_words is not None:
+        spans = spans.join(_repeated_words(texts, min_words, block_bytes), "key", "full")
+    columns = {name: partial(_or_empty, name) for name in spans.drop("key").columns}
+    marked = with_found(docs, row_key(), spans, **columns)
     return marked.withColumn("kept", evaluated_once(text_bytes(), _outside_spans))
